@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
-from routebook.operators.columns import by_position
+from routebook.operators.columns import by_position, finite_only
 from routebook.operators.skew import lookup
 from routebook.schemas import FEED, PUBLISHER_ROUTE, ROUTE, TRIP
 
@@ -85,9 +85,8 @@ def enrich_routes(report: DataFrame, routedata: DataFrame, feeds: DataFrame) ->
     """
     attributes = check_attribute_names(routedata, report.columns)
     keys = [key for key in PUBLISHER_ROUTE if key in routedata.columns]
-    numbered, alias = by_position(routedata, "_attribute")
-    key_types = {"publisher_id": "bigint", "route_id": "string"}
-    keyed = numbered.withColumns({key: F.col(alias[key]).cast(key_types[key]) for key in keys})
+    numbered, alias = by_position(finite_only(routedata), "_attribute")
+    keyed = numbered.withColumnsRenamed({alias[key]: key for key in keys})
     owned = report
     if "publisher_id" in keys and "publisher_id" not in report.columns:
         owned = lookup(report, feeds.select("feed_id", "publisher_id"), FEED, "left")

@@ -19,6 +19,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's task count for a shuffle, for steps that must not be merged into fewer."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """The keys with more than ``limit`` rows; by default, more than one task may be given."""
     limit = group_limit(rows.sparkSession) if limit is None else limit
@@ -141,10 +146,7 @@ class Walk:
         identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         blocks = materialize(
             identified.repartitionByRange(
-                int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                *self.keys,
-                *self.order,
-                "_row",
+                shuffle_partitions(rows.sparkSession), *self.keys, *self.order, "_row"
             ).withColumn("_block", F.spark_partition_id())
         )
         within_block = replace(

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -14,6 +13,10 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stop times compress to about five bytes a row, so a megabyte is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Loops, batches and related reports repeat the same stages. These let them share compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs a dozen JVM calls per column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,7 +29,5 @@ def build_session(
 
     The library gives the same results on any session; these settings only make it faster.
     """
-    conf = SparkConf().setAppName("routebook").setAll([*{**DEFAULTS, **(settings or {})}.items()])
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("routebook").config(map={**DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

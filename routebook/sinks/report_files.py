@@ -7,14 +7,13 @@ A retried task writes the same bytes again, and a rerun replaces the file.
 
 import csv
 import io
-import posixpath
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby
+from itertools import groupby
 
-from pyarrow import fs
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from routebook.operators.columns import by_position
 from routebook.operators.generators import generate_rows
 from routebook.operators.skew import Walk, has_hot_group, lookup
 from routebook.schemas import FEED
+from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri, materialize
 
 # About what a spreadsheet can open. A longer report continues in ``<name>.part2.csv`` and so
@@ -55,6 +55,17 @@ class CsvFormat:
         """The full name of one part of a report."""
         return file + ("" if part == 1 else f".part{part}") + self.suffix
 
+    @contextmanager
+    def writer(self, folder: TaskFiles, file: str, part: int) -> Iterator:
+        """A CSV writer for one part of a report, with the header already written."""
+        with (
+            folder.create(self.file_name(file, part)) as stream,
+            io.TextIOWrapper(stream, self.encoding, errors="replace", newline="") as text,
+        ):
+            writer = csv.writer(text, delimiter=self.separator, lineterminator=self.line_end)
+            writer.writerow(self.header)
+            yield writer
+
 
 def dated_files(feeds: DataFrame, stem: str, folder_column: str = "feed_id") -> DataFrame:
     """Per feed, the ``file`` name ``<folder_column>/<stem><YYYYMMDD>``, by its snapshot date."""
@@ -97,65 +108,52 @@ def write_csv_files(
     A feed without rows gets just the header. ``report`` is read twice, so store it first if it
     is costly. Returns ``feed_id``, ``path`` and ``rows_written`` for each file written.
     """
-    spark = report.sparkSession
     numbered, alias = by_position(report)
     order = ", ".join(alias[name] for name in _SORT_COLUMNS if name in alias)
     values = [alias[name] for name in columns]
     lines = numbered.select(*named(feed_id=alias["feed_id"], place=f"struct({order})"), *values)
+    parts = only_part = named(part="1L", is_last_part="true")
     if has_hot_group(lines, FEED, rows_per_file):
         walk = Walk(FEED, ["place"], position="line", total={"lines": "one"})
         lines = walk.over(lines.withColumn("one", F.lit(1)), hot=True)
-        parts = named(part=f"ceil(line / {rows_per_file})", parts=f"ceil(lines / {rows_per_file})")
-    else:
-        parts = named(part="1L", parts="1L")
+        part, last_part = (f"ceil({number} / {rows_per_file})" for number in ("line", "lines"))
+        parts = named(part=part, is_last_part=f"{part} = {last_part}")
 
     # Every feed also gets a blank line that sorts first and opens its file.
-    openers = files.select("*", *named(part="1L", parts="1L"))
+    openers = files.select("*", *only_part)
     sorted_lines = (
         lookup(lines.select("feed_id", "place", *parts, *values), files, FEED)
         .unionByName(openers, allowMissingColumns=True)
         .repartition("file", "part")
         .sortWithinPartitions("file", "part", "place")
-        .selectExpr("feed_id", "file", "part", "parts", "place IS NULL AS is_blank", *values)
+        .selectExpr("feed_id", "file", "part", "is_last_part", "place IS NULL AS is_blank", *values)
     )
-    # Hadoop's name for the S3 scheme is unknown to Arrow.
-    uri = full_uri(spark, folder).replace("s3a://", "s3://", 1)
-    writer = partial(_write_files, uri=uri, spelling=spelling)
+    writer = partial(_write_files, uri=full_uri(report.sparkSession, folder), spelling=spelling)
     return materialize(
         generate_rows(sorted_lines, writer, "feed_id bigint, path string, rows_written bigint")
     )
 
 
 def _write_files(lines: Iterator[tuple], uri: str, spelling: CsvFormat) -> Iterator[tuple]:
-    storage, root = fs.FileSystem.from_uri(uri)
+    folder = TaskFiles(uri)
     for (feed_id, file, part), group in groupby(lines, key=lambda line: line[:3]):
-        name = spelling.file_name(file, part)
-        rows_written, parts = _write_file(storage, f"{root}/{name}", spelling, group)
-        yield feed_id, name, rows_written
-        if part == parts:
-            # An earlier, longer version of the report may have left more parts. Empty them.
-            for later in count(part + 1):
-                path = f"{root}/{spelling.file_name(file, later)}"
-                if not storage.get_file_info(path).is_file:
-                    break
-                _write_file(storage, path, spelling, ())
-
-
-def _write_file(
-    storage: fs.FileSystem, path: str, spelling: CsvFormat, lines: Iterable[tuple]
-) -> tuple[int, int]:
-    """Write one file; return its number of rows and the number of parts of its report."""
-    folder, name = posixpath.split(path)
-    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    storage.create_dir(folder)
-    rows_written, parts = 0, 1
-    stream = storage.open_output_stream(unfinished, compression=None)
-    with io.TextIOWrapper(stream, spelling.encoding, errors="replace", newline="") as text:
-        writer = csv.writer(text, delimiter=spelling.separator, lineterminator=spelling.line_end)
-        writer.writerow(spelling.header)
-        for _, _, _, parts, is_blank, *values in lines:
-            if not is_blank:
-                writer.writerow(values)
-                rows_written += 1
-    storage.move(unfinished, path)
-    return rows_written, parts
+        rows_written = 0
+        with spelling.writer(folder, file, part) as writer:
+            for _, _, _, is_last_part, is_blank, *values in group:
+                if not is_blank:
+                    writer.writerow(map(_without_exponent, values))
+                    rows_written += 1
+        if is_last_part:
+            _empty_parts_from(part + 1, folder, file, spelling)
+        yield feed_id, spelling.file_name(file, part), rows_written
+
+
+def _without_exponent(value):
+    return np.format_float_positional(value, trim="0") if isinstance(value, float) else value
+
+
+def _empty_parts_from(part: int, folder: TaskFiles, file: str, spelling: CsvFormat) -> None:
+    """Leave only the header in parts that an earlier, longer version of the report had."""
+    while folder.exists(spelling.file_name(file, part)):
+        with spelling.writer(folder, file, part):
+            part += 1

@@ -1,0 +1,130 @@
+"""Reading many CSV files, each by its own header and with its records numbered.
+
+Spark's CSV reader applies one header to all files, has no record numbers, and can handle quoted
+line breaks only by giving a whole file to one task. Here Spark lists the files and spreads them
+over tasks, cutting a large one into pieces. Whether a piece starts inside a quoted field depends
+on all before it, so a quick first pass works out both cases for every piece, and chaining those
+outcomes gives each piece its true state and first record number.
+"""
+
+import codecs
+import io
+import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain, islice
+from typing import BinaryIO
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routebook.functions.expressions import named
+from routebook.operators.generators import generate_rows
+from routebook.operators.skew import shuffle_partitions
+from routebook.sources.csv_records import Layout, field_picker, read_records
+from routebook.task_files import TaskFiles
+from routebook.workspace import full_uri
+
+PIECE_BYTES = 64 << 20
+
+# A line that starts a record and ends inside a quoted field.
+_LEFT_OPEN = re.compile(rb'(?:(?:"(?:[^"]|"")*+"|(?!"))[^,]*+,)*"(?:[^"]|"")*+')
+
+
+def scan_files(
+    spark: SparkSession, path: str, file_name: str, layout: Layout, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """``path``, ``row_no`` and the ``layout`` columns of all matching files under ``path``."""
+    files = spark.read.load(
+        path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=file_name
+    ).selectExpr("_metadata.file_path AS path", "length")
+    uri = full_uri(spark, path)
+    whole = files.where(f"length <= {piece_bytes}").select(
+        "path", *named(start="0L", quoted="false", rows_before="0L", records="bigint(NULL)")
+    )
+    pieces = _cut(files.where(f"length > {piece_bytes}"), uri, piece_bytes)
+    records = generate_rows(
+        whole.union(pieces),
+        partial(_piece_records, uri=uri, layout=layout),
+        "path string, row_no bigint, fields array<string>",
+    )
+    return records.select("path", "row_no", *layout.columns())
+
+
+def _cut(files: DataFrame, uri: str, piece_bytes: int) -> DataFrame:
+    """Per piece: its start, its state there, and the records that begin before and within it."""
+    tasks = shuffle_partitions(files.sparkSession)
+    starts = files.select("path", *named(start=f"explode(sequence(0L, length - 1, {piece_bytes}L))"))
+    outcomes = generate_rows(
+        starts.repartition(tasks, "path", "start"),
+        partial(_piece_outcomes, uri=uri, piece_bytes=piece_bytes),
+        "path string, start bigint, outcomes array<struct<quoted boolean, records bigint>>",
+    )
+    last = "element_at(states, -1)"
+    states = f"""aggregate(
+        sort_array(collect_list(struct(start, outcomes))).outcomes,
+        array(struct(false AS quoted, 0L AS records)),
+        (states, outcomes) -> array_append(states, struct(
+            outcomes[int({last}.quoted)].quoted,
+            outcomes[int({last}.quoted)].records + {last}.records AS records)))"""
+    return (
+        outcomes.groupBy("path")
+        .agg(*named(states=states))
+        .selectExpr("path", "states", "explode(sequence(0, size(states) - 2)) AS piece")
+        .selectExpr(
+            "path",
+            f"piece * {piece_bytes}L AS start",
+            "states[piece].quoted AS quoted",
+            "states[piece].records AS rows_before",
+            "states[piece + 1].records - states[piece].records AS records",
+        )
+        .where("records > 0")
+        .repartition(tasks, "path", "start")
+    )
+
+
+def _seek_line(file: BinaryIO, start: int) -> int:
+    """Go to the first line that begins at or after ``start``, past any byte-order mark."""
+    file.seek(max(start - 1, 0))
+    if start:
+        file.readline()
+    elif file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        file.seek(0)
+    return file.tell() if start else 0
+
+
+def _piece_outcomes(pieces: Iterator[tuple], uri: str, piece_bytes: int) -> Iterator[tuple]:
+    """How each piece ends, and how many records it begins, if it starts unquoted or quoted."""
+    storage = TaskFiles(uri)
+    for path, start in pieces:
+        quoted, records = [False, True], [0, 0]
+        with io.BufferedReader(storage.open(path)) as file:
+            offset = _seek_line(file, start)
+            while offset < start + piece_bytes and (line := file.readline()):
+                offset += len(line)
+                for case, inside in enumerate(quoted):
+                    records[case] += not inside and line not in (b"\n", b"\r\n")
+                    if b'"' in line:
+                        quoted[case] = bool(_LEFT_OPEN.fullmatch(b'"' * inside + line))
+        yield path, start, list(zip(quoted, records))
+
+
+def _piece_records(pieces: Iterator[tuple], uri: str, layout: Layout) -> Iterator[tuple]:
+    storage = TaskFiles(uri)
+    for path, start, quoted, rows_before, count in pieces:
+        with io.BufferedReader(storage.open(path)) as file:
+            try:
+                pick = field_picker(layout.locate(next(_records_from(file, 0, False), [])))
+                records = islice(_records_from(file, start, quoted), count)
+                # The header is record 0.
+                for row_no, record in enumerate(records, rows_before):
+                    if row_no:
+                        yield path, row_no, pick(record)
+            except UnicodeDecodeError as error:
+                raise ValueError(f"{path} is not UTF-8 text") from error
+
+
+def _records_from(file: BinaryIO, start: int, quoted: bool) -> Iterator[list[str]]:
+    _seek_line(file, start)
+    lines = (line.decode() for line in file)
+    # Reopening the quote lets the reader skip the rest of a record of the piece before.
+    return islice(read_records(chain('"', lines)), 1, None) if quoted else read_records(lines)

@@ -7,6 +7,7 @@ A retried task writes the same bytes again, and a rerun replaces the file.
 
 import csv
 import io
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from routebook.operators.generators import generate_rows
 from routebook.operators.skew import Walk, has_hot_group, lookup
 from routebook.schemas import FEED
 from routebook.task_files import TaskFiles
-from routebook.workspace import full_uri, materialize
+from routebook.workspace import full_uri, mark, materialize
 
 # About what a spreadsheet can open. A longer report continues in ``<name>.part2.csv`` and so
 # on, each with the header and each written by a task of its own.
@@ -129,9 +130,11 @@ def write_csv_files(
         .selectExpr("feed_id", "file", "part", "is_last_part", "place IS NULL AS is_blank", *values)
     )
     writer = partial(_write_files, uri=full_uri(report.sparkSession, folder), spelling=spelling)
-    return materialize(
+    written = materialize(
         generate_rows(sorted_lines, writer, "feed_id bigint, path string, rows_written bigint")
     )
+    mark(report.sparkSession, folder, "_SUCCESS")
+    return written
 
 
 def _write_files(lines: Iterator[tuple], uri: str, spelling: CsvFormat) -> Iterator[tuple]:
@@ -141,15 +144,18 @@ def _write_files(lines: Iterator[tuple], uri: str, spelling: CsvFormat) -> Itera
         with spelling.writer(folder, file, part) as writer:
             for _, _, _, is_last_part, is_blank, *values in group:
                 if not is_blank:
-                    writer.writerow(map(_without_exponent, values))
+                    writer.writerow(map(_field, values))
                     rows_written += 1
         if is_last_part:
             _empty_parts_from(part + 1, folder, file, spelling)
         yield feed_id, spelling.file_name(file, part), rows_written
 
 
-def _without_exponent(value):
-    return np.format_float_positional(value, trim="0") if isinstance(value, float) else value
+def _field(value):
+    """Spell a number without an exponent, and leave NaN and infinity empty."""
+    if not isinstance(value, float):
+        return value
+    return np.format_float_positional(value, trim="0") if math.isfinite(value) else None
 
 
 def _empty_parts_from(part: int, folder: TaskFiles, file: str, spelling: CsvFormat) -> None:

@@ -9,6 +9,7 @@ outcomes gives each piece its true state and first record number.
 
 import codecs
 import io
+import math
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -82,14 +83,13 @@ def _cut(files: DataFrame, uri: str, piece_bytes: int) -> DataFrame:
     )
 
 
-def _seek_line(file: BinaryIO, start: int) -> int:
-    """Go to the first line that begins at or after ``start``, past any byte-order mark."""
+def _lines(file: BinaryIO, start: int, end: float = math.inf) -> Iterator[bytes]:
+    """The whole lines that begin from ``start`` up to ``end``, without any byte-order mark."""
     file.seek(max(start - 1, 0))
-    if start:
-        file.readline()
-    elif file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        file.seek(0)
-    return file.tell() if start else 0
+    offset = start - 1 + len(file.readline()) if start else 0
+    while offset < end and (line := file.readline()):
+        yield line if offset else line.removeprefix(codecs.BOM_UTF8)
+        offset += len(line)
 
 
 def _piece_outcomes(pieces: Iterator[tuple], uri: str, piece_bytes: int) -> Iterator[tuple]:
@@ -98,9 +98,7 @@ def _piece_outcomes(pieces: Iterator[tuple], uri: str, piece_bytes: int) -> Iter
     for path, start in pieces:
         quoted, records = [False, True], [0, 0]
         with io.BufferedReader(storage.open(path)) as file:
-            offset = _seek_line(file, start)
-            while offset < start + piece_bytes and (line := file.readline()):
-                offset += len(line)
+            for line in _lines(file, start, start + piece_bytes):
                 for case, inside in enumerate(quoted):
                     records[case] += not inside and line not in (b"\n", b"\r\n")
                     if b'"' in line:
@@ -124,7 +122,6 @@ def _piece_records(pieces: Iterator[tuple], uri: str, layout: Layout) -> Iterato
 
 
 def _records_from(file: BinaryIO, start: int, quoted: bool) -> Iterator[list[str]]:
-    _seek_line(file, start)
-    lines = (line.decode() for line in file)
+    lines = map(bytes.decode, _lines(file, start))
     # Reopening the quote lets the reader skip the rest of a record of the piece before.
     return islice(read_records(chain('"', lines)), 1, None) if quoted else read_records(lines)

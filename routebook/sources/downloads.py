@@ -33,8 +33,9 @@ def download_feeds(
     """
     spark = sources.sparkSession
     jobs = sources.select(
-        *named(publisher_id="bigint(publisher_id)", url="url"),
-        F.concat("publisher_id", F.lit(f"/{day:%Y%m%d}.zip")),
+        *named(publisher_id="bigint(publisher_id)"),
+        "url",
+        *named(name=f"concat(bigint(publisher_id), '/{day:%Y%m%d}.zip')"),
     ).repartition(shuffle_partitions(spark), "publisher_id")
     fetch = partial(_fetch, uri=full_uri(spark, folder), authority=authority, refresh=refresh)
     return materialize(generate_rows(jobs, fetch, "publisher_id bigint, url string, outcome string"))

@@ -29,7 +29,7 @@ def spark():
 def cramped(spark):
     """A session whose tasks hold so little that ordinary test groups count as hot."""
     session = spark.newSession()
-    session.conf.set(GROUP_LIMIT_SETTING, "12")
+    session.conf.set(GROUP_LIMIT_SETTING, "6")
     return session
 
 

@@ -22,11 +22,11 @@ def stratified_trip_sample(
     population = (
         measured_trips_on(trips, calendar, stop_times)
         .where("dep_time IS NOT NULL")
-        .select(*ROUTE, time_band("dep_time").alias("band"), "trip_id")
+        .select(*ROUTE, *named(band=time_band("dep_time")), "trip_id")
         .distinct()
-        .select("*", *named(lot=f"xxhash64({seed:d}, feed_id, route_id, trip_id)", one="1"))
+        .select("*", *named(lot=f"xxhash64({seed:d}, feed_id, route_id, trip_id)"))
     )
-    by_lot = Walk(stratum, ["lot", "trip_id"], position="draw_no", total={"population": "one"})
+    by_lot = Walk(stratum, ["lot", "trip_id"], position="draw_no", total={"population": "1"})
     draws = f"ceil(population / {one_in})"
     return (
         by_lot.over(population, hot=has_hot_group(trips, ROUTE))

@@ -1 +1,5 @@
-"""Column expressions. All of them are built-in Spark functions that run in the JVM."""
+"""Scalar and aggregate expressions, built only from Spark's own functions.
+
+They take and return SQL text, so they nest, work in ``selectExpr``, ``F.expr`` and ``spark.sql``
+alike, and reach the JVM in one call however large they are.
+"""

@@ -2,11 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from routebook.functions.expressions import column
-
 # A clock reads 99:99 at most, so there are only this many different minutes. A group that has
 # been reduced to one row per minute is therefore small, however many trips it started with.
 CLOCK_MINUTES = 99 * 60 + 99 + 1
@@ -16,32 +11,27 @@ BANDS = ("morning", "day", "evening", "night")
 BAND_EDGES = (600, 960, 1200)
 
 
-def clock_minutes(clock: Column | str) -> Column:
+def clock_minutes(clock: str) -> str:
     """Minutes since the start of the service day for text that starts ``H:MM`` or ``HH:MM``.
 
     Leading spaces are allowed, seconds are dropped and hours pass 23, so ``24:30:59`` is 1470.
     Any other text gives null.
     """
-    clock = column(clock)
-    hours = F.substring_index(clock, ":", 1).cast("int")
-    minutes = F.substring(clock, F.instr(clock, ":") + 1, 2).cast("int")
-    return F.when(clock.rlike("^ *[0-9]{1,2}:[0-9]{2}"), hours * 60 + minutes)
+    hours = f"int(substring_index({clock}, ':', 1))"
+    minutes = f"int(substring({clock}, instr({clock}, ':') + 1, 2))"
+    return f"if({clock} RLIKE '^ *[0-9][0-9]?:[0-9][0-9]', 60 * {hours} + {minutes}, NULL)"
 
 
-def time_band(minute: Column | str, edges: Sequence[int] = BAND_EDGES) -> Column:
+def time_band(minute: str, edges: Sequence[int] = BAND_EDGES) -> str:
     """The band of a minute, or null for null. ``00:30`` is morning and ``24:30`` is night."""
-    minute = column(minute)
     day, evening, night = edges
-    return (
-        F.when(minute < day, "morning")
-        .when(minute < evening, "day")
-        .when(minute < night, "evening")
-        .when(minute >= night, "night")
-    )
+    return f"""CASE WHEN {minute} < {day} THEN 'morning'
+                    WHEN {minute} < {evening} THEN 'day'
+                    WHEN {minute} < {night} THEN 'evening'
+                    WHEN {minute} >= {night} THEN 'night' END"""
 
 
-def compact_date(text: Column | str) -> Column:
+def compact_date(text: str) -> str:
     """The day written as exactly ``YYYYMMDD``, or null if the text names no real day."""
-    text = column(text)
-    with_dashes = F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3")
-    return F.when(text.rlike(r"^(?!0000)[0-9]{8}\z"), with_dashes.try_cast("date"))
+    with_dashes = f"regexp_replace({text}, '(....)(..)(..)', '$1-$2-$3')"
+    return rf"if({text} RLIKE r'^(?!0000)[0-9]{{8}}\z', try_cast({with_dashes} AS date), NULL)"

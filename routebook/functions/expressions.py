@@ -1,4 +1,4 @@
-"""Shorthands for building columns."""
+"""Turning SQL text into columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,12 +14,7 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
-def column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def fingerprint(*names: str) -> Column:
+def fingerprint(*names: str) -> str:
     """Aggregate: a 128-bit digest of the multiset of a group's rows over the given columns.
 
     Row hashes are added up, so row order is irrelevant, repeats count, and groups of any size
@@ -27,4 +22,4 @@ def fingerprint(*names: str) -> Column:
     """
     fields = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in names)
     sums = ", ".join(f"sum(cast(xxhash64({seed}, {fields}) AS decimal(28)))" for seed in (1, 2))
-    return F.expr(f"md5(concat_ws(' ', {sums}))")
+    return f"md5(concat_ws(' ', {sums}))"

@@ -6,23 +6,30 @@ can be decided on a plain cubic grid that has no special case at the poles or th
 
 import math
 
-from pyspark.sql import Column
-
-from routebook.functions.expressions import named
-
 EARTH_RADIUS_METRES = 6_371_000
 
 
-def cartesian(latitude: str, longitude: str) -> list[Column]:
-    """Columns ``x``, ``y`` and ``z``: metres from the centre of the Earth."""
+def cartesian(latitude: str, longitude: str) -> dict[str, str]:
+    """Coordinates ``x``, ``y`` and ``z``: metres from the centre of the Earth."""
     lat, lon = f"radians({latitude})", f"radians({longitude})"
-    return named(
-        x=f"{EARTH_RADIUS_METRES} * cos({lat}) * cos({lon})",
-        y=f"{EARTH_RADIUS_METRES} * cos({lat}) * sin({lon})",
-        z=f"{EARTH_RADIUS_METRES} * sin({lat})",
-    )
+    return {
+        "x": f"{EARTH_RADIUS_METRES} * cos({lat}) * cos({lon})",
+        "y": f"{EARTH_RADIUS_METRES} * cos({lat}) * sin({lon})",
+        "z": f"{EARTH_RADIUS_METRES} * sin({lat})",
+    }
 
 
 def chord_metres(arc_metres: float) -> float:
     """The straight-line distance between two points that are ``arc_metres`` apart overland."""
     return 2 * EARTH_RADIUS_METRES * math.sin(arc_metres / (2 * EARTH_RADIUS_METRES))
+
+
+def great_circle_metres(first: str, second: str) -> str:
+    """The distance overland between two structs with ``stop_lat`` and ``stop_lon`` in degrees."""
+    north, east = (
+        f"pow(sin(radians({first}.{angle} - {second}.{angle}) / 2), 2)"
+        for angle in ("stop_lat", "stop_lon")
+    )
+    narrowing = f"cos(radians({first}.stop_lat)) * cos(radians({second}.stop_lat))"
+    haversine = f"{north} + {narrowing} * {east}"
+    return f"(2 * {EARTH_RADIUS_METRES} * asin(sqrt(if({haversine} > 1, 1, {haversine}))))"

@@ -1,12 +1,5 @@
 """Reading, cleaning and rounding numbers."""
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from routebook.functions.expressions import column
-
 # How numbers are written in CSV fields: no plus, exponent, spaces or decimal comma.
 # Counts that went through a spreadsheet or pandas may have gained a ".0".
 NUMBER_PATTERNS = {
@@ -16,26 +9,32 @@ NUMBER_PATTERNS = {
 }
 
 
-def finite(number: Column | str) -> Column:
+def finite(number: str) -> str:
     """The number itself, or null if it is NaN or infinite."""
-    number = column(number)
-    return F.when(F.abs(number) < math.inf, number)
+    return f"if(abs({number}) < double('infinity'), {number}, NULL)"
+
+
+def is_number(text: str, data_type: str) -> str:
+    """Whether a CSV field is written as a number of a type in ``NUMBER_PATTERNS``."""
+    return f"{text} RLIKE r'{NUMBER_PATTERNS[data_type]}'"
 
 
-def parse_field(text: Column, data_type: str) -> Column:
-    """A CSV field as a string or one of ``NUMBER_PATTERNS``; null if empty or ill-formed."""
+def parse_field(text: str, data_type: str) -> str:
+    """A CSV field as a string or a number; null if it is empty or ill-formed."""
     if data_type == "string":
-        return F.when(text != "", text)
-    digits = F.substring_index(text, ".", 1) if data_type == "bigint" else text
-    number = F.when(text.rlike(NUMBER_PATTERNS[data_type]), digits.cast(data_type))
-    return finite(number) if data_type == "double" else number
+        return f"nullif({text}, '')"
+    numbers = {
+        "int": f"int({text})",
+        "bigint": f"bigint(substring_index({text}, '.', 1))",
+        "double": finite(f"double({text})"),
+    }
+    return f"if({is_number(text, data_type)}, {numbers[data_type]}, NULL)"
 
 
-def round_scaled(number: Column | str, digits: int) -> Column:
+def round_scaled(number: str, digits: int) -> str:
     """Scale by a power of ten, take the nearest whole number (ties to even) and scale back.
 
     This is how NumPy and pandas do it. Spark's ``bround`` works on the decimal spelling
     instead, and so takes 1.015 to 1.02 where this gives 1.01.
     """
-    scale = float(10**digits)
-    return F.rint(column(number) * scale) / scale
+    return f"(rint(({number}) * 1e{digits}) / 1e{digits})"

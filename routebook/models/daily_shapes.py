@@ -15,6 +15,10 @@ from routebook.operators.trips import measured_trips_on
 from routebook.schemas import FEED, ROUTE
 from routebook.workspace import materialize, side_by_side
 
+_FITTED_BANDS = (
+    "feed_id bigint, band_no int, first_hour int, last_hour int, trips bigint, feed_error double"
+)
+
 
 def route_service_clusters(
     trips: DataFrame,
@@ -31,7 +35,7 @@ def route_service_clusters(
     routes = materialize(
         measured_trips_on(trips, calendar, stop_times)
         .where("route_id IS NOT NULL AND dep_time IS NOT NULL")
-        .withColumn("band", time_band("dep_time"))
+        .select("*", *named(band=time_band("dep_time")))
         .groupBy(*ROUTE)
         .agg(*named(**shares))
     )
@@ -66,11 +70,7 @@ def fitted_time_bands(
         .agg(*named(hours="sort_array(collect_list(struct(hour, count)))"))
         .select("feed_id", "hours.hour", "hours.count")
     )
-    return generate_rows(
-        hourly,
-        partial(_feed_bands, bands=bands),
-        "feed_id bigint, band_no int, first_hour int, last_hour int, trips bigint, feed_error double",
-    )
+    return generate_rows(hourly, partial(_feed_bands, bands=bands), _FITTED_BANDS)
 
 
 def _feed_bands(feeds: Iterator[tuple], bands: int) -> Iterator[tuple]:
@@ -91,7 +91,8 @@ def _best_cuts(counts: np.ndarray, bands: int) -> list[int]:
     centred = counts - counts.mean()
     sums, squares = (np.append(0, np.cumsum(centred**power)) for power in (1, 2))
     begin, end = np.indices((len(sums), len(sums)))
-    spread = squares[end] - squares[begin] - (sums[end] - sums[begin]) ** 2 / np.maximum(end - begin, 1)
+    hours = np.maximum(end - begin, 1)
+    spread = squares[end] - squares[begin] - (sums[end] - sums[begin]) ** 2 / hours
     run_error = np.where(begin < end, spread, np.inf)
 
     best, last_begins = run_error[0], []

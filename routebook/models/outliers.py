@@ -1,26 +1,40 @@
 """Routes whose profile is unusual for their mode."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
+from routebook.functions.numbers import round_scaled
 from routebook.operators.routes import NORMALISED_MODE, dedupe_routes
 from routebook.operators.skew import Walk, has_hot_group, lookup
 from routebook.plans.reports import operating_profile
 from routebook.schemas import FEED, ROUTE
 from routebook.workspace import materialize
 
-# Per trait: how it is measured, and the scale on which differences are compared.
+
+class Trait(NamedTuple):
+    """A figure of the profile, the scale on which it is compared, and its least usual spread."""
+
+    measure: str
+    scale: str
+    min_spread: float
+
+
 TRAITS = {
-    "speed": ("avg_speed", "log1p(greatest(speed, 0))"),
-    "length": ("nullif(greatest(shape_dist_traveled, shape_dist_traveled_rt), 0)", "ln(length)"),
-    "headway": ("coalesce(interval_day, interval_morning, `interval`)", "log1p(headway)"),
-    "weekend_share": ("saturday_total / (monday_total + saturday_total)", "weekend_share"),
+    "speed": Trait("avg_speed", "log1p(greatest(speed, 0))", 0.1),
+    "length": Trait(
+        "nullif(greatest(shape_dist_traveled, shape_dist_traveled_rt), 0)", "ln(length)", 0.2
+    ),
+    "headway": Trait("coalesce(interval_day, interval_morning, `interval`)", "log1p(headway)", 0.3),
+    "weekend_share": Trait(
+        "saturday_total / (monday_total + saturday_total)", "weekend_share", 0.2
+    ),
 }
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
-_SMALLEST_SPREAD = 0.1
 
 
 def route_profile_outliers(
@@ -43,20 +57,16 @@ def route_profile_outliers(
             *ROUTE,
             "route_short_name",
             *named(mode=f"coalesce({NORMALISED_MODE}, 'unknown')"),
-            *named(**{trait: measure for trait, (measure, _) in TRAITS.items()}),
+            *named(**{name: trait.measure for name, trait in TRAITS.items()}),
         )
     )
-    scaled = {trait: f"if({trait} IS NULL, NULL, {scale})" for trait, (_, scale) in TRAITS.items()}
-    # In hundredths, a scale has few distinct values, which is all an exact percentile stores.
-    quartiles = {
-        f"{trait}_q": f"percentile(rint(100 * {value}) / 100, array(0.25, 0.5, 0.75))"
-        for trait, value in scaled.items()
-    }
-    z_scores = {
-        f"{trait}_z": f"""({value} - {trait}_q[1])
-            / greatest(({trait}_q[2] - {trait}_q[0]) / {_NORMAL_IQR}D, {_SMALLEST_SPREAD}D)"""
-        for trait, value in scaled.items()
-    }
+    quartiles, z_scores = {}, {}
+    for name, trait in TRAITS.items():
+        value = f"if({name} IS NULL, NULL, {trait.scale})"
+        # In hundredths, a scale has few distinct values, which is all an exact percentile stores.
+        quartiles[f"{name}_q"] = f"percentile({round_scaled(value, 2)}, array(0.25, 0.5, 0.75))"
+        spread = f"greatest(({name}_q[2] - {name}_q[0]) / {_NORMAL_IQR}, {trait.min_spread})"
+        z_scores[f"{name}_z"] = f"({value} - {name}_q[1]) / {spread}"
     reasons = ", ".join(
         f"struct(abs({trait}_z) size, concat(if({trait}_z < 0, 'low ', 'high '), '{trait}') text)"
         for trait in TRAITS

@@ -5,6 +5,8 @@ That only changes the scale of the solution, so it is enough to add up what flow
 from one unit at every stop, and to divide by the feed's total at the end.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,31 +16,32 @@ from routebook.operators.calls import trip_calls
 from routebook.operators.graphs import number_nodes, per_network
 from routebook.operators.skew import lookup, split_by_size
 from routebook.schemas import FEED, STOP
-from routebook.workspace import materialize, scratch
+from routebook.workspace import Scratch, materialize, scratch
 
 DAMPING = 0.85
 
-# The search ends when one more step adds less than this share to every stop's total.
+# The search ends when further steps change no stop's total by more than this share.
 TOLERANCE = 1e-10
 
+_STEPS_PER_SAVE = 8
+_SCORES = "stop_id string, in_weight bigint, out_weight bigint, score double"
+
 
 def stop_importance(stop_times: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Per linked stop: the weight of its links in and out, and a ``score`` summing to 1 per feed."""
-    links = materialize(
+    """Per linked stop: its links' weight in and out, and a ``score`` that sums to 1 per feed."""
+    links = (
         trip_calls(stop_times)
         .legs()
         .rows.where("from_stop_id != to_stop_id")
         .groupBy("feed_id", "from_stop_id", "to_stop_id")
         .agg(*named(weight="count(*)"))
     )
-    small, large = split_by_size(links, FEED)
-    scores = per_network(
-        small,
-        FEED,
-        lambda network: _rank_in_task(network, tolerance),
-        "stop_id string, in_weight bigint, out_weight bigint, score double",
-    )
-    return scores if large is None else scores.unionByName(_rank_by_joins(large, tolerance))
+    with scratch(stop_times.sparkSession) as folder:
+        small, large = split_by_size(folder.save(links), FEED, folder)
+        scores = per_network(small, FEED, partial(_rank_in_task, tolerance=tolerance), _SCORES)
+        if large is not None:
+            scores = scores.unionByName(_rank_by_joins(large, tolerance, folder))
+        return materialize(scores)
 
 
 def _rank_in_task(links: pa.Table, tolerance: float) -> dict:
@@ -58,31 +61,29 @@ def _rank_in_task(links: pa.Table, tolerance: float) -> dict:
     }
 
 
-def _rank_by_joins(links: DataFrame, tolerance: float, steps_per_save: int = 8) -> DataFrame:
+def _rank_by_joins(links: DataFrame, tolerance: float, folder: Scratch) -> DataFrame:
     ends = "stack(2, from_stop_id, 0L, weight, to_stop_id, weight, 0L) AS (stop_id, ins, outs)"
-    with scratch(links.sparkSession) as folder:
-        stops = folder.save(
-            links.selectExpr("feed_id", ends)
-            .groupBy(*STOP)
-            .agg(*named(in_weight="sum(ins)", out_weight="sum(outs)"))
-        )
-        # An empty link from each stop to itself keeps stops in view that nothing leads to.
-        shares = folder.save(
-            lookup(links.withColumnRenamed("from_stop_id", "stop_id"), stops, STOP)
-            .select(*STOP, "to_stop_id", *named(share=f"{DAMPING}D * weight / out_weight"))
-            .union(stops.where("in_weight = 0").selectExpr(*STOP, "stop_id AS to_stop_id", "0D"))
-        )
-        totals = stops.selectExpr(*STOP, "1D AS total")
-        while True:
-            for _ in range(steps_per_save):
-                totals = _step(shares, totals)
-            totals = folder.save(totals)
-            gains = _step(shares, totals).withColumnRenamed("total", "next").join(totals, STOP)
-            if gains.where(f"next - total > {tolerance}D * total").isEmpty():
-                break
-        sums = totals.groupBy(*FEED).agg(*named(feed_total="sum(total)"))
-        scores = lookup(totals, sums, FEED).select(*STOP, *named(score="total / feed_total"))
-        return materialize(stops.join(scores, STOP))
+    stops = folder.save(
+        links.selectExpr("feed_id", ends)
+        .groupBy(*STOP)
+        .agg(*named(in_weight="sum(ins)", out_weight="sum(outs)"))
+    )
+    # An empty link from a stop to itself keeps it in view although nothing leads to it.
+    shares = folder.save(
+        lookup(links.withColumnRenamed("from_stop_id", "stop_id"), stops, STOP)
+        .select(*STOP, "to_stop_id", *named(share=f"{DAMPING}D * weight / out_weight"))
+        .union(stops.where("in_weight = 0").selectExpr(*STOP, "stop_id AS to_stop_id", "0D"))
+    )
+    totals = unsettled = stops.selectExpr(*STOP, f"{1 / (1 - DAMPING)}D AS total")
+    while not unsettled.isEmpty():
+        earlier = totals.withColumnRenamed("total", "earlier")
+        for _ in range(_STEPS_PER_SAVE):
+            totals = _step(shares, totals)
+        totals = folder.save(totals)
+        unsettled = totals.join(earlier, STOP).where(f"abs(total - earlier) > {tolerance}D * total")
+    sums = totals.groupBy(*FEED).agg(*named(feed_total="sum(total)"))
+    scores = lookup(totals, sums, FEED).select(*STOP, *named(score="total / feed_total"))
+    return stops.join(scores, STOP)
 
 
 def _step(shares: DataFrame, totals: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ Networks that fit a task are searched there, and larger ones by joins; see ``ope
 
 from dataclasses import replace
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,14 @@ from routebook.operators.routes import route_stops
 from routebook.operators.services import trips_on
 from routebook.operators.skew import lookup, split_by_size
 from routebook.schemas import FEED, ROUTE, STOP, TRIP
-from routebook.workspace import materialize, scratch
+from routebook.workspace import Scratch, materialize, scratch
 
 _COSTS = "stop_id string, cost int"
 
 
 def _commonest(rows: DataFrame, stop: str) -> DataFrame:
     """Per feed, the ``origin``: the ``stop`` with the most rows, ties to the smallest id."""
-    return materialize(
+    return (
         rows.groupBy("feed_id", stop)
         .count()
         .groupBy(*FEED)
@@ -40,43 +39,38 @@ def _start(rows: DataFrame, cost: int) -> DataFrame:
 
 def fewest_rides_from_hub(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The rides needed to reach each stop from the one with the most routes; null if cut off."""
-    served = materialize(route_stops(trips, stop_times))
-    served = lookup(served, _commonest(served, "stop_id"), FEED)
-    small, large = split_by_size(served, FEED)
-    rides = per_network(small, FEED, _rides_in_task, _COSTS)
-    if large is not None:
-        rides = rides.unionByName(_rides_by_joins(large))
-    return (
-        served.select(*STOP, "origin")
-        .distinct()
-        .join(rides, STOP, "left")
-        .withColumnsRenamed({"origin": "hub_stop_id", "cost": "rides"})
-    )
+    with scratch(trips.sparkSession) as folder:
+        served = folder.save(route_stops(trips, stop_times))
+        hubs = folder.save(_commonest(served, "stop_id"))
+        small, large = split_by_size(lookup(served, hubs, FEED), FEED, folder)
+        rides = per_network(small, FEED, _rides_in_task, _COSTS)
+        if large is not None:
+            rides = rides.unionByName(_rides_by_joins(large, folder))
+        return materialize(
+            lookup(rides, hubs, FEED).selectExpr(*STOP, "origin AS hub_stop_id", "cost AS rides")
+        )
 
 
 def _rides_in_task(served: pa.Table) -> dict:
     stops, (stop, hub) = number_nodes(served["stop_id"], served["origin"][:1])
     routes, (route,) = number_nodes(served["route_id"])
     rides = np.full(len(stops), -1, np.int32)
-    reached = hub
-    for ride in count():
-        if not len(reached):
-            return {"stop_id": stops.filter(rides >= 0), "cost": rides[rides >= 0]}
+    ride, reached = 0, hub
+    while len(reached):
         rides[reached] = ride
         boarded = np.zeros(len(routes), bool)
         boarded[route[rides[stop] == ride]] = True
-        reached = stop[boarded[route] & (rides[stop] < 0)]
-
+        ride, reached = ride + 1, stop[boarded[route] & (rides[stop] < 0)]
+    return {"stop_id": stops, "cost": pa.array(rides, mask=rides < 0)}
 
-def _rides_by_joins(served: DataFrame) -> DataFrame:
-    with scratch(served.sparkSession) as folder:
-        served = folder.save(served)
 
-        def one_more_ride(reached: DataFrame) -> DataFrame:
-            boarded = lookup(served, reached, STOP).groupBy(*ROUTE).agg(*named(cost="min(cost) + 1"))
-            return lookup(served, boarded, ROUTE)
+def _rides_by_joins(served: DataFrame, folder: Scratch) -> DataFrame:
+    def one_more_ride(reached: DataFrame) -> DataFrame:
+        boarded = lookup(served, reached, STOP).groupBy(*ROUTE).agg(*named(cost="min(cost) + 1"))
+        return lookup(served, boarded, ROUTE)
 
-        return lowest_costs(_start(served, 0), STOP, one_more_ride, folder)
+    rides = lowest_costs(_start(served, 0), STOP, one_more_ride, folder)
+    return served.select(*STOP).distinct().join(rides, STOP, "left")
 
 
 def earliest_arrivals(
@@ -92,17 +86,19 @@ def earliest_arrivals(
         .legs()
         .where("arrives >= leaves")
     )
-    stored = materialize(legs.rows.drop("km"))
-    origins = _commonest(stored, "from_stop_id")
-    small, large = split_by_size(lookup(stored, origins, FEED), FEED)
-    search = partial(_arrivals_in_task, leave_at=leave_at)
-    arrivals = per_network(small.drop("trip_id", "stop_sequence"), FEED, search, _COSTS)
-    if large is not None:
-        arrivals = arrivals.unionByName(_arrivals_by_joins(replace(legs, rows=large), leave_at))
-    return lookup(arrivals, origins, FEED).select(
-        *STOP,
-        *named(origin_stop_id="origin", arrival_minute="cost", travel_minutes=f"cost - {leave_at}"),
-    )
+    with scratch(trips.sparkSession) as folder:
+        stored = folder.save(legs.rows.drop("km"))
+        origins = folder.save(_commonest(stored, "from_stop_id"))
+        small, large = split_by_size(lookup(stored, origins, FEED), FEED, folder)
+        search = partial(_arrivals_in_task, leave_at=leave_at)
+        arrivals = per_network(small.drop("trip_id", "stop_sequence"), FEED, search, _COSTS)
+        if large is not None:
+            by_joins = _arrivals_by_joins(replace(legs, rows=large), leave_at, folder)
+            arrivals = arrivals.unionByName(by_joins)
+        described = named(
+            origin_stop_id="origin", arrival_minute="cost", travel_minutes=f"cost - {leave_at}"
+        )
+        return materialize(lookup(arrivals, origins, FEED).select(*STOP, *described))
 
 
 def _arrivals_in_task(legs: pa.Table, leave_at: int) -> dict:
@@ -118,35 +114,34 @@ def _arrivals_in_task(legs: pa.Table, leave_at: int) -> dict:
     return {"stop_id": stops.filter(best < never), "cost": best[best < never]}
 
 
-def _arrivals_by_joins(legs: Calls, leave_at: int) -> DataFrame:
+def _arrivals_by_joins(legs: Calls, leave_at: int, folder: Scratch) -> DataFrame:
     """Each pass rides whole trips, so passes count changes of vehicle rather than stops.
 
     A trip is cut into stretches wherever its times run backwards and a rider could not stay on.
     """
     stays_on = "before.to_stop_id = from_stop_id AND before.arrives <= leaves"
     stretch = [*TRIP, "stretch"]
-    with scratch(legs.rows.sparkSession) as folder:
-        usable = folder.save(
-            legs.where(f"leaves >= {leave_at}")
-            .having(leg="struct(to_stop_id, arrives)")
-            .along(before={"before": "leg"})
-            .having(cut=f"int(({stays_on}) IS NOT TRUE)")
-            .along(running={"stretch": "cut"})
-            .rows.drop("leg", "before", "cut", "origin")
+    usable = folder.save(
+        legs.where(f"leaves >= {leave_at}")
+        .having(leg="struct(to_stop_id, arrives)")
+        .along(before={"before": "leg"})
+        .having(cut=f"int(({stays_on}) IS NOT TRUE)")
+        .along(running={"stretch": "cut"})
+        .rows.drop("leg", "before", "cut", "origin")
+    )
+
+    def one_more_ride(reached: DataFrame) -> DataFrame:
+        waiting = reached.withColumnRenamed("stop_id", "from_stop_id")
+        boarded = (
+            lookup(usable, waiting, ["feed_id", "from_stop_id"])
+            .where("leaves >= cost")
+            .groupBy(*stretch)
+            .agg(*named(boards="min(stop_sequence)"))
+        )
+        return (
+            lookup(usable, boarded, stretch)
+            .where("stop_sequence >= boards")
+            .selectExpr("feed_id", "to_stop_id AS stop_id", "arrives AS cost")
         )
 
-        def one_more_ride(reached: DataFrame) -> DataFrame:
-            waiting = reached.withColumnRenamed("stop_id", "from_stop_id")
-            boarded = (
-                lookup(usable, waiting, ["feed_id", "from_stop_id"])
-                .where("leaves >= cost")
-                .groupBy(*stretch)
-                .agg(*named(boards="min(stop_sequence)"))
-            )
-            return (
-                lookup(usable, boarded, stretch)
-                .where("stop_sequence >= boards")
-                .selectExpr("feed_id", "to_stop_id AS stop_id", "arrives AS cost")
-            )
-
-        return lowest_costs(folder.save(_start(legs.rows, leave_at)), STOP, one_more_ride, folder)
+    return lowest_costs(_start(legs.rows, leave_at), STOP, one_more_ride, folder)

@@ -7,7 +7,7 @@ from routebook.functions.expressions import named
 from routebook.operators.calls import trip_calls
 from routebook.operators.graphs import attach_components
 from routebook.operators.proximity import StopGrid
-from routebook.operators.routes import route_stops
+from routebook.operators.routes import attach_routes, route_stops
 from routebook.operators.sets import distinct_sets
 from routebook.operators.skew import Walk, lookup, tiled_join
 from routebook.schemas import FEED, ROUTE, ROUTE_DIRECTION, STOP, TRIP
@@ -55,8 +55,7 @@ def route_overlap(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """
     segment = ["from_stop_id", "to_stop_id"]
     legs = trip_calls(stop_times).legs().rows.where("from_stop_id != to_stop_id")
-    listed = trips.select(*TRIP, "route_id").dropna().distinct()
-    used = lookup(legs, listed, TRIP).select(*ROUTE, *segment).distinct()
+    used = attach_routes(legs, trips).select(*ROUTE, *segment).distinct()
 
     corridors = distinct_sets(used, FEED, segment, "route_id")
     corridor = ["feed_id", "set_id"]
@@ -86,8 +85,8 @@ def network_components(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     served = materialize(route_stops(trips, stop_times))
     anchors = served.groupBy(*STOP).agg(*named(anchor="min(route_id)"))
     anchored = materialize(lookup(served, anchors, STOP))
-    links = anchored.selectExpr("feed_id", "route_id AS a", "anchor AS b").where("a != b").distinct()
-    members = attach_components(anchored, "route_id", links, FEED)
+    links = anchored.selectExpr("feed_id", "route_id AS a", "anchor AS b").where("a != b")
+    members = attach_components(anchored, "route_id", links.distinct(), FEED)
     components = materialize(
         members.groupBy(*_COMPONENT).agg(
             *named(
@@ -100,7 +99,9 @@ def network_components(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     largest = components.groupBy(*FEED).agg(
         *named(main_id="min(struct(-component_stops, component_id)).component_id")
     )
-    described = lookup(components, largest, FEED).select("*", *named(is_main="component_id = main_id"))
+    described = lookup(components, largest, FEED).select(
+        "*", *named(is_main="component_id = main_id")
+    )
     stops = members.where("route_id = anchor").select(*STOP, "component")
     return lookup(stops, described, _COMPONENT).drop("component", "main_id")
 

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routebook.functions.expressions import quoted
 from routebook.functions.numbers import finite, round_scaled
 from routebook.operators.skew import lookup
 from routebook.schemas import FEED
@@ -16,7 +17,7 @@ PUBLISHED_NAMES = {"km": "shape_dist_traveled", "run_time": "probeg", "speed": "
 
 def project_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep ``feed_id`` and the named columns."""
-    return table.select("feed_id", *names)
+    return table.selectExpr("feed_id", *map(quoted, names))
 
 
 def rename_metrics(table: DataFrame, names: Mapping[str, str] = PUBLISHED_NAMES) -> DataFrame:
@@ -34,10 +35,17 @@ def by_position(table: DataFrame, prefix: str = "_column") -> tuple[DataFrame, d
     return table.toDF(*aliases), dict(zip(table.columns, aliases))
 
 
-def _map_fractional(table: DataFrame, change: Callable[[str], Column]) -> DataFrame:
-    numbered, _ = by_position(table)
-    fractional = [name for name, kind in numbered.dtypes if kind in ("double", "float")]
-    return numbered.withColumns({name: change(name) for name in fractional}).toDF(*table.columns)
+def _map_fractional(table: DataFrame, change: Callable[[str], str]) -> DataFrame:
+    fractional = {name for name, kind in table.dtypes if kind in ("double", "float")}
+    if not fractional:
+        return table
+    numbered, aliases = by_position(table)
+    return numbered.selectExpr(
+        *(
+            f"{change(alias) if name in fractional else alias} AS {quoted(name)}"
+            for name, alias in aliases.items()
+        )
+    )
 
 
 def finite_only(table: DataFrame) -> DataFrame:

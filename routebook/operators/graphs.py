@@ -112,7 +112,7 @@ def lowest_costs(
     ``expand`` takes nodes with their costs and offers costs for the nodes one step on. Only nodes
     that have just improved are expanded, until none does.
     """
-    best = improved = start.select(*node, "cost")
+    best = improved = folder.save(start.select(*node, "cost"))
     while not improved.isEmpty():
         best = folder.save(
             best.selectExpr(*node, "cost", "cost AS known")
@@ -121,4 +121,4 @@ def lowest_costs(
             .agg(*named(cost="min(cost)", known="min(known)"))
         )
         improved = best.where("NOT cost <=> known").drop("known")
-    return materialize(best.drop("known"))
+    return best.drop("known")

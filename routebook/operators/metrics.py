@@ -9,11 +9,9 @@ however many trips it runs, so no window ever holds a large group.
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from routebook.functions.clocks import BAND_EDGES, BANDS, CLOCK_MINUTES, time_band
 from routebook.functions.expressions import named
-from routebook.operators.services import filter_service_day
 from routebook.operators.skew import lookup
 from routebook.operators.trips import HEADWAY_GROUP, attach_trip_measures, trip_speed
 from routebook.schemas import ROUTE, SERVICE, TYPICAL_DAYS
@@ -41,10 +39,11 @@ def departure_slots(
     days = _day_patterns(calendar, basis)
     facts = attach_trip_measures(
         lookup(trips.where("route_id IS NOT NULL"), days, SERVICE), stop_times
-    ).withColumn("tenths", F.rint(trip_speed() * 10))
+    ).select("*", *named(tenths=f"rint({trip_speed()} * 10)"))
     slots = facts.groupBy(*HEADWAY_GROUP, "dep_time").agg(
         *named(
             trips="sum(copies)",
+            **{f"{day}_flags": f"sum({day} * copies)" for day in TYPICAL_DAYS},
             saturday_trips="sum(if(saturday = 1, copies, 0))",
             saturday_first="min(struct(trip_id, isnull(saturday), saturday)).saturday <=> 1",
             speed_tenths="sum(tenths * copies)",
@@ -61,11 +60,7 @@ def departure_slots(
     return (
         # One shuffle serves both windows and the aggregation by route.
         slots.repartition(*ROUTE)
-        .select(
-            "*",
-            time_band("dep_time", band_edges).alias("band"),
-            *named(gap=f"dep_time - {previous}"),
-        )
+        .select("*", *named(band=time_band("dep_time", band_edges), gap=f"dep_time - {previous}"))
         .select(
             "*",
             *named(
@@ -85,10 +80,9 @@ def departure_slots(
 def _day_patterns(calendar: DataFrame, basis: str) -> DataFrame:
     """Each service's distinct pairs of day flags, with the number of calendar rows as weight."""
     if basis == "service_day":
-        mondays, saturdays = (filter_service_day(calendar, day) for day in TYPICAL_DAYS)
-        calendar = mondays.withColumn("saturday", F.lit(0)).unionByName(
-            saturdays.withColumn("monday", F.lit(0))
-        )
+        # A second copy of each row puts all Saturday trips, and only them, under Monday flag 0.
+        apart = "stack(2, nullif(monday, 0), 0, if(saturday = 1, 0, NULL), saturday)"
+        calendar = calendar.selectExpr(*SERVICE, f"{apart} AS (monday, saturday)")
     elif basis != "monday":
         raise ValueError(f"basis must be 'monday' or 'service_day', not {basis!r}")
     return calendar.groupBy(*SERVICE, *TYPICAL_DAYS).agg(*named(copies="count(*)"))
@@ -163,21 +157,24 @@ def route_length() -> list[Column]:
     )
 
 
-def route_metrics(slots: DataFrame, measures: Sequence[Column] | None = None) -> DataFrame:
-    """Aggregate ``departure_slots`` per route: the given measures, or all of them at once."""
-    if measures is None:
-        monday_max, saturday_max = max_headway()
-        measures = [
-            *route_mean_speed(),
-            *modal_headway(),
-            *modal_headway_count(),
-            *weekday_band_headways(),
-            monday_max,
-            *saturday_band_headways(),
-            saturday_max,
-            *route_run_time(),
-            *route_length(),
-        ]
+def all_measures() -> list[Column]:
+    """Every measure above, in the order of the route profile."""
+    monday_max, saturday_max = max_headway()
+    return [
+        *route_mean_speed(),
+        *modal_headway(),
+        *modal_headway_count(),
+        *weekday_band_headways(),
+        monday_max,
+        *saturday_band_headways(),
+        saturday_max,
+        *route_run_time(),
+        *route_length(),
+    ]
+
+
+def route_metrics(slots: DataFrame, measures: Sequence[Column]) -> DataFrame:
+    """The given measures of ``departure_slots`` per route, all in one aggregation."""
     return slots.groupBy(*ROUTE).agg(*measures)
 
 

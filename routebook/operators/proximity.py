@@ -57,7 +57,7 @@ class StopGrid:
         cell = ", ".join(f"floor({axis} / {side}D)" for axis in AXES)
         points = materialize(
             placed_stops(stops)
-            .select("*", *cartesian("stop_lat", "stop_lon"))
+            .select("*", *named(**cartesian("stop_lat", "stop_lon")))
             .select(
                 *STOP,
                 "stop_name",
@@ -72,12 +72,11 @@ class StopGrid:
         pairs = self.cell_pairs.where("cell < near_cell")
         linked = self._close_positions(pairs, "left_semi")
         columns = ("feed_id", "cell AS a", "near_cell AS b")
-        return pairs.where("wholly").selectExpr(*columns).union(
-            linked.selectExpr(*columns).distinct()
-        )
+        evident = pairs.where("wholly").selectExpr(*columns)
+        return evident.union(linked.selectExpr(*columns).distinct())
 
     def surroundings(self) -> DataFrame:
-        """Per ``position``, the disjoint places in reach: each ``place`` is a cell or a position."""
+        """Per ``position``, each ``place`` in reach: a whole cell or else a single position."""
         cells = lookup(self._positions(), self.cell_pairs.where("wholly"), ["feed_id", "cell"])
         positions = self._close_positions(self.cell_pairs, "inner")
         return cells.selectExpr("feed_id", "position", "near_cell AS place").union(

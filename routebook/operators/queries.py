@@ -6,9 +6,10 @@ These show what a report has computed up to a given point, to trace a surprising
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from routebook.functions import clocks
+from routebook.functions.expressions import named
 from routebook.operators import columns, metrics, routes, services, trips, volume
 from routebook.plans.reports import operating_profile, service_volume_report
-from routebook.schemas import ROUTE, TRIP
+from routebook.schemas import TRIP
 from routebook.sources.tables import read_table, read_tables
 
 _ROUTE_ROW = ["feed_id", "row_no", "route_id"]
@@ -123,8 +124,8 @@ def trip_run_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_speed(spark: SparkSession, folder: str) -> DataFrame:
     """The speed of every trip, with the length and run time behind it."""
-    speed = trips.trip_speed().alias("speed")
-    return _trip_measures(spark, folder).select(*TRIP, "km", "run_time", speed)
+    speed = named(speed=trips.trip_speed())
+    return _trip_measures(spark, folder).select(*TRIP, "km", "run_time", *speed)
 
 
 def rename_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +135,7 @@ def rename_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_band(spark: SparkSession, folder: str) -> DataFrame:
     """The part of the day in which every trip departs."""
-    return trip_departure(spark, folder).withColumn("band", clocks.time_band("dep_time"))
+    return trip_departure(spark, folder).select("*", *named(band=clocks.time_band("dep_time")))
 
 
 def attach_trip_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +158,7 @@ def trip_headways(spark: SparkSession, folder: str) -> DataFrame:
     return trips.trip_headways(*read_tables(spark, folder, "trips", "calendar", "stop_times"))
 
 
-def _per_route(spark: SparkSession, folder: str, measures: list[Column] | None = None) -> DataFrame:
+def _per_route(spark: SparkSession, folder: str, measures: list[Column]) -> DataFrame:
     slots = metrics.departure_slots(*read_tables(spark, folder, "trips", "calendar", "stop_times"))
     return metrics.route_metrics(slots, measures)
 
@@ -205,7 +206,7 @@ def route_length(spark: SparkSession, folder: str) -> DataFrame:
 def attach_route_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every routes row with all measures of the profile, null where there is nothing to measure."""
     listed = read_table(spark, folder, "routes").select(*_ROUTE_ROW)
-    return metrics.attach_route_metrics(listed, _per_route(spark, folder))
+    return metrics.attach_route_metrics(listed, _per_route(spark, folder, metrics.all_measures()))
 
 
 def fill_missing_measures(spark: SparkSession, folder: str) -> DataFrame:

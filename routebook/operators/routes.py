@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routebook.functions.expressions import named
+from routebook.functions.expressions import named, quoted
 from routebook.operators.columns import by_position, finite_only
 from routebook.operators.skew import lookup
 from routebook.schemas import FEED, PUBLISHER_ROUTE, ROUTE, TRIP
@@ -57,11 +57,15 @@ def routes_with_trips(routes: DataFrame, trips: DataFrame) -> DataFrame:
     return lookup(routes, distinct_trip_routes(trips), ROUTE, "left_semi")
 
 
+def attach_routes(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each row of a trip once per distinct ``route_id`` under which ``trips`` lists that trip."""
+    return lookup(rows, trips.select(*TRIP, "route_id").dropna().distinct(), TRIP)
+
+
 def route_stops(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The distinct ``(feed_id, route_id, stop_id)`` served by the given trips."""
     visits = stop_times.select(*TRIP, "stop_id").dropna()
-    listed = trips.select(*TRIP, "route_id").dropna().distinct()
-    return lookup(visits, listed, TRIP).select(*ROUTE, "stop_id").distinct()
+    return attach_routes(visits, trips).select(*ROUTE, "stop_id").distinct()
 
 
 def check_attribute_names(routedata: DataFrame, report_columns: Sequence[str]) -> list[str]:
@@ -90,8 +94,8 @@ def enrich_routes(report: DataFrame, routedata: DataFrame, feeds: DataFrame) ->
     owned = report
     if "publisher_id" in keys and "publisher_id" not in report.columns:
         owned = lookup(report, feeds.select("feed_id", "publisher_id"), FEED, "left")
-    return (
-        lookup(owned, keyed, keys, "left")
-        .select(*report.columns, *(alias[name] for name in ("row_no", *attributes)))
-        .toDF(*report.columns, "routedata_row_no", *attributes)
+    return lookup(owned, keyed, keys, "left").selectExpr(
+        *map(quoted, report.columns),
+        f"{alias['row_no']} AS routedata_row_no",
+        *(f"{alias[name]} AS {quoted(name)}" for name in attributes),
     )

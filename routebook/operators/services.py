@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from routebook.functions.expressions import named
 from routebook.operators.columns import project_columns
 from routebook.operators.skew import lookup
-from routebook.schemas import SERVICE, TYPICAL_DAYS
+from routebook.schemas import SERVICE, TRIP, TYPICAL_DAYS
 
 
 def filter_service_day(rows: DataFrame, day: str) -> DataFrame:
@@ -30,6 +30,12 @@ def trips_on(trips: DataFrame, calendar: DataFrame, day: str = "monday") -> Data
     return trips_in_services(trips, active_services(calendar, day))
 
 
+def monday_visits(trips: DataFrame, calendar: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The stop times of Monday trips that name a stop, once per distinct route of their trip."""
+    running = trips_on(trips, calendar).select(*TRIP, "route_id").distinct()
+    return lookup(stop_times.dropna(subset=["trip_id", "stop_id"]), running, TRIP)
+
+
 def trips_by_day(
     trips: DataFrame, calendar: DataFrame, days: Sequence[str] = TYPICAL_DAYS
 ) -> DataFrame:

@@ -31,9 +31,7 @@ def distinct_sets(
     """Merge owners that have the same items. ``memberships`` must not repeat a row."""
     memberships = materialize(memberships.select(*scope, *owner, item))
     owners = materialize(
-        memberships.groupBy(*scope, *owner).agg(
-            fingerprint(item).alias("set_id"), *named(size="count(*)")
-        )
+        memberships.groupBy(*scope, *owner).agg(*named(set_id=fingerprint(item), size="count(*)"))
     )
     members = lookup(memberships, owners, [*scope, *owner]).select(*scope, "set_id", "size", item)
     return DistinctSets(scope, item, owners, members.distinct())

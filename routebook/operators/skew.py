@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named, quoted
-from routebook.workspace import materialize
+from routebook.workspace import Scratch, materialize
 
 GROUP_LIMIT_SETTING = "spark.routebook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 500_000
@@ -35,28 +35,39 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str], limit: int | None = None
     return not hot_groups(rows, keys, limit).isEmpty()
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], folder: Scratch
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit one task, and those of the others, if there are any."""
     if not has_hot_group(rows, keys):
         return rows, None
-    hot = materialize(hot_groups(rows, keys))
-    return lookup(rows, hot, keys, "left_anti"), lookup(rows, hot, keys, "left_semi")
+    hot = folder.save(hot_groups(rows, keys))
+    return lookup(rows, hot, keys, "left_anti"), folder.save(lookup(rows, hot, keys, "left_semi"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which a hot key of ``rows`` can be split over many tasks.
+    """An equi-join that streams ``rows``, and in which their hot keys can be split over tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. A side that was just grouped by the key
     breaks the first condition, and a later ``groupBy`` the second. Joining on a hash of the key
-    as well, and dropping it afterwards, restores both. Spark still broadcasts a side that it
-    finds to be small.
+    as well, and dropping it afterwards, restores both.
+
+    Spark may still broadcast ``table`` if it finds it small. It must not do that to ``rows``,
+    which it would judge by a Parquet size many times below their size in memory. So an inner
+    join is stated as a left join that keeps its matches.
     """
     # Hashed as text, an int key still meets the same number stored as a bigint.
-    key_hash = F.expr(f"xxhash64(string({on[-1]})) AS _key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *on], how)
-    added = [] if how in ("left_semi", "left_anti") else table.columns
-    return joined.selectExpr(*map(quoted, [*rows.columns, *(c for c in added if c not in on)]))
+    key_hash = f"xxhash64(string({on[-1]}))"
+    joined = rows.selectExpr("*", f"{key_hash} AS _hash").join(
+        table.selectExpr("*", f"{key_hash} AS _hash", f"{key_hash} AS _matched"),
+        ["_hash", *on],
+        "left" if how == "inner" else how,
+    )
+    if how == "inner":
+        joined = joined.where("_matched <=> _hash")
+    added = [name for name in table.columns if name not in on] if how in ("inner", "left") else []
+    return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
 def tiled_join(

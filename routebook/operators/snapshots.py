@@ -12,6 +12,7 @@ from routebook.schemas import FEED, PUBLISHER_DAY
 
 SNAPSHOT = [*PUBLISHER_DAY, "fetched_at", "feed_id"]
 COMPARISON = [*PUBLISHER_DAY, "previous_date"]
+MAX_LISTED_FEEDS = 1000
 
 
 def snapshots(feeds: DataFrame) -> DataFrame:
@@ -36,9 +37,19 @@ def snapshot_chain(feeds: DataFrame) -> DataFrame:
     )
 
 
-def of_feeds(rows: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Keep the rows of the given feeds."""
-    return lookup(rows, feeds.select(*FEED), FEED, "left_semi")
+def narrow_to(feeds: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The tables with at least the rows of ``feeds``, by a filter that lets scans skip files.
+
+    Up to ``MAX_LISTED_FEEDS`` ids are listed. For more, only their range is used, which avoids
+    shuffling whole tables just to filter them; join the results to ``feeds`` to drop the rest.
+    """
+    ids = [feed_id for (feed_id,) in feeds.select(*FEED).distinct().take(MAX_LISTED_FEEDS + 1)]
+    if len(ids) > MAX_LISTED_FEEDS:
+        low, high = feeds.selectExpr("min(feed_id)", "max(feed_id)").first()
+        condition = f"feed_id BETWEEN {low} AND {high}"
+    else:
+        condition = f"feed_id IN ({', '.join(map(str, ids))})" if ids else "false"
+    return [table.where(condition) for table in tables]
 
 
 def in_snapshots(rows: DataFrame, feeds: DataFrame) -> DataFrame:

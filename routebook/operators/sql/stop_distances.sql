@@ -1,12 +1,7 @@
 -- Haversine distances between a feed's placed stops, itself included, up to about a kilometre.
--- uses: latest_stops
-WITH placed AS (
-  SELECT feed_id, stop_id, radians(stop_lat) AS lat, radians(stop_lon) AS lon
-  FROM latest_stops
-  WHERE abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND NOT (stop_lat = 0 AND stop_lon = 0)
-)
+-- uses: placed_stops
 SELECT a.feed_id, a.stop_id, b.stop_id AS near_stop_id,
        2 * 6371000 * asin(least(1, sqrt(
          pow(sin((a.lat - b.lat) / 2), 2)
          + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2)))) AS metres
-FROM placed a JOIN placed b ON a.feed_id = b.feed_id AND abs(a.lat - b.lat) < 1000 / 6371000
+FROM placed_stops a JOIN placed_stops b ON a.feed_id = b.feed_id AND abs(a.lat - b.lat) < 1000 / 6371000

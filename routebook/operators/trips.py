@@ -17,11 +17,11 @@ HEADWAY_GROUP = [*ROUTE_DIRECTION, "monday"]
 
 def stop_measures() -> list[Column]:
     """``arr_time`` and ``dep_time`` in minutes, and ``km``, of a row of stop times."""
-    return [
-        clock_minutes("arrival_time").alias("arr_time"),
-        clock_minutes("departure_time").alias("dep_time"),
-        finite("shape_dist_traveled").alias("km"),
-    ]
+    return named(
+        arr_time=clock_minutes("arrival_time"),
+        dep_time=clock_minutes("departure_time"),
+        km=finite("shape_dist_traveled"),
+    )
 
 
 def timed_stops(stop_times: DataFrame) -> DataFrame:
@@ -69,14 +69,14 @@ def measured_trips_on(
     return attach_trip_measures(trips_on(trips, calendar, day), stop_times)
 
 
-def trip_speed(km: Column | str = "km", run_time: Column | str = "run_time") -> Column:
-    """Kilometres per hour to one decimal; null for a trip that takes no time."""
-    return round_scaled(F.try_divide(km, run_time) * 60, 1)
+def trip_speed(km: str = "km", run_time: str = "run_time") -> str:
+    """SQL for kilometres per hour to one decimal; null for a trip that takes no time."""
+    return round_scaled(f"try_divide({km}, {run_time}) * 60", 1)
 
 
 def trip_facts(trips: DataFrame, calendar: DataFrame, stop_times: DataFrame) -> DataFrame:
     """One row per trip and calendar row: day flags, distance, departure, run time and speed."""
-    facts = attach_trip_measures(attach_service_days(trips, calendar), stop_times).select(
+    facts = attach_trip_measures(attach_service_days(trips, calendar), stop_times).selectExpr(
         *TRIP,
         "route_id",
         "service_id",
@@ -86,7 +86,7 @@ def trip_facts(trips: DataFrame, calendar: DataFrame, stop_times: DataFrame) ->
         "km",
         "dep_time",
         "run_time",
-        trip_speed().alias("speed"),
+        f"{trip_speed()} AS speed",
     )
     return rename_metrics(facts)
 
@@ -115,6 +115,5 @@ def trip_headways(trips: DataFrame, calendar: DataFrame, stop_times: DataFrame)
     grouped = " AND ".join(f"{key} IS NOT NULL" for key in HEADWAY_GROUP)
     return walk.over(facts, hot=has_hot_group(flagged, HEADWAY_GROUP)).select(
         *facts.columns,
-        time_band("dep_time").alias("band"),
-        *named(headway=f"if({grouped}, dep_time - previous, NULL)"),
+        *named(band=time_band("dep_time"), headway=f"if({grouped}, dep_time - previous, NULL)"),
     )

@@ -12,7 +12,8 @@ from routebook.operators.skew import lookup
 from routebook.schemas import ROUTE, SERVICE, TYPICAL_DAYS
 
 # A plain day counts direction 0, and ``_return`` counts direction 1.
-DAY_COUNTS = ("monday", "saturday", "monday_return", "saturday_return")
+WAYS = ("", "_return")
+DAY_COUNTS = tuple(day + way for way in WAYS for day in TYPICAL_DAYS)
 DAY_TOTALS = {f"{day}_total": (day, f"{day}_return") for day in TYPICAL_DAYS}
 
 
@@ -49,13 +50,13 @@ def count_trips_by_direction(trips: DataFrame, services: DataFrame) -> DataFrame
     )
 
 
-def day_counts() -> list[Column]:
-    """The four aggregates of ``DAY_COUNTS``, over trips that carry day flags."""
+def day_counts(flags: Sequence[str] = TYPICAL_DAYS) -> list[Column]:
+    """The four aggregates of ``DAY_COUNTS``, from a column of Monday and of Saturday ``flags``."""
     return named(
         **{
-            day + suffix: f"coalesce(sum(if(direction_id = {direction}, {day}, 0)), 0)"
-            for direction, suffix in enumerate(("", "_return"))
-            for day in TYPICAL_DAYS
+            day + way: f"coalesce(sum(if(direction_id = {direction}, {flag}, 0)), 0)"
+            for direction, way in enumerate(WAYS)
+            for day, flag in zip(TYPICAL_DAYS, flags)
         }
     )
 

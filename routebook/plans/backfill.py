@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
 from routebook.operators.skew import lookup
-from routebook.operators.snapshots import of_feeds
+from routebook.operators.snapshots import narrow_to
 from routebook.plans.reports import route_profile_report, service_volume_report, weekday_trip_report
 from routebook.schemas import FEED
 from routebook.sinks.tables import StoredTable, read_if_present
 from routebook.sources.tables import Timetables
-from routebook.workspace import materialize
+from routebook.workspace import materialize, side_by_side
 
 # The reports, and the column of each that holds a route's Monday trips.
 REPORTS = {"weekday": "total", "volume": "monday_total", "profile": "monday_total"}
 
-_LEDGER = "feed_id bigint, report string, snapshot_date date, run_no int"
+_LEDGER = "feed_id bigint, snapshot_date date, run_no int"
 
 
 @dataclass(frozen=True)
@@ -39,16 +39,18 @@ class Backfill:
         feeds = tables.feeds
         if before is not None:
             feeds = feeds.where(F.col("snapshot_date") < before)
-        for report in REPORTS:
+
+        def finish(report: str) -> None:
             pending = self.pending(report, feeds)
             if not pending.isEmpty():
                 self.store(report, pending, tables)
                 self.record(report, pending, run_no)
 
+        side_by_side(self.spark, finish, list(REPORTS))
+
     def pending(self, report: str, feeds: DataFrame) -> DataFrame:
         """The feeds for which the ledger does not list ``report``."""
-        done = self.ledger().where(F.col("report") == report)
-        return materialize(feeds.join(done, FEED, "left_anti"))
+        return materialize(feeds.join(self._recorded(report), FEED, "left_anti"))
 
     def store(self, report: str, feeds: DataFrame, tables: Timetables) -> None:
         """Write ``report`` for ``feeds``, in place of any rows they already have."""
@@ -62,14 +64,16 @@ class Backfill:
 
     def record(self, report: str, feeds: DataFrame, run_no: int) -> None:
         """Add ``report`` for ``feeds`` to the ledger."""
-        entries = feeds.select(
-            "feed_id", F.lit(report).alias("report"), "snapshot_date", F.lit(run_no).alias("run_no")
-        )
-        entries.write.parquet(f"{self.folder}/ledger", mode="append")
+        entries = feeds.select("feed_id", "snapshot_date", F.lit(run_no).alias("run_no"))
+        entries.write.parquet(f"{self.folder}/ledger/{report}", mode="append")
 
     def ledger(self) -> DataFrame:
         """One row per finished feed and report, with the run that recorded it."""
-        return read_if_present(self.spark, f"{self.folder}/ledger", _LEDGER)
+        return reduce(DataFrame.union, map(self._recorded, REPORTS))
+
+    def _recorded(self, report: str) -> DataFrame:
+        entries = read_if_present(self.spark, f"{self.folder}/ledger/{report}", _LEDGER)
+        return entries.selectExpr("feed_id", f"'{report}' AS report", "snapshot_date", "run_no")
 
     def summary(self) -> DataFrame:
         """The ledger, with ``rows_stored`` and ``monday_trips`` counted in the stored reports."""
@@ -88,10 +92,11 @@ class Backfill:
 
 
 def _compute(report: str, feeds: DataFrame, tables: Timetables) -> DataFrame:
-    inputs = [of_feeds(table, feeds) for table in (tables.trips, tables.calendar, tables.routes)]
+    *inputs, stop_times = narrow_to(
+        feeds, tables.trips, tables.calendar, tables.routes, tables.stop_times
+    )
     if report == "weekday":
         return weekday_trip_report(*inputs)
     if report == "volume":
         return service_volume_report(*inputs)
-    stop_times = of_feeds(tables.stop_times, feeds)
     return route_profile_report(*inputs, stop_times, tables.routedata, feeds)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.operators.skew import lookup
-from routebook.operators.snapshots import SNAPSHOT, of_feeds, snapshots
+from routebook.operators.snapshots import SNAPSHOT, narrow_to, snapshots
 from routebook.operators.volume import DAY_COUNTS, DAY_TOTALS
 from routebook.plans.reports import VOLUME_COLUMNS, service_volume_report
 from routebook.schemas import FEED, PUBLISHER_DAY, ddl
@@ -33,8 +33,8 @@ class ReportHistory:
     ) -> None:
         """Replace the publisher-days that ``feeds`` win. Only the winners are reported on."""
         self._table.recover()
-        held = self._table.read().where("row_no IS NULL").select(*SNAPSHOT)
-        contested = held.where(held.snapshot_date.isin(*self._table.partitions_of(feeds)))
+        days = self._table.partitions_of(feeds)
+        contested = self._table.read(days).where("row_no IS NULL").select(*SNAPSHOT)
         winners = materialize(
             snapshots(feeds.select(*SNAPSHOT).unionByName(contested)).join(
                 contested, SNAPSHOT, "left_anti"
@@ -42,7 +42,7 @@ class ReportHistory:
         )
 
         def replace_days(stored: DataFrame) -> DataFrame:
-            report = service_volume_report(of_feeds(trips, winners), calendar, routes)
+            report = service_volume_report(*narrow_to(winners, trips, calendar, routes))
             return (
                 lookup(stored, winners, PUBLISHER_DAY, "left_anti")
                 .unionByName(lookup(report, winners, FEED))

@@ -5,8 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.schemas import FEED_FILES, ddl
-from routebook.sources.archives import NEEDED_COLUMNS, VERDICT_FIELDS, faults, typed_members, unpack
-from routebook.workspace import mark, marked_subfolders, run_id, side_by_side
+from routebook.sources.archives import (
+    FAULT_SCHEMA,
+    NEEDED_COLUMNS,
+    VERDICT_FIELDS,
+    faults,
+    typed_members,
+    unpack,
+)
+from routebook.workspace import mark, marked_subfolders, run_id, write_tables
 
 
 @dataclass(frozen=True)
@@ -27,10 +34,9 @@ class ArchiveStore:
             return
         target = f"{self.folder}/{run_id()}"
         with unpack(new, typed_members(*NEEDED_COLUMNS)) as unpacked:
-            tables = {**unpacked.tables, "verdicts": unpacked.verdicts}
-            side_by_side(
-                self.spark, lambda name: tables[name].write.parquet(f"{target}/{name}"), [*tables]
-            )
+            verdicts = unpacked.verdicts
+            tables = {**unpacked.tables, "verdicts": verdicts, "quarantine": faults(verdicts)}
+            write_tables(self.spark, tables, target)
         mark(self.spark, target, "_LOADED")
 
     def table(self, name: str) -> DataFrame:
@@ -43,11 +49,9 @@ class ArchiveStore:
 
     def quarantine(self) -> DataFrame:
         """The refused archives, with each member at fault and the reason."""
-        return faults(self.verdicts())
+        return self._read("quarantine", FAULT_SCHEMA)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         loads = marked_subfolders(self.spark, self.folder, "_LOADED")
-        if not loads:
-            return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.folder}/{load}/{name}" for load in loads]
         return self.spark.read.schema(schema).parquet(*paths)

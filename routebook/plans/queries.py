@@ -52,9 +52,11 @@ def route_profile_from_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Unpack all archives into four typed tables and return the stored stop times."""
+    """Unpack all archives, delivered twice, into four tables and return the stored stop times."""
     store = ArchiveStore(spark, new_folder(spark, "unpacked"))
-    store.load(read_table(spark, folder, "feed_archives"))
+    archives = read_table(spark, folder, "feed_archives")
+    for load in (archives, archives):
+        store.load(load)
     return store.table("stop_times")
 
 

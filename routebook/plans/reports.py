@@ -20,6 +20,7 @@ from routebook.operators.volume import (
     attach_trip_counts,
     count_trips_by_day,
     count_trips_by_direction,
+    day_counts,
     fill_missing_counts,
     trip_totals,
 )
@@ -78,12 +79,14 @@ def operating_profile(
 ) -> DataFrame:
     """The service volume report plus speeds, headways, run times and daily work, unrounded.
 
-    ``basis`` and ``band_edges`` are those of ``departure_slots``.
+    Each table is scanned once. ``basis`` and ``band_edges`` are those of ``departure_slots``.
     """
     slots = metrics.departure_slots(trips, calendar, stop_times, basis, band_edges)
+    measures = [*day_counts(["monday_flags", "saturday_flags"]), *metrics.all_measures()]
     profile = (
-        service_volume_report(trips, calendar, routes)
-        .transform(metrics.attach_route_metrics, metrics.route_metrics(slots))
+        metrics.attach_route_metrics(routes, metrics.route_metrics(slots, measures))
+        .transform(fill_missing_counts)
+        .transform(trip_totals)
         .transform(metrics.fill_missing_measures)
         .transform(metrics.daily_vehicle_km)
         .transform(metrics.daily_vehicle_hours)

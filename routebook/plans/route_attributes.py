@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.functions.expressions import named
 from routebook.plans.reports import PROFILE_COLUMNS
-from routebook.schemas import PUBLISHER, PUBLISHER_ROUTE
-from routebook.sinks.tables import DEFAULT_BUCKETS, StoredTable, append_new, bucket_of, read_if_present
+from routebook.schemas import PUBLISHER_ROUTE
+from routebook.sinks.tables import PUBLISHER_BUCKET, StoredTable, append_new, read_if_present
 from routebook.sources.attributes import describe_columns, record_cells, upload_records
 from routebook.workspace import materialize
 
@@ -34,30 +34,27 @@ class AttributeStore:
     stored as well, so an older upload that is loaded later cannot bring a value back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._settings = StoredTable(spark, f"{folder}/settings", _SETTINGS, "bucket")
         self._quarantine = f"{folder}/quarantine"
-        self._buckets = buckets
 
     def load(self, uploads: DataFrame) -> None:
         """Merge usable uploads and quarantine the rest. Order and repeats make no difference."""
         records = materialize(upload_records(uploads).select("*", *named(reason=_REASON)))
-        refused = records.where("row_no = 0 AND reason IS NOT NULL")
-        append_new(refused.select("file_id", "publisher_id", "reason"), self._quarantine, ["file_id"])
+        headers = records.where("row_no = 0").select("file_id", "publisher_id", "reason")
+        append_new(headers.where("reason IS NOT NULL"), self._quarantine, ["file_id"])
 
         route_id = "get(fields, int(array_position(header, 'route_id')) - 1)"
         usable = (
             records.where("reason IS NULL")
-            .select("*", bucket_of(PUBLISHER, self._buckets), *named(route_id=route_id))
+            .selectExpr("*", PUBLISHER_BUCKET, f"{route_id} AS route_id")
             .where("route_id != ''")
         )
         cells = record_cells(usable).withColumnRenamed("name", "attribute")
-        settings = cells.where("attribute != 'route_id'")
-        self._settings.rewrite(
-            usable,
-            lambda stored: stored.unionByName(settings.select(*stored.columns))
-            .groupBy("bucket", *PUBLISHER_ROUTE, "attribute")
+        self._settings.merge(
+            cells.where("attribute != 'route_id'"),
+            lambda rows: rows.groupBy("bucket", *PUBLISHER_ROUTE, "attribute")
             .agg(*named(latest="max(struct(uploaded_at, file_id, row_no, value))"))
             .select("*", "latest.*"),
         )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.functions.expressions import named
 from routebook.operators.skew import lookup
-from routebook.operators.snapshots import SNAPSHOT, of_feeds, snapshot_chain
+from routebook.operators.snapshots import SNAPSHOT, narrow_to, snapshot_chain
 from routebook.operators.volume import weekday_volumes
 from routebook.schemas import FEED, PUBLISHER, PUBLISHER_ROUTE
-from routebook.sinks.tables import DEFAULT_BUCKETS, StoredTable, bucket_of
+from routebook.sinks.tables import PUBLISHER_BUCKET, StoredTable
 from routebook.workspace import materialize
 
 _STATE = ["route_short_name", "transport_type", "volume"]
@@ -28,16 +28,15 @@ class RouteVersions:
     split or reunite versions without any earlier feed being read again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, _SCHEMA, "bucket")
-        self._bucket = bucket_of(PUBLISHER, buckets)
 
     def load(
         self, feeds: DataFrame, trips: DataFrame, calendar: DataFrame, routes: DataFrame
     ) -> None:
         """Merge ``feeds``, redoing the versions of the publishers that gain a snapshot."""
         self._table.recover()
-        buckets = self._table.partitions_of(feeds.select(self._bucket))
+        buckets = self._table.partitions_of(feeds.selectExpr(PUBLISHER_BUCKET))
         known = self._table.read(buckets).where("route_id IS NULL").select(*SNAPSHOT)
         chain = materialize(
             snapshot_chain(known.unionByName(feeds.select(*SNAPSHOT))).join(
@@ -53,15 +52,15 @@ class RouteVersions:
                 days.where("is_known"),
                 PUBLISHER,
             ).where("snapshot_date >= valid_from AND (snapshot_date < valid_to) IS NOT FALSE")
-            seen = lookup(weekday_volumes(of_feeds(trips, new), calendar, routes), new, FEED)
+            seen = lookup(weekday_volumes(*narrow_to(new, trips, calendar, routes)), new, FEED)
             redone = _versions(remembered.select(*_SIGHTING).union(seen.select(*_SIGHTING)))
             return (
                 redone.unionByName(days.select(*SNAPSHOT), allowMissingColumns=True)
-                .select("*", self._bucket)
+                .selectExpr("*", PUBLISHER_BUCKET)
                 .unionByName(lookup(stored, new.select(*PUBLISHER), PUBLISHER, "left_anti"))
             )
 
-        self._table.rewrite(new.select(self._bucket), merge)
+        self._table.rewrite(new.selectExpr(PUBLISHER_BUCKET), merge)
 
     def read(self) -> DataFrame:
         """The versions. ``valid_to`` is the first day on which one no longer held, or null."""

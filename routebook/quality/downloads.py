@@ -20,14 +20,16 @@ def changed_tables(feeds: DataFrame, **tables: DataFrame) -> DataFrame:
     digests = [
         finite_only(table)
         .groupBy(*FEED)
-        .agg(fingerprint(*table.drop("feed_id", "row_no").columns).alias(name))
+        .agg(*named(**{name: fingerprint(*table.drop("feed_id", "row_no").columns)}))
         for name, table in tables.items()
     ]
     contents = reduce(lambda left, right: left.join(right, FEED, "left"), digests, feeds).select(
         "*", *named(content=f"struct(feed_id, {', '.join(tables)})")
     )
     by_fetch = Walk(PUBLISHER, ["fetched_at", "feed_id"], before={"previous": "content"})
-    flags = {f"{name}_changed": f"previous IS NULL OR NOT {name} <=> previous.{name}" for name in tables}
+    flags = {
+        f"{name}_changed": f"previous IS NULL OR NOT {name} <=> previous.{name}" for name in tables
+    }
     return (
         by_fetch.over(contents, hot=has_hot_group(feeds, PUBLISHER))
         .select("feed_id", "publisher_id", *named(previous_feed_id="previous.feed_id", **flags))

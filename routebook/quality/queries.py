@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebook.quality import audits, downloads, report_bias, stop_times
+from routebook.quality import audits, downloads, measures, report_bias, stop_times
 from routebook.sources.tables import read_table, read_tables
 from routebook.workspace import new_folder
 
@@ -75,3 +75,13 @@ def feed_change_detection(spark: SparkSession, folder: str) -> DataFrame:
 def feed_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Downloads that are probably incomplete or doubled."""
     return downloads.volume_anomalies(*read_tables(spark, folder, "feeds", "trips"))
+
+
+def distance_unit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each route's distances are really in kilometres, judging by its stops' positions."""
+    return measures.distance_units(*read_tables(spark, folder, "trips", "stop_times", "stops"))
+
+
+def midnight_wraps(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose clocks restart at midnight, with their true start and run time."""
+    return measures.midnight_wraps(read_table(spark, folder, "stop_times"))

@@ -44,7 +44,7 @@ def report_reconciliation(trips: DataFrame, calendar: DataFrame, routes: DataFra
             *named(
                 weekday_total="if(is_minibus, NULL, running)",
                 volume_total="coalesce(weighted, 0)",
-                left_out="CASE WHEN running IS NULL THEN 'no_trips' WHEN is_minibus THEN 'minibus' END",
+                left_out="if(running IS NULL, 'no_trips', if(is_minibus, 'minibus', NULL))",
                 undirected="coalesce(running - running_directed, 0)",
                 calendar_excess="coalesce(weighted, 0) - coalesce(running_directed, 0)",
             ),
@@ -56,7 +56,7 @@ def report_reconciliation(trips: DataFrame, calendar: DataFrame, routes: DataFra
 def out_of_date_share(feeds: DataFrame, trips: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each route's Monday trips by whether their service was valid on the day of the download."""
     periods = filter_service_day(calendar, "monday").select(
-        *SERVICE, compact_date("start_date").alias("starts"), compact_date("end_date").alias("ends")
+        *SERVICE, *named(starts=compact_date("start_date"), ends=compact_date("end_date"))
     )
     validity = """CASE WHEN bool_or(snapshot_date BETWEEN starts AND ends) THEN 'current'
                        WHEN bool_or(starts IS NULL OR ends IS NULL) THEN 'undated'

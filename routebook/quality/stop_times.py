@@ -116,7 +116,7 @@ def timing_faults(stop_times: DataFrame, top_speed: float = TOP_SPEED_KMH) -> Da
         "one_call": "count(*) = 1",
         "untimed_end": """min_by(dep_time, stop_sequence) IS NULL
                           OR max_by(arr_time, stop_sequence) IS NULL""",
-        "time_backwards": "bool_or(coalesce(arr_time, dep_time) < last_time OR dep_time < arr_time)",
+        "time_backwards": "bool_or(least(arr_time, dep_time) < last_time OR dep_time < arr_time)",
         "distance_backwards": "bool_or(km < last_km)",
         "no_run_time": f"{run_time} <= 0",
         "too_fast": f"{run_time} > 0 AND 60 * max(km) > {top_speed} * ({run_time})",
@@ -140,14 +140,12 @@ def twin_trips(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 
     Timetables are compared by fingerprint, so a large group of twins is never paired up.
     """
+    timetable = fingerprint("position", "stop_id", "arr_time", "dep_time")
     timetables = (
         trip_calls(stop_times)
         .along(position="position")
         .rows.groupBy(*TRIP)
-        .agg(
-            fingerprint("position", "stop_id", "arr_time", "dep_time").alias("timetable"),
-            *named(calls="count(*)"),
-        )
+        .agg(*named(timetable=timetable, calls="count(*)"))
         .where("calls > 1")
     )
     listed = trips.select(*ROUTE, "service_id", "trip_id").dropna().distinct()

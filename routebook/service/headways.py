@@ -34,7 +34,7 @@ def band_headways(departures: DataFrame, keys: Sequence[str]) -> DataFrame:
     headways = "sum(count) - count_if(gap IS NULL)"
     return (
         minute_gaps(departures, keys)
-        .groupBy(*keys, time_band("dep_time").alias("band"))
+        .groupBy(*keys, *named(band=time_band("dep_time")))
         .agg(
             *named(
                 departures="sum(count)",

@@ -21,6 +21,12 @@ def dated_service_volume(spark: SparkSession, folder: str) -> DataFrame:
     return days.dated_service_volume(*tables)
 
 
+def service_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each route's timetable remains valid, and how much of it lapses in two weeks."""
+    tables = read_tables(spark, folder, "feeds", "trips", "calendar", "calendar_dates")
+    return days.service_expiry(*tables)
+
+
 def frequency_adjusted_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Monday runs per route after expanding trips that stand for many departures."""
     tables = read_tables(spark, folder, "trips", "calendar", "frequencies")
@@ -95,6 +101,11 @@ def walkable_service(spark: SparkSession, folder: str) -> DataFrame:
     return stops.walkable_service(*read_tables(spark, folder, *_TIMETABLE, "stops"))
 
 
+def station_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Monday trips, routes and hours of service per station rather than per platform."""
+    return stops.station_service(*read_tables(spark, folder, *_TIMETABLE, "stops"))
+
+
 def operator_mode_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The route profile totalled by operator and mode, with subtotals."""
     names = ("trips", "calendar", "routes", "stop_times", "routedata", "feeds")

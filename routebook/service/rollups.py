@@ -23,10 +23,11 @@ def operator_mode_rollup(profile: DataFrame) -> DataFrame:
         .agg(*named(latest=f"max_by(struct({used}), struct(row_no, routedata_row_no))"))
         .select("feed_id", "latest.*")
     )
-    levels = [[*FEED, "operator", "transport_type"], [*FEED, "operator"], [*FEED, "transport_type"], FEED]
+    keys = [*FEED, "operator", "transport_type"]
+    levels = [keys, [*FEED, "operator"], [*FEED, "transport_type"], FEED]
     level = "array('operator_mode', 'operator', 'mode', 'feed')[int(grouping_id())]"
     totals = materialize(
-        routes.groupingSets(levels, *levels[0]).agg(
+        routes.groupingSets(levels, *keys).agg(
             *named(
                 level=level,
                 routes="count(*)",

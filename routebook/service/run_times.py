@@ -20,7 +20,7 @@ def run_time_by_band(trips: DataFrame, calendar: DataFrame, stop_times: DataFram
     return (
         measured_trips_on(directed(trips), calendar, stop_times)
         .where("km > 0 AND run_time > 0")
-        .groupBy(*ROUTE_DIRECTION, time_band("dep_time").alias("band"))
+        .groupBy(*ROUTE_DIRECTION, *named(band=time_band("dep_time")))
         .agg(
             *named(
                 trips="count(*)",

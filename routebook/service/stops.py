@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routebook.functions.clocks import clock_minutes
 from routebook.functions.expressions import named
+from routebook.network.structure import station_clusters
 from routebook.operators.proximity import StopGrid
-from routebook.operators.services import trips_on
+from routebook.operators.services import monday_visits
 from routebook.operators.sets import distinct_sets
 from routebook.operators.skew import lookup, top_rows
-from routebook.schemas import FEED, STOP, TRIP
+from routebook.schemas import FEED, STOP
 
 
-def monday_visits(trips: DataFrame, calendar: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The stop times of Monday trips that name a stop, once per distinct route of their trip."""
-    running = trips_on(trips, calendar).select(*TRIP, "route_id").distinct()
-    return lookup(stop_times.where("stop_id IS NOT NULL"), running, TRIP)
-
-
-def _service(visits: DataFrame, keys: list[str]) -> DataFrame:
+def _service(visits: DataFrame, keys: list[str], **more: str) -> DataFrame:
     return visits.groupBy(*keys).agg(
-        *named(trips="count(DISTINCT trip_id)", routes="count(DISTINCT route_id)")
+        *named(trips="count(DISTINCT trip_id)", routes="count(DISTINCT route_id)", **more)
     )
 
 
@@ -58,3 +54,21 @@ def walkable_service(
         .transform(lookup, sizes.join(served, area, "left").fillna(0), area)
         .select(*STOP, "nearby_stops", "trips", "routes")
     )
+
+
+def station_service(
+    trips: DataFrame, calendar: DataFrame, stop_times: DataFrame, stops: DataFrame
+) -> DataFrame:
+    """Per served station: its distinct Monday trips and routes, and its first and last departure.
+
+    A trip that calls at several of a station's platforms counts once.
+    """
+    visits = monday_visits(trips, calendar, stop_times).select(
+        *STOP, "trip_id", "route_id", *named(dep_time=clock_minutes("departure_time"))
+    )
+    return _service(
+        lookup(visits, station_clusters(stops), STOP),
+        ["feed_id", "station_id", "station_name", "station_stops"],
+        first_departure="min(dep_time)",
+        last_departure="max(dep_time)",
+    )

@@ -9,10 +9,15 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side is measured to fit needs no sort of the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Feed folders are many and small; a task for each would spend its time starting up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Checkpoint files go away with the last DataFrame that reads them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stop times compress to about five bytes a row, so a megabyte is worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
+    # Timetables compress to a few bytes a row, so even a small input is worth several tasks.
+    "spark.sql.files.openCostInBytes": "192k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Loops, batches and related reports repeat the same stages. These let them share compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebook.operators.snapshots import of_feeds
+from routebook.operators.skew import lookup
 from routebook.plans import exports
 from routebook.plans.reports import service_volume_report
+from routebook.schemas import FEED
 from routebook.sinks import tables
 from routebook.sources.tables import read_tables
 from routebook.workspace import new_folder
@@ -32,7 +33,7 @@ def write_keyed_csv(spark: SparkSession, folder: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Save the service volume report of every dated feed under its day, and read it back."""
     feeds, *inputs = read_tables(spark, folder, "feeds", "trips", "calendar", "routes")
-    report = of_feeds(service_volume_report(*inputs), feeds)
+    report = lookup(service_volume_report(*inputs), feeds, FEED, "left_semi")
     path = new_folder(spark, "snapshots")
     tables.write_snapshot(report, path, feeds)
     return tables.read_if_present(spark, path, f"{report.schema.toDDL()}, snapshot_date date")

@@ -16,12 +16,11 @@ from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
 from routebook.operators.columns import by_position
 from routebook.operators.generators import generate_rows
-from routebook.operators.skew import Walk, has_hot_group, lookup
+from routebook.operators.skew import Walk, has_hot_group, lookup, shuffle_partitions
 from routebook.schemas import FEED
 from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri, mark, materialize
@@ -109,31 +108,31 @@ def write_csv_files(
     A feed without rows gets just the header. ``report`` is read twice, so store it first if it
     is costly. Returns ``feed_id``, ``path`` and ``rows_written`` for each file written.
     """
+    spark = report.sparkSession
     numbered, alias = by_position(report)
     order = ", ".join(alias[name] for name in _SORT_COLUMNS if name in alias)
     values = [alias[name] for name in columns]
-    lines = numbered.select(*named(feed_id=alias["feed_id"], place=f"struct({order})"), *values)
-    parts = only_part = named(part="1L", is_last_part="true")
+    lines = numbered.selectExpr(f"{alias['feed_id']} feed_id", f"struct({order}) place", *values)
+    parts = only_part = ("1L AS part", "true AS is_last_part")
     if has_hot_group(lines, FEED, rows_per_file):
-        walk = Walk(FEED, ["place"], position="line", total={"lines": "one"})
-        lines = walk.over(lines.withColumn("one", F.lit(1)), hot=True)
+        walk = Walk(FEED, ["place"], position="line", total={"lines": "1"})
+        lines = walk.over(lines, hot=True)
         part, last_part = (f"ceil({number} / {rows_per_file})" for number in ("line", "lines"))
-        parts = named(part=part, is_last_part=f"{part} = {last_part}")
+        parts = (f"{part} AS part", f"{part} = {last_part} AS is_last_part")
 
     # Every feed also gets a blank line that sorts first and opens its file.
-    openers = files.select("*", *only_part)
     sorted_lines = (
-        lookup(lines.select("feed_id", "place", *parts, *values), files, FEED)
-        .unionByName(openers, allowMissingColumns=True)
-        .repartition("file", "part")
+        lookup(lines.selectExpr("feed_id", "place", *parts, *values), files, FEED)
+        .unionByName(files.selectExpr("*", *only_part), allowMissingColumns=True)
+        .repartition(shuffle_partitions(spark), "file", "part")
         .sortWithinPartitions("file", "part", "place")
         .selectExpr("feed_id", "file", "part", "is_last_part", "place IS NULL AS is_blank", *values)
     )
-    writer = partial(_write_files, uri=full_uri(report.sparkSession, folder), spelling=spelling)
+    writer = partial(_write_files, uri=full_uri(spark, folder), spelling=spelling)
     written = materialize(
         generate_rows(sorted_lines, writer, "feed_id bigint, path string, rows_written bigint")
     )
-    mark(report.sparkSession, folder, "_SUCCESS")
+    mark(spark, folder, "_SUCCESS")
     return written
 
 

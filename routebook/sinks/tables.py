@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,21 +13,23 @@ from routebook.operators.columns import stamp_snapshot
 from routebook.operators.skew import lookup
 from routebook.workspace import exists, hadoop_path, mark, marked_subfolders, materialize, run_id
 
-DEFAULT_BUCKETS = 16
-
-Update = Callable[[DataFrame], DataFrame]
+# Partition columns for tables that have no natural one. Neighbouring ids share a bucket, so a
+# growing table gets more buckets rather than larger ones, and a batch of new feeds touches few.
+FEED_BUCKET = "int(pmod(feed_id DIV 256, 65536)) AS bucket"
+PUBLISHER_BUCKET = "int(pmod(publisher_id DIV 32, 65536)) AS bucket"
 
+# Up to this many partitions are opened by name, which saves listing the files of all others.
+_MAX_NAMED_PARTITIONS = 1000
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """A partition column ``bucket`` for tables that have no natural one."""
-    return F.expr(f"int(pmod(xxhash64({', '.join(keys)}), {buckets})) AS bucket")
+Update = Callable[[DataFrame], DataFrame]
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_if_present(
+    spark: SparkSession, path: str, schema: StructType | str, **options: str
+) -> DataFrame:
     """The Parquet table at ``path``, which counts as empty until it is first written."""
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).limit(0)
+    reader = spark.read.schema(schema)
+    return reader.options(**options).parquet(path) if exists(spark, path) else reader.parquet()
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -72,16 +74,19 @@ class StoredTable:
     schema: StructType | str
     partition: str
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: list | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in the listed ones."""
-        rows = read_if_present(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(*partitions))
+        few = partitions is not None and len(partitions) <= _MAX_NAMED_PARTITIONS
+        values = "{" + ",".join(map(str, partitions)) + "}" if few else "*"
+        folders = f"{self.path}/{self.partition}={values}"
+        rows = read_if_present(self.spark, folders, self.schema, basePath=self.path)
+        return rows if few or not partitions else rows.where(rows[self.partition].isin(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions into which ``rows`` fall."""
         return [value for (value,) in rows.select(self.partition).distinct().collect()]
 
-    def replace(self, partitions: Sequence, update: Update) -> None:
+    def replace(self, partitions: list, update: Update) -> None:
         """Replace the listed partitions by ``update`` of their stored rows.
 
         A partition is only replaced if it still has a row afterwards, so tables record an
@@ -92,7 +97,7 @@ class StoredTable:
             return
         made = f"{self.path}/_pending/{run_id()}"
         stored = self.read(partitions)
-        update(stored).select(*map(quoted, stored.columns)).write.parquet(made)
+        update(stored).selectExpr(*map(quoted, stored.columns)).write.parquet(made)
         mark(self.spark, made, "_READY")
         self._apply(made)
         file_system, path = hadoop_path(self.spark, made)
@@ -104,6 +109,10 @@ class StoredTable:
         self.replace(partitions, update)
         return partitions
 
+    def merge(self, rows: DataFrame, combine: Update) -> list:
+        """``rewrite`` with ``combine`` of the stored rows and ``rows`` together."""
+        return self.rewrite(rows, lambda old: combine(old.union(rows.selectExpr(*old.columns))))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list:
         """``rewrite`` with ``rows`` in place of all stored rows of the same non-null ``keys``."""
         rows = materialize(rows)

@@ -8,6 +8,7 @@ outcomes gives each piece its true state and first record number.
 """
 
 import codecs
+import csv
 import io
 import math
 import re
@@ -54,7 +55,7 @@ def scan_files(
 def _cut(files: DataFrame, uri: str, piece_bytes: int) -> DataFrame:
     """Per piece: its start, its state there, and the records that begin before and within it."""
     tasks = shuffle_partitions(files.sparkSession)
-    starts = files.select("path", *named(start=f"explode(sequence(0L, length - 1, {piece_bytes}L))"))
+    starts = files.selectExpr("path", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start")
     outcomes = generate_rows(
         starts.repartition(tasks, "path", "start"),
         partial(_piece_outcomes, uri=uri, piece_bytes=piece_bytes),
@@ -117,8 +118,8 @@ def _piece_records(pieces: Iterator[tuple], uri: str, layout: Layout) -> Iterato
                 for row_no, record in enumerate(records, rows_before):
                     if row_no:
                         yield path, row_no, pick(record)
-            except UnicodeDecodeError as error:
-                raise ValueError(f"{path} is not UTF-8 text") from error
+            except (UnicodeDecodeError, csv.Error) as error:
+                raise ValueError(f"{path} is not UTF-8 text in CSV form") from error
 
 
 def _records_from(file: BinaryIO, start: int, quoted: bool) -> Iterator[list[str]]:

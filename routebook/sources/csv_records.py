@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from typing import BinaryIO
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from routebook.functions.expressions import named
 from routebook.functions.numbers import parse_field
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -59,10 +59,8 @@ class ByName:
 
     def columns(self) -> list[Column]:
         """The typed columns, from an array ``fields`` of the located values."""
-        return [
-            parse_field(F.expr(f"fields[{index}]"), data_type).alias(name)
-            for index, (name, data_type) in enumerate(self.types.items())
-        ]
+        typed = enumerate(self.types.items())
+        return named(**{name: parse_field(f"fields[{at}]", kind) for at, (name, kind) in typed})
 
 
 @dataclass(frozen=True)
@@ -81,7 +79,7 @@ class ByPosition:
 
     def columns(self) -> list[Column]:
         """The text columns, from an array ``fields`` of the located values."""
-        return [F.expr(f"fields[{index}]").alias(name) for index, name in enumerate(self.positions)]
+        return named(**{name: f"fields[{at}]" for at, name in enumerate(self.positions)})
 
 
 Layout = ByName | ByPosition

@@ -9,7 +9,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routebook.functions.clocks import compact_date
 from routebook.functions.expressions import named
@@ -19,6 +18,7 @@ from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri, materialize
 
 TIMEOUT_SECONDS = 120
+_OUTCOMES = "publisher_id bigint, url string, outcome string"
 _DOWNLOAD_PATH = r"/(-?[0-9]+)/([0-9]{8})\.zip$"
 
 
@@ -38,10 +38,12 @@ def download_feeds(
         *named(name=f"concat(bigint(publisher_id), '/{day:%Y%m%d}.zip')"),
     ).repartition(shuffle_partitions(spark), "publisher_id")
     fetch = partial(_fetch, uri=full_uri(spark, folder), authority=authority, refresh=refresh)
-    return materialize(generate_rows(jobs, fetch, "publisher_id bigint, url string, outcome string"))
+    return materialize(generate_rows(jobs, fetch, _OUTCOMES))
 
 
-def _fetch(jobs: Iterator[tuple], uri: str, authority: str | None, refresh: bool) -> Iterator[tuple]:
+def _fetch(
+    jobs: Iterator[tuple], uri: str, authority: str | None, refresh: bool
+) -> Iterator[tuple]:
     folder = TaskFiles(uri)
     trust = ssl.create_default_context()
     if authority:
@@ -67,13 +69,15 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     An archive's id is a hash of its path. Publisher and date come from a name as written by
     ``download_feeds``. Any other file belongs to publisher 0 and to the day it was last written.
     """
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
-    publisher, day = (F.regexp_extract("path", _DOWNLOAD_PATH, group) for group in (1, 2))
-    return files.select(
-        *named(archive_id="shiftrightunsigned(xxhash64(path), 1)"),
-        F.coalesce(publisher.try_cast("bigint"), F.lit(0)).alias("publisher_id"),
-        F.coalesce(compact_date(day), F.to_date("modificationTime")).alias("snapshot_date"),
-        *named(fetched_at="modificationTime", landed_at="modificationTime"),
-        "content",
-        "path",
+    files = spark.read.load(
+        path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip"
     )
+    publisher, day = (f"regexp_extract(path, r'{_DOWNLOAD_PATH}', {group})" for group in (1, 2))
+    described = named(
+        archive_id="shiftrightunsigned(xxhash64(path), 1)",
+        publisher_id=f"coalesce(try_cast({publisher} AS bigint), 0)",
+        snapshot_date=f"coalesce({compact_date(day)}, date(modificationTime))",
+        fetched_at="modificationTime",
+        landed_at="modificationTime",
+    )
+    return files.select(*described, "content", "path")

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.plans.history import ReportHistory
 from routebook.sinks.tables import append_new, read_if_present
-from routebook.sources.archives import faults, typed_members, unpack
+from routebook.sources.archives import FAULT_SCHEMA, faults, typed_members, unpack
 from routebook.streaming.jobs import StreamJob
 from routebook.workspace import materialize
 
-_FAULTS = "archive_id bigint, member string, status string, missing_columns string"
-
 
 class ArchiveReports(StreamJob):
     """Keeps the service volume report of the last usable archive of each publisher and day."""
@@ -32,4 +30,4 @@ class ArchiveReports(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The unusable archives, with each member at fault and the reason."""
-        return read_if_present(self.spark, f"{self.folder}/quarantine", _FAULTS)
+        return read_if_present(self.spark, f"{self.folder}/quarantine", FAULT_SCHEMA)

@@ -10,12 +10,12 @@ from routebook.operators.snapshots import (
     comparison_sides,
     earlier,
     later,
-    of_feeds,
+    narrow_to,
     snapshot_chain,
 )
 from routebook.operators.volume import weekday_volumes
 from routebook.schemas import FEED, PUBLISHER, PUBLISHER_DAY, PUBLISHER_ROUTE
-from routebook.sinks.tables import DEFAULT_BUCKETS, StoredTable, bucket_of
+from routebook.sinks.tables import PUBLISHER_BUCKET, StoredTable
 from routebook.sources.tables import read_tables
 from routebook.streaming.jobs import StreamJob
 from routebook.workspace import materialize
@@ -27,18 +27,15 @@ class _RouteVolumeJob(StreamJob):
     source = "feeds"
     schema: str
 
-    def __init__(
-        self, spark: SparkSession, folder: str, tables: str, buckets: int = DEFAULT_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, tables: str):
         super().__init__(spark, folder)
         self._tables = tables
         self._stored = StoredTable(spark, f"{folder}/table", f"{self.schema}, bucket int", "bucket")
-        self._bucket = bucket_of(PUBLISHER, buckets)
 
     def _with_volumes(self, feeds: DataFrame) -> DataFrame:
         """Each row of ``feeds`` once per route. The tables are listed anew, to see new files."""
         tables = read_tables(self.spark, self._tables, "trips", "calendar", "routes")
-        return lookup(weekday_volumes(*(of_feeds(table, feeds) for table in tables)), feeds, FEED)
+        return lookup(weekday_volumes(*narrow_to(feeds, *tables)), feeds, FEED)
 
 
 class CurrentRoutes(_RouteVolumeJob):
@@ -54,24 +51,20 @@ class CurrentRoutes(_RouteVolumeJob):
     )
 
     def apply(self, batch: DataFrame) -> None:
-        feeds = materialize(
-            batch.select(
-                "*", self._bucket, *named(first_seen="snapshot_date", last_seen="snapshot_date")
-            )
-        )
+        seen = ("snapshot_date AS first_seen", "snapshot_date AS last_seen")
+        feeds = materialize(batch.selectExpr("*", PUBLISHER_BUCKET, *seen))
         sightings = self._with_volumes(feeds).unionByName(feeds, allowMissingColumns=True)
         latest = "struct(last_seen, fetched_at, feed_id, route_short_name, transport_type, volume)"
-        self._stored.rewrite(
-            feeds,
-            lambda stored: stored.unionByName(sightings.select(*stored.columns))
-            .groupBy("bucket", *PUBLISHER_ROUTE)
+        self._stored.merge(
+            materialize(sightings),
+            lambda rows: rows.groupBy("bucket", *PUBLISHER_ROUTE)
             .agg(*named(first_seen="min(first_seen)", latest=f"max({latest})"))
             .select("*", "latest.*"),
         )
 
     def read(self) -> DataFrame:
         stored = self._stored.read()
-        last = stored.where("route_id IS NULL").selectExpr("publisher_id", "feed_id AS last_feed_id")
+        last = stored.where("route_id IS NULL").selectExpr("publisher_id", "feed_id AS last_id")
         return lookup(stored.where("route_id IS NOT NULL"), last, PUBLISHER).selectExpr(
             *PUBLISHER_ROUTE,
             "feed_id",
@@ -80,7 +73,7 @@ class CurrentRoutes(_RouteVolumeJob):
             "volume",
             "first_seen",
             "last_seen",
-            "feed_id = last_feed_id AS active",
+            "feed_id = last_id AS active",
         )
 
 
@@ -100,7 +93,8 @@ class VolumeAlerts(_RouteVolumeJob):
 
     def apply(self, batch: DataFrame) -> None:
         feeds = materialize(batch.select(*SNAPSHOT))
-        self._stored.rewrite(feeds.select(self._bucket), lambda stored: self._revise(stored, feeds))
+        buckets = feeds.selectExpr(PUBLISHER_BUCKET)
+        self._stored.rewrite(buckets, lambda stored: self._revise(stored, feeds))
 
     def _revise(self, stored: DataFrame, feeds: DataFrame) -> DataFrame:
         known = stored.where("route_id IS NULL")
@@ -113,8 +107,9 @@ class VolumeAlerts(_RouteVolumeJob):
             .fillna(0)
             .where(self.is_sharp_cut)
         )
-        revised = alerts.unionByName(changed, allowMissingColumns=True).select("*", self._bucket)
-        return lookup(stored, changed, PUBLISHER_DAY, "left_anti").unionByName(revised)
+        revised = alerts.unionByName(changed, allowMissingColumns=True)
+        standing = lookup(stored, changed, PUBLISHER_DAY, "left_anti")
+        return standing.unionByName(revised.selectExpr("*", PUBLISHER_BUCKET))
 
     def read(self) -> DataFrame:
         return (

@@ -9,7 +9,7 @@ from routebook.schemas import TABLES, ddl
 
 
 class StreamJob(ABC):
-    """Follows a landing folder of one ``source`` table, keeping progress and output in ``folder``."""
+    """Follows the files of one ``source`` table, keeping its progress and output in ``folder``."""
 
     source: str
 

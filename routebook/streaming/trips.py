@@ -4,46 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.functions.expressions import named
 from routebook.operators.columns import rename_metrics
-from routebook.operators.services import attach_service_days, summed_flags
+from routebook.operators.services import summed_flags
+from routebook.operators.skew import lookup
+from routebook.operators.snapshots import narrow_to
 from routebook.operators.trips import timed_stops, trip_departure, trip_distance, trip_run_time
-from routebook.operators.volume import DAY_COUNTS, day_counts
-from routebook.schemas import FEED, ROUTE, TRIP, ddl
-from routebook.sinks.tables import DEFAULT_BUCKETS, StoredTable, bucket_of
+from routebook.operators.volume import DAY_COUNTS, WAYS
+from routebook.schemas import ROUTE, SERVICE, TRIP, TYPICAL_DAYS, ddl
+from routebook.sinks.tables import FEED_BUCKET, StoredTable
 from routebook.streaming.jobs import StreamJob
 from routebook.workspace import materialize
 
+_TRIP_COUNTS = ("trip_rows", *DAY_COUNTS)
+
 
 class TripCounts(StreamJob):
     """Keeps running Monday and Saturday counts per route, against a fixed ``calendar``.
 
-    The totals live in Spark's state store. Each batch stores the new totals of the routes it
-    touched, never increments, so a batch that is replayed writes the same figures.
+    Spark's state store counts trips per route and service, so only those few rows ever meet the
+    calendar. A batch stores new totals rather than increments, and can safely be replayed.
     """
 
     source = "trips"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, calendar: DataFrame, buckets: int = DEFAULT_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder)
-        counts = ddl(dict.fromkeys(["trip_rows", *DAY_COUNTS], "bigint"))
-        schema = f"feed_id bigint, route_id string, {counts}, bucket int"
+        counts = ddl(dict.fromkeys(_TRIP_COUNTS, "bigint"))
+        schema = f"feed_id bigint, route_id string, service_id string, {counts}, bucket int"
         self._stored = StoredTable(spark, f"{folder}/table", schema, "bucket")
-        self._bucket = bucket_of(FEED, buckets)
         self._calendar = calendar
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        directions = {f"trips{way}": f"count_if(direction_id = {n})" for n, way in enumerate(WAYS)}
         return (
-            attach_service_days(stream.where("route_id IS NOT NULL"), summed_flags(self._calendar))
-            .groupBy(*ROUTE)
-            .agg(*named(trip_rows="count(*)"), *day_counts())
+            stream.where("route_id IS NOT NULL")
+            .groupBy(*ROUTE, "service_id")
+            .agg(*named(trip_rows="count(*)", **directions))
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self._stored.upsert(batch.select("*", self._bucket), ROUTE)
+        totals = materialize(batch.selectExpr("*", FEED_BUCKET))
+        flags = summed_flags(*narrow_to(totals, self._calendar))
+        weighted = {
+            day + way: f"coalesce({day} * trips{way}, 0)" for way in WAYS for day in TYPICAL_DAYS
+        }
+        keys = ["bucket", *ROUTE, "service_id"]
+        changes = lookup(totals, flags, SERVICE, "left").select(
+            *keys, "trip_rows", *named(**weighted)
+        )
+        # Totals only grow, so the row with the most trips is the newest.
+        newest = named(newest=f"max(struct({', '.join(_TRIP_COUNTS)}))")
+        self._stored.merge(
+            changes, lambda rows: rows.groupBy(*keys).agg(*newest).select(*keys, "newest.*")
+        )
 
     def read(self) -> DataFrame:
-        return self._stored.read().drop("bucket")
+        sums = {name: f"sum({name})" for name in _TRIP_COUNTS}
+        return self._stored.read().groupBy(*ROUTE).agg(*named(**sums))
 
 
 class TripMeasures(StreamJob):
@@ -55,14 +71,13 @@ class TripMeasures(StreamJob):
 
     source = "stop_times"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = (
             "feed_id bigint, trip_id string, word int, bits bigint, "
             "km double, dep_time int, arr_time int, bucket int"
         )
         self._stored = StoredTable(spark, f"{folder}/table", schema, "bucket")
-        self._bucket = bucket_of(FEED, buckets)
 
     def apply(self, batch: DataFrame) -> None:
         def combine(rows: DataFrame) -> DataFrame:
@@ -77,8 +92,8 @@ class TripMeasures(StreamJob):
             bits="coalesce(shiftleft(1L, stop_sequence & 63), 0)",
         )
         stops = timed_stops(batch.where("trip_id IS NOT NULL"))
-        changes = materialize(combine(stops.select("*", self._bucket, *sequence_bit)))
-        self._stored.rewrite(changes, lambda stored: combine(stored.unionByName(changes)))
+        changes = combine(stops.selectExpr("*", FEED_BUCKET).select("*", *sequence_bit))
+        self._stored.merge(materialize(changes), combine)
 
     def read(self) -> DataFrame:
         measures = (

@@ -94,7 +94,7 @@ def route_lineage(
 def similar_routes(
     feeds: DataFrame, trips: DataFrame, stop_times: DataFrame, threshold: Fraction = Fraction(3, 5)
 ) -> DataFrame:
-    """All pairs of a publisher's routes, from any of its feeds, that serve nearly the same stops."""
+    """All pairs of a publisher's routes, from any of its feeds, with nearly the same stops."""
     stops = lookup(route_stops(trips, stop_times), feeds, FEED).select(*PUBLISHER_ROUTE, "stop_id")
     sets = distinct_sets(stops.distinct(), PUBLISHER, ["route_id"], "stop_id")
     pairs = similar_sets(sets, threshold)

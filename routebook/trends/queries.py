@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.sources.tables import read_tables
-from routebook.trends import identity, timetables, volumes
+from routebook.trends import identity, stops, timetables, volumes
 
 _VOLUME_TABLES = ("feeds", "trips", "calendar", "routes")
 _TIMETABLE_TABLES = ("feeds", "trips", "calendar", "stop_times")
@@ -49,7 +49,18 @@ def monthly_vehicle_km(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_service_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stops that lost or gained weekday service between consecutive snapshots."""
-    return timetables.stop_service_changes(*read_tables(spark, folder, *_TIMETABLE_TABLES))
+    return stops.stop_service_changes(*read_tables(spark, folder, *_TIMETABLE_TABLES))
+
+
+def stop_map_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops that were added, removed, moved or renamed between consecutive snapshots."""
+    return stops.stop_map_changes(*read_tables(spark, folder, "feeds", "stops"))
+
+
+def route_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes in each route's speed, headways, kilometres and hours between snapshots."""
+    tables = read_tables(spark, folder, *_VOLUME_TABLES, "stop_times")
+    return timetables.route_profile_changes(*tables)
 
 
 def renumbered_routes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Departure times, speeds, kilometres and service at stops over time."""
+"""Departure times, headways, speeds and kilometres over time."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from routebook.functions.expressions import named
-from routebook.operators.services import trips_by_day, trips_on
+from routebook.functions.expressions import named, quoted
+from routebook.operators.columns import round_report
+from routebook.operators.routes import dedupe_routes
+from routebook.operators.services import trips_by_day
 from routebook.operators.skew import lookup
 from routebook.operators.snapshots import (
     COMPARISON,
@@ -15,7 +19,10 @@ from routebook.operators.snapshots import (
 )
 from routebook.operators.trips import attach_trip_measures, measured_trips_on
 from routebook.operators.volume import directed
-from routebook.schemas import FEED, PUBLISHER_DAY, ROUTE, STOP, TRIP
+from routebook.plans.reports import operating_profile
+from routebook.schemas import FEED, PUBLISHER_DAY, ROUTE
+
+FOLLOWED_MEASURES = ("avg_speed", "interval", "interval_max", "km_day", "hr_day")
 
 
 def timetable_diff(
@@ -68,7 +75,9 @@ def route_speed_history(
         .groupBy(*ROUTE)
         .agg(
             *named(
-                trips="count(*)", mean_run_time="avg(run_time)", speed="60 * sum(km) / sum(run_time)"
+                trips="count(*)",
+                mean_run_time="avg(run_time)",
+                speed="60 * sum(km) / sum(run_time)",
             )
         )
     )
@@ -108,8 +117,9 @@ def monthly_vehicle_km(
         )
         .agg(*named(days="count(*)"))
     )
+    running = trips_by_day(trips.where("route_id IS NOT NULL"), calendar)
     daily = (
-        attach_trip_measures(trips_by_day(trips.where("route_id IS NOT NULL"), calendar), stop_times)
+        attach_trip_measures(running, stop_times)
         .groupBy(*ROUTE, "service_day")
         .agg(*named(trips="count(*)", km="coalesce(sum(km), 0)"))
     )
@@ -120,25 +130,27 @@ def monthly_vehicle_km(
     )
 
 
-def stop_service_changes(
-    feeds: DataFrame, trips: DataFrame, calendar: DataFrame, stop_times: DataFrame
+def route_profile_changes(
+    feeds: DataFrame,
+    trips: DataFrame,
+    calendar: DataFrame,
+    routes: DataFrame,
+    stop_times: DataFrame,
+    measures: Sequence[str] = FOLLOWED_MEASURES,
 ) -> DataFrame:
-    """The stops whose number of distinct Monday trips differs from the previous snapshot's."""
-    running = trips_on(trips, calendar).select(*TRIP).distinct()
-    service = (
-        lookup(stop_times.where("stop_id IS NOT NULL"), running, TRIP, "left_semi")
-        .groupBy(*STOP)
-        .agg(*named(trips="count(DISTINCT trip_id)"))
-    )
-    change = """CASE WHEN trips_before = 0 THEN 'new'
-                     WHEN trips_after = 0 THEN 'lost'
-                     WHEN trips_after > trips_before THEN 'more'
-                     ELSE 'fewer' END"""
+    """One row per route and ``measure`` of its profile that differs from the previous snapshot.
+
+    Figures compare as the profile prints them. Routes that opened or closed are not listed.
+    """
+    profile = round_report(operating_profile(trips, calendar, dedupe_routes(routes), stop_times))
+    figures = f"struct({', '.join(map(quoted, measures))})"
+    pairs = ", ".join(f"'{name}', double(old.{name}), double(new.{name})" for name in measures)
+    compared = [*PUBLISHER_DAY, "route_id", "previous_date"]
     return (
-        in_comparisons(service, feeds)
-        .groupBy(*PUBLISHER_DAY, "stop_id", "previous_date")
-        .agg(*named(trips_before=earlier("trips"), trips_after=later("trips")))
-        .fillna(0)
-        .where("trips_before != trips_after")
-        .select("*", *named(change=change))
+        in_comparisons(profile, feeds)
+        .groupBy(*compared)
+        .agg(*named(old=earlier(figures), new=later(figures)))
+        .where("old != new")
+        .selectExpr(*compared, f"stack({len(measures)}, {pairs}) AS (measure, before, after)")
+        .where("NOT before <=> after")
     )

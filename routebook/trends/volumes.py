@@ -90,8 +90,8 @@ def top_service_changes(
         .where("delta != 0")
         .select("*", *named(kind="if(delta < 0, 'cut', 'gain')"))
     )
-    largest = top_rows(changes, ["publisher_id", "kind"], [F.abs("delta").desc(), "route_id"], count)
-    return largest.select(
+    by_size = [F.abs("delta").desc(), "route_id"]
+    return top_rows(changes, ["publisher_id", "kind"], by_size, count).select(
         "publisher_id", "kind", "rank", "route_id", "volume_first", "volume_last", "delta"
     )
 

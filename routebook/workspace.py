@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -81,6 +81,11 @@ def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
         return [future.result() for future in running]
 
 
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table as Parquet to a new subfolder of its name."""
+    side_by_side(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), list(tables))
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path object behind ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -88,9 +93,9 @@ def hadoop_path(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at ``location``."""
-    file_system, path = hadoop_path(spark, location)
-    return file_system.exists(path)
+    """Whether there is a file or folder at ``location``, which may be a glob pattern."""
+    file_system, pattern = hadoop_path(spark, location)
+    return bool(file_system.globStatus(pattern))
 
 
 def full_uri(spark: SparkSession, location: str) -> str:

@@ -116,7 +116,9 @@ class Timetable:
             self.trip(route_id, [])
         return self
 
-    def trip(self, route_id: str, stops: Iterable, start: int = 480, pace: float = 5, km: float = 1):
+    def trip(
+        self, route_id: str, stops: Iterable, start: int = 480, pace: float = 5, km: float = 1
+    ):
         """Add a trip that takes ``pace`` minutes and covers ``km`` from each stop to the next."""
         trip_id = f"t{len(self.tables['trips'])}"
         self._add("trips", route_id=route_id, service_id="week", trip_id=trip_id, direction_id=0)

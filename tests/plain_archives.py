@@ -58,7 +58,8 @@ def unpack_by_name(archives: list[dict], tables: Sequence[str]) -> dict[str, lis
         for table, (_, header, records) in members.items():
             for row_no, record in enumerate(records, 1):
                 fields = dict(reversed(list(zip(header, record + [""] * len(header)))))
-                row = {name: typed(fields.get(name, ""), kind) for name, kind in FEED_FILES[table].items()}
+                columns = FEED_FILES[table].items()
+                row = {name: typed(fields.get(name, ""), kind) for name, kind in columns}
                 stored[table].append({"feed_id": archive["archive_id"], "row_no": row_no, **row})
     return stored
 

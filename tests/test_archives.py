@@ -31,7 +31,8 @@ ODD_ARCHIVES = {
     -10: zipped({name: text for name, text in MINI.items() if name != "stop_times.txt"}),
     -11: zipped(
         {
-            "calendar.txt": '\ufeff\r\n"service_id",monday,saturday,monday\r\nWK,1,01,0\r\n,1,1\r\nX,01',
+            "calendar.txt": '\ufeff\r\n"service_id",monday,saturday,monday\r\n'
+            "WK,1,01,0\r\n,1,1\r\nX,01",
             "routes.txt": "route_id,,route_short_name,x,y,transport_type\n"
             f'007,,"a\r\n""b""",{"n" * 200_000},,bus,surplus\n\n7\n""\n \n007,,Ünï;\U0001f68c',
             "trips.txt": "route_id,service_id,trip_id,direction_id\n007,WK,1,00\n7,X,2,0\n,,,0\n7",

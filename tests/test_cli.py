@@ -33,7 +33,8 @@ def test_download_then_profile(tmp_path, capsys):
     assert main([*report, "--attributes", str(tmp_path / "routedata.csv")]) == 0
     (file,) = tmp_path.glob(f"out/profile/*/DB{fetched.stem}.csv")
     header, first, *_, last = file.read_text().splitlines()
-    assert header.startswith("route_id,route_short_name,") and header.endswith(",hr_day,operator,fare")
+    assert header.startswith("route_id,route_short_name,")
+    assert header.endswith(",hr_day,operator,fare")
     assert first == (
         "1,10,bus,9,5,2,1,11,6,18.76,23.0,1,3,10.0,180.0,120.0,135.5,359,"
         "60.0,180.0,300.0,240.0,300,31.11,40.0,12.0,9.0,126.0,6.0,North Depot,1.12"

@@ -9,8 +9,8 @@ import pytest
 
 from routebook.plans.exports import export_service_volume
 from routebook.schemas import FEED_FILES
-from routebook.sinks.report_files import CsvFormat, dated_files, write_csv_files, write_unkeyed_csv
 from routebook.service.headways import departure_sheets, write_departure_sheets
+from routebook.sinks.report_files import CsvFormat, dated_files, write_csv_files, write_unkeyed_csv
 from routebook.sources import csv_files
 from routebook.sources.csv_pieces import scan_files
 from routebook.sources.csv_records import ByPosition
@@ -18,7 +18,7 @@ from tests import mini_feed
 from tests.builders import csv_text, download, frame
 from tests.compare import assert_same_rows
 
-TEXTS = ["007", " padded ", 'say "hi"', "a,b", "two\nlines", "cr\r\nlf", "\\", "é\U0001f68c", "#", '"']
+TEXTS = ["007", " pad ", 'a "b"', "a,b", "two\nlines", "cr\r\nlf", "\\", "é\U0001f68c", "#", '"']
 
 
 def write(path, text):
@@ -35,7 +35,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert routes.columns == ["feed_id", "row_no", *FEED_FILES["routes"]]
     assert_same_rows(
         routes.select("feed_id", "row_no", "route_id", "route_type"),
-        [*((1, n, text, 3) for n, text in enumerate(TEXTS, 1)), (-2, 1, "7", None), (-2, 2, None, 0)],
+        [(1, n, text, 3) for n, text in enumerate(TEXTS, 1)]
+        + [(-2, 1, "7", None), (-2, 2, None, 0)],
     )
 
 
@@ -72,7 +73,8 @@ def test_rerun_replaces_only_its_own_feeds(spark, tmp_path):
     )
     feeds = frame(spark, "feeds", [download(feed_id=1), download(feed_id=2, day=5)])
     export_service_volume(trips, calendar, routes, feeds, str(tmp_path))
-    export_service_volume(trips, calendar, routes.limit(0), feeds.where("feed_id = 2"), str(tmp_path))
+    second = feeds.where("feed_id = 2")
+    export_service_volume(trips, calendar, routes.limit(0), second, str(tmp_path))
 
     header = (
         "route_short_name,transport_type,monday,saturday,"
@@ -119,7 +121,8 @@ def test_saved_reports_come_back_exactly(spark, tmp_path):
 
 
 def test_departure_sheets_are_written_in_order(spark, tmp_path):
-    tables = [frame(spark, name, mini_feed.rows(name)) for name in ("trips", "calendar", "stop_times")]
+    names = ("trips", "calendar", "stop_times")
+    tables = [frame(spark, name, mini_feed.rows(name)) for name in names]
     write_departure_sheets(departure_sheets(*tables), str(tmp_path / "sheets"))
     parts = sorted((tmp_path / "sheets").glob("*.csv"))
     lines = [line for part in parts for line in part.read_text().splitlines()[1:]]

@@ -66,10 +66,9 @@ def test_sample_is_spread_evenly_and_depends_on_the_seed(spark, tmp_path):
     built = Timetable().feed(1)
     for number in range(10_000):
         built.trip(str(number // 100), ["a"], start=600 + number % 100)
-    tables = read_tables(spark, write_tables(tmp_path, built.tables), "trips", "calendar", "stop_times")
-    first, second = (
-        {int(row.trip_id[1:]) for row in sampling.stratified_trip_sample(*tables, seed=seed).collect()}
-        for seed in (0, 1)
-    )
+    folder = write_tables(tmp_path, built.tables)
+    tables = read_tables(spark, folder, "trips", "calendar", "stop_times")
+    samples = (sampling.stratified_trip_sample(*tables, seed=seed) for seed in (0, 1))
+    first, second = ({int(row.trip_id[1:]) for row in sample.collect()} for sample in samples)
     assert len(first) == 1000 and len(first & second) < 200
     assert np.mean([number % 100 for number in first]) == pytest.approx(49.5, abs=3)

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -51,7 +51,8 @@ def test_transport_type_model_also_labels_unlabelled_routes(spark, world):
     rows = queries.transport_type_model(spark, world).collect()
     assert Counter(row.label for row in rows) == {"bus": 40, "tram": 20, "rail": 15, None: 25}
     assert {row.predicted_type for row in rows} == set(MODES)
-    assert np.mean([row.predicted_type == row.route_id for row in rows if row.route_id in MODES]) > 0.9
+    hits = [row.predicted_type == row.route_id for row in rows if row.route_id in MODES]
+    assert np.mean(hits) > 0.9
 
 
 def test_no_model_sees_the_labels_of_its_own_fold(spark, tmp_path):
@@ -68,7 +69,8 @@ def test_no_model_sees_the_labels_of_its_own_fold(spark, tmp_path):
 def test_junk_scores(spark, world):
     rows = queries.junk_route_scores(spark, world).collect()
     assert all(row.is_minibus == (row.route_id == "junk") for row in rows)
-    junk, sound = ([row.junk_score for row in rows if row.is_minibus is flag] for flag in (True, False))
+    junk = [row.junk_score for row in rows if row.is_minibus]
+    sound = [row.junk_score for row in rows if not row.is_minibus]
     assert 0 <= min(sound) and max(sound) < min(junk) and max(junk) <= 1
 
 
@@ -109,8 +111,8 @@ def test_fitted_bands_are_optimal(spark, awkward):
         if not bands:
             continue
         spans = [range(row.first_hour, row.last_hour + 1) for row in bands]
-        assert [hour for span in spans for hour in span] == list(range(min(starts), max(starts) + 1))
-        assert [row.trips for row in bands] == [sum(hour in span for hour in starts) for span in spans]
+        assert list(chain(*spans)) == list(range(min(starts), max(starts) + 1))
+        assert [row.trips for row in bands] == [sum(map(starts.count, span)) for span in spans]
         runs = {(a, b): error(counts[a:b], []) for a, b in combinations(range(len(counts) + 1), 2)}
         least = min(
             runs[0, a] + runs[a, b] + runs[b, c] + runs[c, len(counts)]
@@ -125,7 +127,8 @@ def test_forecast_learns_whether_changes_last_and_never_sees_its_target(spark, t
         built = Timetable()
         for day, volume in enumerate(volumes, 1):
             built.feed(day, day=day).route("a", trips=volume).route(f"new on day {day}")
-        (row,) = queries.route_volume_forecast(spark, write_tables(tmp_path / name, built.tables)).collect()
+        folder = write_tables(tmp_path / name, built.tables)
+        (row,) = queries.route_volume_forecast(spark, folder).collect()
         assert (row.previous_volume, row.volume) == volumes[-2:]
         return row.forecast
 

@@ -68,7 +68,8 @@ def test_vehicle_blocks_are_valid_and_as_few_as_possible(request, session, data,
     first = {(c["feed_id"], c["trip_id"]): c for c in calls if c["call_no"] == 1}
     last = {(c["feed_id"], c["trip_id"]): c for c in calls if c["call_no"] == c["call_count"]}
     runs = set()
-    for feed_id, route_id, trip_id in grouped(defined(folder, "monday_trips"), "feed_id", "route_id", "trip_id"):
+    trips = defined(folder, "monday_trips")
+    for feed_id, route_id, trip_id in grouped(trips, "feed_id", "route_id", "trip_id"):
         start = first.get((feed_id, trip_id), {}).get("dep_time")
         end = last.get((feed_id, trip_id), {}).get("arr_time")
         if None not in (route_id, start, end) and end > start:
@@ -81,7 +82,8 @@ def test_vehicle_blocks_are_valid_and_as_few_as_possible(request, session, data,
     rows = vehicle_blocks(request.getfixturevalue(session), folder).collect()
     assert_same_rows([row[:5] for row in rows], runs)
     for route in grouped(rows, "feed_id", "route_id").values():
-        fleet = len(route) - largest_matching({a: [b for b in route if can_follow(a, b)] for a in route})
+        followers = {a: [b for b in route if can_follow(a, b)] for a in route}
+        fleet = len(route) - largest_matching(followers)
         assert {row.fleet for row in route} == {fleet}
         assert {row.block_no for row in route} == set(range(1, fleet + 1))
         for block in grouped(sorted(route, key=lambda row: row.start_minute), "block_no").values():
@@ -121,7 +123,11 @@ def test_retiming_reports_the_true_waits_and_never_makes_a_feed_worse(spark, awk
             if len({visit["route"] for visit in stop}) == 1:
                 continue
             arrivals, departures = (
-                {(v["route"], v[time] + moved.get(v["route"], 0)) for v in stop if v[time] is not None}
+                {
+                    (visit["route"], visit[time] + moved.get(visit["route"], 0))
+                    for visit in stop
+                    if visit[time] is not None
+                }
                 for time in ("arr_time", "dep_time")
             )
             for route, minute in arrivals:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from routebook.operators.graphs import connected_components
 from routebook.operators.sets import distinct_sets, similar_sets
 from routebook.operators.skew import TILE_ROWS, Walk, lookup, split_by_size, tiled_join, top_rows
+from routebook.workspace import scratch
 from tests.compare import assert_same_rows
 
 
@@ -24,7 +25,7 @@ def test_walk(spark, hot):
     }
     rows, wanted = [], []
     for key, values in groups.items():
-        sums = list(accumulate(values, lambda total, value: value if total is None else total + (value or 0)))
+        sums = list(accumulate(values, lambda old, new: new if old is None else old + (new or 0)))
         for at, value in enumerate(values):
             before = next(filter(None, reversed(values[:at])), None)
             after = next(filter(None, values[at + 1 :]), None)
@@ -32,7 +33,8 @@ def test_walk(spark, hot):
             wanted.append((key, -at, value, before, after, sums[at], sums[-1], at + 1))
     rng.shuffle(rows)
     walk = Walk(["key"], [F.desc("step")], "n", {"b": "v"}, {"a": "v"}, {"r": "v"}, {"t": "v"})
-    assert_same_rows(walk.over(spark.createDataFrame(rows, "key string, step int, v int"), hot), wanted)
+    table = spark.createDataFrame(rows, "key string, step int, v int")
+    assert_same_rows(walk.over(table, hot), wanted)
 
 
 def test_walk_numbers_a_group_of_identical_rows(cramped):
@@ -43,8 +45,9 @@ def test_walk_numbers_a_group_of_identical_rows(cramped):
 
 def test_split_by_size(cramped):
     rows = cramped.range(13).selectExpr("id < 6 AS key")
-    assert [part.count() for part in split_by_size(rows, ["key"])] == [6, 7]
-    assert split_by_size(rows.where("key"), ["key"])[1] is None
+    with scratch(cramped) as folder:
+        assert [part.count() for part in split_by_size(rows, ["key"], folder)] == [6, 7]
+        assert split_by_size(rows.where("key"), ["key"], folder)[1] is None
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, capsys):
@@ -65,6 +68,11 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, ca
     assert not is_split(rows.join(table, "key", "left"))
 
 
+def test_lookup_never_broadcasts_its_rows(spark, capsys):
+    lookup(spark.range(10), spark.range(10**9), ["id"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_lookup_matches_numbers_of_different_widths_but_not_nulls(spark):
     rows = spark.createDataFrame([(1,), (None,)], "key int")
     table = spark.createDataFrame([(1, "one"), (None, "none")], "key bigint, name string")
@@ -78,7 +86,8 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, capsys):
 
 def test_tiled_join_makes_every_pair_once(spark):
     size = 2 * TILE_ROWS + 1
-    left, right = (spark.range(size).selectExpr("0 key", f"{size} n", f"id {side}") for side in "ab")
+    rows = spark.range(size)
+    left, right = (rows.selectExpr("0 AS key", f"{size} AS n", f"id AS {side}") for side in "ab")
     pairs = tiled_join(left, right, ["key"], "n", ("a", "b"))
     assert tuple(pairs.selectExpr("count(*)", "count(DISTINCT a, b)").first()) == (size**2, size**2)
 

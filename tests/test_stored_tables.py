@@ -32,13 +32,13 @@ def test_update_that_dies_while_swapping_is_finished_by_the_next(spark, tmp_path
     table = StoredTable(spark, str(tmp_path), schema, "part")
     table.upsert(spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, "c", 1)], schema), ["id"])
 
-    def die_with_the_partition_half_swapped(*_):
+    def die_half_way(*_):
         for file in data_files(tmp_path / "part=0"):
             file.unlink()
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr("routebook.sinks.tables.overwrite_partitions", die_with_the_partition_half_swapped)
+        patch.setattr("routebook.sinks.tables.overwrite_partitions", die_half_way)
         table.upsert(spark.createDataFrame([(1, "new", 0)], schema), ["id"])
     for row in ((4, "d", 0), (5, "e", 1)):
         table.upsert(spark.createDataFrame([row], schema), ["id"])
@@ -108,6 +108,11 @@ def test_cleaning_accounts_for_every_row(spark, tmp_path):
     assert_same_rows(cleaned.kept.select("position", "stop_id"), [(1, "a"), (2, "d")])
     assert_same_rows(
         cleaned.quarantine.select("stop_id", "reason", "row_count"),
-        [(None, "missing key", 1), ("a", "missing key", 1), ("b", "conflict", 2), ("c", "conflict", 1)],
+        [
+            (None, "missing key", 1),
+            ("a", "missing key", 1),
+            ("b", "conflict", 2),
+            ("c", "conflict", 1),
+        ],
     )
     assert_same_rows(cleaned.counts, [(1, 8, 2, 4, 2)])

@@ -80,7 +80,8 @@ def test_late_feeds_withdraw_and_move_alerts(spark, tmp_path, deliver):
     built.feed(4, day=5, hour=9).route("a", trips=16).route("b", trips=10)
     built.feed(5, day=9, hour=9).route("a", trips=16).route("b", trips=8)
     feeds = built.tables["feeds"]
-    job = VolumeAlerts(spark, str(tmp_path / "job"), write_tables(tmp_path / "tables", built.tables))
+    tables = write_tables(tmp_path / "tables", built.tables)
+    job = VolumeAlerts(spark, str(tmp_path / "job"), tables)
 
     def alerts(rows, **options):
         columns = ("day(previous_date)", "day(snapshot_date)", "route_id", "volume_after")
@@ -97,7 +98,8 @@ def test_older_feed_never_overwrites_current_routes(spark, tmp_path, deliver):
     built.feed(2, day=1).route("a", "old", trips=9).route("b", "closed")
     built.feed(3, day=9)
     feeds = built.tables["feeds"]
-    job = CurrentRoutes(spark, str(tmp_path / "job"), write_tables(tmp_path / "tables", built.tables))
+    tables = write_tables(tmp_path / "tables", built.tables)
+    job = CurrentRoutes(spark, str(tmp_path / "job"), tables)
     deliver(job, feeds[:1])
     first, fifth = date(2024, 3, 1), date(2024, 3, 5)
     assert_same_rows(

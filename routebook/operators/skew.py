@@ -19,9 +19,12 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's task count for a shuffle, for steps that must not be merged into fewer."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(stored: DataFrame) -> int:
+    """Enough tasks for the size of rows that are already stored, and at least one per core.
+
+    For steps whose work is not in their bytes, which adaptive execution would merge too far.
+    """
+    return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
@@ -157,7 +160,7 @@ class Walk:
         identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         blocks = materialize(
             identified.repartitionByRange(
-                shuffle_partitions(rows.sparkSession), *self.keys, *self.order, "_row"
+                task_count(identified), *self.keys, *self.order, "_row"
             ).withColumn("_block", F.spark_partition_id())
         )
         within_block = replace(

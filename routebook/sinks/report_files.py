@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from routebook.functions.expressions import named
 from routebook.operators.columns import by_position
 from routebook.operators.generators import generate_rows
-from routebook.operators.skew import Walk, has_hot_group, lookup, shuffle_partitions
+from routebook.operators.skew import Walk, has_hot_group, lookup, task_count
 from routebook.schemas import FEED
 from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri, mark, materialize
@@ -105,8 +105,8 @@ def write_csv_files(
 ) -> DataFrame:
     """Write the rows of each feed in ``files`` to ``<folder>/<file>.csv``, in source order.
 
-    A feed without rows gets just the header. ``report`` is read twice, so store it first if it
-    is costly. Returns ``feed_id``, ``path`` and ``rows_written`` for each file written.
+    A feed without rows gets just the header. ``report`` is read more than once, so it should be
+    stored. Returns ``feed_id``, ``path`` and ``rows_written`` for each file written.
     """
     spark = report.sparkSession
     numbered, alias = by_position(report)
@@ -124,7 +124,7 @@ def write_csv_files(
     sorted_lines = (
         lookup(lines.selectExpr("feed_id", "place", *parts, *values), files, FEED)
         .unionByName(files.selectExpr("*", *only_part), allowMissingColumns=True)
-        .repartition(shuffle_partitions(spark), "file", "part")
+        .repartition(task_count(numbered), "file", "part")
         .sortWithinPartitions("file", "part", "place")
         .selectExpr("feed_id", "file", "part", "is_last_part", "place IS NULL AS is_blank", *values)
     )

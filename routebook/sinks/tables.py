@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from routebook.functions.expressions import quoted
 from routebook.operators.columns import stamp_snapshot
-from routebook.operators.skew import lookup
+from routebook.operators.skew import lookup, task_count
 from routebook.workspace import exists, hadoop_path, mark, marked_subfolders, materialize, run_id
 
 # Partition columns for tables that have no natural one. Neighbouring ids share a bucket, so a
@@ -45,10 +45,9 @@ def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
     becomes one file and a large one is written by many tasks.
     """
     splits = max(rows.rdd.getNumPartitions(), 1)
-    tasks = max(splits, rows.sparkSession.sparkContext.defaultParallelism)
     salt = F.expr(f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), {splits})")
     (
-        rows.repartitionByRange(tasks, partition, salt)
+        rows.repartitionByRange(task_count(rows), partition, salt)
         .write.partitionBy(partition)
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite")

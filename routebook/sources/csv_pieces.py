@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.functions.expressions import named
 from routebook.operators.generators import generate_rows
-from routebook.operators.skew import shuffle_partitions
+from routebook.operators.skew import task_count
 from routebook.sources.csv_records import Layout, field_picker, read_records
 from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri
@@ -40,12 +40,14 @@ def scan_files(
         path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=file_name
     ).selectExpr("_metadata.file_path AS path", "length")
     uri = full_uri(spark, path)
-    whole = files.where(f"length <= {piece_bytes}").select(
+    pieces = files.where(f"length <= {piece_bytes}").select(
         "path", *named(start="0L", quoted="false", rows_before="0L", records="bigint(NULL)")
     )
-    pieces = _cut(files.where(f"length > {piece_bytes}"), uri, piece_bytes)
+    large = files.where(f"length > {piece_bytes}")
+    if large.count():
+        pieces = pieces.union(_cut(large, uri, piece_bytes))
     records = generate_rows(
-        whole.union(pieces),
+        pieces,
         partial(_piece_records, uri=uri, layout=layout),
         "path string, row_no bigint, fields array<string>",
     )
@@ -54,7 +56,7 @@ def scan_files(
 
 def _cut(files: DataFrame, uri: str, piece_bytes: int) -> DataFrame:
     """Per piece: its start, its state there, and the records that begin before and within it."""
-    tasks = shuffle_partitions(files.sparkSession)
+    tasks = task_count(files)
     starts = files.selectExpr("path", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start")
     outcomes = generate_rows(
         starts.repartition(tasks, "path", "start"),

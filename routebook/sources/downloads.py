@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routebook.functions.clocks import compact_date
 from routebook.functions.expressions import named
 from routebook.operators.generators import generate_rows
-from routebook.operators.skew import shuffle_partitions
+from routebook.operators.skew import task_count
 from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri, materialize
 
@@ -36,7 +36,7 @@ def download_feeds(
         *named(publisher_id="bigint(publisher_id)"),
         "url",
         *named(name=f"concat(bigint(publisher_id), '/{day:%Y%m%d}.zip')"),
-    ).repartition(shuffle_partitions(spark), "publisher_id")
+    ).repartition(task_count(sources), "publisher_id")
     fetch = partial(_fetch, uri=full_uri(spark, folder), authority=authority, refresh=refresh)
     return materialize(generate_rows(jobs, fetch, _OUTCOMES))
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from routebook.functions.clocks import time_band
 from routebook.functions.expressions import named
-from routebook.operators.skew import Walk, has_hot_group
+from routebook.operators.skew import has_hot_group
 from routebook.operators.trips import measured_trips_on
+from routebook.operators.walks import Walk
 from routebook.schemas import ROUTE
 
 

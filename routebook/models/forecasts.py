@@ -46,5 +46,5 @@ def route_volume_forecast(
         "snapshot_date",
         "volume",
         "previous_volume",
-        *named(forecast=f"level + {persistence:.6f}D * {surprise}"),
+        *named(forecast=f"greatest(level + {persistence:.6f}D * {surprise}, 0)"),
     )

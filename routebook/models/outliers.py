@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from routebook.functions.expressions import named
 from routebook.functions.numbers import round_scaled
 from routebook.operators.routes import NORMALISED_MODE, dedupe_routes
-from routebook.operators.skew import Walk, has_hot_group, lookup
+from routebook.operators.skew import has_hot_group, lookup
+from routebook.operators.walks import Walk
 from routebook.plans.reports import operating_profile
 from routebook.schemas import FEED, ROUTE
 from routebook.workspace import materialize

@@ -9,7 +9,8 @@ from routebook.operators.graphs import attach_components
 from routebook.operators.proximity import StopGrid
 from routebook.operators.routes import attach_routes, route_stops
 from routebook.operators.sets import distinct_sets
-from routebook.operators.skew import Walk, lookup, tiled_join
+from routebook.operators.skew import lookup, tiled_join
+from routebook.operators.walks import Walk
 from routebook.schemas import FEED, ROUTE, ROUTE_DIRECTION, STOP, TRIP
 from routebook.workspace import materialize
 

@@ -1,13 +1,12 @@
-"""Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
+"""Size checks, and joins that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named, quoted
-from routebook.workspace import Scratch, materialize
+from routebook.workspace import Scratch
 
 GROUP_LIMIT_SETTING = "spark.routebook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 500_000
@@ -106,99 +105,3 @@ def top_rows(
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank <= {count}")
-
-
-@dataclass(frozen=True)
-class Walk:
-    """Columns that depend on a row's place in its ordered group.
-
-    ``position`` names a column that counts from 1. The mappings go from a new column's name to
-    an existing column's: ``before`` and ``after`` give its nearest non-null value in an earlier
-    or later row, ``running`` its sum up to this row and ``total`` its sum over the group.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[Column | str]
-    position: str | None = None
-    before: Mapping[str, str] = field(default_factory=dict)
-    after: Mapping[str, str] = field(default_factory=dict)
-    running: Mapping[str, str] = field(default_factory=dict)
-    total: Mapping[str, str] = field(default_factory=dict)
-
-    def over(self, rows: DataFrame, hot: bool | None = None) -> DataFrame:
-        """Add the columns: by one window if every group fits a task, else block by block.
-
-        Pass ``hot`` if it is already known whether some group is too large. Otherwise the rows
-        are computed once and measured.
-        """
-        if hot is None:
-            rows = materialize(rows)
-            hot = has_hot_group(rows, self.keys)
-        return self._in_blocks(rows) if hot else self._in_window(rows)
-
-    def _in_window(self, rows: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        added = [
-            F.expr(template.format(source)).over(frame).alias(name)
-            for sources, template, frame in (
-                (self.before, "lag({}) IGNORE NULLS", window),
-                (self.after, "lead({}) IGNORE NULLS", window),
-                (self.running, "sum({})", so_far),
-                (self.total, "sum({})", whole),
-            )
-            for name, source in sources.items()
-        ]
-        if self.position:
-            added.append(F.row_number().over(window).cast("bigint").alias(self.position))
-        return rows.select("*", *added)
-
-    def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Cut the sorted rows into even blocks, walk each, and carry values across the cuts."""
-        # Both ids are stored before use, so a retried task cannot assign them differently.
-        identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        blocks = materialize(
-            identified.repartitionByRange(
-                task_count(identified), *self.keys, *self.order, "_row"
-            ).withColumn("_block", F.spark_partition_id())
-        )
-        within_block = replace(
-            self, keys=[*self.keys, "_block"], order=[*self.order, "_row"], position="_place"
-        )
-        # Packed into a struct, null keys match each other in the join below.
-        local = within_block._in_window(blocks).withColumn("_group", F.struct(*self.keys))
-
-        finished = {
-            **{name: f"coalesce({name}, _{name})" for name in (*self.before, *self.after)},
-            **{name: f"coalesce({name} + _{name}, {name}, _{name})" for name in self.running},
-            **{name: f"coalesce(_{name}, {name})" for name in self.total},
-        }
-        if self.position:
-            finished[self.position] = "_place + coalesce(_rows, 0)"
-        return lookup(local, self._carried(local), ["_group", "_block"], "left").select(
-            *rows.columns, *named(**finished)
-        )
-
-    def _carried(self, local: DataFrame) -> DataFrame:
-        """What each block of a group that was cut inherits from the group's other blocks."""
-        place = "if({0} IS NOT NULL, _place, NULL)"
-        blocks = "PARTITION BY _group ORDER BY _block"
-        earlier = f"{blocks} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        summaries, inherited = {}, {}
-        for sources, summary, carry in (
-            (self.before, f"max_by({{0}}, {place})", f"lag({{0}}) IGNORE NULLS OVER ({blocks})"),
-            (self.after, f"min_by({{0}}, {place})", f"lead({{0}}) IGNORE NULLS OVER ({blocks})"),
-            ({**self.running, "rows": "1"}, "sum({0})", f"sum({{0}}) OVER ({earlier})"),
-            (self.total, "sum({0})", "sum({0}) OVER (PARTITION BY _group)"),
-        ):
-            for name, source in sources.items():
-                summaries[f"_own_{name}"] = summary.format(source)
-                inherited[f"_{name}"] = carry.format(f"_own_{name}")
-        inherited["_blocks"] = "count(*) OVER (PARTITION BY _group)"
-        return (
-            local.groupBy("_group", "_block")
-            .agg(*named(**summaries))
-            .select("_group", "_block", *named(**inherited))
-            .where("_blocks > 1")
-        )

@@ -37,18 +37,18 @@ def snapshot_chain(feeds: DataFrame) -> DataFrame:
     )
 
 
-def narrow_to(feeds: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+def narrow_to(feeds: DataFrame, *tables: DataFrame, key: str = "feed_id") -> list[DataFrame]:
     """The tables with at least the rows of ``feeds``, by a filter that lets scans skip files.
 
     Up to ``MAX_LISTED_FEEDS`` ids are listed. For more, only their range is used, which avoids
     shuffling whole tables just to filter them; join the results to ``feeds`` to drop the rest.
     """
-    ids = [feed_id for (feed_id,) in feeds.select(*FEED).distinct().take(MAX_LISTED_FEEDS + 1)]
+    ids = [value for (value,) in feeds.select(key).distinct().take(MAX_LISTED_FEEDS + 1)]
     if len(ids) > MAX_LISTED_FEEDS:
-        low, high = feeds.selectExpr("min(feed_id)", "max(feed_id)").first()
-        condition = f"feed_id BETWEEN {low} AND {high}"
+        low, high = feeds.selectExpr(f"min({key})", f"max({key})").first()
+        condition = f"{key} BETWEEN {low} AND {high}"
     else:
-        condition = f"feed_id IN ({', '.join(map(str, ids))})" if ids else "false"
+        condition = f"{key} IN ({', '.join(map(str, ids))})" if ids else "false"
     return [table.where(condition) for table in tables]
 
 

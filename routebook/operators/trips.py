@@ -8,7 +8,8 @@ from routebook.functions.expressions import named
 from routebook.functions.numbers import finite, round_scaled
 from routebook.operators.columns import rename_metrics
 from routebook.operators.services import attach_service_days, trips_on
-from routebook.operators.skew import Walk, has_hot_group, lookup
+from routebook.operators.skew import has_hot_group, lookup
+from routebook.operators.walks import Walk
 from routebook.schemas import ROUTE_DIRECTION, TRIP
 
 # The route profile measures a trip against the previous one with the same Monday flag.

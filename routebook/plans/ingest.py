@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routebook.operators.snapshots import narrow_to
 from routebook.schemas import FEED_FILES, ddl
 from routebook.sources.archives import (
     FAULT_SCHEMA,
@@ -13,7 +14,7 @@ from routebook.sources.archives import (
     typed_members,
     unpack,
 )
-from routebook.workspace import mark, marked_subfolders, run_id, write_tables
+from routebook.workspace import mark, marked_subfolders, materialize, run_id, write_tables
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,13 @@ class ArchiveStore:
 
     def load(self, archives: DataFrame) -> None:
         """Add the archives that the store has not seen yet, whether accepted or refused."""
-        new = archives.join(self.verdicts(), "archive_id", "left_anti")
-        if new.isEmpty():
+        seen = self.verdicts()
+        unseen = materialize(archives.select("archive_id").join(seen, "archive_id", "left_anti"))
+        if unseen.isEmpty():
             return
+        # Ids are compared first, so that the content of old archives is mostly never read.
+        archives, seen = narrow_to(unseen, archives, seen, key="archive_id")
+        new = archives.join(seen, "archive_id", "left_anti")
         target = f"{self.folder}/{run_id()}"
         with unpack(new, typed_members(*NEEDED_COLUMNS)) as unpacked:
             verdicts = unpacked.verdicts

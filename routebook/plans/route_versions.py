@@ -12,7 +12,7 @@ from routebook.workspace import materialize
 
 _STATE = ["route_short_name", "transport_type", "volume"]
 _VERSION = [*PUBLISHER_ROUTE, "version", "valid_from", "valid_to", *_STATE]
-_SIGHTING = [*PUBLISHER_ROUTE, "snapshot_date", "next_date", *_STATE]
+_SPAN = [*PUBLISHER_ROUTE, *_STATE, "snapshot_date", "next_date"]
 _SCHEMA = (
     "publisher_id bigint, route_id string, version int, valid_from date, valid_to date, "
     "route_short_name string, transport_type string, volume bigint, "
@@ -46,18 +46,15 @@ class RouteVersions:
         new = chain.where("is_known IS NULL")
 
         def merge(stored: DataFrame) -> DataFrame:
-            days = chain.join(new.select(*PUBLISHER), PUBLISHER, "left_semi")
-            remembered = lookup(
-                stored.where("route_id IS NOT NULL").select(*_VERSION),
-                days.where("is_known"),
-                PUBLISHER,
-            ).where("snapshot_date >= valid_from AND (snapshot_date < valid_to) IS NOT FALSE")
-            seen = lookup(weekday_volumes(*narrow_to(new, trips, calendar, routes)), new, FEED)
-            redone = _versions(remembered.select(*_SIGHTING).union(seen.select(*_SIGHTING)))
+            changed = new.groupBy(*PUBLISHER).agg(*named(first_new="min(snapshot_date)"))
+            days = chain.join(changed, PUBLISHER)
+            volumes = weekday_volumes(*narrow_to(new, trips, calendar, routes))
+            spans = _stored_spans(stored, days).union(lookup(volumes, new, FEED).select(*_SPAN))
             return (
-                redone.unionByName(days.select(*SNAPSHOT), allowMissingColumns=True)
+                _versions(spans)
+                .unionByName(days.select(*SNAPSHOT), allowMissingColumns=True)
                 .selectExpr("*", PUBLISHER_BUCKET)
-                .unionByName(lookup(stored, new.select(*PUBLISHER), PUBLISHER, "left_anti"))
+                .unionByName(lookup(stored, changed, PUBLISHER, "left_anti"))
             )
 
         self._table.rewrite(new.selectExpr(PUBLISHER_BUCKET), merge)
@@ -67,13 +64,33 @@ class RouteVersions:
         return self._table.read().where("route_id IS NOT NULL").select(*_VERSION)
 
 
-def _versions(sightings: DataFrame) -> DataFrame:
-    """Collapse a route's sightings, at most one a day, into runs without a change or a pause."""
+def _stored_spans(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """What the stored versions still say about a publisher's ``days``.
+
+    Up to the first new day a version stays in one piece. Only after it, which happens when a feed
+    is late, is it broken into the days that have not been fetched again.
+    """
+    versions = stored.where("route_id IS NOT NULL").select(*_VERSION)
+    before = (
+        lookup(versions, days.where("snapshot_date = first_new"), PUBLISHER)
+        .where("valid_from < first_new")
+        .selectExpr(*PUBLISHER_ROUTE, *_STATE, "valid_from", "least(valid_to, first_new)")
+    )
+    after = (
+        lookup(versions, days.where("is_known AND snapshot_date > first_new"), PUBLISHER)
+        .where("snapshot_date >= valid_from AND (snapshot_date < valid_to) IS NOT FALSE")
+        .select(*_SPAN)
+    )
+    return after.union(before)
+
+
+def _versions(spans: DataFrame) -> DataFrame:
+    """Join up a route's spans, at most one a day, wherever there is neither change nor pause."""
     by_date = "OVER (PARTITION BY publisher_id, route_id ORDER BY snapshot_date)"
     state = f"struct({', '.join(_STATE)})"
     continues = f"lag(next_date) {by_date} <=> snapshot_date AND lag({state}) {by_date} <=> {state}"
     return (
-        sightings.select("*", *named(continues=continues))
+        spans.select("*", *named(continues=continues))
         .select("*", *named(version=f"int(count_if(NOT continues) {by_date})"))
         .groupBy(*PUBLISHER_ROUTE, "version", *_STATE)
         .agg(*named(valid_from="min(snapshot_date)", valid_to="max_by(next_date, snapshot_date)"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import fingerprint, named
 from routebook.operators.columns import finite_only
-from routebook.operators.skew import Walk, has_hot_group
+from routebook.operators.skew import has_hot_group
 from routebook.operators.snapshots import snapshots
+from routebook.operators.walks import Walk
 from routebook.schemas import FEED, PUBLISHER, PUBLISHER_DAY
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from routebook.functions.expressions import fingerprint, named
 from routebook.operators.calls import CALL, HAS_KEYS, sequence_numbers, trip_calls
 from routebook.operators.columns import finite_only
-from routebook.operators.skew import Walk, lookup
+from routebook.operators.skew import lookup
+from routebook.operators.walks import Walk
 from routebook.schemas import FEED, ROUTE, TRIP
 from routebook.workspace import materialize, write_table
 

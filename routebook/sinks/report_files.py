@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from routebook.functions.expressions import named
 from routebook.operators.columns import by_position
 from routebook.operators.generators import generate_rows
-from routebook.operators.skew import Walk, has_hot_group, lookup, task_count
+from routebook.operators.skew import has_hot_group, lookup, task_count
+from routebook.operators.walks import Walk
 from routebook.schemas import FEED
 from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri, mark, materialize

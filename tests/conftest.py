@@ -20,7 +20,9 @@ def spark():
         # Results must not depend on the session's zone, so tests use one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         # The optimizing compiler costs more than it saves on tiny inputs.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     return build_session("local[*]", settings)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from routebook.operators.graphs import connected_components
 from routebook.operators.sets import distinct_sets, similar_sets
-from routebook.operators.skew import TILE_ROWS, Walk, lookup, split_by_size, tiled_join, top_rows
+from routebook.operators.skew import TILE_ROWS, lookup, split_by_size, tiled_join, top_rows
+from routebook.operators.walks import Walk
 from routebook.workspace import scratch
 from tests.compare import assert_same_rows
 

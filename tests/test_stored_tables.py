@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from routebook.definitions import definition
+from routebook.operators.snapshots import narrow_to
 from routebook.plans.backfill import Backfill
 from routebook.plans.history import ReportHistory
 from routebook.plans.route_versions import RouteVersions
@@ -49,7 +50,8 @@ def test_update_that_dies_while_swapping_is_finished_by_the_next(spark, tmp_path
     ("store_type", "name"),
     [(ReportHistory, "report_history_upsert"), (RouteVersions, "route_versions_merge")],
 )
-def test_overlapping_loads_in_any_order(spark, awkward, tmp_path, store_type, name):
+def test_overlapping_loads_in_any_order(spark, awkward, tmp_path, monkeypatch, store_type, name):
+    monkeypatch.setattr("routebook.operators.snapshots.MAX_LISTED_FEEDS", 3)
     feeds = stored_rows(awkward, "feeds")
     random.Random(3).shuffle(feeds)
     tables = read_tables(spark, awkward, "trips", "calendar", "routes")
@@ -63,6 +65,14 @@ def test_overlapping_loads_in_any_order(spark, awkward, tmp_path, store_type, na
     assert data_files(tmp_path) == before
 
 
+@pytest.mark.parametrize(("most_listed", "kept"), [(3, [2, 3, 5]), (2, [2, 3, 4, 5])])
+def test_narrowing_lists_few_feeds_and_spans_many(spark, monkeypatch, most_listed, kept):
+    monkeypatch.setattr("routebook.operators.snapshots.MAX_LISTED_FEEDS", most_listed)
+    table = spark.range(9).toDF("feed_id")
+    (narrowed,) = narrow_to(table.where("feed_id IN (2, 3, 5)"), table)
+    assert_same_rows(narrowed, zip(kept))
+
+
 def test_later_fetch_without_routes_empties_its_day_for_good(spark, tmp_path):
     built = Timetable()
     built.feed(1, hour=6).route("a").feed(2, hour=9).feed(3, hour=7).route("b")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from routebook.operators.snapshots import narrow_to
 from routebook.schemas import FEED_FILES, ddl
 from routebook.sources.archives import (
-    FAULT_SCHEMA,
+    FAULT_COLUMNS,
     NEEDED_COLUMNS,
-    VERDICT_FIELDS,
+    VERDICT_COLUMNS,
     faults,
     typed_members,
     unpack,
@@ -50,11 +50,11 @@ class ArchiveStore:
 
     def verdicts(self) -> DataFrame:
         """The status and record count of every member of every archive seen."""
-        return self._read("verdicts", f"archive_id bigint, {VERDICT_FIELDS}")
+        return self._read("verdicts", ddl(VERDICT_COLUMNS))
 
     def quarantine(self) -> DataFrame:
         """The refused archives, with each member at fault and the reason."""
-        return self._read("quarantine", FAULT_SCHEMA)
+        return self._read("quarantine", ddl(FAULT_COLUMNS))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         loads = marked_subfolders(self.spark, self.folder, "_LOADED")

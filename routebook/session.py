@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join whose smaller side is measured to fit needs no sort of the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The sets and sketches that jobs aggregate are small, so many fit before sorting is needed.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Feed folders are many and small; a task for each would spend its time starting up.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Checkpoint files go away with the last DataFrame that reads them.

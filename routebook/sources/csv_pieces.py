@@ -8,21 +8,19 @@ outcomes gives each piece its true state and first record number.
 """
 
 import codecs
-import csv
 import io
-import math
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, islice
-from typing import BinaryIO
+from itertools import chain
+from typing import BinaryIO, TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.functions.expressions import named
-from routebook.operators.generators import generate_rows
+from routebook.operators.generators import Block, generate_blocks, generate_rows
 from routebook.operators.skew import task_count
-from routebook.sources.csv_records import Layout, field_picker, read_records
+from routebook.sources.csv_records import Layout, field_schema, read_fields, read_records
 from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri
 
@@ -41,21 +39,21 @@ def scan_files(
     ).selectExpr("_metadata.file_path AS path", "length")
     uri = full_uri(spark, path)
     pieces = files.where(f"length <= {piece_bytes}").select(
-        "path", *named(start="0L", quoted="false", rows_before="0L", records="bigint(NULL)")
+        "path", *named(start="0L", quoted="false", first_row="1L", end_row="length")
     )
     large = files.where(f"length > {piece_bytes}")
     if large.count():
         pieces = pieces.union(_cut(large, uri, piece_bytes))
-    records = generate_rows(
+    records = generate_blocks(
         pieces,
-        partial(_piece_records, uri=uri, layout=layout),
-        "path string, row_no bigint, fields array<string>",
+        partial(_piece_blocks, uri=uri, layout=layout),
+        f"path string, row_no bigint, {field_schema(len(layout.locate([])))}",
     )
     return records.select("path", "row_no", *layout.columns())
 
 
 def _cut(files: DataFrame, uri: str, piece_bytes: int) -> DataFrame:
-    """Per piece: its start, its state there, and the records that begin before and within it."""
+    """Per piece: its start, its state there, and the numbers of the records that begin in it."""
     tasks = task_count(files)
     starts = files.selectExpr("path", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start")
     outcomes = generate_rows(
@@ -78,20 +76,26 @@ def _cut(files: DataFrame, uri: str, piece_bytes: int) -> DataFrame:
             "path",
             f"piece * {piece_bytes}L AS start",
             "states[piece].quoted AS quoted",
-            "states[piece].records AS rows_before",
-            "states[piece + 1].records - states[piece].records AS records",
+            # The header is record 0.
+            "greatest(states[piece].records, 1) AS first_row",
+            "states[piece + 1].records AS end_row",
         )
-        .where("records > 0")
+        .where("first_row < end_row")
         .repartition(tasks, "path", "start")
     )
 
 
-def _lines(file: BinaryIO, start: int, end: float = math.inf) -> Iterator[bytes]:
-    """The whole lines that begin from ``start`` up to ``end``, without any byte-order mark."""
+def _seek_line(file: BinaryIO, start: int) -> int:
+    """Go to the first line that begins at or after ``start``, and return its offset."""
     file.seek(max(start - 1, 0))
-    offset = start - 1 + len(file.readline()) if start else 0
+    return start - 1 + len(file.readline()) if start else 0
+
+
+def _lines(file: BinaryIO, start: int, end: int) -> Iterator[bytes]:
+    """The whole lines that begin from ``start`` up to ``end``, without any byte-order mark."""
+    offset = _seek_line(file, start)
     while offset < end and (line := file.readline()):
-        yield line if offset else line.removeprefix(codecs.BOM_UTF8)
+        yield from (line if offset else line.removeprefix(codecs.BOM_UTF8)).splitlines()
         offset += len(line)
 
 
@@ -103,28 +107,34 @@ def _piece_outcomes(pieces: Iterator[tuple], uri: str, piece_bytes: int) -> Iter
         with io.BufferedReader(storage.open(path)) as file:
             for line in _lines(file, start, start + piece_bytes):
                 for case, inside in enumerate(quoted):
-                    records[case] += not inside and line not in (b"\n", b"\r\n")
+                    records[case] += not inside and bool(line)
                     if b'"' in line:
                         quoted[case] = bool(_LEFT_OPEN.fullmatch(b'"' * inside + line))
         yield path, start, list(zip(quoted, records))
 
 
-def _piece_records(pieces: Iterator[tuple], uri: str, layout: Layout) -> Iterator[tuple]:
+def _piece_blocks(pieces: Iterator[tuple], uri: str, layout: Layout) -> Iterator[Block]:
     storage = TaskFiles(uri)
-    for path, start, quoted, rows_before, count in pieces:
-        with io.BufferedReader(storage.open(path)) as file:
-            try:
-                pick = field_picker(layout.locate(next(_records_from(file, 0, False), [])))
-                records = islice(_records_from(file, start, quoted), count)
-                # The header is record 0.
-                for row_no, record in enumerate(records, rows_before):
-                    if row_no:
-                        yield path, row_no, pick(record)
-            except (UnicodeDecodeError, csv.Error) as error:
-                raise ValueError(f"{path} is not UTF-8 text in CSV form") from error
-
-
-def _records_from(file: BinaryIO, start: int, quoted: bool) -> Iterator[list[str]]:
-    lines = map(bytes.decode, _lines(file, start))
-    # Reopening the quote lets the reader skip the rest of a record of the piece before.
-    return islice(read_records(chain('"', lines)), 1, None) if quoted else read_records(lines)
+    for path, start, quoted, row_no, end_row in pieces:
+        try:
+            with _text_from(storage, path, 0) as top:
+                header = next(read_records(top), [])
+                with top if row_no == 1 else _text_from(storage, path, start, quoted) as text:
+                    for records in read_fields(text, len(header), layout.locate(header)):
+                        yield {"path": path, **records.block(row_no, limit=end_row - row_no)}
+                        row_no += records.count
+                        if row_no >= end_row:
+                            break
+        except UnicodeDecodeError as error:
+            raise ValueError(f"{path} is not UTF-8 text") from error
+
+
+def _text_from(storage: TaskFiles, path: str, start: int, quoted: bool = False) -> TextIO:
+    """A file's text from the first record that begins at or after ``start``."""
+    file = io.BufferedReader(storage.open(path))
+    _seek_line(file, start)
+    text = io.TextIOWrapper(file, "utf-8" if start else "utf-8-sig", newline="")
+    if quoted:
+        # Reopening the quote lets the reader skip the rest of a record of the piece before.
+        next(read_records(chain('"', text)))
+    return text

@@ -1,20 +1,27 @@
 """The CSV dialect of feeds, shared by every reader.
 
-Python only cuts text into fields. Choosing types and converting values is left to Spark.
+Tasks only cut text into the columns ``field_0``, ``field_1`` and so on. Converting them to their
+types is left to Spark.
 """
 
 import csv
 import io
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import BinaryIO
+from itertools import chain, islice
+from typing import BinaryIO, NamedTuple, TextIO
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark.sql import Column
 
 from routebook.functions.expressions import named
 from routebook.functions.numbers import parse_field
+from routebook.operators.generators import BATCH_ROWS, Block
 
 BYTE_ORDER_MARK = "\ufeff"
+BLOCK_CHARACTERS = 2 << 20
 
 
 def decode(stream: BinaryIO) -> io.TextIOWrapper:
@@ -28,14 +35,63 @@ def read_records(lines: Iterable[str]) -> Iterator[list[str]]:
     return filter(None, csv.reader(lines))
 
 
-def field_picker(positions: Sequence[int | None]) -> Callable[[list[str]], list[str]]:
-    """A function that takes fields from a record by position; absent ones are empty."""
+def field_schema(count: int) -> str:
+    """The Spark schema of ``count`` text fields."""
+    return ", ".join(f"field_{index} string" for index in range(count))
 
-    def pick(record: list[str]) -> list[str]:
-        width = len(record)
-        return [record[at] if at is not None and at < width else "" for at in positions]
 
-    return pick
+class Records(NamedTuple):
+    """A run of records: their number, how many are not as wide as the header, and their fields."""
+
+    count: int
+    ragged: int
+    fields: list[pa.Array | str]
+
+    def block(self, first_row_no: int, limit: int | None = None) -> Block:
+        """The records, or the first ``limit`` of them, with their ``row_no``."""
+        numbers = pa.array(np.arange(first_row_no, first_row_no + self.count))
+        columns = {f"field_{index}": values for index, values in enumerate(self.fields)}
+        return {name: values[:limit] for name, values in {"row_no": numbers, **columns}.items()}
+
+
+def read_fields(text: TextIO, width: int, positions: Sequence[int | None]) -> Iterator[Records]:
+    """The fields at ``positions`` of all remaining records. Absent fields are empty.
+
+    Arrow's reader is ten times as fast as Python's, but takes only records of the header's
+    ``width``. From the first block that has any other, Python's reader does the rest.
+    """
+    while block := text.read(BLOCK_CHARACTERS) + text.readline():
+        table = _even_records(block, width)
+        if table is None:
+            break
+        columns = dict(enumerate(column.combine_chunks() for column in table.columns))
+        yield Records(table.num_rows, 0, [columns.get(at, "") for at in positions])
+
+    records = read_records(chain(io.StringIO(block, newline=""), text))
+    while chunk := list(islice(records, BATCH_ROWS)):
+        fields = [
+            "" if at is None else pa.array([row[at] if at < len(row) else "" for row in chunk])
+            for at in positions
+        ]
+        yield Records(len(chunk), sum(len(row) != width for row in chunk), fields)
+
+
+def _even_records(block: str, width: int) -> pa.Table | None:
+    """The block as text columns, unless it is ragged or may end inside a quoted field."""
+    names = [str(index) for index in range(width)]
+    # After an empty line, Arrow cannot mistake the start of a field for a byte-order mark.
+    data = f"\n{block}".encode()
+    try:
+        table = arrow_csv.read_csv(
+            pa.BufferReader(data),
+            arrow_csv.ReadOptions(column_names=names, block_size=len(data), use_threads=False),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+        )
+    except pa.ArrowInvalid:
+        return None
+    left_open = table.num_rows and table[-1][-1].as_py().endswith(("\n", "\r"))
+    return None if left_open else table
 
 
 @dataclass(frozen=True)
@@ -58,9 +114,9 @@ class ByName:
         return [header.index(name) if name in header else None for name in self.types]
 
     def columns(self) -> list[Column]:
-        """The typed columns, from an array ``fields`` of the located values."""
+        """The typed columns, from the located fields."""
         typed = enumerate(self.types.items())
-        return named(**{name: parse_field(f"fields[{at}]", kind) for at, (name, kind) in typed})
+        return named(**{name: parse_field(f"field_{at}", kind) for at, (name, kind) in typed})
 
 
 @dataclass(frozen=True)
@@ -78,8 +134,8 @@ class ByPosition:
         return list(self.positions.values())
 
     def columns(self) -> list[Column]:
-        """The text columns, from an array ``fields`` of the located values."""
-        return named(**{name: f"fields[{at}]" for at, name in enumerate(self.positions)})
+        """The text columns, from the located fields."""
+        return named(**{name: f"field_{at}" for at, name in enumerate(self.positions)})
 
 
 Layout = ByName | ByPosition

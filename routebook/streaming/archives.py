@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.plans.history import ReportHistory
+from routebook.schemas import ddl
 from routebook.sinks.tables import append_new, read_if_present
-from routebook.sources.archives import FAULT_SCHEMA, faults, typed_members, unpack
+from routebook.sources.archives import FAULT_COLUMNS, faults, typed_members, unpack
 from routebook.streaming.jobs import StreamJob
 from routebook.workspace import materialize
 
@@ -30,4 +31,4 @@ class ArchiveReports(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The unusable archives, with each member at fault and the reason."""
-        return read_if_present(self.spark, f"{self.folder}/quarantine", FAULT_SCHEMA)
+        return read_if_present(self.spark, f"{self.folder}/quarantine", ddl(FAULT_COLUMNS))

@@ -11,6 +11,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
+# Timetables compress so well that a row group of the usual 128 MB would be too much for one task.
+ROW_GROUP_ROWS = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -45,7 +48,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet to a ``path`` that must not exist yet, and read it back."""
-    frame.write.parquet(path, partitionBy=partition)
+    writer = frame.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+    writer.parquet(path, partitionBy=partition)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -13,12 +13,13 @@ from routebook.service.headways import departure_sheets, write_departure_sheets
 from routebook.sinks.report_files import CsvFormat, dated_files, write_csv_files, write_unkeyed_csv
 from routebook.sources import csv_files
 from routebook.sources.csv_pieces import scan_files
-from routebook.sources.csv_records import ByPosition
+from routebook.sources.csv_records import ByPosition, read_fields
 from tests import mini_feed
 from tests.builders import csv_text, download, frame
 from tests.compare import assert_same_rows
 
 TEXTS = ["007", " pad ", 'a "b"', "a,b", "two\nlines", "cr\r\nlf", "\\", "é\U0001f68c", "#", '"']
+SCRAPS = ["a", "я", " ", ",", ",", '"', '""', ',"', "\n", "\n\ufeff", "\r\n", "\r", "\0"]
 
 
 def write(path, text):
@@ -51,7 +52,7 @@ def test_cutting_files_into_pieces_changes_nothing(spark, tmp_path, piece_bytes)
     rng = random.Random(piece_bytes)
     wanted = []
     for number in range(25):
-        text = "".join(rng.choices(["a", "я", ",", ",", '"', '""', ',"', "\n", "\r\n"], k=150))
+        text = "".join(rng.choices(SCRAPS, k=150))
         write(tmp_path / f"{number}.csv", rng.choice(["", "\ufeff"]) + text)
         _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
         wanted += [(f"{number}.csv", n, *(row + [""] * 3)[:3]) for n, row in enumerate(records, 1)]
@@ -60,6 +61,22 @@ def test_cutting_files_into_pieces_changes_nothing(spark, tmp_path, piece_bytes)
     assert_same_rows(scanned.selectExpr("split_part(path, '/', -1)", "row_no", *"abc"), wanted)
 
 
+@pytest.mark.parametrize("block_characters", [1, 9, 1000])
+def test_fast_and_tolerant_readers_agree(monkeypatch, block_characters):
+    monkeypatch.setattr("routebook.sources.csv_records.BLOCK_CHARACTERS", block_characters)
+    rng = random.Random(block_characters)
+    for _ in range(1500):
+        width = rng.randint(1, 3)
+        even = [["".join(rng.choices(SCRAPS, k=2)) for _ in range(width)] for _ in range(3)]
+        text = csv_text(even[: rng.randint(0, 3)])
+        text += "".join(rng.choices(SCRAPS, k=rng.randint(0, 6)))
+        wanted = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+        runs = list(read_fields(io.StringIO(text, newline=""), width, range(width)))
+        found = [row for run in runs for row in zip(*(field.to_pylist() for field in run.fields))]
+        assert found == [(*row, "", "")[:width] for row in wanted], repr(text)
+        assert sum(run.ragged for run in runs) == sum(len(row) != width for row in wanted)
+
+
 def test_file_in_another_encoding_is_named(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes("name\nМаршрут".encode("cp1251"))
     with pytest.raises(Exception, match="old.csv is not UTF-8"):

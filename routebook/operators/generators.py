@@ -19,7 +19,10 @@ Block = Mapping[str, object]
 
 
 def generate_rows(
-    frame: DataFrame, generate: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+    frame: DataFrame,
+    generate: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Stream each partition's rows through ``generate``, as tuples, in their stored order."""
     struct = StructType.fromDDL(schema)
@@ -27,7 +30,7 @@ def generate_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         output = iter(generate(_tuples(batches)))
-        while chunk := list(islice(output, BATCH_ROWS)):
+        while chunk := list(islice(output, batch_rows)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return frame.mapInArrow(run, struct)

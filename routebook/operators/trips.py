@@ -52,7 +52,8 @@ def trip_measures(stop_times: DataFrame) -> DataFrame:
     shuffle, and Spark reads only the columns behind the measures that are used later.
     """
     return (
-        timed_stops(stop_times.where("trip_id IS NOT NULL"))
+        stop_times.where("trip_id IS NOT NULL")
+        .select(*TRIP, *stop_measures())
         .groupBy(*TRIP)
         .agg(*trip_run_time(), *trip_departure(), *trip_distance(), *named(stop_rows="count(*)"))
     )

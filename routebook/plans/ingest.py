@@ -38,7 +38,7 @@ class ArchiveStore:
         archives, seen = narrow_to(unseen, archives, seen, key="archive_id")
         new = archives.join(seen, "archive_id", "left_anti")
         target = f"{self.folder}/{run_id()}"
-        with unpack(new, typed_members(*NEEDED_COLUMNS)) as unpacked:
+        with unpack(new, typed_members(*NEEDED_COLUMNS, all_columns=True)) as unpacked:
             verdicts = unpacked.verdicts
             tables = {**unpacked.tables, "verdicts": verdicts, "quarantine": faults(verdicts)}
             write_tables(self.spark, tables, target)

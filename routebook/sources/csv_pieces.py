@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routebook.functions.expressions import named
 from routebook.operators.generators import Block, generate_blocks, generate_rows
 from routebook.operators.skew import task_count
-from routebook.sources.csv_records import Layout, field_schema, read_fields, read_records
+from routebook.sources.csv_records import Layout, even_blocks, field_schema, read_records
 from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri
 
@@ -44,11 +44,8 @@ def scan_files(
     large = files.where(f"length > {piece_bytes}")
     if large.count():
         pieces = pieces.union(_cut(large, uri, piece_bytes))
-    records = generate_blocks(
-        pieces,
-        partial(_piece_blocks, uri=uri, layout=layout),
-        f"path string, row_no bigint, {field_schema(len(layout.locate([])))}",
-    )
+    reader = partial(_piece_blocks, uri=uri, layout=layout)
+    records = generate_blocks(pieces, reader, f"path string, {field_schema(layout)}")
     return records.select("path", "row_no", *layout.columns())
 
 
@@ -115,20 +112,28 @@ def _piece_outcomes(pieces: Iterator[tuple], uri: str, piece_bytes: int) -> Iter
 
 def _piece_blocks(pieces: Iterator[tuple], uri: str, layout: Layout) -> Iterator[Block]:
     storage = TaskFiles(uri)
-    for path, start, quoted, row_no, end_row in pieces:
+    for path, *piece in pieces:
         try:
-            with _text_from(storage, path, 0) as top:
-                header = next(read_records(top), [])
-                with top if row_no == 1 else _text_from(storage, path, start, quoted) as text:
-                    for records in read_fields(text, len(header), layout.locate(header)):
-                        yield {"path": path, **records.block(row_no, limit=end_row - row_no)}
-                        row_no += records.count
-                        if row_no >= end_row:
-                            break
+            for fields in _read_piece(storage, layout, path, *piece):
+                yield {"path": path, **fields}
         except UnicodeDecodeError as error:
             raise ValueError(f"{path} is not UTF-8 text") from error
 
 
+def _read_piece(
+    storage: TaskFiles, layout: Layout, path: str, start: int, quoted: bool, row_no: int, end: int
+) -> Iterator[Block]:
+    with _text_from(storage, path, 0) as top:
+        header = next(read_records(top), [])
+        with top if row_no == 1 else _text_from(storage, path, start, quoted) as text:
+            for block in even_blocks(text, header, layout):
+                fields = block.fields(row_no)
+                yield {name: values[: end - row_no] for name, values in fields.items()}
+                row_no += block.records
+                if row_no >= end:
+                    break
+
+
 def _text_from(storage: TaskFiles, path: str, start: int, quoted: bool = False) -> TextIO:
     """A file's text from the first record that begins at or after ``start``."""
     file = io.BufferedReader(storage.open(path))

@@ -24,76 +24,6 @@ BYTE_ORDER_MARK = "\ufeff"
 BLOCK_CHARACTERS = 2 << 20
 
 
-def decode(stream: BinaryIO) -> io.TextIOWrapper:
-    """Strict UTF-8 text without its byte-order mark and with its line endings untouched."""
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-
-
-def read_records(lines: Iterable[str]) -> Iterator[list[str]]:
-    """The records of CSV text, header first. Empty lines are not records."""
-    csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(lines))
-
-
-def field_schema(count: int) -> str:
-    """The Spark schema of ``count`` text fields."""
-    return ", ".join(f"field_{index} string" for index in range(count))
-
-
-class Records(NamedTuple):
-    """A run of records: their number, how many are not as wide as the header, and their fields."""
-
-    count: int
-    ragged: int
-    fields: list[pa.Array | str]
-
-    def block(self, first_row_no: int, limit: int | None = None) -> Block:
-        """The records, or the first ``limit`` of them, with their ``row_no``."""
-        numbers = pa.array(np.arange(first_row_no, first_row_no + self.count))
-        columns = {f"field_{index}": values for index, values in enumerate(self.fields)}
-        return {name: values[:limit] for name, values in {"row_no": numbers, **columns}.items()}
-
-
-def read_fields(text: TextIO, width: int, positions: Sequence[int | None]) -> Iterator[Records]:
-    """The fields at ``positions`` of all remaining records. Absent fields are empty.
-
-    Arrow's reader is ten times as fast as Python's, but takes only records of the header's
-    ``width``. From the first block that has any other, Python's reader does the rest.
-    """
-    while block := text.read(BLOCK_CHARACTERS) + text.readline():
-        table = _even_records(block, width)
-        if table is None:
-            break
-        columns = dict(enumerate(column.combine_chunks() for column in table.columns))
-        yield Records(table.num_rows, 0, [columns.get(at, "") for at in positions])
-
-    records = read_records(chain(io.StringIO(block, newline=""), text))
-    while chunk := list(islice(records, BATCH_ROWS)):
-        fields = [
-            "" if at is None else pa.array([row[at] if at < len(row) else "" for row in chunk])
-            for at in positions
-        ]
-        yield Records(len(chunk), sum(len(row) != width for row in chunk), fields)
-
-
-def _even_records(block: str, width: int) -> pa.Table | None:
-    """The block as text columns, unless it is ragged or may end inside a quoted field."""
-    names = [str(index) for index in range(width)]
-    # After an empty line, Arrow cannot mistake the start of a field for a byte-order mark.
-    data = f"\n{block}".encode()
-    try:
-        table = arrow_csv.read_csv(
-            pa.BufferReader(data),
-            arrow_csv.ReadOptions(column_names=names, block_size=len(data), use_threads=False),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
-        )
-    except pa.ArrowInvalid:
-        return None
-    left_open = table.num_rows and table[-1][-1].as_py().endswith(("\n", "\r"))
-    return None if left_open else table
-
-
 @dataclass(frozen=True)
 class ByName:
     """Find columns by header name and convert them to their declared ``types``.
@@ -139,3 +69,78 @@ class ByPosition:
 
 
 Layout = ByName | ByPosition
+
+
+def decode(stream: BinaryIO) -> io.TextIOWrapper:
+    """Strict UTF-8 text without its byte-order mark and with its line endings untouched."""
+    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
+
+
+def read_records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The records of CSV text, header first. Empty lines are not records."""
+    csv.field_size_limit(2**31 - 1)
+    return filter(None, csv.reader(lines))
+
+
+class EvenBlock(NamedTuple):
+    """CSV ``text`` of whole ``records`` of one ``width``, with wanted fields at ``positions``.
+
+    ``ragged`` counts the records that were not as wide as their file's header.
+    """
+
+    text: str
+    width: int
+    positions: Sequence[int | None]
+    records: int
+    ragged: int
+
+    def fields(self, row_no: int) -> Block:
+        """The wanted fields, with the records numbered from ``row_no``. Absent ones are empty."""
+        table = _parse(self.text, self.width)
+        columns = dict(enumerate(column.combine_chunks() for column in table.columns))
+        fields = {f"field_{index}": columns.get(at, "") for index, at in enumerate(self.positions)}
+        return {"row_no": pa.array(np.arange(row_no, row_no + self.records)), **fields}
+
+
+def even_blocks(text: TextIO, header: list[str], layout: Layout) -> Iterator[EvenBlock]:
+    """All remaining records of a file, in blocks that can be parsed apart.
+
+    Arrow's reader is ten times as fast as Python's, but refuses ragged records. From the first
+    block that it cannot vouch for, Python's reader evens out the rest.
+    """
+    width, positions = len(header), layout.locate(header)
+    while block := text.read(BLOCK_CHARACTERS) + text.readline():
+        try:
+            last_fields = _parse(block, width)[-1]
+        except pa.ArrowInvalid:
+            break
+        # A quoted field that runs on into the next block has swallowed this one's line break.
+        if len(last_fields) and last_fields[-1].as_py().endswith(("\n", "\r")):
+            break
+        yield EvenBlock(block, width, positions, len(last_fields), 0)
+
+    records = read_records(chain(io.StringIO(block, newline=""), text))
+    kept = 1 + max(at or 0 for at in positions)
+    while chunk := list(islice(records, BATCH_ROWS)):
+        evened = io.StringIO()
+        csv.writer(evened).writerows((record + [""] * kept)[:kept] for record in chunk)
+        ragged = sum(len(record) != width for record in chunk)
+        yield EvenBlock(evened.getvalue(), kept, positions, len(chunk), ragged)
+
+
+def field_schema(layout: Layout) -> str:
+    """The Spark schema of ``EvenBlock.fields`` for the columns of a layout."""
+    fields = (f"field_{index} string" for index in range(len(layout.locate([]))))
+    return ", ".join(["row_no bigint", *fields])
+
+
+def _parse(text: str, width: int) -> pa.Table:
+    names = [str(index) for index in range(width)]
+    # After an empty line, Arrow cannot mistake the start of a field for a byte-order mark.
+    data = f"\n{text}".encode()
+    return arrow_csv.read_csv(
+        pa.BufferReader(data),
+        arrow_csv.ReadOptions(column_names=names, block_size=len(data), use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
 # Timetables compress so well that a row group of the usual 128 MB would be too much for one task.
-ROW_GROUP_ROWS = 250_000
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,8 +48,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet to a ``path`` that must not exist yet, and read it back."""
-    writer = frame.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
-    writer.parquet(path, partitionBy=partition)
+    frame.write.options(**_SMALL_ROW_GROUPS).parquet(path, partitionBy=partition)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -75,6 +75,17 @@ def test_scan_of_one_member(archives, archive_rows):
     assert_same_rows(scan_feed_archives(archives, "trips"), [row.values() for row in wanted])
 
 
+def test_member_of_many_blocks_keeps_its_record_numbers(spark):
+    padding = "x" * 400
+    lines = [f"r,s,{row_no},0,{padding}" for row_no in range(1, 20_001)]
+    lines[12_000] = "r,s,12001"
+    header = "route_id,service_id,trip_id,direction_id,note"
+    content = zipped({"trips.txt": "\n".join([header, *lines])})
+    archive = frame(spark, "feed_archives", [download(archive_id=1, content=content)])
+    numbered = scan_feed_archives(archive, "trips").selectExpr("row_no", "bigint(trip_id)")
+    assert_same_rows(numbered, [(row_no, row_no) for row_no in range(1, 20_001)])
+
+
 def test_weekday_report_by_position(spark, archives, archive_rows, tmp_path):
     export = exports.weekday_trips_from_archives(archives, str(tmp_path))
     wanted = [row for archive in archive_rows for row in plain_archives.weekday_report(archive)]

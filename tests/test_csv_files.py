@@ -5,6 +5,7 @@ import io
 import random
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from routebook.plans.exports import export_service_volume
@@ -13,7 +14,7 @@ from routebook.service.headways import departure_sheets, write_departure_sheets
 from routebook.sinks.report_files import CsvFormat, dated_files, write_csv_files, write_unkeyed_csv
 from routebook.sources import csv_files
 from routebook.sources.csv_pieces import scan_files
-from routebook.sources.csv_records import ByPosition, read_fields
+from routebook.sources.csv_records import ByPosition, even_blocks
 from tests import mini_feed
 from tests.builders import csv_text, download, frame
 from tests.compare import assert_same_rows
@@ -71,10 +72,13 @@ def test_fast_and_tolerant_readers_agree(monkeypatch, block_characters):
         text = csv_text(even[: rng.randint(0, 3)])
         text += "".join(rng.choices(SCRAPS, k=rng.randint(0, 6)))
         wanted = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
-        runs = list(read_fields(io.StringIO(text, newline=""), width, range(width)))
-        found = [row for run in runs for row in zip(*(field.to_pylist() for field in run.fields))]
+        layout = ByPosition({str(at): at for at in range(width)})
+        blocks = list(even_blocks(io.StringIO(text, newline=""), even[0], layout))
+        parsed = [pa.table(block.fields(1)) for block in blocks]
+        assert [block.records for block in blocks] == [table.num_rows for table in parsed]
+        found = [tuple(row.values())[1:] for table in parsed for row in table.to_pylist()]
         assert found == [(*row, "", "")[:width] for row in wanted], repr(text)
-        assert sum(run.ragged for run in runs) == sum(len(row) != width for row in wanted)
+        assert sum(block.ragged for block in blocks) == sum(len(row) != width for row in wanted)
 
 
 def test_file_in_another_encoding_is_named(spark, tmp_path):

@@ -16,8 +16,8 @@ class Walk:
     """Columns that depend on a row's place in its group of ``keys``, taken in ``order``.
 
     ``position`` names a column that counts from 1. The mappings go from a new column's name to
-    an existing column's: ``before`` and ``after`` give its nearest non-null value in an earlier
-    or later row, ``running`` its sum up to this row and ``total`` its sum over the group::
+    a SQL expression: ``before`` and ``after`` give its nearest non-null value in an earlier or
+    later row, ``running`` its sum up to this row and ``total`` its sum over the group::
 
         Walk(TRIP, ["stop_sequence"], before={"previous_km": "km"}).over(calls)
     """

@@ -20,6 +20,7 @@ from routebook.workspace import materialize, side_by_side
 REPORTS = {"weekday": "total", "volume": "monday_total", "profile": "monday_total"}
 
 _LEDGER = "feed_id bigint, snapshot_date date, run_no int"
+_MONTH = "trunc(snapshot_date, 'month')"
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,11 @@ class Backfill:
     spark: SparkSession
     folder: str
 
-    def run(self, tables: Timetables, before: date | None = None) -> None:
-        """Finish all reports of all feeds, or only of those dated ``before`` a day."""
+    def run(self, tables: Timetables, before: date | None = None, step_months: int = 3) -> None:
+        """Finish all reports of all feeds, or only of those dated ``before`` a day.
+
+        The oldest ``step_months`` months go first, so a stop costs at most one such step.
+        """
         (run_no,) = self.ledger().selectExpr("coalesce(max(run_no), 0) + 1").first()
         feeds = tables.feeds
         if before is not None:
@@ -42,9 +46,11 @@ class Backfill:
 
         def finish(report: str) -> None:
             pending = self.pending(report, feeds)
-            if not pending.isEmpty():
-                self.store(report, pending, tables)
-                self.record(report, pending, run_no)
+            months = sorted(month for (month,) in pending.selectExpr(_MONTH).distinct().collect())
+            for first in range(0, len(months), step_months):
+                step = pending.where(F.expr(_MONTH).isin(months[first : first + step_months]))
+                self.store(report, step, tables)
+                self.record(report, step, run_no)
 
         side_by_side(self.spark, finish, list(REPORTS))
 
@@ -54,9 +60,7 @@ class Backfill:
 
     def store(self, report: str, feeds: DataFrame, tables: Timetables) -> None:
         """Write ``report`` for ``feeds``, in place of any rows they already have."""
-        dated = feeds.selectExpr(
-            "feed_id", "snapshot_date", "trunc(snapshot_date, 'month') AS snapshot_month"
-        )
+        dated = feeds.selectExpr("feed_id", "snapshot_date", f"{_MONTH} AS snapshot_month")
         rows = lookup(_compute(report, feeds, tables), dated, FEED)
         StoredTable(self.spark, f"{self.folder}/{report}", rows.schema, "snapshot_month").rewrite(
             dated, lambda stored: lookup(stored, dated, FEED, "left_anti").unionByName(rows)

@@ -8,7 +8,6 @@ from routebook.functions.expressions import fingerprint, named
 from routebook.operators.calls import CALL, HAS_KEYS, sequence_numbers, trip_calls
 from routebook.operators.columns import finite_only
 from routebook.operators.skew import lookup
-from routebook.operators.walks import Walk
 from routebook.schemas import FEED, ROUTE, TRIP
 from routebook.workspace import materialize, write_table
 
@@ -27,15 +26,14 @@ class Cleaned:
 def clean_stop_times(stop_times: DataFrame, folder: str) -> Cleaned:
     """Sort stop times into kept calls and rejects, as three new tables under ``folder``.
 
-    * ``calls/is_disputed=false`` has the kept rows, with clocks in minutes and a ``position``
-      along the trip. Its sibling lists the sequence numbers that were in dispute.
+    * ``calls/status=kept`` has the kept rows, with clocks in minutes and a ``position`` along the
+      trip. ``calls/status=disputed`` lists the sequence numbers that rows disagreed about.
     * ``quarantine`` has each distinct rejected row, with its ``reason`` and ``row_count``.
     * ``counts`` has, per feed, ``input_rows = repeated_rows + rejected_rows + kept_rows``.
     """
-    numbers = sequence_numbers(stop_times)
-    placed = Walk([*TRIP, "is_disputed"], ["stop_sequence"], position="position")
+    numbers = sequence_numbers(stop_times).along(running={"position": "int(NOT is_disputed)"})
     calls = write_table(
-        placed.over(numbers.rows, numbers.hot).selectExpr(
+        numbers.rows.selectExpr(
             *CALL,
             "int(position) AS position",
             "stop_id",
@@ -43,15 +41,14 @@ def clean_stop_times(stop_times: DataFrame, folder: str) -> Cleaned:
             "dep_time",
             "km AS shape_dist_traveled",
             "row_count",
-            "string(is_disputed) AS is_disputed",
+            "if(is_disputed, 'disputed', 'kept') AS status",
         ),
         f"{folder}/calls",
-        partition="is_disputed",
+        partition="status",
     )
-    kept = calls.where("is_disputed = 'false'")
+    kept, disputed = calls.where("status = 'kept'"), calls.where("status = 'disputed'")
 
     rows = finite_only(stop_times)
-    disputed = calls.where("is_disputed = 'true'")
     conflicts = lookup(rows.where(HAS_KEYS), disputed, CALL, "left_semi")
     rejects = (
         rows.where(f"NOT ({HAS_KEYS})")
@@ -76,7 +73,7 @@ def clean_stop_times(stop_times: DataFrame, folder: str) -> Cleaned:
         )
     )
     return Cleaned(
-        kept.drop("row_count", "is_disputed"), quarantine, write_table(counts, f"{folder}/counts")
+        kept.drop("row_count", "status"), quarantine, write_table(counts, f"{folder}/counts")
     )
 
 

@@ -38,6 +38,7 @@ def scan_files(
         path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=file_name
     ).selectExpr("_metadata.file_path AS path", "length")
     uri = full_uri(spark, path)
+    # A small file is a single piece. It cannot have more records than bytes.
     pieces = files.where(f"length <= {piece_bytes}").select(
         "path", *named(start="0L", quoted="false", first_row="1L", end_row="length")
     )

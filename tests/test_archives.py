@@ -1,5 +1,6 @@
 """Jobs on ZIP archives, against a plain reading of the same bytes."""
 
+import random
 import zipfile
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -70,6 +71,22 @@ def test_validation(archives, archive_rows):
     assert_same_rows(validate_archives(archives), wanted)
 
 
+def test_no_damage_makes_validation_fail(spark):
+    rng = random.Random(7)
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    intact = [zipped(MINI, method) for method in methods]
+    damaged = []
+    for archive_id in range(400):
+        # A made-up archive with one byte changed among its members and one in its directory.
+        content = bytearray(rng.choice(intact))
+        for at in (rng.randrange(len(content)), -rng.randint(1, 260)):
+            content[at] = rng.randrange(256)
+        damaged.append(download(archive_id=archive_id, content=bytes(content)))
+    verdicts = validate_archives(frame(spark, "feed_archives", damaged)).collect()
+    assert len(verdicts) == 4 * 400
+    assert {row.status for row in verdicts} == {"ok", "bad_archive", "missing", "unreadable"}
+
+
 def test_scan_of_one_member(archives, archive_rows):
     wanted = plain_archives.unpack_by_name(archive_rows, ["trips"])["trips"]
     assert_same_rows(scan_feed_archives(archives, "trips"), [row.values() for row in wanted])

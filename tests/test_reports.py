@@ -12,43 +12,7 @@ from routebook.sources.tables import read_tables
 from tests import mini_feed
 from tests.builders import download, frame
 from tests.compare import assert_same_rows
-
-_ = None
-
-# One column per route, from 1 to 6.
-PROFILE = {
-    "route_short_name": ("10", "3", "К5", "K7", "12", "14"),
-    "transport_type": ("bus", "tram", "bus", "bus", "trolley", "bus"),
-    "monday": (9, 3, 1, 1, 0, 0),
-    "saturday": (5, 3, 0, 0, 0, 0),
-    "monday_return": (2, 0, 0, 1, 0, 0),
-    "saturday_return": (1, 0, 0, 0, 0, 0),
-    "monday_total": (11, 3, 1, 2, 0, 0),
-    "saturday_total": (6, 3, 0, 0, 0, 0),
-    "avg_speed": (18.76, 15, 16.2, 20, _, _),
-    "avg_speed_sat": (23, 15, _, _, _, _),
-    "interval": (1, 10, _, _, _, _),
-    "interval_count": (3, 1, _, _, _, _),
-    "interval_morning": (10, 15, _, _, _, _),
-    "interval_day": (180, _, _, _, _, _),
-    "interval_evening": (120, _, _, _, _, _),
-    "interval_night": (135.5, _, _, _, _, _),
-    "interval_max": (359, 20, _, _, _, _),
-    "interval_satmorning": (60, 17.5, _, _, _, _),
-    "interval_satday": (180, _, _, _, _, _),
-    "interval_satevening": (300, _, _, _, _, _),
-    "interval_satnight": (240, _, _, _, _, _),
-    "interval_satmax": (300, 20, _, _, _, _),
-    "probeg": (31.11, 20, 48, 0, 0, 0),
-    "probeg_rt": (40, 0, 0, 0, 0, 0),
-    "shape_dist_traveled": (12, 5, 13, 0, 0, 0),
-    "shape_dist_traveled_rt": (9, 0, 0, 0.5, 0, 0),
-    "km_day": (126, 15, 13, 0.5, 0, 0),
-    "hr_day": (6, 1, 0.8, 0, 0, 0),
-    "routedata_row_no": (1, 2, _, _, _, _),
-    "operator": ("North Depot", "Tram Depot", _, _, _, _),
-    "fare": (1.12, 2.5, _, _, _, _),
-}
+from tests.mini_feed import PROFILE
 
 
 @pytest.fixture(scope="module")
@@ -104,8 +68,8 @@ def test_saturday_headways_among_saturday_trips(tables):
     usual = by_column(reports.operating_profile(*tables))
     own = by_column(reports.operating_profile(*tables, basis="service_day"))
     assert {name: own[name] for name in own if own[name] != usual[name]} == {
-        "interval_satmorning": (60, 25, _, _, _, _),
-        "interval_satmax": (300, 30, _, _, _, _),
+        "interval_satmorning": (60, 25, None, None, None, None),
+        "interval_satmax": (300, 30, None, None, None, None),
     }
 
 

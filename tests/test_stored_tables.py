@@ -107,6 +107,25 @@ def test_backfill_replaces_unrecorded_output_and_then_rests(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_backfill_keeps_the_steps_that_finished_before_a_failure(spark, tmp_path, monkeypatch):
+    built = Timetable().feed(1, snapshot_date=date(2023, 1, 31)).route("a").feed(2).route("a")
+    tables = Timetables.read(spark, write_tables(tmp_path / "tables", built.tables))
+    backfill, record = Backfill(spark, str(tmp_path / "out")), Backfill.record
+    monkeypatch.setattr("routebook.plans.backfill.REPORTS", {"volume": "monday_total"})
+
+    def record_only_the_first_feed(self, report, feeds, run_no):
+        if feeds.first().feed_id != 1:
+            raise ConnectionError
+        record(self, report, feeds, run_no)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Backfill, "record", record_only_the_first_feed)
+        backfill.run(tables, step_months=1)
+    backfill.run(tables)
+    ledger = backfill.summary().select("feed_id", "run_no", "rows_stored")
+    assert_same_rows(ledger, [(1, 1, 1), (2, 2, 1)])
+
+
 def test_cleaning_accounts_for_every_row(spark, tmp_path):
     def row(trip_id, sequence, stop_id):
         return {"feed_id": 1, "trip_id": trip_id, "stop_sequence": sequence, "stop_id": stop_id}

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from routebook import catalog
 from routebook.plans import exports
 from routebook.plans.backfill import Backfill
+from routebook.plans.ingest import add_feeds
 from routebook.session import build_session
 from routebook.sources.attributes import scan_route_attributes
 from routebook.sources.downloads import download_feeds, read_archive_files
-from routebook.sources.tables import Timetables, read_table
+from routebook.sources.tables import Timetables, no_route_attributes, read_table
 from routebook.streaming.archives import ArchiveReports
 from routebook.streaming.feeds import CurrentRoutes, DownloadWeeks, VolumeAlerts
 from routebook.streaming.trips import TripCounts, TripMeasures
@@ -65,6 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("out", help="folder for the CSV files")
     report.add_argument("--attributes", help="CSV of route attributes to add to the profile")
 
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("archives", help="a ZIP file, or a folder of them")
+    ingest.add_argument("tables", help="folder of stored tables; it need not exist yet")
+
     run = command("run", _run)
     run.add_argument("query", choices=catalog.all_queries(), metavar="query")
     run.add_argument("tables", help="folder of stored tables")
@@ -99,6 +104,11 @@ def _show_failures(failures: DataFrame) -> int:
     return int(count > 0)
 
 
+def _by_file(rows: DataFrame, archives: DataFrame) -> DataFrame:
+    files = archives.selectExpr("archive_id", "path AS archive")
+    return files.join(rows, "archive_id").drop("archive_id")
+
+
 def _download(spark: SparkSession, options: argparse.Namespace) -> int:
     """Fetch today's ZIP file of each publisher."""
     sources = spark.read.csv(options.sources, header=True)
@@ -115,13 +125,18 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     elif options.kind == "volume":
         export = exports.service_volume_from_archives(archives, options.out)
     else:
-        routedata = spark.createDataFrame([], "row_no bigint, route_id string")
+        routedata = no_route_attributes(spark)
         if options.attributes:
             routedata = scan_route_attributes(spark, options.attributes)
         export = exports.route_profile_from_archives(archives, routedata, options.out)
-    sources = archives.selectExpr("archive_id", "path AS archive")
-    sources.join(export.files, "archive_id").drop("archive_id").show(truncate=False)
-    return _show_failures(sources.join(export.failures, "archive_id").drop("archive_id"))
+    _by_file(export.files, archives).show(truncate=False)
+    return _show_failures(_by_file(export.failures, archives))
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Add new ZIP files to a folder of stored tables."""
+    archives = read_archive_files(spark, options.archives)
+    return _show_failures(_by_file(add_feeds(archives, options.tables), archives))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

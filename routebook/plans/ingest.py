@@ -1,11 +1,13 @@
-"""Unpack archives once into typed tables that all reports can share."""
+"""Unpack archives once into typed tables that all later jobs can share."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routebook.operators.skew import lookup
 from routebook.operators.snapshots import narrow_to
-from routebook.schemas import FEED_FILES, ddl
+from routebook.schemas import FEED, FEED_FILES, TABLES, ddl
+from routebook.sinks.tables import read_if_present
 from routebook.sources.archives import (
     FAULT_COLUMNS,
     NEEDED_COLUMNS,
@@ -14,7 +16,14 @@ from routebook.sources.archives import (
     typed_members,
     unpack,
 )
-from routebook.workspace import mark, marked_subfolders, materialize, run_id, write_tables
+from routebook.workspace import (
+    mark,
+    marked_subfolders,
+    materialize,
+    run_id,
+    side_by_side,
+    write_tables,
+)
 
 
 @dataclass(frozen=True)
@@ -30,13 +39,9 @@ class ArchiveStore:
 
     def load(self, archives: DataFrame) -> None:
         """Add the archives that the store has not seen yet, whether accepted or refused."""
-        seen = self.verdicts()
-        unseen = materialize(archives.select("archive_id").join(seen, "archive_id", "left_anti"))
-        if unseen.isEmpty():
+        new = _unseen(archives, self.verdicts())
+        if new is None:
             return
-        # Ids are compared first, so that the content of old archives is mostly never read.
-        archives, seen = narrow_to(unseen, archives, seen, key="archive_id")
-        new = archives.join(seen, "archive_id", "left_anti")
         target = f"{self.folder}/{run_id()}"
         with unpack(new, typed_members(*NEEDED_COLUMNS, all_columns=True)) as unpacked:
             verdicts = unpacked.verdicts
@@ -60,3 +65,41 @@ class ArchiveStore:
         loads = marked_subfolders(self.spark, self.folder, "_LOADED")
         paths = [f"{self.folder}/{load}/{name}" for load in loads]
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def add_feeds(archives: DataFrame, folder: str) -> DataFrame:
+    """Append new archives, as feeds of the same id, to a folder of tables for the analyses.
+
+    Stops, frequencies and calendar exceptions are taken too where an archive has them. A feed's
+    row in ``feeds`` is written last, and each table skips the feeds that it already has, so an
+    interrupted run can be repeated. Returns the members that could not be used.
+    """
+    spark = archives.sparkSession
+
+    def stored(name: str) -> DataFrame:
+        return read_if_present(spark, f"{folder}/{name}.parquet", ddl(TABLES[name]))
+
+    new = _unseen(archives, stored("feeds").selectExpr("feed_id AS archive_id"))
+    if new is None:
+        return spark.createDataFrame([], ddl(FAULT_COLUMNS))
+    with unpack(new, typed_members(*FEED_FILES, all_columns=True)) as unpacked:
+        tables = unpacked.as_feeds()
+        present = dict(zip(tables, narrow_to(tables["feeds"], *map(stored, tables))))
+
+        def append(name: str) -> None:
+            rows = lookup(tables[name], present[name].select(*FEED).distinct(), FEED, "left_anti")
+            rows.select(*TABLES[name]).write.parquet(f"{folder}/{name}.parquet", mode="append")
+
+        side_by_side(spark, append, list(FEED_FILES))
+        append("feeds")
+    return faults(unpacked.verdicts)
+
+
+def _unseen(archives: DataFrame, seen: DataFrame) -> DataFrame | None:
+    """The archives whose id is not in ``seen``, if there are any."""
+    ids = materialize(archives.select("archive_id").join(seen, "archive_id", "left_anti"))
+    if ids.isEmpty():
+        return None
+    # Ids are compared first, so that the content of old archives is mostly never read.
+    archives, seen = narrow_to(ids, archives, seen, key="archive_id")
+    return archives.join(seen, "archive_id", "left_anti")

@@ -66,17 +66,19 @@ def _fetch(
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """The ZIP files under ``path`` as rows of ``feed_archives``, with their ``path``.
 
-    An archive's id is a hash of its path. Publisher and date come from a name as written by
-    ``download_feeds``. Any other file belongs to publisher 0 and to the day it was last written.
+    Publisher and date come from a name as written by ``download_feeds``. Any other file belongs
+    to publisher 0 and to the day it was last written. An id is the date followed by a hash of the
+    path, so new archives have higher ids and scans for them can skip older data.
     """
     files = spark.read.load(
         path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip"
     )
     publisher, day = (f"regexp_extract(path, r'{_DOWNLOAD_PATH}', {group})" for group in (1, 2))
+    dated = f"coalesce({compact_date(day)}, date(modificationTime))"
     described = named(
-        archive_id="shiftrightunsigned(xxhash64(path), 1)",
+        archive_id=f"shiftleft(bigint(unix_date({dated})), 47) + (xxhash64(path) >>> 17)",
         publisher_id=f"coalesce(try_cast({publisher} AS bigint), 0)",
-        snapshot_date=f"coalesce({compact_date(day)}, date(modificationTime))",
+        snapshot_date=dated,
         fetched_at="modificationTime",
         landed_at="modificationTime",
     )

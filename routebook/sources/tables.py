@@ -5,12 +5,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.schemas import TABLES, ddl
+from routebook.workspace import exists
+
+
+def no_route_attributes(spark: SparkSession) -> DataFrame:
+    """An empty ``routedata`` table, for a user who keeps no attributes."""
+    return spark.createDataFrame([], "publisher_id bigint, row_no bigint, route_id string")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, with its declared schema if it has one."""
-    reader = spark.read.schema(ddl(TABLES[name])) if name in TABLES else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``. Only ``routedata`` has free columns and may be absent."""
+    path = f"{folder}/{name}.parquet"
+    if name == "routedata":
+        return spark.read.parquet(path) if exists(spark, path) else no_route_attributes(spark)
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

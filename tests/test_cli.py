@@ -5,8 +5,13 @@ from datetime import date
 import pytest
 
 from routebook.cli import main
+from routebook.plans.queries import route_profile_report
+from routebook.sources.tables import read_table
+from routebook.streaming.feeds import CurrentRoutes
+from routebook.trends.queries import route_volume_changes
 from tests import mini_feed
 from tests.builders import zipped
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +56,32 @@ def test_report_names_the_archive_and_member_at_fault(tmp_path, capsys):
     assert "feed.zip|trips.txt|missing" in capsys.readouterr().out
 
 
+def test_ingest_can_be_repeated_and_feeds_the_analyses(spark, tmp_path, capsys):
+    archives, tables = tmp_path / "archives/7", tmp_path / "tables"
+    archives.mkdir(parents=True)
+    members = mini_feed.members()
+    (archives / "20240304.zip").write_bytes(zipped(members))
+    assert main(["ingest", str(archives), str(tables)]) == 0
+
+    # As if the first run had stopped just before recording its feed.
+    for file in tables.glob("feeds.parquet/*.parquet"):
+        file.unlink()
+    members["trips.txt"] += "5,WK,t50,0\n"
+    members["stops.txt"] = "stop_id,stop_lat,stop_lon\ns,59.9,30.3\n"
+    (archives / "20240311.zip").write_bytes(zipped(members))
+    (archives / "20240318.zip").write_bytes(b"not an archive")
+    assert main(["ingest", str(archives), str(tables)]) == 1
+    assert "20240318.zip" in capsys.readouterr().out
+
+    changes = route_volume_changes(spark, str(tables))
+    assert_same_rows(changes.select("publisher_id", "route_id", "monday_delta"), [(7, "5", 1)])
+    assert_same_rows(read_table(spark, str(tables), "stops").select("stop_lat"), [(59.9,)])
+    assert route_profile_report(spark, str(tables)).count() == 2 * 6
+
+    assert main(["stream", "current-routes", str(tables), str(tmp_path / "current")]) == 0
+    assert CurrentRoutes(spark, str(tmp_path / "current"), str(tables)).read().count() == 6
+
+
 def test_list_and_run(spark, awkward, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "feed_volume_anomalies" in capsys.readouterr().out

@@ -123,9 +123,9 @@ def _arrivals_by_joins(legs: Calls, leave_at: int, folder: Scratch) -> DataFrame
     stretch = [*TRIP, "stretch"]
     usable = folder.save(
         legs.where(f"leaves >= {leave_at}")
-        .having(leg="struct(to_stop_id, arrives)")
+        .adding(leg="struct(to_stop_id, arrives)")
         .along(before={"before": "leg"})
-        .having(cut=f"int(({stays_on}) IS NOT TRUE)")
+        .adding(cut=f"int(({stays_on}) IS NOT TRUE)")
         .along(running={"stretch": "cut"})
         .rows.drop("leg", "before", "cut", "origin")
     )

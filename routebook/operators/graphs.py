@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         merges = []
         while has_hot_group(edges, scope):
             merges.append(folder.save(_leaders(edges, scope, seed=len(merges))))
-            edges = folder.save(_contract(edges, merges[-1], scope))
+            edges = folder.save(_shrink(edges, merges[-1], scope))
         labels = per_network(edges, scope, _label_in_task, "node string, component string")
         for leaders in reversed(merges):
             labels = folder.save(
@@ -83,7 +83,7 @@ def _leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _shrink(edges: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
     for end in "ab":
         renamed = leaders.selectExpr(*scope, f"node AS {end}", f"leader AS leader_{end}")
         edges = lookup(edges, renamed, [*scope, end])

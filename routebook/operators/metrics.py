@@ -36,11 +36,24 @@ def departure_slots(
     same Monday flag, even one that does not run on Saturdays; saved profiles are defined that
     way. ``basis="service_day"`` measures it against the previous Saturday trip.
     """
-    days = _day_patterns(calendar, basis)
-    facts = attach_trip_measures(
-        lookup(trips.where("route_id IS NOT NULL"), days, SERVICE), stop_times
-    ).select("*", *named(tenths=f"rint({trip_speed()} * 10)"))
-    slots = facts.groupBy(*HEADWAY_GROUP, "dep_time").agg(
+    routed = trips.where("route_id IS NOT NULL").selectExpr(
+        *ROUTE,
+        "service_id",
+        "trip_id",
+        "if(direction_id IN (0, 1), direction_id, NULL) AS direction_id",
+    )
+    flagged = lookup(routed, _day_patterns(calendar, basis), SERVICE)
+    slots = _combine_by_minute(attach_trip_measures(flagged, stop_times))
+    return _add_spacing(slots).select("*", *named(band=time_band("dep_time", band_edges)))
+
+
+def _combine_by_minute(facts: DataFrame) -> DataFrame:
+    """The sums and counts behind every measure. A row of ``facts`` stands for ``copies`` trips.
+
+    ``saturday_first`` says whether the trip that takes the slot's gap runs on Saturdays.
+    """
+    with_speed = facts.select("*", *named(tenths=f"rint({trip_speed()} * 10)"))
+    return with_speed.groupBy(*HEADWAY_GROUP, "dep_time").agg(
         *named(
             trips="sum(copies)",
             **{f"{day}_flags": f"sum({day} * copies)" for day in TYPICAL_DAYS},
@@ -55,12 +68,16 @@ def departure_slots(
             km="max(km)",
         )
     )
+
+
+def _add_spacing(slots: DataFrame) -> DataFrame:
+    """Each day's outbound ``_gap`` and ``_zeros``, and how often the route has that Monday gap."""
     previous = f"lag(dep_time) OVER (PARTITION BY {', '.join(HEADWAY_GROUP)} ORDER BY dep_time)"
     outbound = "direction_id = 0 AND monday IS NOT NULL AND dep_time IS NOT NULL"
     return (
         # One shuffle serves both windows and the aggregation by route.
         slots.repartition(*ROUTE)
-        .select("*", *named(band=time_band("dep_time", band_edges), gap=f"dep_time - {previous}"))
+        .select("*", *named(gap=f"dep_time - {previous}"))
         .select(
             "*",
             *named(

@@ -65,9 +65,9 @@ def midnight_wraps(stop_times: DataFrame) -> DataFrame:
     fell = f"int(({{}} < {{}} - {DAY_MINUTES // 2}) IS TRUE)".format
     calls = (
         trip_calls(stop_times)
-        .having(leaves="coalesce(dep_time, arr_time)", while_stopped=fell("dep_time", "arr_time"))
+        .adding(leaves="coalesce(dep_time, arr_time)", while_stopped=fell("dep_time", "arr_time"))
         .along(before={"last_time": "leaves"})
-        .having(wraps=f"while_stopped + {fell('coalesce(arr_time, dep_time)', 'last_time')}")
+        .adding(wraps=f"while_stopped + {fell('coalesce(arr_time, dep_time)', 'last_time')}")
         .along(running={"days": "wraps"})
     )
     start = f"min(dep_time + {DAY_MINUTES} * days)"

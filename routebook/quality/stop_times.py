@@ -87,14 +87,14 @@ def interpolate_times(stop_times: DataFrame) -> DataFrame:
     calls = (
         trip_calls(stop_times)
         .along(position="position")
-        .having(
+        .adding(
             timing="""if(coalesce(arr_time, dep_time) IS NULL, NULL, struct(
                 position, km,
                 coalesce(dep_time, arr_time) AS leaves, coalesce(arr_time, dep_time) AS arrives))"""
         )
         .along(before={"a": "timing"}, after={"b": "timing"})
         .where("timing IS NULL")
-        .having(
+        .adding(
             basis="""CASE WHEN a IS NULL OR b IS NULL THEN 'none'
                           WHEN km BETWEEN a.km AND b.km AND a.km < b.km THEN 'distance'
                           ELSE 'position' END"""
@@ -122,7 +122,7 @@ def timing_faults(stop_times: DataFrame, top_speed: float = TOP_SPEED_KMH) -> Da
     found = ", ".join(f"if({test}, '{fault}', NULL)" for fault, test in faults.items())
     calls = (
         trip_calls(stop_times)
-        .having(leaves="coalesce(dep_time, arr_time)")
+        .adding(leaves="coalesce(dep_time, arr_time)")
         .along(before={"last_time": "leaves", "last_km": "km"})
     )
     return (

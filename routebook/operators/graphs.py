@@ -28,8 +28,11 @@ def per_network(
 ) -> DataFrame:
     """Run ``solve`` on the edges of each network. It returns the columns of ``schema``.
 
-    The caller must have checked that every network fits a task.
+    The caller must have checked that every network fits a task. Without a ``scope``, all edges
+    are one network.
     """
+    if not scope:
+        return edges.coalesce(1).groupBy().applyInArrow(lambda rows: pa.table(solve(rows)), schema)
 
     def run(key, table):
         result = pa.table(solve(table))
@@ -42,7 +45,7 @@ def per_network(
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """For undirected text edges ``a``-``b``, every ``node`` with a label for its ``component``.
+    """For undirected edges ``a``-``b``, every ``node`` with a label for its ``component``.
 
     While any network is too large for a task, each node merges into the neighbour with the
     lowest hash. That shrinks even a long chain by a constant factor per pass (Bögeholz et al.,
@@ -54,7 +57,8 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         while has_hot_group(edges, scope):
             merges.append(folder.save(_leaders(edges, scope, seed=len(merges))))
             edges = folder.save(_shrink(edges, merges[-1], scope))
-        labels = per_network(edges, scope, _label_in_task, "node string, component string")
+        kind = edges.schema["a"].dataType.simpleString()
+        labels = per_network(edges, scope, _label_in_task, f"node {kind}, component {kind}")
         for leaders in reversed(merges):
             labels = folder.save(
                 lookup(
@@ -94,14 +98,19 @@ def _shrink(edges: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> DataF
     )
 
 
-def _label_in_task(edges: pa.Table) -> dict:
-    nodes, (a, b) = number_nodes(edges["a"], edges["b"])
-    root = np.arange(len(nodes))
+def lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the lowest one that the edges ``a``-``b`` lead to."""
+    root = np.arange(count)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return {"node": nodes, "component": nodes.take(root)}
+    return root
+
+
+def _label_in_task(edges: pa.Table) -> dict:
+    nodes, (a, b) = number_nodes(edges["a"], edges["b"])
+    return {"node": nodes, "component": nodes.take(lowest_reachable(a, b, len(nodes)))}
 
 
 def lowest_costs(

@@ -14,6 +14,8 @@ from pyspark.util import inheritable_thread_target
 # Timetables compress so well that a row group of the usual 128 MB would be too much for one task.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -65,6 +67,19 @@ class Scratch:
         """
         return write_table(frame, f"{self.path}/{run_id()}", partition)
 
+    def settle(self, frame: DataFrame) -> DataFrame:
+        """Like ``save``, and have Spark free the shuffle files behind ``frame`` right away.
+
+        They would otherwise stay until a garbage collection, so large steps would add up on disk.
+        """
+        settings = frame.sparkSession.conf
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            return self.save(frame)
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
+
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Scratch]:

@@ -37,7 +37,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
         return ids if packed else arrays, list(map(len, arrays))
 
     kind = "binary" if packed else "array<int>"
-    return add_columns(docs, "text", encode, f"token_ids {kind}, n_tokens long")
+    return add_columns(docs, ["text"], encode, f"token_ids {kind}, n_tokens long")
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -51,7 +51,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode(rows: pa.Array) -> tuple[list]:
         return (["".join(_in_parts(decoder.feed, _ids(row))) for row in rows],)
 
-    return add_columns(encoded, "token_ids", decode, "decoded string")
+    return add_columns(encoded, ["token_ids"], decode, "decoded string")
 
 
 def _in_parts(feed: Callable, whole: Sequence) -> Iterator:

@@ -6,26 +6,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Batches = Iterator[pa.RecordBatch]
+
 # Array work on this much text stays within the processor's caches.
 SLICE_SIZE = 1 << 19
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of whole rows with about ``size`` bytes or list items in ``column``."""
-    values = batch[column]
-    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    run = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64) // size
-    for start, end in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(run)]):
-        yield batch.slice(start, end - start)
+def slices(batches: Batches, column: str, size: int = SLICE_SIZE) -> Batches:
+    """``batches`` in runs of whole rows with about ``size`` bytes or list items in ``column``."""
+    for batch in batches:
+        values = batch[column]
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        run = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64) // size
+        for start, end in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(run)]):
+            yield batch.slice(start, end - start)
 
 
 def map_batches(
-    frame: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
+    frame: DataFrame, compute: Callable[[Batches], Iterator[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain sequences of columns in schema order."""
     struct = StructType.fromDDL(schema)
@@ -38,10 +41,23 @@ def map_batches(
     return frame.mapInArrow(run, struct)
 
 
+def map_groups(grouped, compute: Callable[..., Sequence], schema: str) -> DataFrame:
+    """``applyInArrow``, on groups or cogroups, for a function that returns columns in order."""
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(*tables):
+        return pa.table(_typed(compute(*tables), arrow_schema), schema=arrow_schema)
+
+    if isinstance(grouped, GroupedData):
+        return grouped.applyInArrow(lambda rows: run(rows), struct)
+    return grouped.applyInArrow(lambda left, right: run(left, right), struct)
+
+
 def add_columns(
-    frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], schema: str
+    frame: DataFrame, sources: Sequence[str], compute: Callable[..., Sequence], schema: str
 ) -> DataFrame:
-    """Add the columns of ``schema``, computed from slices of the column ``source``.
+    """Add the columns of ``schema``, computed from slices of ``sources``, the largest first.
 
     They replace any columns of the same names.
     """
@@ -50,10 +66,9 @@ def add_columns(
     frame = frame.drop(*added.names)
 
     def run(batches):
-        for batch in batches:
-            for part in slices(batch, source):
-                columns = [*part.columns, *_typed(compute(part[source]), arrow_schema)]
-                yield pa.record_batch(columns, names=[*part.schema.names, *added.names])
+        for part in slices(batches, sources[0]):
+            computed = _typed(compute(*(part[name] for name in sources)), arrow_schema)
+            yield pa.record_batch([*part.columns, *computed], [*part.schema.names, *added.names])
 
     return frame.mapInArrow(run, StructType([*frame.schema, *added]))
 

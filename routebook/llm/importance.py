@@ -51,7 +51,7 @@ def resample(
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     noisy = docs.select("doc_id", "text", (-F.log(-F.log(uniform))).alias("gumbel"))
     weighed = materialize(
-        add_columns(noisy, "text", weigh, "n_grams long, log_weight double").selectExpr(
+        add_columns(noisy, ["text"], weigh, "n_grams long, log_weight double").selectExpr(
             "doc_id", "n_grams", "log_weight", "if(n_grams > 0, log_weight + gumbel, NULL) sample_key"
         )
     )
@@ -73,9 +73,8 @@ def _hashed_grams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     def count(batches):
         counts = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                counts += np.bincount(_hashed_grams(part["text"], buckets)[1], minlength=buckets)
+        for part in slices(batches, "text"):
+            counts += np.bincount(_hashed_grams(part["text"], buckets)[1], minlength=buckets)
         yield np.flatnonzero(counts), counts[counts > 0]
 
     partial = map_batches(docs.select("text"), count, "bucket long, grams long")

@@ -78,7 +78,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language. Every row comes back, repeated or not, and the added columns replace any
     of the same names.
     """
-    return add_columns(docs, "text", model.predict, "lang_pred string, score double")
+    return add_columns(docs, ["text"], model.predict, "lang_pred string, score double")
 
 
 def _balanced_sample(rows: DataFrame, max_rows: int, excerpt_chars: int, seed: int) -> list:

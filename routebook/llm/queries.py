@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from routebook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
 from routebook.llm.importance import labelled_texts, resample
+from routebook.llm.interpolation import score_documents
 from routebook.llm.language import fit_language_model, identify_languages
 from routebook.llm.mixing import mix_sources
+from routebook.llm.near_duplicates import Likeness, group_near_duplicates
+from routebook.llm.range_join import group_similar_vectors
+from routebook.llm.substrings import remove_repeated_passages
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -15,6 +19,15 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixed.drop("text")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 50 words that an earlier one holds."""
+    cleaned = remove_repeated_passages(_read(spark, sf_dir, "documents", "doc_id", "text"))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's likeness to good, non-toxic text, and whether a draw by it keeps it.
 
@@ -26,6 +39,12 @@ def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resample(docs, labelled_texts(docs, labels.where("quality = 1 AND toxic <=> 0")), share)
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group, linking those whose 5-word shingles are 85% alike."""
+    docs = _read(spark, sf_dir, "documents", "doc_id", "text")
+    return group_near_duplicates(docs, Likeness(percent=85))
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of its ids and of their decoding."""
     vocabulary = load_vocabulary()
@@ -46,6 +65,18 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(docs.drop("lang"), model).drop("text")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of all but the held-out tenth."""
+    docs = _read(spark, sf_dir, "documents", "doc_id", "text")
+    return score_documents(docs, _held_out(0, folds=10))
+
+
+def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's group, linking those of one label at a cosine of 0.98."""
+    vectors = _read(spark, sf_dir, "embeddings", "vec_id", "label", "embedding")
+    return group_similar_vectors(vectors).drop("label", "embedding")
+
+
 def _read(spark: SparkSession, folder: str, table: str, *columns: str | Column) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet").select(*columns)
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from routebook.operators.columns import by_position
+
 Batches = Iterator[pa.RecordBatch]
 
 # Array work on this much text stays within the processor's caches.
@@ -64,13 +66,16 @@ def add_columns(
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
     frame = frame.drop(*added.names)
+    numbered, alias = by_position(frame)
+    names = [*numbered.columns, *added.names]
 
     def run(batches):
-        for part in slices(batches, sources[0]):
-            computed = _typed(compute(*(part[name] for name in sources)), arrow_schema)
-            yield pa.record_batch([*part.columns, *computed], [*part.schema.names, *added.names])
+        for part in slices(batches, alias[sources[0]]):
+            computed = _typed(compute(*(part[alias[name]] for name in sources)), arrow_schema)
+            yield pa.record_batch([*part.columns, *computed], names)
 
-    return frame.mapInArrow(run, StructType([*frame.schema, *added]))
+    widened = numbered.mapInArrow(run, StructType([*numbered.schema, *added]))
+    return widened.toDF(*frame.columns, *added.names)
 
 
 def pack(frame: DataFrame, **working: Column) -> DataFrame:

@@ -23,9 +23,8 @@ MAX_ORDER = 4
 
 _BASE_SMOOTHING = 0.1
 _FREQUENCY_CLASSES = 64
-# Held-out tokens are counted by their estimates, to this many steps per halving. So the size of
-# a bucket's table depends on the order, and only logarithmically on the corpus.
-_STEPS = 2
+# Logarithms are added up as whole numbers of these steps, so that their order does not matter.
+_STEPS_PER_HALVING = 1024
 _EM_TOLERANCE = 1e-6
 
 
@@ -61,11 +60,12 @@ def learn_weights(corpus: CountedCorpus, folder: Scratch) -> np.ndarray:
     A bucket without held-out tokens weighs the orders that it has seen equally.
     """
     totals = corpus.totals
-    events = corpus.map_chunks(
-        lambda chunk, counts: _deleted_events(chunk, counts, totals),
-        "bucket long, levels long, tokens long",
+    sums = ["tokens", *(f"steps_{order}" for order in range(corpus.order + 1))]
+    pools = corpus.map_chunks(
+        lambda chunk, counts: _deleted_pools(chunk, counts, totals),
+        ", ".join(f"{name} long" for name in ("bucket", "pool", *sums)),
     )
-    summed = events.groupBy("bucket", "levels").agg(F.sum("tokens").alias("tokens"))
+    summed = pools.groupBy("bucket", "pool").agg(*(F.sum(name).alias(name) for name in sums))
     fitted = map_groups(summed.groupBy("bucket"), _fit_bucket, "bucket long, weights array<double>")
 
     seen = np.tri(corpus.order + 1).repeat(_FREQUENCY_CLASSES, axis=0)
@@ -93,7 +93,7 @@ def _estimates(
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each token's bucket, and its probability under each order from 0."""
     contexts = [tokens, *(chunk.previous(count, documents) for count in counts[:-1])]
-    buckets, estimates = np.zeros(len(tokens), np.int64), [np.array(1 / (vocabulary + 1))]
+    buckets, estimates = np.zeros_like(tokens), [np.full(len(tokens), 1 / (vocabulary + 1))]
     for order, (count, context) in enumerate(zip(counts, contexts), 1):
         estimates.append(count / np.maximum(context, 1))
         frequency = np.frexp(context)[1] if order > 1 else 0
@@ -101,25 +101,35 @@ def _estimates(
     return buckets, estimates
 
 
-def _deleted_events(chunk: Chunk, counts: Counts, totals: Totals) -> tuple[np.ndarray, ...]:
-    """The training tokens by bucket and rounded estimates, each without its own document."""
+def _deleted_pools(chunk: Chunk, counts: Counts, totals: Totals) -> list[np.ndarray]:
+    """The estimates of the training tokens, each without its own document.
+
+    Tokens whose estimates all agree to half a halving are pooled. So the size of a bucket's
+    table depends on the order, and only logarithmically on the corpus.
+    """
     others = [count - chunk.repeats(indexes) for indexes, count in counts]
     tokens = totals.tokens - np.repeat(chunk.lengths, chunk.lengths)
     buckets, estimates = _estimates(chunk, others, totals.documents - 1, tokens, totals.vocabulary)
-    events = buckets << 48
-    for order, estimate in enumerate(estimates):
-        halvings = -np.log2(np.where(estimate > 0, estimate, 1))
-        events |= (np.rint(_STEPS * halvings).astype(np.int64) + (estimate > 0)) << 8 * order
-    events, tokens = np.unique_counts(events[chunk.trained])
-    return events >> 48, events & (1 << 48) - 1, tokens
-
-
-def _fit_bucket(events: pa.Table) -> tuple[list, list]:
-    events = events.sort_by("levels")
-    bucket, shifts = events["bucket"][0].as_py(), 8 * np.arange(MAX_ORDER + 1)[:, None]
-    levels = np.array(events["levels"]) >> shifts[: bucket // _FREQUENCY_CLASSES + 1] & 0xFF
-    estimates = np.exp2((1 - levels) / _STEPS) * (levels > 0)
-    return [bucket], [maximize_likelihood(estimates, np.array(events["tokens"]))]
+    trained = chunk.trained
+    steps = [_to_steps(estimate[trained]) for estimate in estimates]
+    pool = buckets[trained] << 48
+    for order, values in enumerate(steps):
+        pool |= -(-2 * values // _STEPS_PER_HALVING) << 8 * order
+    pools, place = np.unique_inverse(pool)
+    return [pools >> 48, pools, *(np.bincount(place, v).astype(np.int64) for v in (None, *steps))]
+
+
+def _to_steps(probabilities: np.ndarray) -> np.ndarray:
+    """How far each lies below 1, counting from one. Zero stands for an impossible token."""
+    halvings = -np.log2(np.where(probabilities > 0, probabilities, 1))
+    return np.rint(_STEPS_PER_HALVING * halvings).astype(np.int64) + (probabilities > 0)
+
+
+def _fit_bucket(pools: pa.Table) -> tuple[list, list]:
+    bucket, _, tokens, *sums = map(np.array, pools.sort_by("pool"))
+    steps = np.array(sums[: bucket[0] // _FREQUENCY_CLASSES + 1]) / tokens
+    estimates = np.exp2((1 - steps) / _STEPS_PER_HALVING) * (steps > 0)
+    return bucket[:1], [maximize_likelihood(estimates, tokens)]
 
 
 def _score(chunk: Chunk, counts: Counts, totals: Totals, weights: np.ndarray) -> tuple:

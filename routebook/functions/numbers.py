@@ -1,9 +1,13 @@
 """Reading, cleaning and rounding numbers."""
 
+# Not a Spark type: an int that may have all the digits that fit, where a feed's has at most nine.
+ANY_INT = "any int"
+
 # How numbers are written in CSV fields: no plus, exponent, spaces or decimal comma.
 # Counts that went through a spreadsheet or pandas may have gained a ".0".
 NUMBER_PATTERNS = {
     "int": r"^-?[0-9]{1,9}\z",
+    ANY_INT: r"^-?[0-9]+\z",
     "bigint": r"^-?[0-9]{1,18}(\.0)?\z",
     "double": r"^-?[0-9]+(\.[0-9]+)?\z",
 }
@@ -25,6 +29,7 @@ def parse_field(text: str, data_type: str) -> str:
         return f"nullif({text}, '')"
     numbers = {
         "int": f"int({text})",
+        ANY_INT: f"try_cast({text} AS int)",
         "bigint": f"bigint(substring_index({text}, '.', 1))",
         "double": finite(f"double({text})"),
     }

@@ -6,8 +6,7 @@ from routebook.functions.expressions import named
 from routebook.plans.reports import PROFILE_COLUMNS
 from routebook.schemas import PUBLISHER_ROUTE
 from routebook.sinks.tables import PUBLISHER_BUCKET, StoredTable, append_new, read_if_present
-from routebook.sources.attributes import describe_columns, record_cells, upload_records
-from routebook.workspace import materialize
+from routebook.sources.attributes import block_cells, describe_columns, upload_blocks
 
 _SETTINGS = (
     "publisher_id bigint, route_id string, attribute string, uploaded_at timestamp, "
@@ -24,7 +23,8 @@ _REASON = """CASE WHEN size(header) = 0 THEN 'no header'
 def attribute_schemas(uploads: DataFrame) -> DataFrame:
     """The columns and types of each upload, flagging names that the route profile uses."""
     reserved = [name for name in PROFILE_COLUMNS if name not in ("row_no", "route_id")]
-    return describe_columns(upload_records(uploads.select("file_id", "body")), reserved)
+    blocks = upload_blocks(uploads.select("file_id", "body"))
+    return describe_columns(blocks.where("block IS NULL"), block_cells(blocks), reserved)
 
 
 class AttributeStore:
@@ -41,19 +41,13 @@ class AttributeStore:
 
     def load(self, uploads: DataFrame) -> None:
         """Merge usable uploads and quarantine the rest. Order and repeats make no difference."""
-        records = materialize(upload_records(uploads).select("*", *named(reason=_REASON)))
-        headers = records.where("row_no = 0").select("file_id", "publisher_id", "reason")
-        append_new(headers.where("reason IS NOT NULL"), self._quarantine, ["file_id"])
+        blocks = upload_blocks(uploads).select("*", *named(reason=_REASON))
+        refused = blocks.where("block IS NULL AND reason IS NOT NULL")
+        append_new(refused.select("file_id", "publisher_id", "reason"), self._quarantine, ["file_id"])
 
-        route_id = "get(fields, int(array_position(header, 'route_id')) - 1)"
-        usable = (
-            records.where("reason IS NULL")
-            .selectExpr("*", PUBLISHER_BUCKET, f"{route_id} AS route_id")
-            .where("route_id != ''")
-        )
-        cells = record_cells(usable).withColumnRenamed("name", "attribute")
+        cells = block_cells(blocks.where("reason IS NULL")).where("name != 'route_id'")
         self._settings.merge(
-            cells.where("attribute != 'route_id'"),
+            cells.where("route_id IS NOT NULL").selectExpr("*", "name attribute", PUBLISHER_BUCKET),
             lambda rows: rows.groupBy("bucket", *PUBLISHER_ROUTE, "attribute")
             .agg(*named(latest="max(struct(uploaded_at, file_id, row_no, value))"))
             .select("*", "latest.*"),

@@ -1,35 +1,28 @@
 """Reports as CSV files with exact names, such as ``1042/result20240318.csv``.
 
-Spark's CSV writer cannot name its files and writes none for an empty report, so the executors
-stream the sorted rows to storage themselves. Each file appears by a rename once it is complete.
-A retried task writes the same bytes again, and a rerun replaces the file.
+Spark's CSV writer cannot name its files and writes none for an empty report. So Spark spells and
+sorts the lines, and executors copy each file's bytes to storage in bulk. A file is always whole,
+and appears by a rename. A retried task writes the same bytes again, and a rerun replaces the file.
 """
 
 import csv
 import io
-import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import named
 from routebook.operators.columns import by_position
-from routebook.operators.generators import generate_rows
-from routebook.operators.skew import has_hot_group, lookup, task_count
-from routebook.operators.walks import Walk
+from routebook.operators.skew import lookup, task_count
 from routebook.schemas import FEED
+from routebook.sinks.csv_lines import csv_line, file_runs, in_file_order
 from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri, mark, materialize
 
-# About what a spreadsheet can open. A longer report continues in ``<name>.part2.csv`` and so
-# on, each with the header and each written by a task of its own.
-ROWS_PER_FILE = 1_000_000
-
 # Russian headings of the weekday report: route, mode, outbound, return, total.
 LOCALIZED_HEADER = {
     "route_short_name": "Маршрут",
@@ -52,20 +45,15 @@ class CsvFormat:
     encoding: str = "utf-8"
     suffix: str = ".csv"
 
-    def file_name(self, file: str, part: int) -> str:
-        """The full name of one part of a report."""
-        return file + ("" if part == 1 else f".part{part}") + self.suffix
+    def header_line(self) -> str:
+        """The first line of a file."""
+        line = io.StringIO()
+        csv.writer(line, delimiter=self.separator, lineterminator=self.line_end).writerow(self.header)
+        return line.getvalue()
 
-    @contextmanager
-    def writer(self, folder: TaskFiles, file: str, part: int) -> Iterator:
-        """A CSV writer for one part of a report, with the header already written."""
-        with (
-            folder.create(self.file_name(file, part)) as stream,
-            io.TextIOWrapper(stream, self.encoding, errors="replace", newline="") as text,
-        ):
-            writer = csv.writer(text, delimiter=self.separator, lineterminator=self.line_end)
-            writer.writerow(self.header)
-            yield writer
+    def encode(self, text: str) -> bytes:
+        """Some of a file's text as it is stored."""
+        return text.encode(self.encoding, errors="replace")
 
 
 def dated_files(feeds: DataFrame, stem: str, folder_column: str = "feed_id") -> DataFrame:
@@ -97,14 +85,9 @@ def _value_columns(report: DataFrame) -> list[str]:
 
 
 def write_csv_files(
-    report: DataFrame,
-    files: DataFrame,
-    folder: str,
-    columns: Sequence[str],
-    spelling: CsvFormat,
-    rows_per_file: int = ROWS_PER_FILE,
+    report: DataFrame, files: DataFrame, folder: str, columns: Sequence[str], spelling: CsvFormat
 ) -> DataFrame:
-    """Write the rows of each feed in ``files`` to ``<folder>/<file>.csv``, in source order.
+    """Write all rows of each feed in ``files`` to ``<folder>/<file>.csv``, in source order.
 
     A feed without rows gets just the header. ``report`` is read more than once, so it should be
     stored. Returns ``feed_id``, ``path`` and ``rows_written`` for each file written.
@@ -112,54 +95,33 @@ def write_csv_files(
     spark = report.sparkSession
     numbered, alias = by_position(report)
     order = ", ".join(alias[name] for name in _SORT_COLUMNS if name in alias)
-    values = [alias[name] for name in columns]
-    lines = numbered.selectExpr(f"{alias['feed_id']} feed_id", f"struct({order}) place", *values)
-    parts = only_part = ("1L AS part", "true AS is_last_part")
-    if has_hot_group(lines, FEED, rows_per_file):
-        walk = Walk(FEED, ["place"], position="line", total={"lines": "1"})
-        lines = walk.over(lines, hot=True)
-        part, last_part = (f"ceil({number} / {rows_per_file})" for number in ("line", "lines"))
-        parts = (f"{part} AS part", f"{part} = {last_part} AS is_last_part")
-
-    # Every feed also gets a blank line that sorts first and opens its file.
-    sorted_lines = (
-        lookup(lines.selectExpr("feed_id", "place", *parts, *values), files, FEED)
-        .unionByName(files.selectExpr("*", *only_part), allowMissingColumns=True)
-        .repartition(task_count(numbered), "file", "part")
-        .sortWithinPartitions("file", "part", "place")
-        .selectExpr("feed_id", "file", "part", "is_last_part", "place IS NULL AS is_blank", *values)
+    types = {alias[name]: dict(report.dtypes)[name] for name in columns}
+    text = csv_line(types, spelling.separator, spelling.line_end)
+    lines = numbered.select(
+        *named(feed_id=alias["feed_id"], place=f"struct({order})", text=text, records="1L")
     )
+    openers = files.select("*", *named(text="''", records="0L"))
+    lines = lookup(lines, files, FEED).unionByName(openers, allowMissingColumns=True)
+
     writer = partial(_write_files, uri=full_uri(spark, folder), spelling=spelling)
     written = materialize(
-        generate_rows(sorted_lines, writer, "feed_id bigint, path string, rows_written bigint")
+        in_file_order(lines, task_count(numbered)).mapInArrow(writer, "file string, rows bigint")
     )
     mark(spark, folder, "_SUCCESS")
-    return written
-
-
-def _write_files(lines: Iterator[tuple], uri: str, spelling: CsvFormat) -> Iterator[tuple]:
-    folder = TaskFiles(uri)
-    for (feed_id, file, part), group in groupby(lines, key=lambda line: line[:3]):
-        rows_written = 0
-        with spelling.writer(folder, file, part) as writer:
-            for _, _, _, is_last_part, is_blank, *values in group:
-                if not is_blank:
-                    writer.writerow(map(_field, values))
-                    rows_written += 1
-        if is_last_part:
-            _empty_parts_from(part + 1, folder, file, spelling)
-        yield feed_id, spelling.file_name(file, part), rows_written
-
-
-def _field(value):
-    """Spell a number without an exponent, and leave NaN and infinity empty."""
-    if not isinstance(value, float):
-        return value
-    return np.format_float_positional(value, trim="0") if math.isfinite(value) else None
-
-
-def _empty_parts_from(part: int, folder: TaskFiles, file: str, spelling: CsvFormat) -> None:
-    """Leave only the header in parts that an earlier, longer version of the report had."""
-    while folder.exists(spelling.file_name(file, part)):
-        with spelling.writer(folder, file, part):
-            part += 1
+    return files.join(written, "file").select(
+        "feed_id", *named(path=f"file || '{spelling.suffix}'", rows_written="rows")
+    )
+
+
+def _write_files(
+    batches: Iterator[pa.RecordBatch], uri: str, spelling: CsvFormat
+) -> Iterator[pa.RecordBatch]:
+    folder, header, written = TaskFiles(uri), spelling.encode(spelling.header_line()), {}
+    for file, runs in groupby(file_runs(batches), key=lambda run: run[0]):
+        with folder.create(file + spelling.suffix) as stream:
+            stream.write(header)
+            for _, data, records in runs:
+                stream.write(spelling.encode(data.decode(errors="replace")))
+                written[file] = written.get(file, 0) + records
+    if written:
+        yield pa.record_batch({"file": list(written), "rows": list(written.values())})

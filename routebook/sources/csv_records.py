@@ -1,27 +1,17 @@
-"""The CSV dialect of feeds, shared by every reader.
+"""How the columns of a table are found among the fields of a CSV record.
 
-Tasks only cut text into the columns ``field_0``, ``field_1`` and so on. Converting them to their
-types is left to Spark.
+Readers only cut text into the columns ``field_0``, ``field_1`` and so on. A layout says which
+fields those are, and converts them to their types.
 """
 
-import csv
-import io
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, islice
-from typing import BinaryIO, NamedTuple, TextIO
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.csv as arrow_csv
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
 from routebook.functions.numbers import parse_field
-from routebook.operators.generators import BATCH_ROWS, Block
-
-BYTE_ORDER_MARK = "\ufeff"
-BLOCK_CHARACTERS = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -43,6 +33,10 @@ class ByName:
         """Where each column is in a file with this header."""
         return [header.index(name) if name in header else None for name in self.types]
 
+    def locate_in(self, header: str) -> list[Column]:
+        """``locate`` for a column of headers, with -1 for an absent name."""
+        return [F.array_position(header, name).cast("int") - 1 for name in self.types]
+
     def columns(self) -> list[Column]:
         """The typed columns, from the located fields."""
         typed = enumerate(self.types.items())
@@ -63,84 +57,13 @@ class ByPosition:
         """The fixed positions."""
         return list(self.positions.values())
 
+    def locate_in(self, header: str) -> list[Column]:
+        """The fixed positions, as columns."""
+        return [F.lit(position) for position in self.positions.values()]
+
     def columns(self) -> list[Column]:
         """The text columns, from the located fields."""
         return named(**{name: f"field_{at}" for at, name in enumerate(self.positions)})
 
 
 Layout = ByName | ByPosition
-
-
-def decode(stream: BinaryIO) -> io.TextIOWrapper:
-    """Strict UTF-8 text without its byte-order mark and with its line endings untouched."""
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-
-
-def read_records(lines: Iterable[str]) -> Iterator[list[str]]:
-    """The records of CSV text, header first. Empty lines are not records."""
-    csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(lines))
-
-
-class EvenBlock(NamedTuple):
-    """CSV ``text`` of whole ``records`` of one ``width``, with wanted fields at ``positions``.
-
-    ``ragged`` counts the records that were not as wide as their file's header.
-    """
-
-    text: str
-    width: int
-    positions: Sequence[int | None]
-    records: int
-    ragged: int
-
-    def fields(self, row_no: int) -> Block:
-        """The wanted fields, with the records numbered from ``row_no``. Absent ones are empty."""
-        table = _parse(self.text, self.width)
-        columns = dict(enumerate(column.combine_chunks() for column in table.columns))
-        fields = {f"field_{index}": columns.get(at, "") for index, at in enumerate(self.positions)}
-        return {"row_no": pa.array(np.arange(row_no, row_no + self.records)), **fields}
-
-
-def even_blocks(text: TextIO, header: list[str], layout: Layout) -> Iterator[EvenBlock]:
-    """All remaining records of a file, in blocks that can be parsed apart.
-
-    Arrow's reader is ten times as fast as Python's, but refuses ragged records. From the first
-    block that it cannot vouch for, Python's reader evens out the rest.
-    """
-    width, positions = len(header), layout.locate(header)
-    while block := text.read(BLOCK_CHARACTERS) + text.readline():
-        try:
-            last_fields = _parse(block, width)[-1]
-        except pa.ArrowInvalid:
-            break
-        # A quoted field that runs on into the next block has swallowed this one's line break.
-        if len(last_fields) and last_fields[-1].as_py().endswith(("\n", "\r")):
-            break
-        yield EvenBlock(block, width, positions, len(last_fields), 0)
-
-    records = read_records(chain(io.StringIO(block, newline=""), text))
-    kept = 1 + max(at or 0 for at in positions)
-    while chunk := list(islice(records, BATCH_ROWS)):
-        evened = io.StringIO()
-        csv.writer(evened).writerows((record + [""] * kept)[:kept] for record in chunk)
-        ragged = sum(len(record) != width for record in chunk)
-        yield EvenBlock(evened.getvalue(), kept, positions, len(chunk), ragged)
-
-
-def field_schema(layout: Layout) -> str:
-    """The Spark schema of ``EvenBlock.fields`` for the columns of a layout."""
-    fields = (f"field_{index} string" for index in range(len(layout.locate([]))))
-    return ", ".join(["row_no bigint", *fields])
-
-
-def _parse(text: str, width: int) -> pa.Table:
-    names = [str(index) for index in range(width)]
-    # After an empty line, Arrow cannot mistake the start of a field for a byte-order mark.
-    data = f"\n{text}".encode()
-    return arrow_csv.read_csv(
-        pa.BufferReader(data),
-        arrow_csv.ReadOptions(column_names=names, block_size=len(data), use_threads=False),
-        arrow_csv.ParseOptions(newlines_in_values=True),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
-    )

@@ -68,15 +68,17 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
 
     Publisher and date come from a name as written by ``download_feeds``. Any other file belongs
     to publisher 0 and to the day it was last written. An id is the date followed by a hash of the
-    path, so new archives have higher ids and scans for them can skip older data.
+    path and the time of writing. So a file that was fetched again is a new archive, and scans for
+    new archives can skip older days.
     """
     files = spark.read.load(
         path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip"
     )
     publisher, day = (f"regexp_extract(path, r'{_DOWNLOAD_PATH}', {group})" for group in (1, 2))
     dated = f"coalesce({compact_date(day)}, date(modificationTime))"
+    version = "xxhash64(path, modificationTime, length) >>> 17"
     described = named(
-        archive_id=f"shiftleft(bigint(unix_date({dated})), 47) + (xxhash64(path) >>> 17)",
+        archive_id=f"shiftleft(bigint(unix_date({dated})), 47) + ({version})",
         publisher_id=f"coalesce(try_cast({publisher} AS bigint), 0)",
         snapshot_date=dated,
         fetched_at="modificationTime",

@@ -4,7 +4,6 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,11 +15,6 @@ class TaskFiles:
     def __init__(self, uri: str):
         # Hadoop's name for the S3 scheme is unknown to Arrow.
         self._storage, self._root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        self._bucket = self._root.removesuffix(unquote(urlsplit(uri).path))
-
-    def open(self, uri: str) -> pa.NativeFile:
-        """A seekable stream of any file of the same file system."""
-        return self._storage.open_input_file(self._bucket + unquote(urlsplit(uri).path))
 
     def exists(self, name: str) -> bool:
         """Whether the folder has a file of this relative name."""

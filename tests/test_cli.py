@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from routebook.cli import main
+from routebook.operators.snapshots import snapshots
 from routebook.plans.queries import route_profile_report
 from routebook.sources.tables import read_table
 from routebook.streaming.feeds import CurrentRoutes
@@ -82,6 +83,16 @@ def test_ingest_can_be_repeated_and_feeds_the_analyses(spark, tmp_path, capsys):
     assert CurrentRoutes(spark, str(tmp_path / "current"), str(tables)).read().count() == 6
 
 
+def test_second_download_of_a_day_is_ingested_and_counts(spark, tmp_path):
+    file, tables, members = tmp_path / "7/20240304.zip", str(tmp_path / "tables"), mini_feed.members()
+    file.parent.mkdir()
+    for more_trips in ("", "5,WK,t50,0\n5,WK,t51,0\n"):
+        file.write_bytes(zipped(members | {"trips.txt": members["trips.txt"] + more_trips}))
+        assert main(["ingest", str(file.parent), tables]) == 0
+    latest = snapshots(read_table(spark, tables, "feeds"))
+    assert read_table(spark, tables, "trips").join(latest, "feed_id").count() == 30 + 2
+
+
 def test_list_and_run(spark, awkward, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "feed_volume_anomalies" in capsys.readouterr().out

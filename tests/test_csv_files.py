@@ -3,18 +3,17 @@
 import csv
 import io
 import random
+import re
 from datetime import date
 
-import pyarrow as pa
 import pytest
 
 from routebook.plans.exports import export_service_volume
-from routebook.schemas import FEED_FILES
+from routebook.schemas import FEED_FILES, ddl
 from routebook.service.headways import departure_sheets, write_departure_sheets
 from routebook.sinks.report_files import CsvFormat, dated_files, write_csv_files, write_unkeyed_csv
 from routebook.sources import csv_files
-from routebook.sources.csv_pieces import scan_files
-from routebook.sources.csv_records import ByPosition, even_blocks
+from routebook.sources.csv_blocks import cut_blocks
 from tests import mini_feed
 from tests.builders import csv_text, download, frame
 from tests.compare import assert_same_rows
@@ -43,42 +42,58 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 
 def test_positional_scan_ignores_the_header(spark, tmp_path):
-    write(tmp_path / "any.csv", "b,a\n1,2,3\n4\n")
-    scanned = csv_files.scan_csv_positional(spark, str(tmp_path), {"a": 0, "c": 2})
+    write(tmp_path / "any.csv", "b,a\n1,2,,,3\n4\n")
+    scanned = csv_files.scan_csv_positional(spark, str(tmp_path), {"a": 0, "c": 4})
     assert_same_rows(scanned.drop("path"), [(1, "1", "3"), (2, "4", "")])
 
 
-@pytest.mark.parametrize("piece_bytes", [2, 13, 200])
-def test_cutting_files_into_pieces_changes_nothing(spark, tmp_path, piece_bytes):
-    rng = random.Random(piece_bytes)
-    wanted = []
-    for number in range(25):
-        text = "".join(rng.choices(SCRAPS, k=150))
+def test_any_text_survives_any_line_ending_and_quoting(spark, tmp_path, capsys):
+    rng, wanted = random.Random(1), []
+    for number in range(60):
+        records = [
+            ["".join(rng.choices(SCRAPS, k=rng.randrange(4))) for _ in range(rng.randrange(5))]
+            + [rng.choice(["", "z", "z,"])]
+            for _ in range(rng.randrange(1, 30))
+        ]
+        line_end, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        text = csv_text([[], ["x", "y", "z"], [], *records], lineterminator=line_end, quoting=quoting)
         write(tmp_path / f"{number}.csv", rng.choice(["", "\ufeff"]) + text)
-        _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
         wanted += [(f"{number}.csv", n, *(row + [""] * 3)[:3]) for n, row in enumerate(records, 1)]
-    layout = ByPosition({"a": 0, "b": 1, "c": 2})
-    scanned = scan_files(spark, str(tmp_path), "*.csv", layout, piece_bytes)
+    scanned = csv_files.scan_csv_positional(spark, str(tmp_path), {"a": 0, "b": 1, "c": 2})
     assert_same_rows(scanned.selectExpr("split_part(path, '/', -1)", "row_no", *"abc"), wanted)
+    scanned.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("block_characters", [1, 9, 1000])
-def test_fast_and_tolerant_readers_agree(monkeypatch, block_characters):
-    monkeypatch.setattr("routebook.sources.csv_records.BLOCK_CHARACTERS", block_characters)
-    rng = random.Random(block_characters)
+def test_header_with_a_line_break_and_the_largest_ints(spark, tmp_path):
+    lines = ['"a\nnote",x,y,route_type', ",,,2147483647", ",,,-2147483648", ",,,2147483648"]
+    write(tmp_path / "1/routes.txt", "\n".join(lines))
+    routes = csv_files.read_feed_folders(spark, str(tmp_path), "routes")
+    assert_same_rows(routes.select("row_no", "route_type"), enumerate([2**31 - 1, -(2**31), None], 1))
+
+
+@pytest.mark.parametrize("block_bytes", [1, 9, 1000])
+def test_blocks_hold_the_records_that_a_plain_reader_finds(monkeypatch, block_bytes):
+    monkeypatch.setattr("routebook.sources.csv_blocks.BLOCK_BYTES", block_bytes)
+    rng = random.Random(block_bytes)
     for _ in range(1500):
         width = rng.randint(1, 3)
-        even = [["".join(rng.choices(SCRAPS, k=2)) for _ in range(width)] for _ in range(3)]
-        text = csv_text(even[: rng.randint(0, 3)])
-        text += "".join(rng.choices(SCRAPS, k=rng.randint(0, 6)))
-        wanted = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
-        layout = ByPosition({str(at): at for at in range(width)})
-        blocks = list(even_blocks(io.StringIO(text, newline=""), even[0], layout))
-        parsed = [pa.table(block.fields(1)) for block in blocks]
-        assert [block.records for block in blocks] == [table.num_rows for table in parsed]
-        found = [tuple(row.values())[1:] for table in parsed for row in table.to_pylist()]
-        assert found == [(*row, "", "")[:width] for row in wanted], repr(text)
-        assert sum(block.ragged for block in blocks) == sum(len(row) != width for row in wanted)
+        even = [["".join(rng.choices(SCRAPS, k=2)) for _ in range(width)] for _ in range(4)]
+        text = csv_text(even[: rng.randint(0, 4)])
+        text += "".join(rng.choices(SCRAPS, k=rng.randint(0, 9)))
+        top, *wanted = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[]]
+        header, blocks = cut_blocks(io.BytesIO(text.encode(rng.choice(["utf-8", "utf-8-sig"]))))
+        columns = [[block.row_numbers(), *block.fields([0, 1, 2])] for block in blocks]
+        found = [row for block in columns for row in zip(*(values.to_pylist() for values in block))]
+        assert header == top, repr(text)
+        assert found == [(n, *row, "", "")[:4] for n, row in enumerate(wanted, 1)], repr(text)
+        assert sum(block.ragged for block in blocks) == sum(len(row) != len(top) for row in wanted)
+
+
+def test_ragged_record_marks_only_its_own_block(monkeypatch):
+    monkeypatch.setattr("routebook.sources.csv_blocks.BLOCK_BYTES", 100)
+    _, (first, *others) = cut_blocks(io.BytesIO(b"a,b\nshort\n" + b"1,2\n" * 200))
+    assert first.ragged == 1 and others and not any(block.ragged for block in others)
 
 
 def test_file_in_another_encoding_is_named(spark, tmp_path):
@@ -109,28 +124,44 @@ def test_rerun_replaces_only_its_own_feeds(spark, tmp_path):
     }
 
 
-def test_long_report_continues_in_parts_that_a_shorter_rerun_empties(spark, tmp_path):
-    files = spark.createDataFrame([(1, "r")], "feed_id bigint, file string")
+def written(report, folder, spelling):
+    """The files that ``report`` gives as feed 1, by name."""
+    files = report.sparkSession.createDataFrame([(1, "r")], "feed_id bigint, file string")
+    write_csv_files(report.selectExpr("1L feed_id", "*"), files, str(folder), spelling.header, spelling)
+    return {path.name: path.read_bytes() for path in folder.iterdir() if "SUCCESS" not in path.name}
 
-    def written(rows):
-        report = spark.range(rows).selectExpr("1L feed_id", "-10 * id row_no", "id / 1e5 n")
-        write_csv_files(report, files, str(tmp_path), ["n"], CsvFormat(["n"]), rows_per_file=2)
-        return {path.name: path.read_text().split() for path in tmp_path.glob("r*")}
 
-    assert written(5) == {
-        "r.csv": ["n", "0.00004", "0.00003"],
-        "r.part2.csv": ["n", "0.00002", "0.00001"],
-        "r.part3.csv": ["n", "0.0"],
-    }
-    assert written(1) == {"r.csv": ["n", "0.0"], "r.part2.csv": ["n"], "r.part3.csv": ["n"]}
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_report_from_many_partitions_is_one_file_that_a_rerun_replaces(request, session, tmp_path):
+    for rows in (30_000, 1, 0):
+        numbers = request.getfixturevalue(session).range(rows, numPartitions=7)
+        lines = "".join(f"{line}\n" for line in ["id", *reversed(range(rows))])
+        report = numbers.selectExpr("-10 * id AS row_no", "id")
+        assert written(report, tmp_path, CsvFormat(["id"])) == {"r.csv": lines.encode()}
+
+
+def test_numbers_are_written_without_exponents(spark, tmp_path):
+    spelled = {1e-5: "0.00001", -1.5e-10: "-0.00000000015", 12345678.91: "12345678.91", 2.0: "2.0"}
+    spelled |= {1e21: f"1{'0' * 21}.0", 0.0: "0.0", float("nan"): "", float("inf"): "", None: ""}
+    report = spark.createDataFrame(list(enumerate(spelled)), "row_no long, x double")
+    wanted = csv_text([("x",), *zip(spelled.values())], lineterminator="\n")
+    assert written(report, tmp_path, CsvFormat(["x"])) == {"r.csv": wanted.encode()}
+
+
+@pytest.mark.parametrize("dialect", [(",", "\n", "utf-8"), (";", "\r\n", "cp1251")])
+def test_text_is_quoted_and_encoded_as_a_plain_writer_does(spark, tmp_path, dialect):
+    rows = list(enumerate([*TEXTS, *SCRAPS, "a;b", "Маршрут №5", "", None]))
+    report, header = spark.createDataFrame(rows, ["row_no", "имя;"]), ["row_no", "имя;"]
+    wanted = csv_text([header, *rows], delimiter=dialect[0], lineterminator=dialect[1])
+    found = written(report, tmp_path, CsvFormat(header, *dialect))
+    assert found == {"r.csv": wanted.encode(dialect[2], "replace")}
 
 
 def test_saved_reports_come_back_exactly(spark, tmp_path):
     names = [*TEXTS, "007", "", None]
     report = spark.createDataFrame(
-        [(5, n, str(n), name, "bus", 2**40, 1) for n, name in enumerate(names)],
-        "feed_id bigint, row_no bigint, route_id string, route_short_name string, "
-        "transport_type string, monday_total bigint, saturday_total bigint",
+        [(5, n, str(n), name, "bus", 0, 0, 0, 0, 2**40, 1) for n, name in enumerate(names)],
+        f"feed_id bigint, row_no bigint, route_id string, {ddl(csv_files.SAVED_REPORT_TYPES)}",
     )
     feeds = frame(spark, "feeds", [download(9, feed_id=5), download(9, day=6, feed_id=6)])
     write_unkeyed_csv(report, dated_files(feeds, "result", "publisher_id"), str(tmp_path))

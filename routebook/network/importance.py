@@ -23,7 +23,7 @@ DAMPING = 0.85
 # The search ends when further steps change no stop's total by more than this share.
 TOLERANCE = 1e-10
 
-_STEPS_PER_SAVE = 8
+_STEPS_PER_CHECK = 8
 _SCORES = "stop_id string, in_weight bigint, out_weight bigint, score double"
 
 
@@ -49,10 +49,11 @@ def _rank_in_task(links: pa.Table, tolerance: float) -> dict:
     weight = links["weight"].to_numpy()
     incoming, outgoing = (np.bincount(side, weight, len(stops)) for side in (end, start))
     share = DAMPING * weight / outgoing[start]
-    flow, total = np.ones(len(stops)), np.ones(len(stops))
-    while flow.max() > tolerance:
-        flow = np.bincount(end, flow[start] * share, len(stops))
-        total += flow
+    earlier, total = 0, np.full(len(stops), 1 / (1 - DAMPING))
+    while (abs(total - earlier) > tolerance * total).any():
+        earlier = total
+        for _ in range(_STEPS_PER_CHECK):
+            total = 1 + np.bincount(end, total[start] * share, len(stops))
     return {
         "stop_id": stops,
         "in_weight": incoming.astype(np.int64),
@@ -77,7 +78,7 @@ def _rank_by_joins(links: DataFrame, tolerance: float, folder: Scratch) -> DataF
     totals = unsettled = stops.selectExpr(*STOP, f"{1 / (1 - DAMPING)}D AS total")
     while not unsettled.isEmpty():
         earlier = totals.withColumnRenamed("total", "earlier")
-        for _ in range(_STEPS_PER_SAVE):
+        for _ in range(_STEPS_PER_CHECK):
             totals = _step(shares, totals)
         totals = folder.save(totals)
         unsettled = totals.join(earlier, STOP).where(f"abs(total - earlier) > {tolerance}D * total")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.functions.expressions import named
+from routebook.functions.expressions import fingerprint, named
 from routebook.operators.calls import trip_calls
 from routebook.operators.graphs import attach_components
 from routebook.operators.proximity import StopGrid
 from routebook.operators.routes import attach_routes, route_stops
 from routebook.operators.sets import distinct_sets
-from routebook.operators.skew import lookup, tiled_join
+from routebook.operators.skew import has_hot_group, lookup, tiled_join
 from routebook.operators.walks import Walk
 from routebook.schemas import FEED, ROUTE, ROUTE_DIRECTION, STOP, TRIP
 from routebook.workspace import materialize
@@ -18,31 +18,37 @@ _COMPONENT = ["feed_id", "component"]
 
 
 def stop_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The distinct stop sequences of each route and direction, the most used first."""
-    sequences = (
-        trip_calls(stop_times)
-        .rows.groupBy(*TRIP)
-        .agg(*named(stops="sort_array(collect_list(struct(stop_sequence, stop_id))).stop_id"))
-    )
+    """The distinct stop sequences of each route and direction, the most used first.
+
+    Trips are compared by fingerprint, and stops are only listed for one example of each pattern.
+    """
+    calls = materialize(trip_calls(stop_times).along(position="n").rows.select(*TRIP, "n", "stop_id"))
+    sequences = calls.groupBy(*TRIP).agg(*named(pattern=fingerprint("n", "stop_id")))
     listed = trips.where("route_id IS NOT NULL").select(*ROUTE_DIRECTION, "trip_id").distinct()
-    patterns = (
+    patterns = materialize(
         lookup(listed, sequences, TRIP)
-        .groupBy(*ROUTE_DIRECTION, "stops")
-        .agg(*named(trips="count(*)", example_trip_id="min(trip_id)"))
+        .groupBy(*ROUTE_DIRECTION, "pattern")
+        .agg(*named(trips="count(*)", trip_id="min(trip_id)"))
+    )
+    examples = (
+        lookup(calls, patterns.select(*TRIP).distinct(), TRIP, "left_semi")
+        .groupBy(*TRIP)
+        .agg(*named(stops="sort_array(collect_list(struct(n, stop_id))).stop_id"))
     )
     by_use = Walk(
         ROUTE_DIRECTION,
-        [F.desc("trips"), "example_trip_id"],
+        [F.desc("trips"), "trip_id"],
         position="pattern_no",
         total={"route_trips": "trips"},
     )
-    return by_use.over(patterns).selectExpr(
+    ranked = by_use.over(patterns, hot=has_hot_group(patterns, ROUTE_DIRECTION))
+    return lookup(ranked, examples, TRIP).selectExpr(
         *ROUTE_DIRECTION,
         "int(pattern_no) AS pattern_no",
         "array_join(stops, '>') AS stop_list",
         "size(stops) AS stop_count",
         "trips",
-        "example_trip_id",
+        "trip_id AS example_trip_id",
         "trips / route_trips AS share",
     )
 

@@ -1,7 +1,8 @@
 """Network jobs that SQL cannot state, against brute force."""
 
+import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -105,6 +106,40 @@ def test_retiming_catches_a_connection_that_is_just_missed(spark, tmp_path):
     assert feeder.network_minutes_saved == 5 * 59 + 60 - 6 * 2
 
 
+def total_wait(built, shifts):
+    route_of = {trip["trip_id"]: trip["route_id"] for trip in built.tables["trips"]}
+    total = 0
+    for stop in grouped(built.tables["stop_times"], "stop_id").values():
+        clocks = {(route_of[row["trip_id"]], *map(int, row["arrival_time"].split(":"))) for row in stop}
+        visits = [(route, 60 * hour + minute + shifts[route]) for route, hour, minute, _ in clocks]
+        for route, minute in visits:
+            total += min([60, *(at - minute for r, at in visits if r != route and at >= minute + 2)])
+    return total
+
+
+@pytest.mark.parametrize(("session", "routes"), [("spark", 25), ("cramped", 7)])
+def test_retiming_stops_only_when_no_single_shift_gains(request, tmp_path, session, routes):
+    rng, built = random.Random(routes), Timetable().feed(1)
+    for route in range(routes):
+        stops = ["hub", *rng.sample("abcdef", 2)]
+        for start in rng.sample(range(2, 200), rng.randint(1, 5)):
+            built.trip(str(route), stops, start)
+    rows = transfer_retiming(request.getfixturevalue(session), write_tables(tmp_path, built.tables))
+    shifts = dict(rows.select("route_id", "shift_minutes").collect())
+    assert sum(map(bool, shifts.values())) > 4
+    least = total_wait(built, shifts)
+    for route, shift in product(shifts, range(-5, 6)):
+        assert total_wait(built, shifts | {route: shift}) >= least
+
+
+def test_retiming_sees_the_least_frequent_route_of_a_stop(spark, tmp_path):
+    built = Timetable().feed(1).trip("rare", ["hub"], 1200).trip("rarer", ["hub"], 1201)
+    for start in range(300, 600, 100):
+        built.trip("busy", ["hub"], start).trip("busier", ["hub"], start + 2)
+    result = transfer_retiming(spark, write_tables(tmp_path, built.tables))
+    assert result.first().network_minutes_saved == 60 - 2
+
+
 def test_retiming_reports_the_true_waits_and_never_makes_a_feed_worse(spark, awkward):
     rows = transfer_retiming(spark, awkward).collect()
     shifts = {(row.feed_id, row.route_id): row.shift_minutes for row in rows}

@@ -14,24 +14,33 @@ from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
 from routebook.functions.geography import cartesian, chord_metres
-from routebook.operators.skew import lookup
+from routebook.operators.skew import lookup, task_count
 from routebook.schemas import STOP
 from routebook.workspace import materialize
 
 AXES = "xyz"
 
+_CELL = ["feed_id", "cell"]
+_STOPS_PER_TILE = 32
 
-def placed_stops(stops: DataFrame) -> DataFrame:
-    """The last row of each stop, if it lies on the globe and not at the placeholder (0, 0)."""
+
+def latest_stops(stops: DataFrame) -> DataFrame:
+    """The last row of each stop. It ``is_placed`` if on the globe and not at the placeholder 0, 0."""
+    placed = "abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND (stop_lat != 0 OR stop_lon != 0)"
     return (
         stops.where("stop_id IS NOT NULL")
         .groupBy(*STOP)
         .agg(*named(latest="max_by(struct(stop_name, stop_lat, stop_lon), row_no)"))
         .select(*STOP, "latest.*")
-        .where("abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND (stop_lat != 0 OR stop_lon != 0)")
+        .select("*", *named(is_placed=f"coalesce({placed}, false)"))
     )
 
 
+def placed_stops(stops: DataFrame) -> DataFrame:
+    """Those of the ``latest_stops`` that have a usable position."""
+    return latest_stops(stops).where("is_placed").drop("is_placed")
+
+
 def _squared(length: str) -> str:
     """SQL for the sum over the axes of the square of ``length``, with ``{0}`` as the axis."""
     return " + ".join(f"pow({length.format(axis)}, 2)" for axis in AXES)
@@ -77,7 +86,7 @@ class StopGrid:
 
     def surroundings(self) -> DataFrame:
         """Per ``position``, each ``place`` in reach: a whole cell or else a single position."""
-        cells = lookup(self._positions(), self.cell_pairs.where("wholly"), ["feed_id", "cell"])
+        cells = lookup(self._positions(), self.cell_pairs.where("wholly"), _CELL)
         positions = self._close_positions(self.cell_pairs, "inner")
         return cells.selectExpr("feed_id", "position", "near_cell AS place").union(
             positions.select("feed_id", "position", "to_position")
@@ -91,22 +100,34 @@ class StopGrid:
         return self.stops.select("feed_id", "cell", "position", *AXES).distinct()
 
     def _close_positions(self, pairs: DataFrame, how: str) -> DataFrame:
-        """Join the positions within reach in those ``pairs`` that the boxes leave undecided."""
+        """Join the positions within reach in those ``pairs`` that the boxes leave undecided.
+
+        The positions that look into a crowded cell are split over its tiles.
+        """
         positions = self._positions()
         limit = f"{self.reach**2}D"
         to_box = _squared("greatest(0, near_low_{0} - {0}, {0} - near_high_{0})")
-        origins = lookup(positions, pairs.where("NOT wholly"), ["feed_id", "cell"])
-        targets = positions.toDF(*(f"to_{name}" for name in positions.columns))
+        origins = lookup(positions, pairs.where("NOT wholly"), _CELL).select(
+            "*", *named(tile="pmod(xxhash64(position), near_tiles)")
+        )
+        own = self.cell_pairs.where("cell = near_cell").select(*_CELL, "near_tiles")
+        targets = lookup(positions, own, _CELL).selectExpr(
+            *(f"{name} AS to_{name}" for name in positions.columns),
+            "explode(sequence(0L, near_tiles - 1)) AS to_tile",
+        )
         close = f"{_squared('{0} - to_{0}')} <= {limit}"
-        return origins.where(f"{to_box} <= {limit}").join(
-            targets, F.expr(f"feed_id = to_feed_id AND near_cell = to_cell AND {close}"), how
+        keys = "feed_id = to_feed_id AND near_cell = to_cell AND tile = to_tile"
+        spread = origins.where(f"{to_box} <= {limit}").repartition(
+            task_count(self.stops), "feed_id", "near_cell", "tile"
         )
+        return spread.join(targets, F.expr(f"{keys} AND {close}"), how)
 
 
 def _cell_pairs(points: DataFrame, reach: float, side: float) -> DataFrame:
     boxes = points.groupBy("feed_id", "cell").agg(
         *named(**{f"low_{axis}": f"min({axis})" for axis in AXES}),
         *named(**{f"high_{axis}": f"max({axis})" for axis in AXES}),
+        *named(tiles=f"ceil(count(*) / {_STOPS_PER_TILE})"),
     )
     # A box is filed under the block of its low corner, and looks into at most two blocks per axis.
     block = f"{4 * reach}D"

@@ -11,6 +11,7 @@ from routebook.operators.services import monday_visits
 from routebook.operators.sets import distinct_sets
 from routebook.operators.skew import lookup, top_rows
 from routebook.schemas import FEED, STOP
+from routebook.workspace import materialize
 
 
 def _service(visits: DataFrame, keys: list[str], **more: str) -> DataFrame:
@@ -41,14 +42,23 @@ def walkable_service(
 ) -> DataFrame:
     """Per placed stop, the stops and the distinct Monday trips and routes within ``metres``.
 
-    Stops with the same neighbours, such as the platforms of one station, are counted once.
+    Stops with the same neighbours, such as the platforms of one station, are counted once. So are
+    trips, or routes, with the same stops: they meet the neighbourhoods as one weighted row.
     """
     grid = StopGrid.of(stops, metres)
     areas = distinct_sets(grid.surroundings(), FEED, ["position"], "place")
-    area = ["feed_id", "set_id"]
-    area_stops = lookup(areas.members, grid.places(), ["feed_id", "place"])
-    sizes = area_stops.groupBy(*area).agg(*named(nearby_stops="count(*)"))
-    served = _service(lookup(monday_visits(trips, calendar, stop_times), area_stops, STOP), area)
+    area, place = ["feed_id", "set_id"], ["feed_id", "place"]
+    members = materialize(areas.members.drop("size"))
+    sizes = lookup(members, grid.places().groupBy(*place).count(), place)
+    sizes = sizes.groupBy(*area).agg(*named(nearby_stops="sum(count)"))
+    calls = lookup(_stop_sets(monday_visits(trips, calendar, stop_times)), grid.places(), STOP)
+    served = (
+        lookup(members, calls.drop("stop_id").distinct(), place)
+        .drop("place")
+        .distinct()
+        .groupBy(*area)
+        .agg(*named(trips="sum(trips)", routes="sum(routes)"))
+    )
     return (
         lookup(grid.stops, areas.owners, ["feed_id", "position"])
         .transform(lookup, sizes.join(served, area, "left").fillna(0), area)
@@ -56,6 +66,18 @@ def walkable_service(
     )
 
 
+def _stop_sets(visits: DataFrame) -> DataFrame:
+    """The stops of each distinct ``stop_set``, with how many ``trips`` and ``routes`` have it."""
+    owners = "stack(2, true, trip_id, false, route_id) AS (is_trip, owner)"
+    memberships = visits.selectExpr(*STOP, owners).where("owner IS NOT NULL").distinct()
+    sets = distinct_sets(memberships, FEED, ["is_trip", "owner"], "stop_id")
+    weights = sets.owners.groupBy("feed_id", "set_id").agg(
+        *named(trips="count_if(is_trip)", routes="count_if(NOT is_trip)")
+    )
+    weighted = lookup(sets.members, weights, ["feed_id", "set_id"])
+    return weighted.selectExpr(*STOP, "set_id AS stop_set", "trips", "routes")
+
+
 def station_service(
     trips: DataFrame, calendar: DataFrame, stop_times: DataFrame, stops: DataFrame
 ) -> DataFrame:

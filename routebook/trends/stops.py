@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import named
 from routebook.functions.geography import great_circle_metres
-from routebook.operators.proximity import placed_stops
+from routebook.operators.proximity import latest_stops
 from routebook.operators.services import trips_on
 from routebook.operators.skew import lookup
 from routebook.operators.snapshots import earlier, in_comparisons, later
@@ -38,24 +38,25 @@ def stop_service_changes(
 
 
 def stop_map_changes(feeds: DataFrame, stops: DataFrame, min_metres: float = 25) -> DataFrame:
-    """The placed stops ``added``, ``removed``, ``moved`` or ``renamed`` since the last snapshot.
+    """The stops ``added``, ``removed``, ``moved``, ``renamed`` or ``moved and renamed``.
 
     Every comparison of stops over time assumes that an id keeps its meaning. One that moved by
-    ``min_metres`` or more may not have.
+    ``min_metres`` or more since the last snapshot may not have. A stop can only be seen to move
+    if it has a usable position both times.
     """
-    described = "struct(stop_lat, stop_lon, stop_name)"
-    moved = great_circle_metres("old", "new")
+    described = "struct(stop_lat, stop_lon, stop_name, is_placed)"
+    moved = f"if(old.is_placed AND new.is_placed, {great_circle_metres('old', 'new')}, NULL)"
     change = f"""CASE WHEN old IS NULL THEN 'added'
                       WHEN new IS NULL THEN 'removed'
-                      WHEN {moved} >= {min_metres} THEN 'moved'
-                      WHEN NOT old.stop_name <=> new.stop_name THEN 'renamed' END"""
+                      ELSE concat_ws(' and ', if({moved} >= {min_metres}, 'moved', NULL),
+                                     if(old.stop_name <=> new.stop_name, NULL, 'renamed')) END"""
     columns = named(
         name_before="old.stop_name", name_after="new.stop_name", moved_metres=moved, change=change
     )
     return (
-        in_comparisons(placed_stops(stops), feeds)
+        in_comparisons(latest_stops(stops), feeds)
         .groupBy(*_COMPARED_STOP)
         .agg(*named(old=earlier(described), new=later(described)))
         .select(*_COMPARED_STOP, *columns)
-        .where("change IS NOT NULL")
+        .where("change != ''")
     )

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from routebook.functions.clocks import BAND_EDGES, BANDS, CLOCK_MINUTES, time_band
 from routebook.functions.expressions import named
 from routebook.operators.skew import lookup
-from routebook.operators.trips import HEADWAY_GROUP, attach_trip_measures, trip_speed
-from routebook.schemas import ROUTE, SERVICE, TYPICAL_DAYS
+from routebook.operators.trips import HEADWAY_GROUP, trip_measures, trip_speed
+from routebook.schemas import ROUTE, SERVICE, TRIP, TYPICAL_DAYS
 
 ZERO_FILLED = ("probeg", "probeg_rt", "shape_dist_traveled", "shape_dist_traveled_rt")
 _MONDAY_BY_DIRECTION = {
@@ -36,14 +36,12 @@ def departure_slots(
     same Monday flag, even one that does not run on Saturdays; saved profiles are defined that
     way. ``basis="service_day"`` measures it against the previous Saturday trip.
     """
-    routed = trips.where("route_id IS NOT NULL").selectExpr(
-        *ROUTE,
-        "service_id",
-        "trip_id",
-        "if(direction_id IN (0, 1), direction_id, NULL) AS direction_id",
-    )
-    flagged = lookup(routed, _day_patterns(calendar, basis), SERVICE)
-    slots = _combine_by_minute(attach_trip_measures(flagged, stop_times))
+    direction = named(direction_id="if(direction_id IN (0, 1), direction_id, NULL)")
+    listed = trips.where("route_id IS NOT NULL").groupBy(*ROUTE, "service_id", "trip_id", *direction)
+    flagged = lookup(listed.count(), _day_patterns(calendar, basis), SERVICE)
+    # With repeated rows folded no trip is a hot key, so the measures are joined where they lie.
+    facts = flagged.join(trip_measures(stop_times), TRIP, "left")
+    slots = _combine_by_minute(facts.withColumn("copies", facts["copies"] * facts["count"]))
     return _add_spacing(slots).select("*", *named(band=time_band("dep_time", band_edges)))
 
 

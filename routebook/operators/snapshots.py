@@ -13,6 +13,7 @@ from routebook.schemas import FEED, PUBLISHER_DAY
 SNAPSHOT = [*PUBLISHER_DAY, "fetched_at", "feed_id"]
 COMPARISON = [*PUBLISHER_DAY, "previous_date"]
 MAX_LISTED_FEEDS = 1000
+MAX_BROADCAST_FEEDS = 2_000_000
 
 
 def snapshots(feeds: DataFrame) -> DataFrame:
@@ -38,18 +39,21 @@ def snapshot_chain(feeds: DataFrame) -> DataFrame:
 
 
 def narrow_to(feeds: DataFrame, *tables: DataFrame, key: str = "feed_id") -> list[DataFrame]:
-    """The tables with at least the rows of ``feeds``, by a filter that lets scans skip files.
+    """The rows of each table that belong to ``feeds``, by a filter that lets scans skip files.
 
-    Up to ``MAX_LISTED_FEEDS`` ids are listed. For more, only their range is used, which avoids
-    shuffling whole tables just to filter them; join the results to ``feeds`` to drop the rest.
+    Up to ``MAX_LISTED_FEEDS`` ids are listed. For more, their range goes into the scan and a
+    semi-join does the rest, without a shuffle if there are at most ``MAX_BROADCAST_FEEDS``.
     """
-    ids = [value for (value,) in feeds.select(key).distinct().take(MAX_LISTED_FEEDS + 1)]
-    if len(ids) > MAX_LISTED_FEEDS:
-        low, high = feeds.selectExpr(f"min({key})", f"max({key})").first()
-        condition = f"{key} BETWEEN {low} AND {high}"
-    else:
+    wanted = feeds.select(key).distinct()
+    ids = [value for (value,) in wanted.take(MAX_LISTED_FEEDS + 1)]
+    if len(ids) <= MAX_LISTED_FEEDS:
         condition = f"{key} IN ({', '.join(map(str, ids))})" if ids else "false"
-    return [table.where(condition) for table in tables]
+        return [table.where(condition) for table in tables]
+    low, high, count = wanted.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
+    if count <= MAX_BROADCAST_FEEDS:
+        wanted = wanted.hint("broadcast")
+    in_range = f"{key} BETWEEN {low} AND {high}"
+    return [lookup(table.where(in_range), wanted, [key], "left_semi") for table in tables]
 
 
 def in_snapshots(rows: DataFrame, feeds: DataFrame) -> DataFrame:

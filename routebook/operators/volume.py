@@ -32,25 +32,34 @@ def classify_direction(trips: DataFrame) -> DataFrame:
     return trips.select("*", *named(is_outbound="direction_id <=> 0"))
 
 
+def trips_per_service(trips: DataFrame) -> DataFrame:
+    """The number of ``trips`` of each route, service and direction.
+
+    Counting first means that only these few rows are shuffled to meet the calendar.
+    """
+    routed = trips.where("route_id IS NOT NULL")
+    return routed.groupBy(*ROUTE, "service_id", "direction_id").agg(*named(trips="count(*)"))
+
+
 def count_trips_by_direction(trips: DataFrame, services: DataFrame) -> DataFrame:
     """Per route, the ``outbound`` and ``inbound`` trips of the given distinct services.
 
     A route whose trips all belong to other services gets zeros.
     """
-    marked = lookup(trips, services.withColumn("runs", F.lit(True)), SERVICE, "left")
+    running = services.withColumn("runs", F.lit(True))
     return (
-        classify_direction(marked.where("route_id IS NOT NULL"))
+        classify_direction(lookup(trips_per_service(trips), running, SERVICE, "left"))
         .groupBy(*ROUTE)
         .agg(
             *named(
-                outbound="count_if(runs AND is_outbound)",
-                inbound="count_if(runs AND NOT is_outbound)",
+                outbound="sum(if(runs AND is_outbound, trips, 0))",
+                inbound="sum(if(runs AND NOT is_outbound, trips, 0))",
             )
         )
     )
 
 
-def day_counts(flags: Sequence[str] = TYPICAL_DAYS) -> list[Column]:
+def day_counts(flags: Sequence[str]) -> list[Column]:
     """The four aggregates of ``DAY_COUNTS``, from a column of Monday and of Saturday ``flags``."""
     return named(
         **{
@@ -63,8 +72,8 @@ def day_counts(flags: Sequence[str] = TYPICAL_DAYS) -> list[Column]:
 
 def count_trips_by_day(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per route, the sum of the Monday and Saturday flags of its trips in each direction."""
-    flagged = attach_service_days(trips.where("route_id IS NOT NULL"), summed_flags(calendar))
-    return flagged.groupBy(*ROUTE).agg(*day_counts())
+    flagged = attach_service_days(trips_per_service(trips), summed_flags(calendar))
+    return flagged.groupBy(*ROUTE).agg(*day_counts([f"{day} * trips" for day in TYPICAL_DAYS]))
 
 
 def attach_trip_counts(routes: DataFrame, counts: DataFrame) -> DataFrame:
@@ -91,9 +100,9 @@ def route_volumes(
 
     The totals cover directions 0 and 1, as in the service volume report.
     """
-    totals = {f"{day}_total": f"sum({day})" for day in days}
+    totals = {f"{day}_total": f"sum({day} * trips)" for day in days}
     counts = (
-        attach_service_days(directed(trips), summed_flags(calendar, days), days)
+        attach_service_days(trips_per_service(directed(trips)), summed_flags(calendar, days), days)
         .groupBy(*ROUTE)
         .agg(*named(**totals))
     )

@@ -62,9 +62,8 @@ class Backfill:
         """Write ``report`` for ``feeds``, in place of any rows they already have."""
         dated = feeds.selectExpr("feed_id", "snapshot_date", f"{_MONTH} AS snapshot_month")
         rows = lookup(_compute(report, feeds, tables), dated, FEED)
-        StoredTable(self.spark, f"{self.folder}/{report}", rows.schema, "snapshot_month").rewrite(
-            dated, lambda stored: lookup(stored, dated, FEED, "left_anti").unionByName(rows)
-        )
+        table = StoredTable(self.spark, f"{self.folder}/{report}", rows.schema, "snapshot_month")
+        table.replace_feeds(dated, rows)
 
     def record(self, report: str, feeds: DataFrame, run_no: int) -> None:
         """Add ``report`` for ``feeds`` to the ledger."""

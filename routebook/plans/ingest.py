@@ -101,5 +101,4 @@ def _unseen(archives: DataFrame, seen: DataFrame) -> DataFrame | None:
     if ids.isEmpty():
         return None
     # Ids are compared first, so that the content of old archives is mostly never read.
-    archives, seen = narrow_to(ids, archives, seen, key="archive_id")
-    return archives.join(seen, "archive_id", "left_anti")
+    return narrow_to(ids, archives, key="archive_id")[0]

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from routebook.functions.expressions import quoted
 from routebook.operators.columns import stamp_snapshot
 from routebook.operators.skew import lookup, task_count
+from routebook.schemas import FEED
 from routebook.workspace import exists, hadoop_path, mark, marked_subfolders, materialize, run_id
 
 # Partition columns for tables that have no natural one. Neighbouring ids share a bucket, so a
@@ -21,6 +22,10 @@ PUBLISHER_BUCKET = "int(pmod(publisher_id DIV 32, 65536)) AS bucket"
 # Up to this many partitions are opened by name, which saves listing the files of all others.
 _MAX_NAMED_PARTITIONS = 1000
 
+# A partition weighs its bytes plus this much for each file. A light one is not worth combining.
+_BYTES_PER_OPENING = 1 << 20
+_LIGHT_PARTITION = 16 << 20
+
 Update = Callable[[DataFrame], DataFrame]
 
 
@@ -55,8 +60,17 @@ def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
 
 
 def write_snapshot(report: DataFrame, path: str, day: DataFrame | date | None = None) -> None:
-    """Save a report under its date, as ``stamp_snapshot`` finds it. A rerun replaces that day."""
-    overwrite_partitions(materialize(stamp_snapshot(report, day)), path, "snapshot_date")
+    """Save a report under its date, as ``stamp_snapshot`` finds it.
+
+    With one date, a rerun replaces that day. With a ``feeds`` table, it replaces the rows of
+    those feeds alone, and rows of feeds that the table does not list are not saved.
+    """
+    rows = stamp_snapshot(report, day)
+    if not isinstance(day, DataFrame):
+        overwrite_partitions(materialize(rows), path, "snapshot_date")
+        return
+    table = StoredTable(report.sparkSession, path, rows.schema, "snapshot_date")
+    table.replace_feeds(day, rows.where("snapshot_date IS NOT NULL"))
 
 
 @dataclass(frozen=True)
@@ -77,8 +91,7 @@ class StoredTable:
         """The rows stored now, in all partitions or in the listed ones."""
         few = partitions is not None and len(partitions) <= _MAX_NAMED_PARTITIONS
         values = "{" + ",".join(map(str, partitions)) + "}" if few else "*"
-        folders = f"{self.path}/{self.partition}={values}"
-        rows = read_if_present(self.spark, folders, self.schema, basePath=self.path)
+        rows = read_if_present(self.spark, self._folder(values), self.schema, basePath=self.path)
         return rows if few or not partitions else rows.where(rows[self.partition].isin(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list:
@@ -86,17 +99,17 @@ class StoredTable:
         return [value for (value,) in rows.select(self.partition).distinct().collect()]
 
     def replace(self, partitions: list, update: Update) -> None:
-        """Replace the listed partitions by ``update`` of their stored rows.
-
-        A partition is only replaced if it still has a row afterwards, so tables record an
-        absence with a marker row rather than with no row.
-        """
+        """Replace the listed partitions by ``update`` of their stored rows, which may be none."""
         self.recover()
         if not partitions:
             return
         made = f"{self.path}/_pending/{run_id()}"
         stored = self.read(partitions)
         update(stored).selectExpr(*map(quoted, stored.columns)).write.parquet(made)
+        if not stored.isEmpty():
+            filled = self.partitions_of(self.spark.read.schema(self.schema).parquet(made))
+            for value in set(partitions) - set(filled):
+                mark(self.spark, f"{made}/_emptied/{value}", "_EMPTY")
         mark(self.spark, made, "_READY")
         self._apply(made)
         file_system, path = hadoop_path(self.spark, made)
@@ -119,6 +132,30 @@ class StoredTable:
             rows, lambda stored: lookup(stored, rows, keys, "left_anti").unionByName(rows)
         )
 
+    def replace_feeds(self, feeds: DataFrame, rows: DataFrame) -> list:
+        """``rewrite`` with ``rows`` in place of all stored rows of ``feeds``, and of no others."""
+        return self.rewrite(
+            feeds, lambda stored: lookup(stored, feeds, FEED, "left_anti").unionByName(rows)
+        )
+
+    def accumulate(self, rows: DataFrame, combine: Update) -> None:
+        """Append stored ``rows``, for a table whose readers ``combine`` the rows of a key anyway.
+
+        A partition is only rewritten, combined, once it has doubled since that last happened. So
+        the cost over time follows the rows added rather than the rows stored.
+        """
+        self.recover()
+        rows.hint("rebalance", self.partition).write.parquet(self.path, "append", self.partition)
+
+        def has_doubled(partition) -> bool:
+            noted = marked_subfolders(self.spark, f"{self._folder(partition)}/_weight", "_NOTED")
+            return self._weight(partition) > 2 * max([_LIGHT_PARTITION, *map(int, noted)])
+
+        due = list(filter(has_doubled, self.partitions_of(rows)))
+        self.replace(due, combine)
+        for partition in due:
+            mark(self.spark, f"{self._folder(partition)}/_weight/{self._weight(partition)}", "_NOTED")
+
     def recover(self) -> None:
         """Finish an update that was interrupted while its partitions were being swapped."""
         pending = f"{self.path}/_pending"
@@ -129,4 +166,16 @@ class StoredTable:
     def _apply(self, pending: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(pending)
         overwrite_partitions(rows, self.path, self.partition)
+        # Spark replaces only the partitions that still have rows.
+        for value in marked_subfolders(self.spark, f"{pending}/_emptied", "_EMPTY"):
+            nothing = rows.drop(self.partition).limit(0)
+            nothing.write.parquet(self._folder(value), mode="overwrite")
         mark(self.spark, pending, "_APPLIED")
+
+    def _folder(self, partition) -> str:
+        return f"{self.path}/{self.partition}={partition}"
+
+    def _weight(self, partition) -> int:
+        file_system, folder = hadoop_path(self.spark, self._folder(partition))
+        summary = file_system.getContentSummary(folder)
+        return summary.getLength() + _BYTES_PER_OPENING * summary.getFileCount()

@@ -67,6 +67,7 @@ class TripMeasures(StreamJob):
 
     The stored table is the only state. Sequence numbers seen are kept as bits, 64 to a row, and
     everything else as a minimum or maximum, so a stop time that comes twice changes nothing.
+    A batch therefore upserts by appending, and a trip's rows are merged on reading and compacting.
     """
 
     source = "stop_times"
@@ -93,7 +94,7 @@ class TripMeasures(StreamJob):
         )
         stops = timed_stops(batch.where("trip_id IS NOT NULL"))
         changes = combine(stops.selectExpr("*", FEED_BUCKET).select("*", *sequence_bit))
-        self._stored.merge(materialize(changes), combine)
+        self._stored.accumulate(materialize(changes), combine)
 
     def read(self) -> DataFrame:
         measures = (

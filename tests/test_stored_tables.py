@@ -1,9 +1,11 @@
 """Tables that are maintained over many loads: order, repeats and interruptions must not matter."""
 
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from routebook.definitions import definition
 from routebook.operators.snapshots import narrow_to
@@ -13,7 +15,7 @@ from routebook.plans.route_versions import RouteVersions
 from routebook.quality.stop_times import clean_stop_times
 from routebook.sinks.tables import StoredTable, write_snapshot
 from routebook.sources.tables import Timetables, read_table, read_tables
-from tests.builders import Timetable, frame, stored_rows, write_tables
+from tests.builders import Timetable, download, frame, stored_rows, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -28,6 +30,24 @@ def test_snapshot_rerun_replaces_only_its_day(spark, tmp_path):
     assert_same_rows(saved, [(4, 0), (5, 0), (5, 1)])
 
 
+def test_snapshot_rerun_of_a_feed_leaves_the_others_of_its_day(spark, tmp_path):
+    fetches = [download(feed_id=1), download(2, feed_id=2), download(day=5, feed_id=3)]
+    for rerun, rows in (("1, 2, 3", [(1, "old"), (2, "old"), (3, "old")]), ("1, 3", [(1, "new")])):
+        feeds = frame(spark, "feeds", fetches).where(f"feed_id IN ({rerun})")
+        write_snapshot(spark.createDataFrame(rows, ["feed_id", "note"]), str(tmp_path), feeds)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("snapshot_date"), [(1, "new"), (2, "old")])
+
+
+def test_small_additions_leave_stored_files_alone_until_they_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("routebook.sinks.tables._LIGHT_PARTITION", 2 << 20)
+    table, history = StoredTable(spark, str(tmp_path), "id int, part int", "part"), []
+    for value in (1, 2, 1, 2, 3):
+        table.accumulate(spark.createDataFrame([(value, 0)], table.schema), lambda rows: rows.distinct())
+        history.append(data_files(tmp_path))
+    assert list(map(len, history)) == [1, 2, 3, 1, 2] and history[0] < history[1] < history[2]
+    assert_same_rows(table.read(), [(1, 0), (2, 0), (3, 0)])
+
+
 def test_update_that_dies_while_swapping_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     schema = "id int, value string, part int"
     table = StoredTable(spark, str(tmp_path), schema, "part")
@@ -65,12 +85,24 @@ def test_overlapping_loads_in_any_order(spark, awkward, tmp_path, monkeypatch, s
     assert data_files(tmp_path) == before
 
 
-@pytest.mark.parametrize(("most_listed", "kept"), [(3, [2, 3, 5]), (2, [2, 3, 4, 5])])
-def test_narrowing_lists_few_feeds_and_spans_many(spark, monkeypatch, most_listed, kept):
+@pytest.mark.parametrize(("most_listed", "most_broadcast"), [(3, 0), (2, 3), (2, 2)])
+def test_narrowing_keeps_just_the_wanted_feeds(spark, monkeypatch, most_listed, most_broadcast):
     monkeypatch.setattr("routebook.operators.snapshots.MAX_LISTED_FEEDS", most_listed)
+    monkeypatch.setattr("routebook.operators.snapshots.MAX_BROADCAST_FEEDS", most_broadcast)
     table = spark.range(9).toDF("feed_id")
     (narrowed,) = narrow_to(table.where("feed_id IN (2, 3, 5)"), table)
-    assert_same_rows(narrowed, zip(kept))
+    assert_same_rows(narrowed, zip([2, 3, 5]))
+
+
+def test_backfill_step_measures_only_its_own_feeds_among_interleaved_ones(spark, tmp_path):
+    built = Timetable()
+    for feed_id in range(2200):
+        built.feed(feed_id).route("a").trip("a", "xy")
+    tables = Timetables.read(spark, write_tables(tmp_path / "tables", built.tables))
+    tripwire = F.expr("if(feed_id % 2 = 0, shape_dist_traveled, raise_error('another feed'))")
+    tables = replace(tables, stop_times=tables.stop_times.withColumn("shape_dist_traveled", tripwire))
+    Backfill(spark, str(tmp_path)).store("profile", tables.feeds.where("feed_id % 2 = 0"), tables)
+    assert spark.read.parquet(str(tmp_path / "profile")).where("km_day = 1").count() == 1100
 
 
 def test_later_fetch_without_routes_empties_its_day_for_good(spark, tmp_path):

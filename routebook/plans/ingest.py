@@ -1,13 +1,11 @@
 """Unpack archives once into typed tables that all later jobs can share."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.operators.skew import lookup
 from routebook.operators.snapshots import narrow_to
 from routebook.schemas import FEED, FEED_FILES, TABLES, ddl
-from routebook.sinks.tables import read_if_present
+from routebook.sinks.tables import Loads, read_if_present
 from routebook.sources.archives import (
     FAULT_COLUMNS,
     NEEDED_COLUMNS,
@@ -16,55 +14,38 @@ from routebook.sources.archives import (
     typed_members,
     unpack,
 )
-from routebook.workspace import (
-    mark,
-    marked_subfolders,
-    materialize,
-    run_id,
-    side_by_side,
-    write_tables,
-)
+from routebook.workspace import materialize, side_by_side
 
 
-@dataclass(frozen=True)
 class ArchiveStore:
     """``calendar``, ``routes``, ``trips`` and ``stop_times`` of all archives loaded so far.
 
-    Each load writes its four tables and its verdicts to a new subfolder, and marks that folder
-    last. Readers see marked folders only, so an archive is in all four tables or in none.
+    An archive is in all four tables or in none.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self._loads = Loads(spark, folder)
 
     def load(self, archives: DataFrame) -> None:
         """Add the archives that the store has not seen yet, whether accepted or refused."""
         new = _unseen(archives, self.verdicts())
         if new is None:
             return
-        target = f"{self.folder}/{run_id()}"
         with unpack(new, typed_members(*NEEDED_COLUMNS, all_columns=True)) as unpacked:
             verdicts = unpacked.verdicts
-            tables = {**unpacked.tables, "verdicts": verdicts, "quarantine": faults(verdicts)}
-            write_tables(self.spark, tables, target)
-        mark(self.spark, target, "_LOADED")
+            self._loads.add(**unpacked.tables, verdicts=verdicts, quarantine=faults(verdicts))
 
     def table(self, name: str) -> DataFrame:
         """One of the four tables, with ``archive_id`` and ``row_no`` first."""
-        return self._read(name, f"archive_id bigint, row_no bigint, {ddl(FEED_FILES[name])}")
+        return self._loads.read(name, f"archive_id bigint, row_no bigint, {ddl(FEED_FILES[name])}")
 
     def verdicts(self) -> DataFrame:
         """The status and record count of every member of every archive seen."""
-        return self._read("verdicts", ddl(VERDICT_COLUMNS))
+        return self._loads.read("verdicts", ddl(VERDICT_COLUMNS))
 
     def quarantine(self) -> DataFrame:
         """The refused archives, with each member at fault and the reason."""
-        return self._read("quarantine", ddl(FAULT_COLUMNS))
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        loads = marked_subfolders(self.spark, self.folder, "_LOADED")
-        paths = [f"{self.folder}/{load}/{name}" for load in loads]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._loads.read("quarantine", ddl(FAULT_COLUMNS))
 
 
 def add_feeds(archives: DataFrame, folder: str) -> DataFrame:

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.plans import exports
 from routebook.plans.backfill import Backfill
+from routebook.plans.departures import DepartureEvents
 from routebook.plans.history import ReportHistory
 from routebook.plans.ingest import ArchiveStore
+from routebook.plans.publishing import CleanArchives
 from routebook.plans.route_attributes import AttributeStore, attribute_schemas
 from routebook.plans.route_versions import RouteVersions
+from routebook.plans.timetable_store import TimetableStore
+from routebook.schemas import FEED_FILES
 from routebook.sources.tables import Timetables, read_table, read_tables
 from routebook.workspace import new_folder
 
@@ -98,6 +102,32 @@ def route_versions_merge(spark: SparkSession, folder: str) -> DataFrame:
     return versions.read()
 
 
+def timetable_history_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each distinct trip timetable once, check that nothing is lost, and list their reuse."""
+    feeds, stop_times = read_tables(spark, folder, "feeds", "stop_times")
+    store = TimetableStore(spark, new_folder(spark, "timetables"))
+    first, second = _even_and_odd(feeds, "feed_id")
+    for load in (first, second, second):
+        store.load(load, stop_times)
+    store.verify(stop_times)
+    return store.reuse()
+
+
+def stop_departure_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every dated departure from every stop in each feed's coming week."""
+    names = ("feeds", "calendar", "calendar_dates", "trips", "stop_times", "frequencies")
+    events = DepartureEvents(spark, new_folder(spark, "departures"))
+    events.store(*read_tables(spark, folder, *names))
+    return events.read()
+
+
+def clean_feed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every feed as a consistent ZIP archive, and count the records in the archives."""
+    archives = CleanArchives(spark, new_folder(spark, "clean-feeds"))
+    archives.publish({name: read_table(spark, folder, name) for name in FEED_FILES})
+    return archives.contents()
+
+
 def report_backfill_resume(
     spark: SparkSession, folder: str, stop_at: date = date(2024, 4, 1)
 ) -> DataFrame:

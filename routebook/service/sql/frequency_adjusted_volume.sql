@@ -1,17 +1,6 @@
--- uses: monday_trips
-WITH clocks AS (
-  SELECT *,
-         regexp_extract(start_time, '^ *([0-9]{1,2}):([0-9]{2})', ['h', 'm']) AS a,
-         regexp_extract(end_time, '^ *([0-9]{1,2}):([0-9]{2})', ['h', 'm']) AS b
-  FROM frequencies
-  WHERE headway_secs > 0
-), departures AS (
-  SELECT feed_id, trip_id,
-         unnest(range(3600 * TRY_CAST(a.h AS INT) + 60 * TRY_CAST(a.m AS INT),
-                      3600 * TRY_CAST(b.h AS INT) + 60 * TRY_CAST(b.m AS INT), headway_secs)) AS moment
-  FROM clocks
-), templates AS (
-  SELECT feed_id, trip_id, count(DISTINCT moment) AS n FROM departures GROUP BY feed_id, trip_id
+-- uses: monday_trips, template_runs
+WITH templates AS (
+  SELECT feed_id, trip_id, count(*) AS n FROM template_runs GROUP BY feed_id, trip_id
 )
 SELECT feed_id, route_id, count(*) AS listed_trips, count(n) AS template_trips,
        sum(coalesce(n, 1))::BIGINT AS runs

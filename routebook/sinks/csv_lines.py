@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from routebook.functions.numbers import finite
 from routebook.operators.skew import has_hot_group
@@ -27,8 +27,8 @@ def csv_line(types: Mapping[str, str], separator: str = ",", line_end: str = "\n
     return f"concat_ws({separator}, {', '.join(fields)}) || {line_end}"
 
 
-def in_file_order(lines: DataFrame, tasks: int) -> DataFrame:
-    """Give each ``file`` to one task, with its ``text`` sorted by ``place``.
+def in_file_order(lines: DataFrame, tasks: int, together: Column | str = "file") -> DataFrame:
+    """Give the files that belong ``together`` to one task, each ``text`` sorted by ``place``.
 
     ``records`` says how many records a row stands for. If a file is too long for one task to
     sort, all tasks first sort a range each, and its own task only puts those in order.
@@ -38,7 +38,7 @@ def in_file_order(lines: DataFrame, tasks: int) -> DataFrame:
         ranges = ranges.sortWithinPartitions("file", "place").select("file", "text", "records")
         joined = ranges.mapInArrow(_joined_runs, ranges.schema)
         lines = joined.selectExpr("*", "monotonically_increasing_id() AS place")
-    ordered = lines.repartition(tasks, "file").sortWithinPartitions("file", "place")
+    ordered = lines.repartition(tasks, together).sortWithinPartitions("file", "place")
     return ordered.select("file", "text", "records")
 
 

@@ -12,7 +12,15 @@ from routebook.functions.expressions import quoted
 from routebook.operators.columns import stamp_snapshot
 from routebook.operators.skew import lookup, task_count
 from routebook.schemas import FEED
-from routebook.workspace import exists, hadoop_path, mark, marked_subfolders, materialize, run_id
+from routebook.workspace import (
+    exists,
+    hadoop_path,
+    mark,
+    marked_subfolders,
+    materialize,
+    run_id,
+    write_tables,
+)
 
 # Partition columns for tables that have no natural one. Neighbouring ids share a bucket, so a
 # growing table gets more buckets rather than larger ones, and a batch of new feeds touches few.
@@ -73,6 +81,29 @@ def write_snapshot(report: DataFrame, path: str, day: DataFrame | date | None =
     table.replace_feeds(day, rows.where("snapshot_date IS NOT NULL"))
 
 
+@dataclass(frozen=True)
+class Loads:
+    """Several tables that only grow, and always together.
+
+    Each load goes to a new subfolder, which is marked last. Readers see marked folders only.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def add(self, **tables: DataFrame) -> None:
+        """Add rows to all the named tables or, if interrupted, to none."""
+        target = f"{self.folder}/{run_id()}"
+        write_tables(self.spark, tables, target)
+        mark(self.spark, target, "_LOADED")
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """The rows of one table from all finished loads."""
+        loads = marked_subfolders(self.spark, self.folder, "_LOADED")
+        paths = [f"{self.folder}/{load}/{name}" for load in loads]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """An ordinary partitioned Parquet table with one writer at a time.

@@ -171,7 +171,7 @@ def test_store_holds_each_accepted_archive_once(spark, archives, archive_rows, t
 def test_unfinished_load_is_invisible_and_done_again(spark, archives, tmp_path, monkeypatch):
     store, one = ArchiveStore(spark, str(tmp_path)), archives.where("archive_id = -1")
     with monkeypatch.context() as patch:
-        patch.setattr("routebook.plans.ingest.mark", lambda *_: None)
+        patch.setattr("routebook.sinks.tables.mark", lambda *_: None)
         store.load(one)
     assert store.table("routes").count() == 0
     store.load(one)

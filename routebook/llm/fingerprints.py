@@ -62,7 +62,8 @@ def merge_groups(docs: DataFrame, keys: Sequence[str] = (), scale: int = SCALE)
 
     Rows rather than arrays, so that a group may be of any size. Null keys form a group.
     """
-    return docs.select(*keys, F.explode(fingerprint("text", scale)).alias("shingle_hash")).distinct()
+    hashes = F.explode(fingerprint("text", scale)).alias("shingle_hash")
+    return docs.select(*keys, hashes).distinct()
 
 
 def containment_in(docs: DataFrame, merged: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -71,10 +72,10 @@ def containment_in(docs: DataFrame, merged: DataFrame, scale: int = SCALE) -> Da
     It is null for a document whose own fingerprint is empty. Rows with the same id, or with
     none, count as one document. Other columns are ignored.
     """
-    hashes = docs.select("doc_id", F.explode_outer(fingerprint("text", scale)).alias("shingle_hash"))
+    hashes = F.explode_outer(fingerprint("text", scale)).alias("shingle_hash")
     known = merged.select("shingle_hash", F.lit(True).alias("found"))
     return (
-        lookup(hashes.distinct(), known, ["shingle_hash"], "left")
+        lookup(docs.select("doc_id", hashes).distinct(), known, ["shingle_hash"], "left")
         .groupBy("doc_id")
         .agg(F.try_divide(F.count("found"), F.count("shingle_hash")).alias("containment"))
     )

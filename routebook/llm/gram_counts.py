@@ -171,4 +171,5 @@ def _packed(counts: np.ndarray, cuts: np.ndarray) -> tuple[list[int], list[bytes
 
 def _unpacked(rows: pa.Table) -> np.ndarray:
     parts = zip(rows["counts"].to_pylist(), rows["size"].to_pylist())
-    return np.frombuffer(b"".join(pa.decompress(data, 8 * n, "zstd") for data, n in parts), np.int64)
+    plain = b"".join(pa.decompress(data, 8 * size, "zstd") for data, size in parts)
+    return np.frombuffer(plain, np.int64)

@@ -51,9 +51,9 @@ def resample(
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     noisy = docs.select("doc_id", "text", (-F.log(-F.log(uniform))).alias("gumbel"))
     weighed = materialize(
-        add_columns(noisy, ["text"], weigh, "n_grams long, log_weight double").selectExpr(
-            "doc_id", "n_grams", "log_weight", "if(n_grams > 0, log_weight + gumbel, NULL) sample_key"
-        )
+        add_columns(noisy, ["text"], weigh, "n_grams long, log_weight double")
+        .withColumn("sample_key", F.expr("if(n_grams > 0, log_weight + gumbel, NULL)"))
+        .drop("text", "gumbel")
     )
     keys = weighed.select("sample_key").dropna()
     rows = keys.count()

@@ -144,8 +144,8 @@ def _links(
 ) -> DataFrame:
     """Enough confirmed links ``a``-``b`` between nodes to connect every group."""
     banded = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
-    shared = banded.groupBy("bucket").agg(*named(hub="min(node)", size="count(*)")).where("size > 1")
-    members = folder.settle(lookup(banded, shared.drop("size"), ["bucket"]))
+    buckets = banded.groupBy("bucket").agg(*named(hub="min(node)", size="count(*)"))
+    members = folder.settle(lookup(banded, buckets.where("size > 1").drop("size"), ["bucket"]))
     candidates = nodes.select("node", *_ROW).join(members, "node", "left_semi")
     sets = folder.settle(_full_sets(lookup(texts, candidates, _ROW), likeness))
 

@@ -105,7 +105,7 @@ def _matches(passages: DataFrame, reference: str, min_words: int, sharding: Shar
 
 def _automata(passages: pa.Table) -> dict[int, SuffixAutomaton]:
     reference, shards = passages.filter(passages["left"]).sort_by("doc_id"), {}
-    for cell, doc_id, text in zip(*reference.select(["cell", "doc_id", "text"]).to_pydict().values()):
+    for cell, doc_id, text in _rows(reference, "cell", "doc_id", "text"):
         shards.setdefault(cell, []).append((doc_id, text.split()))
     return {cell: SuffixAutomaton.of(shard) for cell, shard in shards.items()}
 
@@ -115,9 +115,7 @@ def _stream(
 ) -> np.ndarray:
     """The columns of ``_MATCHES`` for the maximal matches of each passage in its shard."""
     found = []
-    for doc_id, digest, offset, cell, text in zip(
-        *passages.select([*PLACE, "cell", "text"]).to_pydict().values()
-    ):
+    for doc_id, digest, offset, cell, text in _rows(passages, *PLACE, "cell", "text"):
         if cell in automata:
             lengths = np.array(automata[cell].matching_statistics(text.split(), before=doc_id))
             maximal = (lengths >= min_words) & (np.diff(lengths, append=0) <= 0)
@@ -126,6 +124,10 @@ def _stream(
     return np.array(found, np.int64).reshape(-1, 4).T
 
 
+def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_pylist() for name in names))
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
     """Each text without its sorted spans of words, or null if it has none; and the two counts."""
     words = Words.of(texts)

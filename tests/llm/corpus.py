@@ -28,7 +28,9 @@ def words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
 
 def prose(rng: random.Random, lang: str, count: int) -> str:
     """Words built from the syllables of a language."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(count))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(count)
+    )
 
 
 def edited(rng: random.Random, original: list[str], edits: int) -> list[str]:

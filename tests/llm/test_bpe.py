@@ -47,7 +47,9 @@ def test_ids_do_not_depend_on_how_the_text_arrives(library, encoder, text, step)
 @pytest.mark.parametrize("alphabet", ["a", "-=", "ÃÂ", "etaoinsh", "0123456789", " \n", "中é"])
 def test_state_stays_bounded_within_an_endless_piece(library, vocabulary, encoder, alphabet):
     rng = random.Random(1)
-    text = alphabet * 300 + "".join(rng.choice(alphabet) * rng.choice([1, 1, 70]) for _ in range(300))
+    text = alphabet * 300 + "".join(
+        rng.choice(alphabet) * rng.choice([1, 1, 70]) for _ in range(300)
+    )
     fed = []
     for at in range(0, len(text), 333):
         fed.append(encoder.feed(text[at : at + 333]))

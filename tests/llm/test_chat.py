@@ -37,10 +37,14 @@ def test_no_text_or_role_breaks_out_of_its_turn(turns):
 
 def test_template_with_a_preamble_that_numbers_and_trims():
     def render(turns):
-        return "<s>" + "".join(f"{n}. {who}: {text.strip()};" for n, (who, text) in enumerate(turns))
+        return "<s>" + "".join(
+            f"{n}. {who}: {text.strip()};" for n, (who, text) in enumerate(turns)
+        )
 
     text, spans, rewritten = locate_turns([("q", " a "), ("a", "a: b;"), ("q", "")], render)
-    assert [text[span.start : span.end] for span in spans] == ["<s>0. q: a;", "1. a: a: b;;", "2. q: ;"]
+    assert [
+        text[span.start : span.end] for span in spans
+    ] == ["<s>0. q: a;", "1. a: a: b;;", "2. q: ;"]
     assert [text[span.text_start : span.text_end] for span in spans] == ["a", "a: b;", ""]
     assert not rewritten
 
@@ -71,7 +75,9 @@ def test_odd_rows(spark):
 
 def test_endless_conversation_is_cut_into_bounded_examples(spark):
     rows = [(1, turn, "assistant", f"{turn:02}") for turn in [*range(10), *[5] * 6]]
-    examples = sorted(format_conversations(spark.createDataFrame(rows, SCHEMA), part_turns=4).collect())
+    examples = sorted(
+        format_conversations(spark.createDataFrame(rows, SCHEMA), part_turns=4).collect()
+    )
     assert [len(example.spans) for example in examples] == [4, 4, 4, 2, 2]
     assert sum(map(masked, examples), []) == sorted(row[3] for row in rows)
 

@@ -50,7 +50,8 @@ class PlainModel:
         return sum(math.log10(np.average(row, weights=self.weights.get(b))) for b, row in events)
 
     def unigram_columns(self, text):
-        found, total = [self.counts[(), token] for _, token in self.tokens(text)], self.counts[(), None]
+        found = [self.counts[(), token] for _, token in self.tokens(text)]
+        total = self.counts[(), None]
         base = sum(math.log10((n + 0.1) / (total + 0.1 * (self.vocabulary + 1))) for n in found)
         return len(found), sum(map(bool, found)), total, base
 

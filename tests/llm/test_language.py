@@ -17,7 +17,9 @@ def labelled(spark):
     rng = random.Random(1)
     langs = ["en"] * 300 + ["de"] * 40 + ["ru"] * 5
     rows = [(n, prose(rng, lang, 60), lang) for n, lang in enumerate(langs)]
-    return documents(spark, [*rows, (0, None, "xx"), (0, "12", "xx"), (0, "a", None)], "lang string")
+    return documents(
+        spark, [*rows, (0, None, "xx"), (0, "12", "xx"), (0, "a", None)], "lang string"
+    )
 
 
 @pytest.fixture(scope="module")

@@ -53,7 +53,9 @@ def test_estimate_maximizes_the_likelihood_and_is_near_the_truth(own, other, sha
     assert found == pytest.approx(likeliest, abs=0.002)
 
 
-@pytest.mark.parametrize(("session", "percent", "tile"), [("spark", 85, 10**6), ("cramped", 80, 5000)])
+@pytest.mark.parametrize(
+    ("session", "percent", "tile"), [("spark", 85, 10**6), ("cramped", 80, 5000)]
+)
 def test_groups_are_those_of_all_pairs(request, session, percent, tile):
     rng = random.Random(percent)
     base, passage, line, book = words(rng, 120), words(rng, 60), words(rng, 24), words(rng, 30_000)
@@ -67,7 +69,9 @@ def test_groups_are_those_of_all_pairs(request, session, percent, tile):
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
     rows += [*enumerate(ODD_TEXTS * 2 + ["ONE\n", "É", "é"], 600), rows[0]]
     docs = documents(request.getfixturevalue(session), rows)
-    assert_same_rows(group_near_duplicates(docs, Likeness(percent), tile), brute_force(rows, percent))
+    assert_same_rows(
+        group_near_duplicates(docs, Likeness(percent), tile), brute_force(rows, percent)
+    )
 
 
 def test_link_exactly_at_the_threshold(spark):
@@ -82,7 +86,9 @@ def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text", "kept"), [(*r, "mine") for r in rows[:1] + rows[3:]])
+    assert_same_rows(
+        kept.select("doc_id", "text", "kept"), [(*r, "mine") for r in rows[:1] + rows[3:]]
+    )
 
 
 def test_empty_table(spark):

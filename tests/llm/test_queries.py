@@ -14,7 +14,8 @@ MORE = "lang string, source string, n_chars long"
 
 
 @pytest.mark.parametrize(
-    "query", [queries.repeated_passages, queries.near_duplicate_groups, queries.similar_vector_groups]
+    "query",
+    [queries.repeated_passages, queries.near_duplicate_groups, queries.similar_vector_groups],
 )
 def test_query_matches_its_definition(spark, data_dir, query):
     folder = str(data_dir / "sf0.001")
@@ -23,8 +24,9 @@ def test_query_matches_its_definition(spark, data_dir, query):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(1)
-    texts = [prose(rng, "de" if n % 2 else "en", 100) for n in range(60)]
-    rows = [(n, text, "de" if n % 2 else "en", "big" if n < 50 else None) for n, text in enumerate(texts)]
+    langs, sources = ["en", "de"] * 30, ["big"] * 50 + [None] * 10
+    texts = [prose(rng, lang, 100) for lang in langs]
+    rows = list(zip(range(60), texts, langs, sources))
     own = prose(rng, "en", 90)
     planted = [None, "1 2 3", texts[0] + " the", f"{texts[2]} {own}", f"{texts[4]} {texts[6]}"]
     rows += [(n, text, None, None) for n, text in enumerate(planted, 60)] + rows[:1]

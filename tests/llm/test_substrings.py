@@ -43,7 +43,9 @@ def cleaned(docs, *settings):
 @settings(deadline=None, database=None, max_examples=500)
 def test_matching_statistics(reference, probe, before):
     def longest(end):
-        held = (n for n in range(1, end + 1) for t in reference[:before] if probe[end - n : end] in t)
+        held = (
+            n for n in range(1, end + 1) for t in reference[:before] if probe[end - n : end] in t
+        )
         return max(held, default=0)
 
     found = SuffixAutomaton.of(enumerate(reference)).matching_statistics(probe, before)
@@ -52,14 +54,20 @@ def test_matching_statistics(reference, probe, before):
 
 @pytest.mark.parametrize(
     ("size", "sharding"),
-    [(50, Sharding()), (50, Sharding(300, 0, 3)), (7, Sharding(2000, 0, 10**6)), (1, Sharding(500))],
+    [
+        (50, Sharding()),
+        (50, Sharding(shard_words=300, broadcast_words=0, crowd=3)),
+        (7, Sharding(shard_words=2000, broadcast_words=0, crowd=10**6)),
+        (1, Sharding(shard_words=500)),
+    ],
 )
 def test_every_route_gives_the_result_of_brute_force(spark, size, sharding):
     rng = random.Random(size)
     base, passage, book = words(rng, 200), words(rng, 60), words(rng, 9000)
     texts = [edited(rng, base, rng.randrange(4)) for _ in range(90)]
     texts += [words(rng, 9) + passage[: rng.randint(45, 60)] + words(rng, 9) for _ in range(90)]
-    texts += [words(rng, 70, vocabulary=2) for _ in range(10)] + [["la"] * n for n in (49, 50, 5000)]
+    texts += [words(rng, 70, vocabulary=2) for _ in range(10)]
+    texts += [["la"] * n for n in (49, 50, 5000)]
     texts += [book, edited(rng, book, 20)[100:], texts[5][20:] + texts[100], words(rng, 55) * 2]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
     rows += [*enumerate(ODD_TEXTS, 600), rows[0], (rows[1][0], rows[95][1]), (None, rows[2][1])]
@@ -71,13 +79,9 @@ def test_the_rest_of_a_row_is_untouched(spark):
     docs = with_clashes(documents(spark, rows))
     result = remove_repeated_passages(docs, 3)
     assert result.columns == [*docs.drop("n_words").columns, "n_words", "n_removed"]
-    assert_same_rows(
-        result.select("text", "n_removed", "spans", "digest"),
-        [
-            (text, removed, "mine", "mine")
-            for text, removed in [("a b c", 0), (" é\ty\n\nz ", 3), ("", 3), (None, 0), ("A b c", 0)]
-        ],
-    )
+    wanted = [("a b c", 0), (" é\ty\n\nz ", 3), ("", 3), (None, 0), ("A b c", 0)]
+    found = result.select("text", "n_removed", "spans", "digest")
+    assert_same_rows(found, [(*row, "mine", "mine") for row in wanted])
 
 
 def test_empty_table(spark):

@@ -22,7 +22,8 @@ def stop_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 
     Trips are compared by fingerprint, and stops are only listed for one example of each pattern.
     """
-    calls = materialize(trip_calls(stop_times).along(position="n").rows.select(*TRIP, "n", "stop_id"))
+    numbered = trip_calls(stop_times).along(position="n")
+    calls = materialize(numbered.rows.select(*TRIP, "n", "stop_id"))
     sequences = calls.groupBy(*TRIP).agg(*named(pattern=fingerprint("n", "stop_id")))
     listed = trips.where("route_id IS NOT NULL").select(*ROUTE_DIRECTION, "trip_id").distinct()
     patterns = materialize(

@@ -37,8 +37,8 @@ def departure_slots(
     way. ``basis="service_day"`` measures it against the previous Saturday trip.
     """
     direction = named(direction_id="if(direction_id IN (0, 1), direction_id, NULL)")
-    listed = trips.where("route_id IS NOT NULL").groupBy(*ROUTE, "service_id", "trip_id", *direction)
-    flagged = lookup(listed.count(), _day_patterns(calendar, basis), SERVICE)
+    listed = trips.groupBy(*ROUTE, "service_id", "trip_id", *direction).count()
+    flagged = lookup(listed.where("route_id IS NOT NULL"), _day_patterns(calendar, basis), SERVICE)
     # With repeated rows folded no trip is a hot key, so the measures are joined where they lie.
     facts = flagged.join(trip_measures(stop_times), TRIP, "left")
     slots = _combine_by_minute(facts.withColumn("copies", facts["copies"] * facts["count"]))

@@ -25,7 +25,7 @@ _STOPS_PER_TILE = 32
 
 
 def latest_stops(stops: DataFrame) -> DataFrame:
-    """The last row of each stop. It ``is_placed`` if on the globe and not at the placeholder 0, 0."""
+    """The last row of each stop. It ``is_placed`` if it is on the globe and not at (0, 0)."""
     placed = "abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND (stop_lat != 0 OR stop_lon != 0)"
     return (
         stops.where("stop_id IS NOT NULL")

@@ -37,15 +37,21 @@ def distinct_sets(
     return DistinctSets(scope, item, owners, members.distinct())
 
 
-def similar_sets(sets: DistinctSets, threshold: Fraction) -> DataFrame:
+def similar_sets(sets: DistinctSets, threshold: Fraction, across: str | None = None) -> DataFrame:
     """All ordered pairs ``set_a``, ``set_b`` whose Jaccard ``similarity`` reaches ``threshold``.
 
     Each set is also paired with itself, and ``shared`` is the size of the intersection. The
-    result is exact, yet sets are never compared just because they share a popular item.
+    result is exact, yet sets are never compared just because they share a popular item. If
+    ``across`` names a boolean column of the owners, neither are two sets that only one side has.
     """
     scope, key = sets.scope, [*sets.scope, sets.item]
     frequencies = sets.members.groupBy(*key).agg(*named(frequency="count(*)"))
-    common = materialize(lookup(sets.members, frequencies.where("frequency > 1"), key))
+    common = lookup(sets.members, frequencies.where("frequency > 1"), key)
+    if across:
+        only = named(camp=f"if(min({across}) = max({across}), string(min({across})), set_id)")
+        camps = sets.owners.groupBy(*scope, "set_id").agg(*only)
+        common = lookup(common, camps, [*scope, "set_id"])
+    common = materialize(common if across else common.selectExpr("*", "set_id AS camp"))
 
     items_a, items_b = (common.selectExpr(*key, f"set_id AS set_{side}") for side in "ab")
     different = (
@@ -87,13 +93,14 @@ def _candidates(
     overlap = threshold / (1 + threshold)
 
     def side(name: str, share: Fraction) -> DataFrame:
-        renamed = (f"set_id AS set_{name}", f"size AS size_{name}", f"reach AS reach_{name}")
+        renamed = (f"{column} AS {column}_{name}" for column in ("size", "reach", "camp"))
         prefixes = ranked.where(_at_least("reach", share, "size"))
-        return prefixes.selectExpr(*key, "frequency", *renamed)
+        return prefixes.selectExpr(*key, "frequency", f"set_id AS set_{name}", *renamed)
 
     smaller, larger = side("a", 2 * overlap), side("b", threshold)
     return (
         tiled_join(smaller, larger, key, "frequency", ("set_a", "set_b"))
+        .where("camp_a != camp_b")
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(_at_least("least(reach_a, reach_b)", overlap, "size_a + size_b"))
         .selectExpr(*scope, "set_a", "set_b", "size_a + size_b AS sizes")

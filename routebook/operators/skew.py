@@ -1,6 +1,7 @@
 """Size checks, and joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ GROUP_LIMIT_SETTING = "spark.routebook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 500_000
 TILE_ROWS = 256
 
+_measured: WeakKeyDictionary[SparkSession, dict[tuple[int, int], bool]] = WeakKeyDictionary()
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given."""
@@ -37,6 +40,19 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str], limit: int | None = None
     return not hot_groups(rows, keys, limit).isEmpty()
 
 
+def stored_has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """``has_hot_group`` for rows from stored tables, measured once for as long as their files last.
+
+    For choosing between plans that give the same result.
+    """
+    hot = hot_groups(rows, keys)
+    known = _measured.setdefault(rows.sparkSession, {})
+    question = hot.semanticHash(), hash(frozenset(hot.inputFiles()))
+    if question not in known:
+        known[question] = not hot.isEmpty()
+    return known[question]
+
+
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], folder: Scratch
 ) -> tuple[DataFrame, DataFrame | None]:

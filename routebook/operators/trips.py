@@ -8,7 +8,7 @@ from routebook.functions.expressions import named
 from routebook.functions.numbers import finite, round_scaled
 from routebook.operators.columns import rename_metrics
 from routebook.operators.services import attach_service_days, trips_on
-from routebook.operators.skew import has_hot_group, lookup
+from routebook.operators.skew import lookup, stored_has_hot_group
 from routebook.operators.walks import Walk
 from routebook.schemas import ROUTE_DIRECTION, TRIP
 
@@ -115,7 +115,7 @@ def trip_headways(trips: DataFrame, calendar: DataFrame, stop_times: DataFrame)
     )
     walk = Walk(HEADWAY_GROUP, departure_order(), before={"previous": "dep_time"})
     grouped = " AND ".join(f"{key} IS NOT NULL" for key in HEADWAY_GROUP)
-    return walk.over(facts, hot=has_hot_group(flagged, HEADWAY_GROUP)).select(
+    return walk.over(facts, hot=stored_has_hot_group(flagged, HEADWAY_GROUP)).select(
         *facts.columns,
         *named(band=time_band("dep_time"), headway=f"if({grouped}, dep_time - previous, NULL)"),
     )

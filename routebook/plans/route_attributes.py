@@ -42,8 +42,8 @@ class AttributeStore:
     def load(self, uploads: DataFrame) -> None:
         """Merge usable uploads and quarantine the rest. Order and repeats make no difference."""
         blocks = upload_blocks(uploads).select("*", *named(reason=_REASON))
-        refused = blocks.where("block IS NULL AND reason IS NOT NULL")
-        append_new(refused.select("file_id", "publisher_id", "reason"), self._quarantine, ["file_id"])
+        headers = blocks.where("block IS NULL").select("file_id", "publisher_id", "reason")
+        append_new(headers.where("reason IS NOT NULL"), self._quarantine, ["file_id"])
 
         cells = block_cells(blocks.where("reason IS NULL")).where("name != 'route_id'")
         self._settings.merge(

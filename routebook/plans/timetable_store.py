@@ -77,7 +77,9 @@ class TimetableStore:
         trips = self._table("trips")
         first = "min(struct(fetched_at, feed_id, isnull(trip_id), trip_id))"
         shared = trips.groupBy(*_TIMETABLE).agg(
-            *named(uses="count(*)", first_feed_id=f"{first}.feed_id", first_trip_id=f"{first}.trip_id")
+            *named(
+                uses="count(*)", first_feed_id=f"{first}.feed_id", first_trip_id=f"{first}.trip_id"
+            )
         )
         return lookup(trips, shared, _TIMETABLE).drop("fetched_at", "timetable_id")
 

@@ -48,7 +48,8 @@ class CsvFormat:
     def header_line(self) -> str:
         """The first line of a file."""
         line = io.StringIO()
-        csv.writer(line, delimiter=self.separator, lineterminator=self.line_end).writerow(self.header)
+        writer = csv.writer(line, delimiter=self.separator, lineterminator=self.line_end)
+        writer.writerow(self.header)
         return line.getvalue()
 
     def encode(self, text: str) -> bytes:

@@ -185,7 +185,8 @@ class StoredTable:
         due = list(filter(has_doubled, self.partitions_of(rows)))
         self.replace(due, combine)
         for partition in due:
-            mark(self.spark, f"{self._folder(partition)}/_weight/{self._weight(partition)}", "_NOTED")
+            note = f"{self._folder(partition)}/_weight/{self._weight(partition)}"
+            mark(self.spark, note, "_NOTED")
 
     def recover(self) -> None:
         """Finish an update that was interrupted while its partitions were being swapped."""

@@ -44,7 +44,7 @@ def renumbered_routes(
     )
 
     # Among routes with equal stops, only the smallest id can be anyone's best match.
-    pairs = similar_sets(sets, threshold)
+    pairs = similar_sets(sets, threshold, across="is_later")
     for side, name, on_side in (("a", "old", "NOT is_later"), ("b", "new", "is_later")):
         smallest = (
             sets.owners.where(on_side)

@@ -13,7 +13,8 @@ def stop_patterns():
 
 
 def route_overlap():
-    return timetables("t 9: a, b, c, d; u 10: a, a, b, x; v back: b, a"), [(1, "10", "9", 2, 3, 1, 0.5)]
+    feed = "t 9: a, b, c, d; u 10: a, a, b, x; v back: b, a"
+    return timetables(feed), [(1, "10", "9", 2, 3, 1, 0.5)]
 
 
 def network_components():

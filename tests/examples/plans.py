@@ -5,7 +5,8 @@ from tests.notation import timetables
 
 
 def timetable_history_store():
-    return timetables("9 A: a 1, b 2; 10 A: a 1, b 2; ? A: a 1", "1 A: a 1, b 2; 2 A: a 1; 3 A: a"), [
+    feeds = ("9 A: a 1, b 2; 10 A: a 1, b 2; ? A: a 1", "1 A: a 1, b 2; 2 A: a 1; 3 A: a")
+    return timetables(*feeds), [
         (1, "9", 1, 2, 3, 1, "10"),
         (1, "10", 1, 2, 3, 1, "10"),
         (2, "1", 1, 2, 3, 1, "10"),
@@ -37,4 +38,6 @@ def clean_feed_export():
     tables = timetables(feed, "t A", stops=stops, frequencies=[(1, "t", ""), (1, "t"), (1, "two")])
     keys = [("calendar", "week"), ("routes", "A"), ("trips", "t"), ("frequencies", "t")]
     keys += [("stops", "a"), ("stops", "b")]
-    return tables, [(1, "stop_times.txt", "t", 2), *((1, f"{name}.txt", key, 1) for name, key in keys)]
+    return tables, [
+        (1, "stop_times.txt", "t", 2), *((1, f"{name}.txt", key, 1) for name, key in keys)
+    ]

@@ -7,7 +7,9 @@ from tests.notation import daily, north, timetables
 def feed_row_counts():
     tables = timetables("t A; t A; u К1; v ?", routes=[(1, 9, "idle"), (2, 1, "A")])
     counts = {"calendar": (2, 0), "trips": (4, 0), "routes": (3, 1), "result": (1, 0)}
-    return tables, [(n, name, rows) for name, both in counts.items() for n, rows in enumerate(both, 1)]
+    return tables, [
+        (n, name, rows) for name, both in counts.items() for n, rows in enumerate(both, 1)
+    ]
 
 
 def duplicate_key_audit():
@@ -71,7 +73,9 @@ def report_reconciliation():
 
 def out_of_date_service_share():
     spans = {"today": ("04", "04"), "odd": ("01", "32"), "soon": ("05", "09"), "past": ("01", "03")}
-    calendar = [daily(name, f"202403{start}", f"202403{end}") for name, (start, end) in spans.items()]
+    calendar = [
+        daily(name, f"202403{start}", f"202403{end}") for name, (start, end) in spans.items()
+    ]
     feed = "t A 0 today; t A 0 odd; t A 0 soon; t A 0 past; t A 0 past; t A 0 weekend"
     return timetables(feed, calendar=calendar), [(1, "A", 5, 1, 1, 1, 2, 0.6)]
 
@@ -84,7 +88,8 @@ def vehicle_km_overstatement():
 
 
 def feed_change_detection():
-    return timetables("t A: a 1; u A", "u A; t A: a 1", "u A; u A; t A: a 1", "u A; u A; t A: a 2"), [
+    feeds = ("t A: a 1; u A", "u A; t A: a 1", "u A; u A; t A: a 1", "u A; u A; t A: a 2")
+    return timetables(*feeds), [
         (1, 1, None, True, True, True, True, True),
         (2, 1, 1, False, False, False, False, False),
         (3, 1, 2, False, False, True, False, True),
@@ -118,5 +123,8 @@ def distance_unit_audit():
 
 
 def midnight_wraps():
-    feed = "t A: a 1430, b, c 10; u A: a 1400, b 1439-1, c 5; limit A: a 730, b 10; v A: a 1430, b 1450"
+    feed = """
+        t A: a 1430, b, c 10; u A: a 1400, b 1439-1, c 5
+        limit A: a 730, b 10; v A: a 1430, b 1450
+    """
     return timetables(feed), [(1, "t", 1, 10, 1420, 1430, 20), (1, "u", 1, 1, 1438, 1400, 45)]

@@ -126,7 +126,10 @@ def peak_vehicles():
 
 
 def terminal_layovers():
-    feed = "t A: a 0, b 200; u A: a 0, b 80; v A: a 0, b 79; w A 1: b 200, a 210; x A 2: a 210, b 220"
+    feed = """
+        t A: a 0, b 200; u A: a 0, b 80; v A: a 0, b 79
+        w A 1: b 200, a 210; x A 2: a 210, b 220
+    """
     return timetables(feed), [(1, "A", 0, 3, 2, 120, 0, 120), (1, "A", 1, 1, 0, 0, None, None)]
 
 
@@ -148,7 +151,9 @@ def walkable_service():
 
 
 def station_service():
-    tables = timetables("t A: a 10, b 12, c; u B: b 1500, x 1", stops=_stops(a=0, b=149, c=300, d=900))
+    tables = timetables(
+        "t A: a 10, b 12, c; u B: b 1500, x 1", stops=_stops(a=0, b=149, c=300, d=900)
+    )
     return tables, [(1, "a", "A", 2, 2, 2, 10, 1500), (1, "c", "C", 1, 1, 1, None, None)]
 
 

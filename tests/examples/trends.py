@@ -26,7 +26,9 @@ def mode_volume_trend():
 def top_service_changes():
     feeds = ("t gone; t same", "t between", "t same; t 9; t 8; t 7; t 6; t 10; t z; t z")
     gains = [(1, "gain", rank, route, 0, 1, 1) for rank, route in enumerate(["10", *"678"], 2)]
-    return timetables(*feeds), [(1, "cut", 1, "gone", 1, 0, -1), (1, "gain", 1, "z", 0, 2, 2), *gains]
+    return timetables(*feeds), [
+        (1, "cut", 1, "gone", 1, 0, -1), (1, "gain", 1, "z", 0, 2, 2), *gains
+    ]
 
 
 def route_volume_slopes():

@@ -25,7 +25,9 @@ def timetables(*feeds: str, **more: list[tuple]) -> dict[str, list[dict]]:
     tables = defaultdict(list)
     for feed_id, text in enumerate(feeds, 1):
         rows = defaultdict(list)
-        rows["calendar"] = [(name, *days, "20240101", "20241231") for name, days in _SERVICES.items()]
+        rows["calendar"] = [
+            (name, *days, "20240101", "20241231") for name, days in _SERVICES.items()
+        ]
         for line in filter(str.strip, re.split("[;\n]", text)):
             _add_trip(line, rows)
         named = dict.fromkeys(trip[0] for trip in rows["trips"] if trip[0])
@@ -55,7 +57,9 @@ def _add_trip(line: str, rows: dict[str, list]) -> None:
     for sequence, call in enumerate(filter(str.strip, calls.split(",")), 1):
         stop_id, minutes, km = _values(call, "", "?", "?")
         times = [time and clock(int(time)) for time in _values((minutes or "?").replace("-", " "))]
-        rows["stop_times"].append((trip_id, times[0], times[-1], stop_id, sequence, km and float(km)))
+        rows["stop_times"].append(
+            (trip_id, times[0], times[-1], stop_id, sequence, km and float(km))
+        )
 
 
 def _values(text: str, *defaults: str) -> list[str | None]:

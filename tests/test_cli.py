@@ -84,7 +84,8 @@ def test_ingest_can_be_repeated_and_feeds_the_analyses(spark, tmp_path, capsys):
 
 
 def test_second_download_of_a_day_is_ingested_and_counts(spark, tmp_path):
-    file, tables, members = tmp_path / "7/20240304.zip", str(tmp_path / "tables"), mini_feed.members()
+    file, tables = tmp_path / "7/20240304.zip", str(tmp_path / "tables")
+    members = mini_feed.members()
     file.parent.mkdir()
     for more_trips in ("", "5,WK,t50,0\n5,WK,t51,0\n"):
         file.write_bytes(zipped(members | {"trips.txt": members["trips.txt"] + more_trips}))

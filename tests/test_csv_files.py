@@ -55,8 +55,12 @@ def test_any_text_survives_any_line_ending_and_quoting(spark, tmp_path, capsys):
             + [rng.choice(["", "z", "z,"])]
             for _ in range(rng.randrange(1, 30))
         ]
-        line_end, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
-        text = csv_text([[], ["x", "y", "z"], [], *records], lineterminator=line_end, quoting=quoting)
+        line_end, quoting = rng.choice(["\n", "\r\n"]), rng.choice(
+            [csv.QUOTE_ALL, csv.QUOTE_MINIMAL]
+        )
+        text = csv_text(
+            [[], ["x", "y", "z"], [], *records], lineterminator=line_end, quoting=quoting
+        )
         write(tmp_path / f"{number}.csv", rng.choice(["", "\ufeff"]) + text)
         wanted += [(f"{number}.csv", n, *(row + [""] * 3)[:3]) for n, row in enumerate(records, 1)]
     scanned = csv_files.scan_csv_positional(spark, str(tmp_path), {"a": 0, "b": 1, "c": 2})
@@ -69,7 +73,9 @@ def test_header_with_a_line_break_and_the_largest_ints(spark, tmp_path):
     lines = ['"a\nnote",x,y,route_type', ",,,2147483647", ",,,-2147483648", ",,,2147483648"]
     write(tmp_path / "1/routes.txt", "\n".join(lines))
     routes = csv_files.read_feed_folders(spark, str(tmp_path), "routes")
-    assert_same_rows(routes.select("row_no", "route_type"), enumerate([2**31 - 1, -(2**31), None], 1))
+    assert_same_rows(
+        routes.select("row_no", "route_type"), enumerate([2**31 - 1, -(2**31), None], 1)
+    )
 
 
 @pytest.mark.parametrize("block_bytes", [1, 9, 1000])
@@ -127,7 +133,9 @@ def test_rerun_replaces_only_its_own_feeds(spark, tmp_path):
 def written(report, folder, spelling):
     """The files that ``report`` gives as feed 1, by name."""
     files = report.sparkSession.createDataFrame([(1, "r")], "feed_id bigint, file string")
-    write_csv_files(report.selectExpr("1L feed_id", "*"), files, str(folder), spelling.header, spelling)
+    write_csv_files(
+        report.selectExpr("1L feed_id", "*"), files, str(folder), spelling.header, spelling
+    )
     return {path.name: path.read_bytes() for path in folder.iterdir() if "SUCCESS" not in path.name}
 
 

@@ -10,10 +10,11 @@ import pytest
 from routebook.definitions import definition
 from routebook.network.importance import stop_importance
 from routebook.network.queries import transfer_retiming
-from routebook.service.queries import vehicle_blocks
+from routebook.service.queries import vehicle_blocks, walkable_service
 from routebook.sources.tables import read_table
 from tests.builders import Timetable, write_tables
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.notation import north, timetables
 
 
 def defined(folder, name):
@@ -45,6 +46,16 @@ def test_stop_importance_solves_the_pagerank_equations(request, session, awkward
     assert_same_rows(stop_importance(stop_times), wanted)
 
 
+def test_walkable_service_in_a_dense_patch_of_stops(spark, tmp_path):
+    rng = random.Random(5)
+    places = [(north(rng.uniform(0, 500))[0], rng.uniform(10, 10.006)) for _ in range(600)]
+    trips = [rng.sample(range(600), 3) for _ in range(60)] * 2
+    feed = ";".join(f"{n} r{n % 25}: {', '.join(map(str, calls))}" for n, calls in enumerate(trips))
+    stops = [(1, n, str(n), None, *place) for n, place in enumerate(places)]
+    folder = write_tables(tmp_path, timetables(feed, stops=stops))
+    assert_matches_sql(walkable_service(spark, folder), folder, definition("walkable_service"))
+
+
 def largest_matching(followers: dict) -> int:
     leader_of = {}
 
@@ -110,10 +121,14 @@ def total_wait(built, shifts):
     route_of = {trip["trip_id"]: trip["route_id"] for trip in built.tables["trips"]}
     total = 0
     for stop in grouped(built.tables["stop_times"], "stop_id").values():
-        clocks = {(route_of[row["trip_id"]], *map(int, row["arrival_time"].split(":"))) for row in stop}
+        clocks = {
+            (route_of[row["trip_id"]], *map(int, row["arrival_time"].split(":"))) for row in stop
+        }
         visits = [(route, 60 * hour + minute + shifts[route]) for route, hour, minute, _ in clocks]
         for route, minute in visits:
-            total += min([60, *(at - minute for r, at in visits if r != route and at >= minute + 2)])
+            total += min(
+                [60, *(at - minute for r, at in visits if r != route and at >= minute + 2)]
+            )
     return total
 
 

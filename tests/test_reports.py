@@ -113,3 +113,24 @@ def test_profile_scans_stop_times_once_and_stays_in_the_jvm(spark, awkward, caps
     (scan,) = re.findall(r"ReadSchema: .*arrival_time.*", plan)
     assert "stop_id" not in scan and "stop_sequence" not in scan
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def plan_without_broadcasts(spark, folder, report, *more_tables, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    report(*read_tables(session, folder, "trips", "calendar", "routes", *more_tables)).explain()
+    return re.sub(r"#\d+L?", "", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("report", [reports.weekday_trip_report, reports.service_volume_report])
+def test_trips_are_counted_before_their_first_shuffle(spark, awkward, capsys, report):
+    plan = plan_without_broadcasts(spark, awkward, report, capsys=capsys)
+    above_scan = plan[: plan.index("FileScan parquet [feed_id,route_id,service_id")]
+    assert "partial_count" in above_scan.rpartition("Exchange")[2]
+
+
+def test_trip_measures_are_shuffled_once(spark, awkward, capsys):
+    profile = reports.operating_profile
+    plan = plan_without_broadcasts(spark, awkward, profile, "stop_times", capsys=capsys)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*feed_id, trip_id), \d+\)", plan)
+    assert shuffles == ["feed_id, trip_id"] * 2

@@ -35,14 +35,18 @@ def test_snapshot_rerun_of_a_feed_leaves_the_others_of_its_day(spark, tmp_path):
     for rerun, rows in (("1, 2, 3", [(1, "old"), (2, "old"), (3, "old")]), ("1, 3", [(1, "new")])):
         feeds = frame(spark, "feeds", fetches).where(f"feed_id IN ({rerun})")
         write_snapshot(spark.createDataFrame(rows, ["feed_id", "note"]), str(tmp_path), feeds)
-    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("snapshot_date"), [(1, "new"), (2, "old")])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path)).drop("snapshot_date"), [(1, "new"), (2, "old")]
+    )
 
 
 def test_small_additions_leave_stored_files_alone_until_they_add_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("routebook.sinks.tables._LIGHT_PARTITION", 2 << 20)
     table, history = StoredTable(spark, str(tmp_path), "id int, part int", "part"), []
     for value in (1, 2, 1, 2, 3):
-        table.accumulate(spark.createDataFrame([(value, 0)], table.schema), lambda rows: rows.distinct())
+        table.accumulate(
+            spark.createDataFrame([(value, 0)], table.schema), lambda rows: rows.distinct()
+        )
         history.append(data_files(tmp_path))
     assert list(map(len, history)) == [1, 2, 3, 1, 2] and history[0] < history[1] < history[2]
     assert_same_rows(table.read(), [(1, 0), (2, 0), (3, 0)])
@@ -100,7 +104,9 @@ def test_backfill_step_measures_only_its_own_feeds_among_interleaved_ones(spark,
         built.feed(feed_id).route("a").trip("a", "xy")
     tables = Timetables.read(spark, write_tables(tmp_path / "tables", built.tables))
     tripwire = F.expr("if(feed_id % 2 = 0, shape_dist_traveled, raise_error('another feed'))")
-    tables = replace(tables, stop_times=tables.stop_times.withColumn("shape_dist_traveled", tripwire))
+    tables = replace(
+        tables, stop_times=tables.stop_times.withColumn("shape_dist_traveled", tripwire)
+    )
     Backfill(spark, str(tmp_path)).store("profile", tables.feeds.where("feed_id % 2 = 0"), tables)
     assert spark.read.parquet(str(tmp_path / "profile")).where("km_day = 1").count() == 1100
 

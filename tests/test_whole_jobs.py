@@ -40,14 +40,20 @@ def test_rerun_replaces_the_departures_of_its_feeds_alone(spark, tmp_path):
     events = DepartureEvents(spark, str(tmp_path / "events"))
     names = ("feeds", "calendar", "calendar_dates", "trips", "stop_times", "frequencies")
     for run, feeds in enumerate([["old A: a 1, b"] * 3, ["new A 0 weekend: a 1, b", ""]]):
-        events.store(*read_tables(spark, write_tables(tmp_path / str(run), timetables(*feeds)), *names))
-    assert_same_rows(events.read().groupBy("feed_id", "trip_id").count(), [(1, "new", 2), (3, "old", 5)])
+        events.store(
+            *read_tables(spark, write_tables(tmp_path / str(run), timetables(*feeds)), *names)
+        )
+    assert_same_rows(
+        events.read().groupBy("feed_id", "trip_id").count(), [(1, "new", 2), (3, "old", 5)]
+    )
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_published_archives_and_their_rerun(request, session, tmp_path):
     spark = request.getfixturevalue(session)
-    stops = [(feed, 9 - n, name, f'"{name}", м', 1e-5) for feed in (1, 2) for n, name in enumerate("abb")]
+    stops = [
+        (feed, 9 - n, name, f'"{name}", м', 1e-5) for feed in (1, 2) for n, name in enumerate("abb")
+    ]
     tables = timetables("t A: b 5 0, a 9 2.5, x", "t A: a, b", "t A", stops=stops)
     archives = CleanArchives(spark, str(tmp_path))
     archives.publish(feed_files(spark, write_tables(tmp_path / "first", tables)))

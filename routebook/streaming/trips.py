@@ -81,24 +81,17 @@ class TripMeasures(StreamJob):
         self._stored = StoredTable(spark, f"{folder}/table", schema, "bucket")
 
     def apply(self, batch: DataFrame) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("bucket", *TRIP, "word").agg(
-                *trip_distance(),
-                *trip_departure(),
-                *named(arr_time="max(arr_time)", bits="bit_or(bits)"),
-            )
-
         sequence_bit = named(
             word="coalesce(shiftright(stop_sequence, 6), 0)",
             bits="coalesce(shiftleft(1L, stop_sequence & 63), 0)",
         )
         stops = timed_stops(batch.where("trip_id IS NOT NULL"))
-        changes = combine(stops.selectExpr("*", FEED_BUCKET).select("*", *sequence_bit))
-        self._stored.accumulate(materialize(changes), combine)
+        changes = _combine(stops.selectExpr("*", FEED_BUCKET).select("*", *sequence_bit))
+        self._stored.accumulate(materialize(changes), _combine)
 
     def read(self) -> DataFrame:
         measures = (
-            self._stored.read()
+            _combine(self._stored.read())
             .groupBy(*TRIP)
             .agg(
                 *trip_run_time(),
@@ -110,3 +103,9 @@ class TripMeasures(StreamJob):
         return rename_metrics(
             measures.select(*TRIP, "stop_count", "km", "dep_time", "arr_time", "run_time")
         )
+
+
+def _combine(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("bucket", *TRIP, "word").agg(
+        *trip_distance(), *trip_departure(), *named(arr_time="max(arr_time)", bits="bit_or(bits)")
+    )

@@ -4,9 +4,10 @@ Documents with equal shingle sets become one node. Nodes that agree on a band sh
 A pair from a bucket is linked if its joint estimate is high enough and its full sets confirm it.
 
 Pairs are never listed. Each node is first tried against the first node of its buckets, which
-joins a group of copies of any size in linear time. Only the nodes that this leaves outside a
-bucket's largest group are then tried against the whole bucket, tile by tile. So the groups are
-the same as if every pair in every bucket had been tried.
+joins a group of copies of any size in linear time. A bucket that still holds many
+groups loses the nodes with too many shingles of their own for any link, such as pages that only
+share a footer. What remains outside a bucket's largest group is tried against the whole bucket,
+tile by tile. So the groups are the same as if every pair in every bucket had been tried.
 """
 
 import hashlib
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
 from routebook.llm import set_sketch
-from routebook.llm.frames import add_columns, pack, unpack
-from routebook.llm.tiles import attach_component_ids, map_tiles
+from routebook.llm.frames import add_columns, map_groups, pack, unpack
+from routebook.llm.tiles import TILE, attach_component_ids, tiled
 from routebook.llm.words import Words, gram_hashes, ranges
 from routebook.operators.graphs import attach_components
 from routebook.operators.skew import lookup, top_rows
@@ -32,6 +33,7 @@ TILE_SHINGLES = 500_000
 _ROW = ["doc_id", "digest"]
 _ANY_BAND = -1
 _LIGHTEST_NODE = 500
+_FEW_GROUPS = 32
 
 
 @dataclass(frozen=True)
@@ -150,12 +152,15 @@ def _links(
     sets = folder.settle(_full_sets(lookup(texts, candidates, _ROW), likeness))
 
     def confirm(cells: DataFrame) -> DataFrame:
-        rows = lookup(folder.save(cells), sets, ["node"]).withColumn("salt", F.col("node"))
-        found = map_tiles(rows, lambda tile: _link(tile, likeness), "a long, b long", tile_shingles)
-        return folder.settle(found)
+        weights = sets.selectExpr("node", "weight", "node AS salt")
+        places = tiled(folder.save(lookup(cells, weights, ["node"])), tile_shingles)
+        tiles = lookup(places, sets, ["node"]).groupBy(*TILE)
+        return folder.settle(map_groups(tiles, lambda t: _link(t, likeness), "a long, b long"))
 
     spokes = confirm(_hub_cells(members))
-    return spokes.union(confirm(_unsettled_cells(members, spokes, folder)))
+    rest = folder.save(attach_components(members.where("node != hub"), "node", spokes, scope=[]))
+    rest = _without_hopeless(rest, sets, likeness.percent, folder)
+    return spokes.union(confirm(_unsettled_cells(rest)))
 
 
 def _full_sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -163,10 +168,10 @@ def _full_sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
         sets = shingle_sets(values, likeness.shingle_words)
         registers = set_sketch.sketch(sets, likeness.registers)
         weights = [max(len(found), _LIGHTEST_NODE) for found in sets]
-        return [row.tobytes() for row in sets], [row.tobytes() for row in registers], weights
+        return [row.view(np.int64) for row in sets], [row.tobytes() for row in registers], weights
 
     texts = texts.select("node", "text").dropDuplicates(["node"])
-    schema = "shingles binary, registers binary, weight long"
+    schema = "shingles array<long>, registers binary, weight long"
     return add_columns(texts, ["text"], expand, schema).drop("text")
 
 
@@ -183,17 +188,45 @@ def _hub_cells(members: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled_cells(members: DataFrame, links: DataFrame, folder: Scratch) -> DataFrame:
+def _without_hopeless(rest: DataFrame, sets: DataFrame, percent: int, folder: Scratch) -> DataFrame:
+    """Take out of crowded buckets the nodes that cannot be linked with another group there.
+
+    At best, a node has in common with another all its shingles that any other group holds too,
+    and the other is as small as the bucket allows.
+    """
+    groups = rest.groupBy("bucket").agg(*named(groups="count(DISTINCT component)"))
+    crowded = folder.save(groups.where(f"groups > {_FEW_GROUPS}"))
+    if crowded.isEmpty():
+        return rest
+    crowd = lookup(rest, crowded, ["bucket"], "left_semi")
+    shingles = sets.join(crowd.select("node", "component").distinct(), "node").select(
+        "node", "component", *named(size="size(shingles)", shingle="explode(shingles)")
+    )
+    holders = shingles.groupBy("shingle").agg(*named(several="min(component) < max(component)"))
+    hopes = (
+        lookup(shingles, holders.where("several"), ["shingle"], "left_semi")
+        .groupBy("node", "size")
+        .count()
+        .where(f"100 * count >= {percent}L * size")
+    )
+    hopeful = folder.settle(lookup(crowd, hopes, ["node"]))
+    smallest = hopeful.groupBy("bucket").agg(*named(smallest="min(size)"))
+    in_reach = f"100 * count >= {percent} * (size + greatest(smallest - count, 0))"
+    staying = lookup(hopeful, smallest, ["bucket"]).where(in_reach).select(*rest.columns)
+    return folder.save(lookup(rest, crowded, ["bucket"], "left_anti").union(staying))
+
+
+def _unsettled_cells(rest: DataFrame) -> DataFrame:
     """A cell for each bucket that still holds several groups: its outsiders against everyone.
 
     Of buckets with the same members, the one of the first band is enough.
     """
-    rest = folder.save(attach_components(members.where("node != hub"), "node", links, scope=[]))
+    largest = "max(struct(nodes, component)).component"
     unsettled = (
         rest.groupBy("bucket", "band", "component")
         .agg(*named(nodes="count(*)", roster="bit_xor(xxhash64(node))"))
         .groupBy("bucket", "band")
-        .agg(*named(main="max_by(component, nodes)", groups="count(*)", roster="bit_xor(roster)"))
+        .agg(*named(main=largest, groups="count(*)", roster="bit_xor(roster)"))
         .where("groups > 1")
     )
     chosen = top_rows(unsettled, ["roster"], ["band"], 1).select("bucket", "main")
@@ -212,7 +245,7 @@ def _link(tile: pa.Table, likeness: Likeness) -> np.ndarray:
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint16)
     registers = registers.reshape(len(node), -1)
     keys = set_sketch.band_keys(registers, likeness.band_size)[:, : max(band, 0)]
-    sets, links = _TileSets(tile["shingles"].to_pylist()), []
+    sets, links = _TileSets(tile["shingles"].combine_chunks()), []
     for own in np.flatnonzero(left):
         others = np.flatnonzero(right & (group != group[own]) & (~outside | (node > node[own])))
         others = others[(keys[others] != keys[own]).all(axis=1)]
@@ -231,10 +264,10 @@ def _link(tile: pa.Table, likeness: Likeness) -> np.ndarray:
 class _TileSets:
     """The shingle sets of a tile, with the shingles numbered so that sets intersect by lookup."""
 
-    def __init__(self, sets: list[bytes]):
-        self.sizes = np.array([len(data) // 8 for data in sets])
+    def __init__(self, sets: pa.ListArray):
+        self.sizes = sets.value_lengths().to_numpy().astype(np.int64)
         self._starts = np.cumsum(self.sizes) - self.sizes
-        self._numbers = np.unique_inverse(np.frombuffer(b"".join(sets), np.uint64))[1]
+        self._numbers = np.unique_inverse(sets.flatten().to_numpy())[1]
 
     def alike(self, own: int, others: np.ndarray, percent: int) -> np.ndarray:
         """Those of ``others`` whose exact similarity to ``own`` reaches ``percent``."""

@@ -1,8 +1,7 @@
 """Comparing the rows of a cell with each other in tasks of bounded size, and closing the links."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import named
@@ -10,15 +9,15 @@ from routebook.llm.frames import map_groups
 from routebook.operators.graphs import attach_components
 from routebook.operators.skew import lookup
 
+TILE = ["cell", "tile"]
 
-def map_tiles(
-    rows: DataFrame, compare: Callable[[pa.Table], Sequence], schema: str, side_weight: int
-) -> DataFrame:
-    """Let every ``left`` row of a ``cell`` meet every ``right`` row of it in exactly one tile.
+
+def tiled(rows: DataFrame, side_weight: int) -> DataFrame:
+    """Let every ``left`` row of a ``cell`` meet every ``right`` row of it in exactly one ``tile``.
 
     A row may be on both sides. It also has a ``weight``, and a ``salt`` that tells it from the
     others. A cell is cut into as many tiles as it takes for each side of a tile to weigh about
-    ``side_weight``. ``compare`` gets a tile's rows, with ``left`` and ``right`` as they hold there.
+    ``side_weight``. A row comes back for each of its tiles, with its sides as they hold there.
     """
     grids = rows.groupBy("cell").agg(
         *named(
@@ -33,12 +32,16 @@ def map_tiles(
     sides = named(
         left=f"left AND tile DIV across = {line}", right=f"right AND tile % across = {column}"
     )
-    tiles = (
+    return (
         lookup(rows, grids.where("down > 0 AND across > 0"), ["cell"])
         .select("*", *named(tile=f"explode(array_union({along_line}, {along_column}))"))
         .select(*own, "tile", *sides)
     )
-    return map_groups(tiles.groupBy("cell", "tile"), compare, schema)
+
+
+def map_tiles(rows: DataFrame, compare: Callable, schema: str, side_weight: int) -> DataFrame:
+    """``compare`` the rows of each tile."""
+    return map_groups(tiled(rows, side_weight).groupBy(*TILE), compare, schema)
 
 
 def attach_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ one shard in which each passage can match. Hashes only route; the automata compa
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.llm.frames import Batches, add_columns, map_batches, pack, slices, unpack
+from routebook.llm.frames import Batches, add_columns, map_batches, map_groups, pack, slices, unpack
 from routebook.llm.passages import PLACE, shared_passages
 from routebook.llm.suffix_automaton import SuffixAutomaton
-from routebook.llm.tiles import map_tiles
+from routebook.llm.tiles import TILE, tiled
 from routebook.llm.words import Words
 from routebook.operators.skew import lookup
-from routebook.workspace import materialize, scratch
+from routebook.workspace import Scratch, materialize, scratch
 
-_MATCHES = "doc_id long, digest long, start int, end int"
+# A match from word ``offset`` up to ``end`` or, with its ``text``, a stretch that is still open.
+_FINDINGS = "doc_id long, digest long, offset int, end int, text binary"
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,8 @@ class Sharding:
 
     A shard holds about ``shard_words`` words. The automata are broadcast if the reference is
     measured to have at most ``broadcast_words``; otherwise each is built where its passages are
-    sent. Text around an anchor that occurs more than ``crowd`` times is routed window by window,
-    and only the first copy of each window serves as reference.
+    sent. Where an anchor occurs more than ``crowd`` times, only its first document serves as
+    reference. What does not match that is routed again, window by window.
     """
 
     shard_words: int = 100_000
@@ -58,12 +60,8 @@ def remove_repeated_passages(
     rows = pack(docs, doc_id=F.col("doc_id").cast("long"), digest=F.xxhash64("text"))
     whole = rows.where("doc_id IS NOT NULL").selectExpr("doc_id", "digest", "0 offset", "row.text")
     with scratch(docs.sparkSession) as folder:
-        shared = shared_passages(whole, min_words, min_words // 3 + 1, sharding.crowd, folder)
-        popular = shared_passages(shared.where("crowded"), min_words, min_words, 0, folder)
-        matches = _matches(shared.where("NOT crowded"), "true", min_words, sharding).union(
-            _matches(popular, "first", min_words, sharding)
-        )
-        spans = F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")
+        matches = _all_matches(whole, min_words, sharding, folder)
+        spans = F.sort_array(F.collect_set(F.array("offset", "end"))).alias("spans")
         cuts = materialize(folder.settle(matches.groupBy("doc_id", "digest").agg(spans)))
 
     marked = lookup(rows, cuts, ["doc_id", "digest"], "left").select(
@@ -74,12 +72,24 @@ def remove_repeated_passages(
     return unpack(cut.withColumn("row", restored), "n_words", "n_removed")
 
 
-def _matches(passages: DataFrame, reference: str, min_words: int, sharding: Sharding) -> DataFrame:
-    """The long matches of all ``passages`` in those for which the SQL ``reference`` holds."""
+def _all_matches(
+    whole: DataFrame, min_words: int, sharding: Sharding, folder: Scratch
+) -> DataFrame:
+    shared = shared_passages(whole, min_words, min_words // 3 + 1, sharding.crowd, folder)
+    rare = _match(shared.where("NOT crowded"), min_words, sharding)
+    popular = folder.settle(_match(shared.where("crowded"), min_words, sharding))
+    variants = shared_passages(popular.where("text IS NOT NULL"), min_words, min_words, 0, folder)
+    return rare.union(popular).union(_match(variants, min_words, sharding)).where("text IS NULL")
+
+
+def _match(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
+    """The ``_FINDINGS`` of streaming each passage through the automaton of its shard."""
+    reference = "(first OR NOT crowded)"
     (words,) = passages.where(reference).selectExpr("coalesce(sum(words), 0)").first()
     routed = passages.selectExpr(
         *PLACE,
         "text",
+        "crowded",
         f"pmod(origin, {words // sharding.shard_words + 1}) AS cell",
         f"{reference} AS left",
         "NOT first AS right",
@@ -88,19 +98,20 @@ def _matches(passages: DataFrame, reference: str, min_words: int, sharding: Shar
     )
     if words > sharding.broadcast_words:
 
-        def match_tile(tile: pa.Table) -> np.ndarray:
+        def match_tile(tile: pa.Table) -> list:
             return _stream(tile.filter(tile["right"]), _automata(tile), min_words)
 
-        return map_tiles(routed, match_tile, _MATCHES, side_weight=3 * sharding.shard_words)
+        tiles = tiled(routed, side_weight=3 * sharding.shard_words)
+        return map_groups(tiles.groupBy(*TILE), match_tile, _FINDINGS)
 
     built = _automata(routed.where("left").toArrow())
     sent = passages.sparkSession.sparkContext.broadcast({n: tuple(a) for n, a in built.items()})
 
-    def match_in_place(batches: Batches) -> Iterator[np.ndarray]:
+    def match_in_place(batches: Batches) -> Iterator[list]:
         for part in slices(batches, "text"):
             yield _stream(part, {n: SuffixAutomaton(*a) for n, a in sent.value.items()}, min_words)
 
-    return map_batches(routed.where("right"), match_in_place, _MATCHES)
+    return map_batches(routed.where("right"), match_in_place, _FINDINGS)
 
 
 def _automata(passages: pa.Table) -> dict[int, SuffixAutomaton]:
@@ -112,16 +123,21 @@ def _automata(passages: pa.Table) -> dict[int, SuffixAutomaton]:
 
 def _stream(
     passages: pa.Table | pa.RecordBatch, automata: Mapping[int, SuffixAutomaton], min_words: int
-) -> np.ndarray:
-    """The columns of ``_MATCHES`` for the maximal matches of each passage in its shard."""
-    found = []
-    for doc_id, digest, offset, cell, text in _rows(passages, *PLACE, "cell", "text"):
-        if cell in automata:
-            lengths = np.array(automata[cell].matching_statistics(text.split(), before=doc_id))
-            maximal = (lengths >= min_words) & (np.diff(lengths, append=0) <= 0)
-            for end in np.flatnonzero(maximal) + 1:
-                found.append((doc_id, digest, offset + end - lengths[end - 1], offset + end))
-    return np.array(found, np.int64).reshape(-1, 4).T
+) -> list:
+    """The columns of ``_FINDINGS``. Only a crowded passage can have a match in another place."""
+    found, columns = [], (*PLACE, "cell", "text", "crowded")
+    for doc_id, digest, offset, cell, text, crowded in _rows(passages, *columns):
+        if cell not in automata:
+            continue
+        words = text.split()
+        lengths = np.array(automata[cell].matching_statistics(words, before=doc_id))
+        matched = lengths[min_words - 1 :] >= min_words
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(matched)) + 1), len(matched)]):
+            end = stop + min_words - 1
+            if matched[start] or crowded:
+                still_open = None if matched[start] else b" ".join(words[start:end])
+                found.append((doc_id, digest, offset + start, offset + end, still_open))
+    return [[row[column] for row in found] for column in range(5)]
 
 
 def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:

@@ -1,9 +1,13 @@
 """From raw documents to a deduplicated, mixed and tokenized training corpus.
 
 Every stage takes the documents that the stage before it kept. Its output is stored before the
-next one starts, so a lost executor never costs more than a part of one stage.
+next one starts, so a lost executor never costs more than a part of one stage. Extra columns
+travel along, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,21 @@ from routebook.workspace import new_folder, scratch, write_table
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _same_columns(stage: Stage) -> Stage:
+    """Make a stage return just the columns it got, and hide extra ones from its operator."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [n if n in DOCUMENT_COLUMNS else f"extra_{at}" for at, n in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
 
+    return apply
+
+
+@_same_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no language has a majority, and fill in missing languages.
 
@@ -25,46 +43,50 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     letter go, and so does everything if no document names a language.
     """
     return (
-        identify_languages(docs.select(*DOCUMENT_COLUMNS), fit_language_model(docs))
+        identify_languages(docs, fit_language_model(docs))
         .where(F.col("score") >= MIN_LANGUAGE_SCORE)
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
-        .select(*DOCUMENT_COLUMNS)
     )
 
 
+@_same_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents whose 5-word shingles are 80% alike.
 
     Documents without words or an id stay. A repeated row stays once.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(docs)
 
 
+@_same_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of 50 words that an earlier document holds, and drop what that empties.
 
     Documents that lose nothing, null and empty ones among them, stay as they are.
     """
     return (
-        remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
+        remove_repeated_passages(docs)
         .where("n_removed = 0 OR n_removed < n_words")
         .withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))"))
-        .select(*DOCUMENT_COLUMNS)
     )
 
 
+@_same_columns
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat documents of small ones. A repeat keeps its id.
 
     Documents without a source are one source, and those without words go.
     """
-    return mix_sources(docs.select(*DOCUMENT_COLUMNS)).select(*DOCUMENT_COLUMNS)
+    return mix_sources(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Swap each row's text for its token ids, noting whether they decode to it. Null is empty."""
+    """Swap each text for its ``token_ids``, ``n_tokens``, and whether they make the ``round_trip``.
+
+    A null text is empty. Extra columns of those names, or called ``decoded``, give way.
+    """
     vocabulary = load_vocabulary()
-    encoded = encode_texts(docs.select(*DOCUMENT_COLUMNS), vocabulary)
+    encoded = encode_texts(docs, vocabulary)
     return (
         decode_tokens(encoded, vocabulary)
         .withColumn("round_trip", F.expr("decoded = coalesce(text, '')"))
@@ -82,7 +104,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the folder's documents. Extra columns are left behind."""
+    """Apply all ``STAGES`` to the folder's documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *early, (_, last) = STAGES
     with scratch(spark) as folder:

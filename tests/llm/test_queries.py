@@ -8,7 +8,7 @@ import corpus_pipeline
 from routebook.definitions import definition
 from routebook.llm import queries
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 MORE = "lang string, source string, n_chars long"
 
@@ -30,13 +30,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     own = prose(rng, "en", 90)
     planted = [None, "1 2 3", texts[0] + " the", f"{texts[2]} {own}", f"{texts[4]} {texts[6]}"]
     rows += [(n, text, None, None) for n, text in enumerate(planted, 60)] + rows[:1]
-    docs = documents(spark, [(*row, len(row[1] or "")) for row in rows], MORE)
-    with_clashes(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    given = docs = with_clashes(documents(spark, [(*row, len(row[1] or "")) for row in rows], MORE))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
 
     results = {}
     for name, stage in corpus_pipeline.STAGES:
-        assert docs.columns == list(corpus_pipeline.DOCUMENT_COLUMNS)
-        stage(spark, with_clashes(docs), str(tmp_path)).write.parquet(str(tmp_path / name))
+        assert docs.dtypes == given.dtypes and set(docs.first()[5:]) == {"mine"}
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         results[name] = sorted(docs.collect(), key=lambda row: row.doc_id)
 
@@ -44,13 +44,25 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert ids["language_id"] == [0, *range(60), 62, 63, 64]
     assert ids["near_dedup"] == [*range(60), 63, 64]
     assert [row.text for row in results["substring_dedup"]] == [*texts, own]
-    assert tuple(results["substring_dedup"][-1]) == (63, own, "en", None, len(own))
+    assert results["substring_dedup"][-1][:5] == (63, own, "en", None, len(own))
     assert len(set(ids["source_mixing"])) < len(ids["source_mixing"]) < 61
     assert ids["bpe_encoding"] == ids["source_mixing"]
     assert all(row.round_trip and row.n_tokens > 90 for row in results["bpe_encoding"])
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), docs)
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_left"),
+    [("language_id", 6), ("near_dedup", 6), ("substring_dedup", 12), ("bpe_encoding", 12)],
+)
+def test_stage_takes_odd_rows_as_its_own_input(spark, name, rows_left):
+    rows = [
+        (n or None, text, "en" if n == 3 else None, None, None) for n, text in enumerate(ODD_TEXTS)
+    ]
+    docs = with_clashes(documents(spark, rows * 2, MORE))
+    assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()) == rows_left
+
+
 def test_pipeline_on_an_empty_table(spark, tmp_path):
     documents(spark, [], MORE).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -3,8 +3,8 @@
 Documents with equal shingle sets become one node. Nodes that agree on a band share a bucket.
 A pair from a bucket is linked if its joint estimate is high enough and its full sets confirm it.
 
-Pairs are never listed. Each node is first tried against the first node of its buckets, which
-joins a group of copies of any size in linear time. A bucket that still holds many
+Pairs are never listed. Each node is first tried against the most central node of its buckets,
+which joins a text and any number of its variants in linear time. A bucket that still holds many
 groups loses the nodes with too many shingles of their own for any link, such as pages that only
 share a footer. What remains outside a bucket's largest group is tried against the whole bucket,
 tile by tile. So the groups are the same as if every pair in every bucket had been tried.
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from routebook.functions.expressions import named
 from routebook.llm import set_sketch
 from routebook.llm.frames import add_columns, map_groups, pack, unpack
+from routebook.llm.shingles import SetTable, count_own_shingles, shingle_sets
 from routebook.llm.tiles import TILE, attach_component_ids, tiled
-from routebook.llm.words import Words, gram_hashes, ranges
 from routebook.operators.graphs import attach_components
 from routebook.operators.skew import lookup, top_rows
 from routebook.workspace import Scratch, materialize, scratch
@@ -92,20 +92,6 @@ def drop_near_duplicates(
     return unpack(once.join(losers, _ROW, "left_anti"))
 
 
-def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles."""
-    words = Words.of(texts, lower=True)
-    hashes = words.hashes()
-    grams, sets = gram_hashes(hashes, size), []
-    for first, count in zip(words.first.tolist(), words.counts.tolist()):
-        if count <= size:
-            sets.append(gram_hashes(hashes[first : first + count], count))
-        else:
-            found = np.sort(grams[first : first + count - size + 1])
-            sets.append(found[np.append(True, found[1:] != found[:-1])])
-    return sets
-
-
 def _identified(docs: DataFrame) -> DataFrame:
     return pack(docs, doc_id=F.col("doc_id").cast("long"), digest=F.xxhash64("text"))
 
@@ -145,9 +131,7 @@ def _links(
     texts: DataFrame, nodes: DataFrame, likeness: Likeness, tile_shingles: int, folder: Scratch
 ) -> DataFrame:
     """Enough confirmed links ``a``-``b`` between nodes to connect every group."""
-    banded = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
-    buckets = banded.groupBy("bucket").agg(*named(hub="min(node)", size="count(*)"))
-    members = folder.settle(lookup(banded, buckets.where("size > 1").drop("size"), ["bucket"]))
+    members = _shared_buckets(nodes, folder)
     candidates = nodes.select("node", *_ROW).join(members, "node", "left_semi")
     sets = folder.settle(_full_sets(lookup(texts, candidates, _ROW), likeness))
 
@@ -163,6 +147,20 @@ def _links(
     return spokes.union(confirm(_unsettled_cells(rest)))
 
 
+def _shared_buckets(nodes: DataFrame, folder: Scratch) -> DataFrame:
+    """The members of all buckets with several, and the ``hub``: the one with most bucket mates."""
+    banded = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
+    sizes = banded.groupBy("bucket").count().where("count > 1")
+    members = folder.settle(lookup(banded, sizes, ["bucket"]))
+    mates = members.groupBy("node").agg(*named(mates="sum(count)"))
+    hubs = (
+        members.join(mates.join(nodes.select("node", "doc_id"), "node"), "node")
+        .groupBy("bucket")
+        .agg(*named(hub="min(struct(-mates, doc_id, node)).node"))
+    )
+    return folder.save(lookup(members.drop("count"), hubs, ["bucket"]))
+
+
 def _full_sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def expand(values: pa.Array) -> tuple[list, list, list]:
         sets = shingle_sets(values, likeness.shingle_words)
@@ -176,7 +174,7 @@ def _full_sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _hub_cells(members: DataFrame) -> DataFrame:
-    """A cell for each node that is first in a bucket, against the others of all such buckets."""
+    """A cell for each hub, against the other members of all buckets whose hub it is."""
     return (
         members.select("hub", "node")
         .distinct()
@@ -198,20 +196,18 @@ def _without_hopeless(rest: DataFrame, sets: DataFrame, percent: int, folder: Sc
     crowded = folder.save(groups.where(f"groups > {_FEW_GROUPS}"))
     if crowded.isEmpty():
         return rest
-    crowd = lookup(rest, crowded, ["bucket"], "left_semi")
-    shingles = sets.join(crowd.select("node", "component").distinct(), "node").select(
-        "node", "component", *named(size="size(shingles)", shingle="explode(shingles)")
-    )
-    holders = shingles.groupBy("shingle").agg(*named(several="min(component) < max(component)"))
+    crowd = folder.save(lookup(rest, crowded, ["bucket"], "left_semi"))
+    holders = crowd.select("node", "component").distinct()
+    theirs = folder.settle(sets.select("node", "shingles").join(holders, "node"))
     hopes = (
-        lookup(shingles, holders.where("several"), ["shingle"], "left_semi")
-        .groupBy("node", "size")
-        .count()
-        .where(f"100 * count >= {percent}L * size")
+        theirs.selectExpr("node", "bigint(size(shingles)) AS size")
+        .join(count_own_shingles(theirs), "node", "left")
+        .selectExpr("node", "size", "size - coalesce(own, 0) AS shared")
+        .where(f"100 * shared >= {percent} * size")
     )
     hopeful = folder.settle(lookup(crowd, hopes, ["node"]))
     smallest = hopeful.groupBy("bucket").agg(*named(smallest="min(size)"))
-    in_reach = f"100 * count >= {percent} * (size + greatest(smallest - count, 0))"
+    in_reach = f"100 * shared >= {percent} * (size + greatest(smallest - shared, 0))"
     staying = lookup(hopeful, smallest, ["bucket"]).where(in_reach).select(*rest.columns)
     return folder.save(lookup(rest, crowded, ["bucket"], "left_anti").union(staying))
 
@@ -240,40 +236,26 @@ def _unsettled_cells(rest: DataFrame) -> DataFrame:
 
 def _link(tile: pa.Table, likeness: Likeness) -> np.ndarray:
     """Links that join the tile's groups. A pair is left to the first band on which it agrees."""
-    node, left, right, outside = map(np.array, tile.select(["node", "left", "right", "outside"]))
+    node, outside = np.array(tile["node"]), np.array(tile["outside"])
+    left, right = (np.flatnonzero(np.array(tile[side])) for side in ("left", "right"))
     group, band = tile["component"].to_numpy().copy(), tile["band"][0].as_py()
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint16)
     registers = registers.reshape(len(node), -1)
-    keys = set_sketch.band_keys(registers, likeness.band_size)[:, : max(band, 0)]
-    sets, links = _TileSets(tile["shingles"].combine_chunks()), []
-    for own in np.flatnonzero(left):
-        others = np.flatnonzero(right & (group != group[own]) & (~outside | (node > node[own])))
-        others = others[(keys[others] != keys[own]).all(axis=1)]
+    due = ~outside[right] | (node[right] > node[left, None])
+    for earlier in set_sketch.band_keys(registers, likeness.band_size).T[: max(band, 0)]:
+        due &= earlier[right] != earlier[left, None]
+
+    sets, links = SetTable(tile["shingles"].combine_chunks()), []
+    for own, partners in zip(left, due):
+        others = right[partners & (group[right] != group[own])]
         if not len(others):
             continue
         estimates = set_sketch.joint_estimate(
             registers[own], registers[others], sets.sizes[own], sets.sizes[others]
         )
         linked = sets.alike(own, others[estimates >= likeness.lowest_estimate], likeness.percent)
-        joined, first = np.unique(group[linked], return_index=True)
-        links += [(node[own], other) for other in node[linked[first]]]
-        group[np.isin(group, joined)] = group[own]
+        if len(linked):
+            joined, first = np.unique(group[linked], return_index=True)
+            links += [(node[own], other) for other in node[linked[first]]]
+            group[np.isin(group, joined)] = group[own]
     return np.array(links, np.int64).reshape(-1, 2).T
-
-
-class _TileSets:
-    """The shingle sets of a tile, with the shingles numbered so that sets intersect by lookup."""
-
-    def __init__(self, sets: pa.ListArray):
-        self.sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        self._starts = np.cumsum(self.sizes) - self.sizes
-        self._numbers = np.unique_inverse(sets.flatten().to_numpy())[1]
-
-    def alike(self, own: int, others: np.ndarray, percent: int) -> np.ndarray:
-        """Those of ``others`` whose exact similarity to ``own`` reaches ``percent``."""
-        held = np.zeros(len(self._numbers), bool)
-        held[self._numbers[self._starts[own] :][: self.sizes[own]]] = True
-        sizes = self.sizes[others]
-        hits = held[self._numbers[ranges(self._starts[others], sizes)]]
-        shared = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
-        return others[100 * shared >= percent * (self.sizes[own] + sizes - shared)]

@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from routebook.functions.numbers import finite
-from routebook.operators.skew import has_hot_group
 
 # Enough decimal places for the smallest double.
 _ALL_DIGITS = "'0.0' || repeat('#', 340)"
@@ -27,13 +26,15 @@ def csv_line(types: Mapping[str, str], separator: str = ",", line_end: str = "\n
     return f"concat_ws({separator}, {', '.join(fields)}) || {line_end}"
 
 
-def in_file_order(lines: DataFrame, tasks: int, together: Column | str = "file") -> DataFrame:
+def in_file_order(
+    lines: DataFrame, tasks: int, hot: bool, together: Column | str = "file"
+) -> DataFrame:
     """Give the files that belong ``together`` to one task, each ``text`` sorted by ``place``.
 
-    ``records`` says how many records a row stands for. If a file is too long for one task to
-    sort, all tasks first sort a range each, and its own task only puts those in order.
+    ``records`` says how many records a row stands for. If some file is ``hot``, too long for one
+    task to sort, all tasks first sort a range each, and its own task only puts those in order.
     """
-    if has_hot_group(lines, ["file"]):
+    if hot:
         ranges = lines.repartitionByRange(tasks, "file", "place")
         ranges = ranges.sortWithinPartitions("file", "place").select("file", "text", "records")
         joined = ranges.mapInArrow(_joined_runs, ranges.schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import named
 from routebook.operators.columns import by_position
-from routebook.operators.skew import lookup, task_count
+from routebook.operators.skew import has_hot_group, lookup, task_count
 from routebook.schemas import FEED
 from routebook.sinks.csv_lines import csv_line, file_runs, in_file_order
 from routebook.task_files import TaskFiles
@@ -102,12 +102,11 @@ def write_csv_files(
         *named(feed_id=alias["feed_id"], place=f"struct({order})", text=text, records="1L")
     )
     openers = files.select("*", *named(text="''", records="0L"))
-    lines = lookup(lines, files, FEED).unionByName(openers, allowMissingColumns=True)
+    filed = lookup(lines, files, FEED).unionByName(openers, allowMissingColumns=True)
+    ordered = in_file_order(filed, task_count(numbered), hot=has_hot_group(lines, FEED))
 
     writer = partial(_write_files, uri=full_uri(spark, folder), spelling=spelling)
-    written = materialize(
-        in_file_order(lines, task_count(numbered)).mapInArrow(writer, "file string, rows bigint")
-    )
+    written = materialize(ordered.mapInArrow(writer, "file string, rows bigint"))
     mark(spark, folder, "_SUCCESS")
     return files.join(written, "file").select(
         "feed_id", *named(path=f"file || '{spelling.suffix}'", rows_written="rows")

@@ -4,12 +4,15 @@ No table of counts fits a broadcast, and a row per token would shuffle many time
 documents are bundled into chunks. A chunk sends its distinct n-grams with its own counts to the
 shards of the hash range, as one packed row for each shard. A shard adds them up and answers with
 the totals alone, in the order asked. A frequent n-gram costs one entry per chunk, and so is no
-hot key. Nothing is pruned.
+hot key. Nothing is pruned. If there are more shards than a sender should write rows to, questions
+pass through relays, which merge those of many senders and split them further.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,18 @@ from routebook.workspace import Scratch
 
 _START, _END = np.uint64(1), np.uint64(2)
 
+_QUESTIONS = "sender long, shard long, size long, counts binary, grams binary"
+# Over all answers, ``seen`` adds up to the number of distinct n-grams in training.
+_ANSWERS = "sender long, shard long, size long, counts binary, seen long"
+
+
+@dataclass(frozen=True)
+class Routing:
+    """The text in a chunk, and the most rows that a sender writes. Neither changes any count."""
+
+    chunk_bytes: int = 4 << 20
+    max_fan_out: int = 1024
+
 
 @dataclass(frozen=True)
 class Chunk:
@@ -106,14 +121,14 @@ class CountedCorpus:
             return compute(chunk, counts)
 
         chunks = self.chunks.select("chunk", "payload").groupBy("chunk")
-        return map_groups(chunks.cogroup(self.answers.groupBy("chunk")), run, schema)
+        return map_groups(chunks.cogroup(self.answers.groupBy("sender")), run, schema)
 
 
-def count_grams(docs: DataFrame, order: int, chunk_bytes: int, folder: Scratch) -> CountedCorpus:
+def count_grams(docs: DataFrame, order: int, routing: Routing, folder: Scratch) -> CountedCorpus:
     """Count the n-grams up to ``order`` in the ``text`` of the rows that are not ``held_out``."""
 
     def bundle(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches, "text", chunk_bytes):
+        for part in slices(batches, "text", routing.chunk_bytes):
             lengths = Words.of(part["text"]).counts[~np.array(part["held_out"])] + 1
             yield [_compressed(part)], [part.nbytes], [len(lengths)], [lengths.sum()]
 
@@ -121,40 +136,76 @@ def count_grams(docs: DataFrame, order: int, chunk_bytes: int, folder: Scratch)
     chunks = folder.save(bundles.withColumn("chunk", F.monotonically_increasing_id()))
     sums = (f"coalesce(sum({name}), 0)" for name in ("bytes", "documents", "tokens"))
     size, documents, tokens = chunks.selectExpr(*sums).first()
-    shards = max(size // (2 * chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-
-    # One order at a time, so that the disks hold only one order's questions.
-    answers = [folder.settle(_exchange(chunks, n, shards)) for n in range(1, order + 1)]
-    per_shard = answers[0].select("shard", "seen").distinct()
-    (vocabulary,) = per_shard.selectExpr("coalesce(sum(seen), 0)").first()
-    totals = Totals(documents, tokens, vocabulary)
-    return CountedCorpus(chunks, reduce(DataFrame.union, answers), order, totals)
-
-
-def _exchange(chunks: DataFrame, order: int, shards: int) -> DataFrame:
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shards = max(size // (2 * routing.chunk_bytes), cores, 2)
+    hops = math.ceil(math.log(shards, routing.max_fan_out))
+    fan_out = math.ceil(shards ** (1 / hops))
+
+    # A part of one order at a time, so that the disks hold as many questions at any depth.
+    parts = [
+        folder.settle(_route(_questions(chunks, n, fan_out, hops, part), fan_out, fan_out, hops))
+        .withColumn("order", F.lit(n))
+        for n, part in product(range(1, order + 1), range(hops))
+    ]
+    answers = reduce(DataFrame.union, parts)
+    (vocabulary,) = answers.where("order = 1").selectExpr("coalesce(sum(seen), 0)").first()
+    return CountedCorpus(chunks, answers, order, Totals(documents, tokens, vocabulary))
+
+
+def _questions(chunks: DataFrame, order: int, shards: int, parts: int, part: int) -> DataFrame:
     def ask(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             for number, payload in zip(batch["chunk"].to_pylist(), batch["payload"]):
                 chunk = Chunk.read(payload)
                 grams, indexes = chunk.grams(order)
                 counts = np.bincount(indexes[chunk.trained], minlength=len(grams))
-                shard = ((grams >> 32) * shards >> 32).view(np.int64)
-                cuts = np.flatnonzero(np.diff(shard)) + 1
-                asked = [part.tobytes() for part in np.split(grams, cuts)]
-                yield [number] * len(asked), shard[[0, *cuts]], *_packed(counts, cuts), asked
-
-    def answer(questions: pa.Table) -> tuple:
-        grams = np.frombuffer(b"".join(questions["grams"].to_pylist()), np.uint64)
-        indexes = np.unique_inverse(grams)[1]
-        totals = np.bincount(indexes, _unpacked(questions)).astype(np.int64)
-        chunk, shard, sizes = (np.array(questions[name]) for name in ("chunk", "shard", "size"))
-        seen = np.full(len(chunk), np.count_nonzero(totals))
-        return chunk, shard, *_packed(totals[indexes], np.cumsum(sizes)[:-1]), seen
-
-    common = "chunk long, shard long, size long, counts binary"
-    questions = map_batches(chunks.select("chunk", "payload"), ask, f"{common}, grams binary")
-    answers = map_groups(questions.groupBy("shard"), answer, f"{common}, seen long")
-    return answers.withColumn("order", F.lit(order))
+                yield _split(number, grams, counts, shards)
+
+    questions = map_batches(chunks.select("chunk", "payload"), ask, _QUESTIONS)
+    return questions.where(f"shard % {parts} = {part}")
+
+
+def _route(questions: DataFrame, shards: int, fan_out: int, hops: int) -> DataFrame:
+    """Answer the ``questions`` to ``shards`` ranges of hashes, after ``hops - 1`` relays."""
+
+    def add_up(asked: pa.Table) -> tuple:
+        _, indexes, totals = _merged(asked)
+        return _replies(asked, totals[indexes], np.count_nonzero(totals))
+
+    def pass_on(asked: pa.Table) -> tuple:
+        grams, _, totals = _merged(asked)
+        return _split(asked["relay"][0].as_py(), grams, totals, shards * fan_out)
+
+    def pass_back(asked: pa.Table, told: pa.Table) -> tuple:
+        totals = _unpacked(told.sort_by("shard"))
+        return _replies(asked, totals[_merged(asked)[1]], np.sum(told["seen"]))
+
+    if hops == 1:
+        return map_groups(questions.groupBy("shard"), add_up, _ANSWERS)
+    relay = F.pmod(F.xxhash64("sender", F.lit(hops)), F.lit(fan_out ** (hops - 1)))
+    relays = questions.withColumn("relay", relay).groupBy("shard", "relay")
+    told = _route(map_groups(relays, pass_on, _QUESTIONS), shards * fan_out, fan_out, hops - 1)
+    by_relay = told.selectExpr("*", f"shard DIV {fan_out} AS wider").groupBy("wider", "sender")
+    return map_groups(relays.cogroup(by_relay), pass_back, _ANSWERS)
+
+
+def _split(sender: int, grams: np.ndarray, counts: np.ndarray, shards: int) -> tuple:
+    shard = ((grams >> 32) * shards >> 32).view(np.int64)
+    cuts = np.flatnonzero(np.diff(shard)) + 1
+    asked = [part.tobytes() for part in np.split(grams, cuts)]
+    return [sender] * len(asked), shard[[0, *cuts]], *_packed(counts, cuts), asked
+
+
+def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some questions, the index of each entry's, and their sums."""
+    entries = np.frombuffer(b"".join(asked["grams"].to_pylist()), np.uint64)
+    grams, indexes = np.unique_inverse(entries)
+    return grams, indexes, np.bincount(indexes, _unpacked(asked)).astype(np.int64)
+
+
+def _replies(asked: pa.Table, counts: np.ndarray, seen: int) -> tuple:
+    sender, shard, sizes = map(np.array, asked.select(["sender", "shard", "size"]))
+    return sender, shard, *_packed(counts, np.cumsum(sizes)[:-1]), [seen] + [0] * (len(asked) - 1)
 
 
 def _compressed(docs: pa.RecordBatch) -> bytes:

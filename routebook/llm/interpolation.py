@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.frames import map_groups
-from routebook.llm.gram_counts import Chunk, CountedCorpus, Counts, Totals, count_grams
+from routebook.llm.gram_counts import Chunk, CountedCorpus, Counts, Routing, Totals, count_grams
 from routebook.workspace import Scratch, materialize, scratch
 
 SCORES = """
@@ -29,7 +29,7 @@ _EM_TOLERANCE = 1e-6
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, order: int = 3, chunk_bytes: int = 4 << 20
+    docs: DataFrame, held_out: Column, order: int = 3, routing: Routing = Routing()
 ) -> DataFrame:
     """Learn from all rows but the ``held_out`` ones, and give every row the columns of ``SCORES``.
 
@@ -39,15 +39,14 @@ def score_documents(
 
     A null text is empty, so it has just the end. A null ``held_out`` is false, and a null id is
     allowed. Repeated rows are counted, and scored, each time. With nothing to learn from, both
-    scores are 0. Other columns are ignored. Texts may be of any length. ``chunk_bytes`` of text
-    are in memory at a time, which does not change the result.
+    scores are 0. Other columns are ignored. Texts may be of any length.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     flag = held_out.eqNullSafe(True).alias("held_out")
     rows = docs.select(F.col("doc_id").cast("long"), flag, "text")
     with scratch(docs.sparkSession) as folder:
-        corpus = count_grams(rows, order, chunk_bytes, folder)
+        corpus = count_grams(rows, order, routing, folder)
         totals, weights = corpus.totals, learn_weights(corpus, folder)
         return materialize(
             corpus.map_chunks(lambda chunk, counts: _score(chunk, counts, totals, weights), SCORES)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from routebook.llm.gram_counts import Routing
 from routebook.llm.interpolation import maximize_likelihood, score_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
@@ -71,12 +72,15 @@ def rows():
     return [*enumerate(texts + ODD_TEXTS), (7, texts[7]), (None, "no id")]
 
 
-@pytest.mark.parametrize(("order", "chunk_bytes"), [(1, 10**6), (3, 10**6), (3, 3000), (4, 20_000)])
-def test_scores_are_those_of_the_plain_model(spark, rows, order, chunk_bytes):
+@pytest.mark.parametrize(
+    ("order", "routing"),
+    [(1, Routing()), (3, Routing(3000)), (2, Routing(2000, max_fan_out=3)), (4, Routing(20_000))],
+)
+def test_scores_are_those_of_the_plain_model(spark, rows, order, routing):
     held_out = {doc_id for doc_id, _ in rows if doc_id is not None and doc_id % 5 == 0}
     model = PlainModel([text for doc_id, text in rows if doc_id not in held_out], order)
     docs = with_clashes(documents(spark, rows))
-    found = score_documents(docs, F.col("doc_id") % 5 == 0, order, chunk_bytes).collect()
+    found = score_documents(docs, F.col("doc_id") % 5 == 0, order, routing).collect()
     wanted = [(n, n in held_out, *model.unigram_columns(text)) for n, text in rows]
     assert_same_rows([row[:-1] for row in found], wanted)
     for row in found:

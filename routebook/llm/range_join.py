@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
-from routebook.llm.frames import Batches, map_batches, pack, slices, unpack
-from routebook.llm.tiles import attach_component_ids, map_tiles
+from routebook.llm.frames import Batches, map_batches, map_groups, pack, slices, unpack
+from routebook.llm.tiles import TILE, attach_component_ids, tiled
 from routebook.llm.words import owners
 from routebook.operators.graphs import lowest_reachable
 from routebook.operators.skew import lookup
@@ -27,16 +27,19 @@ _USABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> abs(x) < double('inf'))
 """
+_DIGEST = "xxhash64(1, label, vector) || ' ' || xxhash64(2, label, vector)"
 _ROUNDING_SLACK = 1e-9
 _PLACED_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1 << 20
+_USUAL_LENGTH = 64
 
 
 def group_similar_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.98,
-    cell_rows: int = 256,
+    cell_rows: int = 1024,
     max_pivots: int = 4096,
-    tile_rows: int = 1024,
+    tile_rows: int = 8192,
 ) -> DataFrame:
     """Link the rows with the same ``label`` whose ``embedding`` reach ``min_cosine``.
 
@@ -48,8 +51,8 @@ def group_similar_vectors(
 
     No link is missed, whatever the other arguments. A label gets a pivot for every ``cell_rows``
     distinct vectors, from a sample of at most ``max_pivots``. A cell that is still large, such
-    as a cloud of near copies, is joined in tiles of ``tile_rows`` by ``tile_rows``, each of which
-    gives one row per vector rather than one per pair.
+    as a cloud of near copies, is joined in tiles of ``tile_rows`` a side, or fewer long vectors.
+    A tile gives one row per vector rather than one per pair.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
@@ -57,31 +60,33 @@ def group_similar_vectors(
         vectors,
         vec_id=F.col("vec_id").cast("long"),
         label=F.col("label"),
-        vector=F.col("embedding").cast("array<double>"),
-    ).withColumn("vector", F.expr(f"if({_USABLE}, vector, NULL)"))
+        vector=F.col("embedding"),
+    ).withColumn("digest", F.expr(f"if({_USABLE}, {_DIGEST}, NULL)"))
     with scratch(vectors.sparkSession) as folder:
         points = folder.settle(
-            rows.where("vector IS NOT NULL")
-            .groupBy("vector", "label")
+            rows.where("digest IS NOT NULL")
+            .groupBy("digest", "vector", "label")
             .agg(*named(first_id="min(vec_id)", copies="count(*)"))
             .select("*", *named(length="size(vector)", node="monotonically_increasing_id()"))
         )
         placed = folder.settle(_place(points, math.sqrt(2 - 2 * min_cosine), cell_rows, max_pivots))
         cells = placed.selectExpr("*", "explode(visits) AS pivot").select(
-            *placed.drop("space").columns,
+            "node",
             *named(cell="struct(space, pivot)", left="true", right="pivot = home"),
-            *named(weight="1", salt="node"),
+            *named(weight=f"greatest(size(vector), {_USUAL_LENGTH})", salt="node"),
         )
+        places = tiled(cells, tile_rows * _USUAL_LENGTH)
+        tiles = lookup(placed, places, ["node"]).groupBy(*TILE)
         schema = "a long, b long, links long"
-        found = folder.settle(map_tiles(cells, lambda t: _join(t, min_cosine), schema, tile_rows))
+        found = folder.settle(map_groups(tiles, lambda tile: _join(tile, min_cosine), schema))
         degrees = found.groupBy(F.col("a").alias("node")).agg(*named(links="sum(links)"))
-        groups = attach_component_ids(points.select("node", "first_id"), found.where("a != b"))
+        groups = attach_component_ids(points.drop("vector"), found.where("a != b"))
         verdicts = materialize(
-            points.join(groups.drop("first_id"), "node")
-            .join(degrees, "node", "left")
-            .selectExpr("vector", "label", "component_id", "nvl(links, 0) + copies - 1 AS n_links")
+            groups.join(degrees, "node", "left").select(
+                "digest", "component_id", *named(n_links="coalesce(links, 0) + copies - 1")
+            )
         )
-    grouped = lookup(rows, verdicts, ["vector", "label"], "left").select(
+    grouped = lookup(rows, verdicts, ["digest"], "left").select(
         "row",
         *named(n_links="coalesce(n_links, 0)", component_id="coalesce(component_id, vec_id)"),
         *named(kept="coalesce(vec_id = component_id, true)"),
@@ -96,7 +101,7 @@ def _place(points: DataFrame, radius: float, cell_rows: int, max_pivots: int) ->
     )
     (wanted,) = spaces.selectExpr("coalesce(max(cells), 0)").first()
     sample = points.select("vector").orderBy(F.xxhash64("vector")).take(wanted)
-    pivots = _spread_out([np.array(row.vector) for row in sample], 2 * radius)
+    pivots = _spread_out([np.array(row.vector, float) for row in sample], 2 * radius)
 
     def assign(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "vector"):
@@ -109,7 +114,8 @@ def _place(points: DataFrame, radius: float, cell_rows: int, max_pivots: int) ->
                     yield *block.columns[:-1], *_nearby_cells(block, fitted, radius)
 
     rows = lookup(points, spaces, ["length", "label"])
-    schema = "node long, copies long, vector array<double>, space long, home int, visits array<int>"
+    vector = points.select("vector").schema.toDDL()
+    schema = f"node long, copies long, {vector}, space long, home int, visits array<int>"
     return map_batches(rows.select("node", "copies", "vector", "space", "cells"), assign, schema)
 
 
@@ -149,27 +155,28 @@ def _join(tile: pa.Table, min_cosine: float) -> tuple[np.ndarray, ...]:
     left, right = (np.flatnonzero(np.array(tile[name])) for name in ("left", "right"))
     vectors = _rescaled(_matrix(tile["vector"].combine_chunks()))
     norms = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-    row, column = np.nonzero(cosines >= min_cosine)
-    a, b = left[row], right[column]
-
-    # Two vectors that visit each other's cells meet twice, and count in the lower cell only.
     visits = tile["visits"].combine_chunks()
     visited = visits.flatten().to_numpy()
     goes_to = np.zeros((len(node), visited.max() + 1), bool)
     goes_to[owners(pc.list_value_length(visits).to_numpy()), visited] = True
-    elsewhere = goes_to[b, home[a]] & (home[a] < home[b])
-    here = np.where(home[a] == home[b], node[a] < node[b], ~elsewhere)
-    a, b = a[here], b[here]
 
-    links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+    residents, links, leader = vectors[right].T, np.zeros(len(node)), np.arange(len(node))
+    for block in np.array_split(left, len(left) * len(right) // _PAIRS_AT_ONCE + 1):
+        cosines = vectors[block] @ residents / np.outer(norms[block], norms[right])
+        row, column = np.nonzero(cosines >= min_cosine)
+        a, b = block[row], right[column]
+        # Two vectors that visit each other's cells meet twice, and count in the lower cell only.
+        elsewhere = goes_to[b, home[a]] & (home[a] < home[b])
+        here = np.where(home[a] == home[b], node[a] < node[b], ~elsewhere)
+        a, b = a[here], b[here]
+        links += np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+        leader = lowest_reachable(leader[a], leader[b], len(node))[leader]
     linked = links > 0
-    leaders = node[lowest_reachable(a, b, len(node))]
-    return node[linked], leaders[linked], links[linked].astype(np.int64)
+    return node[linked], node[leader[linked]], links[linked].astype(np.int64)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -1,11 +1,8 @@
 """Comparing the rows of a cell with each other in tasks of bounded size, and closing the links."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import named
-from routebook.llm.frames import map_groups
 from routebook.operators.graphs import attach_components
 from routebook.operators.skew import lookup
 
@@ -39,11 +36,6 @@ def tiled(rows: DataFrame, side_weight: int) -> DataFrame:
     )
 
 
-def map_tiles(rows: DataFrame, compare: Callable, schema: str, side_weight: int) -> DataFrame:
-    """``compare`` the rows of each tile."""
-    return map_groups(tiled(rows, side_weight).groupBy(*TILE), compare, schema)
-
-
 def attach_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``: the smallest ``first_id`` of any ``node`` that ``links`` lead to."""
     labelled = attach_components(nodes, "node", links, scope=[])

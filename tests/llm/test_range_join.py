@@ -15,7 +15,8 @@ RESULT = ("vec_id", "n_links", "component_id", "kept")
     ("length", "min_cosine", "cell_rows", "tile_rows"),
     [(3, 0.995, 5, 1024), (6, 0.98, 4, 30), (64, 0.98, 10, 100), (4, 0.5, 20, 200)],
 )
-def test_links_are_those_of_all_pairs(spark, length, min_cosine, cell_rows, tile_rows):
+def test_links_are_those_of_all_pairs(spark, monkeypatch, length, min_cosine, cell_rows, tile_rows):
+    monkeypatch.setattr("routebook.llm.range_join._PAIRS_AT_ONCE", 5000)
     rng = np.random.default_rng(length)
     centres = rng.normal(size=(300, length))[np.r_[rng.integers(300, size=800), [0] * 400]]
     vectors = (centres + rng.normal(0, 0.14, centres.shape)) * rng.uniform(0.1, 9, (1200, 1))

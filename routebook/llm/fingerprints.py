@@ -29,9 +29,12 @@ def fingerprint(
         raise ValueError("scale and shingle_words must be at least 1")
 
     def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashed = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, shingle_words)))
-        return F.when(F.size(words) > 0, hashed).otherwise(F.array())
+        def shingle_hash(at: Column) -> Column:
+            # Word by word, because ``slice`` would copy the whole array for every shingle.
+            return F.xxhash64(*(F.get(words, at + step) for step in range(shingle_words)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+        return F.when(F.size(words) > 0, F.transform(starts, shingle_hash)).otherwise(F.array())
 
     highest = -(2**63) + 2**64 // scale - 1
     shingles = _let(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), hashes)

@@ -55,6 +55,11 @@ def test_odd_texts(spark):
     assert_same_rows(found, [(n, 16 * (n > 2), 1.0, float(n == 3)) for n in range(6)])
 
 
+def test_text_of_a_million_words(spark):
+    book = spark.sql("SELECT array_join(sequence(1, 1000000), ' ') AS text")
+    assert book.select(F.size(fingerprint("text"))).first()[0] == pytest.approx(125_000, rel=0.02)
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert fingerprints.containment_in(docs, fingerprints.merge_groups(docs)).collect() == []

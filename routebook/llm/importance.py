@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.frames import add_columns, map_batches, slices
+from routebook.llm.veto import Veto
 from routebook.llm.words import BY_PUNCTUATION, Words, gram_hashes, owners
 from routebook.workspace import materialize
 
@@ -29,30 +30,47 @@ def labelled_texts(docs: DataFrame, chosen: DataFrame, max_rows: int = 200_000)
     return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
 
 
+def flagged_texts(docs: DataFrame, flags: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """The texts whose ``doc_id`` is in ``flags``, and whether any row there says ``unwanted``.
+
+    Null flags are ignored. At most ``max_rows`` ids are drawn, as in ``labelled_texts``.
+    """
+    flags = flags.groupBy("doc_id").agg(F.max("unwanted").alias("unwanted")).dropna()
+    drawn = flags.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
 def resample(
-    docs: DataFrame, target: DataFrame, share: float, buckets: int = BUCKETS, seed: int = 0
+    docs: DataFrame,
+    target: DataFrame,
+    share: float,
+    buckets: int = BUCKETS,
+    seed: int = 0,
+    veto: Veto = Veto(),
 ) -> DataFrame:
-    """Draw ``share`` of the documents that have words, favouring those like ``target``'s texts.
+    """Draw ``share`` of the eligible documents, favouring those like ``target``'s texts.
 
     Both models count every whole text of their table. Gives a row for each row of ``docs``:
-    ``doc_id``, ``n_grams``, ``log_weight``, the noisy ``sample_key``, and whether it is ``kept``.
-    Other columns are ignored. A null or wordless text has no key and is not kept. A null id is
-    allowed. Rows with the same id and text tie, and are kept or left together. Without any
-    target text all weights are 1 and the draw is uniform.
+    ``doc_id``, ``n_grams``, ``log_weight``, whether it is ``vetoed``, the noisy ``sample_key``,
+    and whether it is ``kept``. Other columns are ignored. A text that is null, wordless or
+    rejected by ``veto`` is not eligible: it has no key and is not kept. A null id is allowed.
+    Rows with the same id and text tie, and are kept or left together. Without any target text
+    all weights are 1 and the draw is uniform.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")
     ratios = _log_ratios(_bucket_counts(target, buckets), _bucket_counts(docs, buckets))
 
-    def weigh(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def weigh(texts: pa.Array) -> tuple[np.ndarray, ...]:
         text, bucket = _hashed_grams(texts, buckets)
-        return np.bincount(text, None, len(texts)), np.bincount(text, ratios[bucket], len(texts))
+        weights = np.bincount(text, ratios[bucket], len(texts))
+        return np.bincount(text, None, len(texts)), weights, veto.rejects(texts)
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     noisy = docs.select("doc_id", "text", (-F.log(-F.log(uniform))).alias("gumbel"))
     weighed = materialize(
-        add_columns(noisy, ["text"], weigh, "n_grams long, log_weight double")
-        .withColumn("sample_key", F.expr("if(n_grams > 0, log_weight + gumbel, NULL)"))
+        add_columns(noisy, ["text"], weigh, "n_grams long, log_weight double, vetoed boolean")
+        .withColumn("sample_key", F.expr("if(n_grams = 0 OR vetoed, NULL, log_weight + gumbel)"))
         .drop("text", "gumbel")
     )
     keys = weighed.select("sample_key").dropna()

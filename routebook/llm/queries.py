@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
-from routebook.llm.importance import labelled_texts, resample
+from routebook.llm.importance import flagged_texts, labelled_texts, resample
 from routebook.llm.interpolation import score_documents
 from routebook.llm.language import fit_language_model, identify_languages
 from routebook.llm.mixing import mix_sources
 from routebook.llm.near_duplicates import Likeness, group_near_duplicates
 from routebook.llm.range_join import group_similar_vectors
 from routebook.llm.substrings import remove_repeated_passages
+from routebook.llm.veto import fit_veto
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,12 +32,16 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's likeness to good, non-toxic text, and whether a draw by it keeps it.
 
-    The draw is as large as the share of good documents among the labelled ones.
+    Documents that read like those labelled toxic are vetoed. Of the others, the draw takes the
+    share that the labels call good.
     """
     docs = _read(spark, sf_dir, "documents", "doc_id", "text")
     labels = _read(spark, sf_dir, "labels", "doc_id", "quality", "toxic")
-    (share,) = labels.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()
-    return resample(docs, labelled_texts(docs, labels.where("quality = 1 AND toxic <=> 0")), share)
+    harmless = labels.where("NOT toxic <=> 1")
+    (share,) = harmless.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()
+    veto = fit_veto(flagged_texts(docs, labels.selectExpr("doc_id", "toxic = 1 AS unwanted")))
+    target = labelled_texts(docs, labels.where("quality = 1 AND toxic <=> 0"))
+    return resample(docs, target, share, veto=veto)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

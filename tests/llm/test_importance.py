@@ -72,5 +72,6 @@ def test_sample_of_the_stored_documents_follows_their_labels(spark, data_dir):
     folder = data_dir / "sf0.01"
     labels = spark.read.parquet(str(folder / "labels.parquet"))
     judged = quality_sample(spark, str(folder)).join(labels, "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
-    assert kept[1] > 0.95 and kept[0] < 0.15
+    kind = "CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END AS kind"
+    kept = dict(judged.selectExpr(kind, "int(kept) k").groupBy("kind").avg("k").collect())
+    assert kept["clean"] > 0.95 and kept["junk"] < 0.15 and kept["toxic"] < 0.5

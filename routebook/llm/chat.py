@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm import chat_markup
 from routebook.llm.chat_markup import Turn
 from routebook.operators.generators import generate_rows
 
+PART_TURNS = 512
+
 FORMATTED = """
     conv_id long, part long, piece int, formatted string, rewrites_history boolean,
     spans array<struct<
@@ -71,7 +73,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = MARKED_TURNS,
     loss_roles: Collection[str] = ("assistant",),
-    part_turns: int = 512,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
@@ -86,7 +88,7 @@ def format_conversations(
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.expr(f"bigint(turn) DIV {part_turns}").alias("part"),
+        _part(part_turns),
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
@@ -104,6 +106,19 @@ def format_conversations(
     return generate_rows(ordered, examples, FORMATTED, batch_rows=256)
 
 
+def split_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """Each ``conv_id``, null included, that ``format_conversations`` renders in several parts.
+
+    The examples of any other conversation come from one task, in order. No text is read.
+    """
+    parts = turns.select(F.col("conv_id").cast("long"), _part(part_turns)).distinct()
+    return parts.groupBy("conv_id").count().where("count > 1").select("conv_id")
+
+
+def _part(part_turns: int) -> Column:
+    return F.expr(f"bigint(turn) DIV {part_turns}").alias("part")
+
+
 def _locate_text(
     turns: Sequence[Turn], index: int, render: Callable, rendered: str, known: int
 ) -> tuple[int, int]:

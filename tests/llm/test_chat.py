@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from routebook.llm import chat_markup
-from routebook.llm.chat import ChatTemplate, format_conversations, locate_turns
+from routebook.llm.chat import ChatTemplate, format_conversations, locate_turns, split_conversations
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -82,5 +82,13 @@ def test_endless_conversation_is_cut_into_bounded_examples(spark):
     assert sum(map(masked, examples), []) == sorted(row[3] for row in rows)
 
 
+def test_conversations_of_several_parts_are_named(spark):
+    numbers = {1: [0, 3, 3], 2: [3, 4], 3: [0, None], 4: [None, None], 5: [8, 9], None: [0, 9]}
+    rows = [(conv_id, turn, "user", "x") for conv_id, turns in numbers.items() for turn in turns]
+    split = split_conversations(with_clashes(spark.createDataFrame(rows, SCHEMA)), part_turns=4)
+    assert {row.conv_id for row in split.collect()} == {2, 3, None}
+
+
 def test_empty_table(spark):
+    assert split_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []

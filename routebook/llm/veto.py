@@ -10,10 +10,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from routebook.functions.expressions import named
 from routebook.llm.frames import map_batches, slices
 from routebook.llm.words import BY_PUNCTUATION, Words, owners
+from routebook.workspace import materialize
 
 _BITS = 20
 _BUCKETS = 1 << _BITS
@@ -50,22 +53,21 @@ def fit_veto(labelled: DataFrame, min_lift: float = 10.0, min_evidence: float =
     times as likely in unwanted text, and a rate of its own explains its counts better than a
     shared one by ``min_evidence`` nats. Rows with a null label and other columns are ignored, a
     null text has no words, and repeated rows count repeatedly. Without words of both kinds the
-    veto rejects nothing. At most 2**20 pairs of counts are collected.
+    veto rejects nothing. Only the markers are collected, out of 2**20 buckets.
     """
-    bucket, bad, good = _document_counts(labelled)
-    if not (bad.any() and good.any()):
+    counts = materialize(_document_counts(labelled))
+    bad_words, good_words = counts.agg(F.sum("bad"), F.sum("good")).first()
+    if not (bad_words and good_words):
         return Veto()
-    share = bad.sum() / (bad.sum() + good.sum())
+    bad, good, share = F.col("bad"), F.col("good"), bad_words / (bad_words + good_words)
     evidence = _surprise(bad, (bad + good) * share) + _surprise(good, (bad + good) * (1 - share))
-    ratios = np.log((bad / share + 1) / (good / (1 - share) + 1))
-    marked = (evidence >= min_evidence) & (ratios >= math.log(min_lift))
-    texts = dict(labelled.groupBy("unwanted").count().collect())
-    return Veto(
-        markers=bucket[marked],
-        ratios=ratios[marked],
-        per_word=good[marked].sum() / good.sum() - bad[marked].sum() / bad.sum(),
-        prior=math.log(texts[True] / texts[False]),
+    ratio = F.log((bad / share + 1) / (good / (1 - share) + 1))
+    marked = counts.where((evidence >= min_evidence) & (ratio >= math.log(min_lift))).select(
+        "bucket", ratio.alias("ratio"), (bad / bad_words - good / good_words).alias("excess")
     )
+    markers, ratios, excess = map(np.array, marked.toArrow().sort_by("bucket"))
+    texts = dict(labelled.groupBy("unwanted").count().collect())
+    return Veto(markers, ratios, per_word=-excess.sum(), prior=math.log(texts[True] / texts[False]))
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +78,8 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys >> _BITS, keys & _BUCKETS - 1
 
 
-def _document_counts(labelled: DataFrame) -> list[np.ndarray]:
-    """The used buckets in order, and how many unwanted and how many other texts hold each."""
+def _document_counts(labelled: DataFrame) -> DataFrame:
+    """For each used ``bucket``, how many unwanted (``bad``) and other (``good``) texts hold it."""
 
     def count(batches):
         counts = np.zeros((2, _BUCKETS), np.int64)
@@ -90,9 +92,8 @@ def _document_counts(labelled: DataFrame) -> list[np.ndarray]:
 
     rows = labelled.select("text", "unwanted").where("unwanted IS NOT NULL")
     partial = map_batches(rows, count, "bucket long, bad long, good long")
-    totals = partial.groupBy("bucket").sum("bad", "good").toArrow().sort_by("bucket")
-    return [column.to_numpy() for column in totals.columns]
+    return partial.groupBy("bucket").agg(*named(bad="sum(bad)", good="sum(good)"))
 
 
-def _surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return seen * np.log(np.maximum(seen, 1) / expected)
+def _surprise(seen: Column, expected: Column) -> Column:
+    return seen * F.log(F.greatest(seen, F.lit(1)) / expected)

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +59,7 @@ class Scratch:
     """A folder of Parquet tables that are needed only while one job runs."""
 
     path: str
+    _states: list[str] = field(default_factory=list, init=False, compare=False)
 
     def save(self, frame: DataFrame, partition: str | None = None) -> DataFrame:
         """Write ``frame`` and read it back, with no lineage and with its true size known.
@@ -67,6 +68,15 @@ class Scratch:
         """
         return write_table(frame, f"{self.path}/{run_id()}", partition)
 
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Like ``save``, and remove what the last call wrote, so a loop's files do not grow."""
+        self._states.append(f"{self.path}/{run_id()}")
+        saved = write_table(state, self._states[-1])
+        if len(self._states) > 1:
+            file_system, outdated = hadoop_path(state.sparkSession, self._states.pop(0))
+            file_system.delete(outdated, True)
+        return saved
+
     def settle(self, frame: DataFrame) -> DataFrame:
         """Like ``save``, and have Spark free the shuffle files behind ``frame`` right away.
 

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from routebook.operators.graphs import connected_components
+from routebook.operators.ranks import rank_in_groups
 from routebook.operators.sets import distinct_sets, similar_sets
 from routebook.operators.skew import TILE_ROWS, lookup, split_by_size, tiled_join, top_rows
 from routebook.operators.walks import Walk
-from routebook.workspace import scratch
+from routebook.workspace import exists, scratch
 from tests.compare import assert_same_rows
 
 
@@ -121,3 +122,25 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     ]
     assert len(distinct) == len(set(map(frozenset, owners.values())))
     assert_same_rows(similar_sets(sets, threshold), wanted)
+
+
+def test_ranks_in_a_hot_group_of_mostly_equal_rows(spark):
+    groups = {"hot": [None] * 5 + [1] * 3000 + [*range(2, 900)], "pair": [None, 4], "single": [7]}
+    wanted = [
+        (key, value, rank, len(values))
+        for key, values in groups.items()
+        for rank, value in enumerate(values)
+    ]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.createDataFrame([row[:2] for row in wanted[::-1]], "key string, value int")
+    with scratch(session) as folder:
+        assert_same_rows(rank_in_groups(rows, ["key"], ["value"], folder), wanted)
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    with scratch(spark) as folder:
+        kept, first = folder.save(spark.range(1)), folder.advance(spark.range(1))
+        second = folder.advance(first.selectExpr("id + 1 AS id"))
+        assert not any(exists(spark, path) for path in first.inputFiles())
+        assert_same_rows(kept.union(second), [(0,), (1,)])

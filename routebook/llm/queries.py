@@ -11,8 +11,18 @@ from routebook.llm.mixing import mix_sources
 from routebook.llm.near_duplicates import Likeness, group_near_duplicates
 from routebook.llm.range_join import group_similar_vectors
 from routebook.llm.substrings import remove_repeated_passages
+from routebook.llm.url_filters import ALLOW, BLOCK, judge_urls
+from routebook.llm.vector_codes import compress_vectors, with_label_errors
 from routebook.llm.veto import fit_veto
 
+# The rules by which pages are judged: host, path and verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
+
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reading of a document in a mix that flattens the shares of the sources."""
@@ -82,6 +92,25 @@ def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_similar_vectors(vectors).drop("label", "embedding")
 
 
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding as eight bytes in hex, with its own error and that of its label."""
+    vectors = _read(spark, sf_dir, "embeddings", "vec_id", "label", "embedding")
+    compressed = compress_vectors(vectors)
+    return with_label_errors(compressed.codes).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.digest).alias("codebooks_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that fits them best, and whether it is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_read(spark, sf_dir, "pages", "page_id", "url"), rules).drop("url")
+
+
 def _read(spark: SparkSession, folder: str, table: str, *columns: str | Column) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet").select(*columns)
 

@@ -15,7 +15,12 @@ MORE = "lang string, source string, n_chars long"
 
 @pytest.mark.parametrize(
     "query",
-    [queries.repeated_passages, queries.near_duplicate_groups, queries.similar_vector_groups],
+    [
+        queries.repeated_passages,
+        queries.near_duplicate_groups,
+        queries.similar_vector_groups,
+        queries.url_verdicts,
+    ],
 )
 def test_query_matches_its_definition(spark, data_dir, query):
     folder = str(data_dir / "sf0.001")

@@ -23,6 +23,7 @@ BLOCK_SCHEMA = (
 # A quote opens a field only at the field's start. The end of the text may come before its close.
 _QUOTED_FIELD = re.compile(rb'"(?<![^,\r\n]")[^"]*+(?:""[^"]*+)*+"?')
 _FIRST_RECORD = re.compile(rb'[\r\n]*+(?:%s|[^\r\n"]++|")*+' % _QUOTED_FIELD.pattern)
+_BARE_RETURN = re.compile(rb"\r[^\r\n]")
 
 
 class CsvBlock(NamedTuple):
@@ -57,24 +58,59 @@ class CsvBlock(NamedTuple):
         return [found.get(at, pa.repeat("", self.records)) for at in positions]
 
 
-def cut_blocks(stream: BinaryIO) -> tuple[list[str], list[CsvBlock]]:
-    """The header and all further records. Empty lines and a byte-order mark do not count.
+def stream_blocks(stream: BinaryIO) -> Iterator[tuple[list[str], CsvBlock | None]]:
+    """The header with no block, and then with each block of further records as it is cut.
+
+    Empty lines and a byte-order mark do not count. Text without any record gives nothing.
 
     Raises:
         UnicodeDecodeError: if the text is not UTF-8.
     """
-    header, blocks, row_no = [], [], 1
+    header, row_no = [], 1
     for data, outline in _whole_records(stream):
         data.decode()
         widths = _record_widths(outline)
         if not header and len(widths):
             end = _FIRST_RECORD.match(data).end()
             header, data, widths = next(_read_records(data[:end])), data[end:], widths[1:]
+            yield header, None
         if len(widths):
             packed, ragged = pa.compress(data, "zstd", asbytes=True), np.sum(widths != len(header))
-            blocks.append(CsvBlock(packed, len(data), row_no, len(widths), len(header), ragged))
+            yield header, CsvBlock(packed, len(data), row_no, len(widths), len(header), ragged)
             row_no += len(widths)
-    return header, blocks
+
+
+def cut_blocks(stream: BinaryIO) -> tuple[list[str], list[CsvBlock]]:
+    """The header and all ``stream_blocks``, once the whole text has proved readable."""
+    (header, _), *blocks = list(stream_blocks(stream)) or [([], None)]
+    return header, [block for _, block in blocks]
+
+
+def read_header(stream: BinaryIO, max_bytes: int) -> list[str] | None:
+    """The first record, from little more than its own bytes. None if ``max_bytes`` do not hold it.
+
+    Raises:
+        UnicodeDecodeError: if it is not UTF-8.
+    """
+    data = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    while (end := _FIRST_RECORD.match(data).end()) == len(data) <= max_bytes:
+        if not (more := stream.read(max(len(data), io.DEFAULT_BUFFER_SIZE))):
+            break
+        data += more
+    return next(_read_records(data[:end]), []) if end <= max_bytes else None
+
+
+def has_bare_return(stream: BinaryIO) -> bool:
+    """Whether some record follows a CR without an LF.
+
+    Raises:
+        UnicodeDecodeError: if the text up to there is not UTF-8.
+    """
+    for data, outline in _whole_records(stream):
+        data.decode()
+        if _BARE_RETURN.search(outline):
+            return True
+    return False
 
 
 def _whole_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:

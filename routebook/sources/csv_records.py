@@ -57,10 +57,6 @@ class ByPosition:
         """The fixed positions."""
         return list(self.positions.values())
 
-    def locate_in(self, header: str) -> list[Column]:
-        """The fixed positions, as columns."""
-        return [F.lit(position) for position in self.positions.values()]
-
     def columns(self) -> list[Column]:
         """The text columns, from the located fields."""
         return named(**{name: f"field_{at}" for at, name in enumerate(self.positions)})

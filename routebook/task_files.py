@@ -1,25 +1,35 @@
 """Streaming access to shared storage from inside tasks, where Hadoop's client is out of reach."""
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+_READ_AHEAD = 1 << 20
+
 
 class TaskFiles:
     """The file system behind a folder's full ``uri``: local, HDFS, S3, GCS or Azure."""
 
     def __init__(self, uri: str):
-        # Hadoop's name for the S3 scheme is unknown to Arrow.
-        self._storage, self._root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        self._storage, self._root = _connect(uri)
 
     def exists(self, name: str) -> bool:
         """Whether the folder has a file of this relative name."""
         return self._storage.get_file_info(f"{self._root}/{name}").is_file
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file another name, unless an earlier attempt of the task has done so."""
+        if not self.exists(new_name):
+            self._storage.create_dir(posixpath.dirname(f"{self._root}/{new_name}"))
+            self._storage.move(f"{self._root}/{name}", f"{self._root}/{new_name}")
+
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """A stream to a hidden file that takes the place of ``name`` once it is complete."""
@@ -34,3 +44,33 @@ class TaskFiles:
             self._storage.delete_file(made)
             raise
         self._storage.move(made, f"{folder}/{base}")
+
+
+class ListedFiles:
+    """Opens files by the addresses that Spark lists them under, connecting once to each store."""
+
+    def __init__(self):
+        self._stores: dict[str, tuple[FileSystem, str]] = {}
+
+    def stream(self, uri: str) -> BinaryIO:
+        """The file from its start. Like Spark, this unpacks one whose name says it is packed."""
+        storage, path = self._locate(uri)
+        return io.BufferedReader(storage.open_input_stream(path))
+
+    def seekable(self, uri: str) -> BinaryIO:
+        """The file's own bytes, of which only those that are asked for are fetched."""
+        storage, path = self._locate(uri)
+        return io.BufferedReader(storage.open_input_file(path), _READ_AHEAD)
+
+    def _locate(self, uri: str) -> tuple[FileSystem, str]:
+        address = urlsplit(uri)
+        store = f"{address.scheme}://{address.netloc}/"
+        if store not in self._stores:
+            self._stores[store] = _connect(store)
+        storage, root = self._stores[store]
+        return storage, root.rstrip("/") + unquote(address.path)
+
+
+def _connect(uri: str) -> tuple[FileSystem, str]:
+    # Hadoop's name for the S3 scheme is unknown to Arrow.
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -2,26 +2,33 @@
 
 Stops are put into cubic cells so small that all stops of a cell are within reach of each other.
 Cells, of which only a fixed number fit into any region, are then compared by their bounding
-boxes. Single positions are looked at only where two boxes are partly within reach, so a pile of
-stops at one place costs no more than a single stop.
+boxes. A box that is only partly within a position's reach is halved along every axis, again and
+again, until its pieces are in or out. Among ``n`` evenly spread neighbours a position thus meets
+about ``sqrt(n)`` pieces, and a pile of stops at one place costs no more than a single stop.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from routebook.functions.expressions import named
 from routebook.functions.geography import cartesian, chord_metres
 from routebook.operators.skew import lookup, task_count
 from routebook.schemas import STOP
-from routebook.workspace import materialize
+from routebook.workspace import Scratch, materialize, scratch
 
 AXES = "xyz"
 
 _CELL = ["feed_id", "cell"]
-_STOPS_PER_TILE = 32
+_PLACE = ["feed_id", "place"]
+
+# A piece with this few positions, or one that is under a millimetre wide, falls into them.
+_FEW_POSITIONS = 8
+_DEEPEST = 20
 
 
 def latest_stops(stops: DataFrame) -> DataFrame:
@@ -48,22 +55,23 @@ def _squared(length: str) -> str:
 
 @dataclass(frozen=True)
 class StopGrid:
-    """Placed ``stops`` with their ``cell`` and ``position``, and the ``cell_pairs`` in reach.
+    """Placed ``stops`` with their ``cell`` and ``position``, and what is in reach of each.
 
-    Pairs are listed in both orders and include each cell with itself. ``wholly`` says that every
-    stop of ``cell`` is within reach of every stop of ``near_cell``.
+    All stops of a ``cell`` are within reach of all stops of its ``near_cell`` in ``whole_cells``,
+    itself included. Of any other ``near_cell``, ``rims`` has each piece or ``place`` that is
+    wholly within reach of a position. ``pieces`` says which positions make up such a place.
     """
 
     stops: DataFrame
-    cell_pairs: DataFrame
-    reach: float
+    whole_cells: DataFrame
+    rims: DataFrame
+    pieces: DataFrame
 
     @classmethod
     def of(cls, stops: DataFrame, metres: float) -> "StopGrid":
         """The grid for neighbours that are at most ``metres`` apart, by great-circle distance."""
         reach = chord_metres(metres)
         side = 0.999 * reach / math.sqrt(3)
-        cell = ", ".join(f"floor({axis} / {side}D)" for axis in AXES)
         points = materialize(
             placed_stops(stops)
             .select("*", *named(**cartesian("stop_lat", "stop_lon")))
@@ -71,64 +79,77 @@ class StopGrid:
                 *STOP,
                 "stop_name",
                 *AXES,
-                *named(cell=f"concat_ws(' ', {cell})", position="concat(stop_lat, '/', stop_lon)"),
+                *named(cell=_cube(side, 0), position="concat(stop_lat, '/', stop_lon)"),
             )
         )
-        return cls(points, materialize(_cell_pairs(points, reach, side)), reach)
+        pairs = materialize(_cell_pairs(points, reach, side))
+        with scratch(stops.sparkSession) as folder:
+            positions = folder.save(_positions(points))
+            found = _subdivide(positions, pairs.where("NOT wholly"), reach, side, folder)
+            rims, pieces = (materialize(reduce(DataFrame.union, levels)) for levels in zip(*found))
+        return cls(points, pairs.where("wholly").select(*_CELL, "near_cell"), rims, pieces)
 
     def linked_cells(self) -> DataFrame:
         """Unordered pairs of cells, ``a`` and ``b``, that have some two stops within reach."""
-        pairs = self.cell_pairs.where("cell < near_cell")
-        linked = self._close_positions(pairs, "left_semi")
-        columns = ("feed_id", "cell AS a", "near_cell AS b")
-        evident = pairs.where("wholly").selectExpr(*columns)
-        return evident.union(linked.selectExpr(*columns).distinct())
+        pairs = self.whole_cells.union(self.rims.select(*self.whole_cells.columns).distinct())
+        return pairs.where("cell < near_cell").toDF("feed_id", "a", "b")
 
     def surroundings(self) -> DataFrame:
-        """Per ``position``, each ``place`` in reach: a whole cell or else a single position."""
-        cells = lookup(self._positions(), self.cell_pairs.where("wholly"), _CELL)
-        positions = self._close_positions(self.cell_pairs, "inner")
+        """Per ``position``, each ``place`` in reach. No two of them share a stop."""
+        cells = lookup(_positions(self.stops), self.whole_cells, _CELL)
         return cells.selectExpr("feed_id", "position", "near_cell AS place").union(
-            positions.select("feed_id", "position", "to_position")
+            self.rims.select("feed_id", "position", "place")
         )
 
     def places(self) -> DataFrame:
-        """Every stop under both of its places: its cell and its position."""
-        return self.stops.select(*STOP, *named(place="explode(array(cell, position))"))
-
-    def _positions(self) -> DataFrame:
-        return self.stops.select("feed_id", "cell", "position", *AXES).distinct()
-
-    def _close_positions(self, pairs: DataFrame, how: str) -> DataFrame:
-        """Join the positions within reach in those ``pairs`` that the boxes leave undecided.
-
-        The positions that look into a crowded cell are split over its tiles.
-        """
-        positions = self._positions()
-        limit = f"{self.reach**2}D"
-        to_box = _squared("greatest(0, near_low_{0} - {0}, {0} - near_high_{0})")
-        origins = lookup(positions, pairs.where("NOT wholly"), _CELL).select(
-            "*", *named(tile="pmod(xxhash64(position), near_tiles)")
-        )
-        own = self.cell_pairs.where("cell = near_cell").select(*_CELL, "near_tiles")
-        targets = lookup(positions, own, _CELL).selectExpr(
-            *(f"{name} AS to_{name}" for name in positions.columns),
-            "explode(sequence(0L, near_tiles - 1)) AS to_tile",
-        )
-        close = f"{_squared('{0} - to_{0}')} <= {limit}"
-        keys = "feed_id = to_feed_id AND near_cell = to_cell AND tile = to_tile"
-        spread = origins.where(f"{to_box} <= {limit}").repartition(
-            task_count(self.stops), "feed_id", "near_cell", "tile"
-        )
-        return spread.join(targets, F.expr(f"{keys} AND {close}"), how)
+        """Every stop under each of its places: its cell, and the pieces of that which hold it."""
+        in_pieces = lookup(self.stops, self.pieces, ["feed_id", "position"])
+        return self.stops.selectExpr(*STOP, "cell AS place").union(in_pieces.select(*STOP, "place"))
+
+
+def _cube(side: float, depth: int) -> str:
+    """SQL that names the cube of a point, among those of ``side`` halved ``depth`` times."""
+    corner = ", ".join(f"floor({axis} / {side / 2**depth}D)" for axis in AXES)
+    return f"concat_ws(' ', {depth}, {corner})"
+
+
+def _positions(points: DataFrame) -> DataFrame:
+    return points.select(*_CELL, "position", *AXES).distinct()
+
+
+def _box(prefix: str = "") -> list[Column]:
+    """Aggregates: the ``low`` and ``high`` end of some points on every axis."""
+    ends = {"low": "min", "high": "max"}.items()
+    return named(**{f"{prefix}{end}_{axis}": f"{of}({axis})" for end, of in ends for axis in AXES})
+
+
+def _subdivide(
+    positions: DataFrame, pairs: DataFrame, reach: float, side: float, folder: Scratch
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The ``rims`` and ``pieces`` of each depth. Only pieces that are still undecided are cut."""
+    in_reach = f"{_squared('greatest(0, near_low_{0} - {0}, {0} - near_high_{0})')} <= {reach**2}D"
+    wholly = f"{_squared('greatest(near_high_{0} - {0}, {0} - near_low_{0})')} <= {reach**2}D"
+    looker = [*positions.columns, "near_cell"]
+    spread = positions.repartition(task_count(positions), "position")
+    undecided = lookup(spread, pairs, _CELL).where(in_reach).selectExpr(*looker, "near_cell place")
+    undecided, members = folder.save(undecided), positions.withColumnRenamed("cell", "place")
+
+    for depth in count(1):
+        due = members.groupBy(*_PLACE).count().join(undecided.select(*_PLACE).distinct(), _PLACE)
+        crowded = f"count > {_FEW_POSITIONS} AND {depth} < {_DEEPEST}"
+        piece = named(piece=f"if({crowded}, {_cube(side, depth)}, position)")
+        cut = folder.save(lookup(members, due, _PLACE).select(*members.columns, *piece))
+        boxes = cut.groupBy(*_PLACE, "piece").agg(*_box("near_"))
+        met = lookup(undecided, folder.save(boxes), _PLACE).where(in_reach)
+        met = folder.save(met.select(*looker, *named(place="piece", wholly=wholly)))
+        members = cut.drop("place").withColumnRenamed("piece", "place")
+        yield met.where("wholly").drop("wholly", *AXES), members.drop(*AXES)
+        if (undecided := met.where("NOT wholly").drop("wholly")).isEmpty():
+            return
 
 
 def _cell_pairs(points: DataFrame, reach: float, side: float) -> DataFrame:
-    boxes = points.groupBy("feed_id", "cell").agg(
-        *named(**{f"low_{axis}": f"min({axis})" for axis in AXES}),
-        *named(**{f"high_{axis}": f"max({axis})" for axis in AXES}),
-        *named(tiles=f"ceil(count(*) / {_STOPS_PER_TILE})"),
-    )
+    boxes = points.groupBy(*_CELL).agg(*_box())
     # A box is filed under the block of its low corner, and looks into at most two blocks per axis.
     block = f"{4 * reach}D"
     filed = boxes.selectExpr(

@@ -43,7 +43,7 @@ def walkable_service(
     """Per placed stop, the stops and the distinct Monday trips and routes within ``metres``.
 
     Stops with the same neighbours, such as the platforms of one station, are counted once. So are
-    trips, or routes, with the same stops: they meet the neighbourhoods as one weighted row.
+    trips, or routes, with the same stops: they meet the neighbourhoods as one weighted bit.
     """
     grid = StopGrid.of(stops, metres)
     areas = distinct_sets(grid.surroundings(), FEED, ["position"], "place")
@@ -52,12 +52,13 @@ def walkable_service(
     sizes = lookup(members, grid.places().groupBy(*place).count(), place)
     sizes = sizes.groupBy(*area).agg(*named(nearby_stops="sum(count)"))
     calls = lookup(_stop_sets(monday_visits(trips, calendar, stop_times)), grid.places(), STOP)
+    word, united = ["word", "trips", "routes"], named(bits="bit_or(bits)")
     served = (
-        lookup(members, calls.drop("stop_id").distinct(), place)
-        .drop("place")
-        .distinct()
+        lookup(members, calls.groupBy(*place, *word).agg(*united), place)
+        .groupBy(*area, *word)
+        .agg(*united)
         .groupBy(*area)
-        .agg(*named(trips="sum(trips)", routes="sum(routes)"))
+        .agg(*named(trips="sum(trips * bit_count(bits))", routes="sum(routes * bit_count(bits))"))
     )
     return (
         lookup(grid.stops, areas.owners, ["feed_id", "position"])
@@ -67,15 +68,22 @@ def walkable_service(
 
 
 def _stop_sets(visits: DataFrame) -> DataFrame:
-    """The stops of each distinct ``stop_set``, with how many ``trips`` and ``routes`` have it."""
+    """The stops of each distinct set of them, with how many ``trips`` and ``routes`` have it.
+
+    A set is one of the ``bits`` of a ``word``. Sets with the same two counts are neighbours.
+    """
     owners = "stack(2, true, trip_id, false, route_id) AS (is_trip, owner)"
     memberships = visits.selectExpr(*STOP, owners).where("owner IS NOT NULL").distinct()
     sets = distinct_sets(memberships, FEED, ["is_trip", "owner"], "stop_id")
-    weights = sets.owners.groupBy("feed_id", "set_id").agg(
-        *named(trips="count_if(is_trip)", routes="count_if(NOT is_trip)")
+    numbered = materialize(
+        sets.owners.groupBy("feed_id", "set_id")
+        .agg(*named(trips="count_if(is_trip)", routes="count_if(NOT is_trip)"))
+        .orderBy("feed_id", "trips", "routes", "set_id")
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    weighted = lookup(sets.members, weights, ["feed_id", "set_id"])
-    return weighted.selectExpr(*STOP, "set_id AS stop_set", "trips", "routes")
+    bit = named(word="number DIV 64", bits="shiftleft(1L, int(number % 64))")
+    weighted = lookup(sets.members, numbered, ["feed_id", "set_id"])
+    return weighted.select(*STOP, *bit, "trips", "routes")
 
 
 def station_service(

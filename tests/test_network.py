@@ -10,6 +10,8 @@ import pytest
 from routebook.definitions import definition
 from routebook.network.importance import stop_importance
 from routebook.network.queries import transfer_retiming
+from routebook.network.retiming import TEAMS
+from routebook.operators.proximity import StopGrid
 from routebook.service.queries import vehicle_blocks, walkable_service
 from routebook.sources.tables import read_table
 from tests.builders import Timetable, write_tables
@@ -49,13 +51,30 @@ def test_stop_importance_solves_the_pagerank_equations(request, session, awkward
 def test_walkable_service_in_a_dense_patch_of_stops(spark, tmp_path):
     rng = random.Random(5)
     places = [(north(rng.uniform(0, 500))[0], rng.uniform(10, 10.006)) for _ in range(600)]
-    trips = [rng.sample(range(600), 3) for _ in range(60)] * 2
+    places += [(places[0][0] + n * 1e-12, places[0][1]) for n in range(30)]
+    trips = [rng.sample(range(630), 3) for _ in range(200)]
+    trips += trips[:60]
     feed = ";".join(f"{n} r{n % 25}: {', '.join(map(str, calls))}" for n, calls in enumerate(trips))
     stops = [(1, n, str(n), None, *place) for n, place in enumerate(places)]
     folder = write_tables(tmp_path, timetables(feed, stops=stops))
     assert_matches_sql(walkable_service(spark, folder), folder, definition("walkable_service"))
 
 
+def test_neighbourhoods_grow_with_the_root_of_the_density(spark):
+    def places_in_reach(count):
+        stops = spark.range(count, numPartitions=1).selectExpr(
+            "1L AS feed_id",
+            "id AS row_no",
+            "string(id) AS stop_id",
+            "'' AS stop_name",
+            "50 + 0.005 * rand(1) AS stop_lat",
+            "10 + 0.008 * rand(2) AS stop_lon",
+        )
+        return StopGrid.of(stops, 300).surroundings().count() / count
+
+    assert places_in_reach(6400) < 2.5 * places_in_reach(1600)
+
+
 def largest_matching(followers: dict) -> int:
     leader_of = {}
 
@@ -132,19 +151,45 @@ def total_wait(built, shifts):
     return total
 
 
-@pytest.mark.parametrize(("session", "routes"), [("spark", 25), ("cramped", 7)])
-def test_retiming_stops_only_when_no_single_shift_gains(request, tmp_path, session, routes):
+def routes_around_a_hub(routes):
     rng, built = random.Random(routes), Timetable().feed(1)
     for route in range(routes):
         stops = ["hub", *rng.sample("abcdef", 2)]
         for start in rng.sample(range(2, 200), rng.randint(1, 5)):
             built.trip(str(route), stops, start)
-    rows = transfer_retiming(request.getfixturevalue(session), write_tables(tmp_path, built.tables))
+    return built
+
+
+@pytest.mark.parametrize(("session", "routes", "teams"), [("spark", 25, TEAMS), ("cramped", 7, 2)])
+def test_retiming_stops_only_when_no_single_shift_gains(
+    request, spark, tmp_path, monkeypatch, session, routes, teams
+):
+    monkeypatch.setattr("routebook.network.retiming.TEAMS", teams)
+    built = routes_around_a_hub(routes)
+    folder = write_tables(tmp_path, built.tables)
+    rows = transfer_retiming(request.getfixturevalue(session), folder)
     shifts = dict(rows.select("route_id", "shift_minutes").collect())
     assert sum(map(bool, shifts.values())) > 4
     least = total_wait(built, shifts)
     for route, shift in product(shifts, range(-5, 6)):
         assert total_wait(built, shifts | {route: shift}) >= least
+    assert_same_rows(rows, transfer_retiming(spark, folder))
+
+
+def test_retiming_is_the_same_in_a_task_and_by_joins(spark, cramped, data_dir):
+    in_task, by_joins = (transfer_retiming(s, str(data_dir / "sf0.001")) for s in (spark, cramped))
+    assert_same_rows(in_task, by_joins)
+    assert sum(dict(in_task.select("feed_id", "network_minutes_saved").collect()).values()) > 3000
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_leader_moves_alone_where_a_team_would_cancel_its_gain(
+    request, tmp_path, monkeypatch, session
+):
+    monkeypatch.setattr("routebook.network.retiming.TEAMS", 1)
+    built = Timetable().feed(1).trip("a", ["hub"], 600).trip("b", ["hub"], 600)
+    rows = transfer_retiming(request.getfixturevalue(session), write_tables(tmp_path, built.tables))
+    assert_same_rows(rows.select("route_id", "shift_minutes"), [("a", -2), ("b", 0)])
 
 
 def test_retiming_sees_the_least_frequent_route_of_a_stop(spark, tmp_path):

@@ -59,12 +59,12 @@ def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """
     splits = max(rows.rdd.getNumPartitions(), 1)
     salt = F.expr(f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), {splits})")
-    (
-        rows.repartitionByRange(task_count(rows), partition, salt)
-        .write.partitionBy(partition)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
-    )
+    _swap_in(rows.repartitionByRange(task_count(rows), partition, salt), path, partition)
+
+
+def _swap_in(rows: DataFrame, path: str, partition: str) -> None:
+    writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
 
 
 def write_snapshot(report: DataFrame, path: str, day: DataFrame | date | None = None) -> None:
@@ -111,12 +111,15 @@ class StoredTable:
     The ``partition`` column must have few values, such as days or buckets. Spark swaps
     partitions one by one, so their new content is first saved under ``_pending``. If the
     application dies during the swap, the next update finishes it before reading anything.
+
+    If updates come ``clustered``, with few partitions in each task, the swap needs no shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     partition: str
+    clustered: bool = False
 
     def read(self, partitions: list | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in the listed ones."""
@@ -197,7 +200,8 @@ class StoredTable:
 
     def _apply(self, pending: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(pending)
-        overwrite_partitions(rows, self.path, self.partition)
+        write = _swap_in if self.clustered else overwrite_partitions
+        write(rows, self.path, self.partition)
         # Spark replaces only the partitions that still have rows.
         for value in marked_subfolders(self.spark, f"{pending}/_emptied", "_EMPTY"):
             nothing = rows.drop(self.partition).limit(0)

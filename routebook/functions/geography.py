@@ -8,6 +8,9 @@ import math
 
 EARTH_RADIUS_METRES = 6_371_000
 
+# How far north and south a web map reaches, in whole degrees.
+MAP_LATITUDE = 85
+
 
 def cartesian(latitude: str, longitude: str) -> dict[str, str]:
     """Coordinates ``x``, ``y`` and ``z``: metres from the centre of the Earth."""
@@ -33,3 +36,35 @@ def great_circle_metres(first: str, second: str) -> str:
     narrowing = f"cos(radians({first}.stop_lat)) * cos(radians({second}.stop_lat))"
     haversine = f"{north} + {narrowing} * {east}"
     return f"(2 * {EARTH_RADIUS_METRES} * asin(sqrt(if({haversine} > 1, 1, {haversine}))))"
+
+
+def map_tile(latitude: str, longitude: str, zoom: int) -> dict[str, str]:
+    """``tile_x`` and ``tile_y`` of the web map tile that holds a position. 180° east is west."""
+    east = f"if({longitude} = 180, 0, {longitude} + 180) / 360"
+    south = f"(1 - ln(tan(radians(45 + {latitude} / 2))) / pi()) / 2"
+    return {
+        name: f"least(floor({2**zoom} * ({share})), {2**zoom - 1})"
+        for name, share in (("tile_x", east), ("tile_y", south))
+    }
+
+
+def tile_number(zoom: int) -> str:
+    """A tile's place on the Z curve: the bits of ``tile_x`` and ``tile_y`` by turns.
+
+    Without its last two bits, that is the number of the tile around it at the zoom before.
+    """
+    return " | ".join(
+        f"shiftleft({name} & {1 << bit}, {bit + turn})"
+        for bit in range(zoom)
+        for turn, name in enumerate(("tile_x", "tile_y"))
+    )
+
+
+def tile_columns(number: str, zoom: int) -> dict[str, str]:
+    """``tile_x`` and ``tile_y`` from the ``tile_number`` of a tile at this zoom or a lower one."""
+
+    def every_other_bit(turn: int) -> str:
+        bits = (f"(shiftright({number}, {bit + turn}) & {1 << bit})" for bit in range(zoom))
+        return f"int({' | '.join(bits)})"
+
+    return {"tile_x": every_other_bit(0), "tile_y": every_other_bit(1)}

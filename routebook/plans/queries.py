@@ -9,6 +9,7 @@ from routebook.plans.backfill import Backfill
 from routebook.plans.departures import DepartureEvents
 from routebook.plans.history import ReportHistory
 from routebook.plans.ingest import ArchiveStore
+from routebook.plans.map_tiles import ServiceMap
 from routebook.plans.publishing import CleanArchives
 from routebook.plans.route_attributes import AttributeStore, attribute_schemas
 from routebook.plans.route_versions import RouteVersions
@@ -128,6 +129,13 @@ def clean_feed_export(spark: SparkSession, folder: str) -> DataFrame:
     return archives.contents()
 
 
+def service_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each feed's Monday and Saturday service as web map tiles, at zooms 0 to 16."""
+    layer = ServiceMap(spark, new_folder(spark, "map-tiles"))
+    layer.store(*read_tables(spark, folder, "trips", "calendar", "stop_times", "stops"))
+    return layer.read()
+
+
 def report_backfill_resume(
     spark: SparkSession, folder: str, stop_at: date = date(2024, 4, 1)
 ) -> DataFrame:

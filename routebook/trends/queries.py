@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.sources.tables import read_tables
-from routebook.trends import identity, stops, timetables, volumes
+from routebook.trends import breakdown, identity, stops, timetables, volumes
 
 _VOLUME_TABLES = ("feeds", "trips", "calendar", "routes")
 _TIMETABLE_TABLES = ("feeds", "trips", "calendar", "stop_times")
@@ -68,6 +68,12 @@ def renumbered_routes(spark: SparkSession, folder: str) -> DataFrame:
     return identity.renumbered_routes(*read_tables(spark, folder, *_IDENTITY_TABLES))
 
 
+def service_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change in a network's daily vehicle-kilometres, by cause, whatever ids have changed."""
+    tables = read_tables(spark, folder, *_VOLUME_TABLES, "stop_times")
+    return breakdown.service_change_breakdown(*tables)
+
+
 def route_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """One lasting identity for each route through any number of id changes."""
     return identity.route_lineage(*read_tables(spark, folder, *_IDENTITY_TABLES))

@@ -41,3 +41,15 @@ def clean_feed_export():
     return tables, [
         (1, "stop_times.txt", "t", 2), *((1, f"{name}.txt", key, 1) for name, key in keys)
     ]
+
+
+def service_map_tiles():
+    """Two stops just south of the equator, which part at zoom 2, and one beyond the map."""
+    places = {"a": (-1e-4, 1e-4), "b": (-1e-4, 90.0), "pole": (86.0, 1.0)}
+    stops = [(1, n, name, None, *place) for n, (name, place) in enumerate(places.items())]
+    tables = timetables("t A: a, b, a; t B; s ? 0 weekend: b; u C: pole", stops=stops)
+    rows = [(1, zoom, zoom, zoom, 2, 2, 1, 1) for zoom in (0, 1)]
+    for zoom in range(2, 17):
+        half = 2 ** (zoom - 1)
+        rows += [(1, zoom, half, half, 1, 2, 1, 0), (1, zoom, half + half // 2, half, 1, 2, 1, 1)]
+    return tables, rows

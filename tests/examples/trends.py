@@ -107,3 +107,12 @@ def route_lineage():
 def similar_routes():
     feeds = ("t A: a, b; u B: a, b, c, e; v C: a, d", "t A: c, d")
     return timetables(*feeds), [(1, "A", "B", 3, 0.6)]
+
+
+def service_change_breakdown():
+    before = "a A: p 0 10; o old: x 0 0, y 0 4; g gone: g 0 3; b B: b 0 6; c B; d B 1: b 0 5"
+    after = "a A: p 0 12; e A; f A 1: p 0 7; n new: x 0 0, y 0 4; b B: b 0 6; d B 1: b 0 4.5; z Z"
+    causes = {"more_trips": 10, "longer": 4, "opened": 7, "closed": -3}
+    causes |= {"fewer_trips": -6, "shorter": -0.5}
+    rows = [(1, march(6), cause, march(4), 1, km) for cause, km in causes.items()]
+    return timetables(before, after), rows

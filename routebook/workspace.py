@@ -82,13 +82,31 @@ class Scratch:
 
         They would otherwise stay until a garbage collection, so large steps would add up on disk.
         """
-        settings = frame.sparkSession.conf
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(frame.sparkSession):
             return self.save(frame)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)
+
+    def bucket(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like ``settle``, after one shuffle by ``keys`` that spares it any in joins on them."""
+        spark, name = frame.sparkSession, f"routebook_scratch_{uuid.uuid4().hex}"
+        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        buckets = min(int(spark.conf.get(setting)) for setting in limits)
+        writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        with _releasing_shuffles(spark):
+            writer.saveAsTable(name, "parquet", path=f"{self.path}/{name}", **_SMALL_ROW_GROUPS)
+        # Buckets are only known by way of the catalog, but a table once read does not need it.
+        stored = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return stored
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 @contextmanager

@@ -144,3 +144,13 @@ def test_a_loop_keeps_only_its_latest_state(spark):
         second = folder.advance(first.selectExpr("id + 1 AS id"))
         assert not any(exists(spark, path) for path in first.inputFiles())
         assert_same_rows(kept.union(second), [(0,), (1,)])
+
+
+def test_bucketed_table_is_joined_where_it_lies_and_leaves_no_name_behind(spark, capsys):
+    with scratch(spark) as folder:
+        placed = folder.bucket(spark.range(100).selectExpr("id", "-id AS load"), ["id"])
+        joined = placed.join(spark.range(98, 200).hint("shuffle_hash"), "id")
+        joined.explain()
+        assert_same_rows(joined, [(98, -98), (99, -99)])
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert not [table for table in spark.catalog.listTables() if "scratch" in table.name]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import named
 from routebook.llm.frames import Batches, map_batches, slices
+from routebook.llm.sieve import may_be_among
 from routebook.llm.words import Words, gram_hashes, owners, ranges
 from routebook.operators.skew import lookup
 from routebook.workspace import Scratch
@@ -25,14 +26,13 @@ _PLACE_SCHEMA = "doc_id long, digest long, offset int"
 _MAX_WINDOWS = 4096
 
 
-def shared_passages(
+def shared_runs(
     passages: DataFrame, window: int, anchor_words: int, crowd: int, folder: Scratch
 ) -> DataFrame:
-    """The parts of ``passages`` whose windows may also be in another document.
+    """For each ``PLACE`` with windows that may also be in another document, the ``runs`` of them.
 
-    Takes and gives ``PLACE`` and ``text``. Adds the number of ``words``, the ``origin``, and two
-    flags: whether the document is the ``first`` with the part's anchors, and whether those are
-    ``crowded``, occurring more than ``crowd`` times.
+    A run has its ``origin`` and two flags: whether the document is the ``first`` with the run's
+    anchor, and whether that is ``crowded``, occurring more than ``crowd`` times.
     """
     anchors = folder.save(
         map_batches(
@@ -41,7 +41,7 @@ def shared_passages(
             f"{_PLACE_SCHEMA}, anchor long, low int, high int",
         )
     )
-    shared = (
+    shared = folder.settle(
         anchors.groupBy("anchor")
         .agg(*named(owner="min(doc_id)", last="max(doc_id)", uses="count(*)", depth="max(low)"))
         .where("owner < last")
@@ -53,14 +53,17 @@ def shared_passages(
         )
     )
     run = "struct(low, high, origin, doc_id = owner AS first, crowded)"
-    runs = lookup(anchors, shared, ["anchor"]).groupBy(*PLACE)
-    runs = folder.settle(runs.agg(*named(runs=f"sort_array(collect_set({run}))")))
-    return folder.settle(
-        map_batches(
-            lookup(passages.select(*PLACE, "text"), runs, PLACE),
-            lambda batches: _cut_runs(batches, window),
-            f"{_PLACE_SCHEMA}, text binary, words int, origin long, first boolean, crowded boolean",
-        )
+    labelled = lookup(anchors.where(may_be_among(shared, "anchor")), shared, ["anchor"])
+    runs = labelled.groupBy(*PLACE).agg(*named(runs=f"sort_array(collect_set({run}))"))
+    return folder.settle(runs)
+
+
+def cut_out(marked: DataFrame, window: int) -> DataFrame:
+    """The ``runs`` of each ``PLACE`` and ``text`` as passages, with their number of ``words``."""
+    return map_batches(
+        marked.select(*PLACE, "text", "runs"),
+        lambda batches: _cut_runs(batches, window),
+        f"{_PLACE_SCHEMA}, text binary, words int, origin long, first boolean, crowded boolean",
     )
 
 

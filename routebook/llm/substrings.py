@@ -5,6 +5,9 @@ Text streams through the automata for its matching statistics, and every maximal
 long enough goes. With a corpus as its own reference, streaming everything through every shard
 would be quadratic. So ``passages`` first narrows both sides to what may be shared, and names the
 one shard in which each passage can match. Hashes only route; the automata compare real words.
+
+A document that shares nothing goes straight from the scan to the output. The others are shuffled
+once, into buckets in which their passages are cut out and later their matches removed.
 """
 
 from collections.abc import Iterator, Mapping
@@ -17,17 +20,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.llm.frames import Batches, add_columns, map_batches, map_groups, pack, slices, unpack
-from routebook.llm.passages import PLACE, shared_passages
+from routebook.functions.expressions import named
+from routebook.llm.frames import Batches, add_columns, map_batches, map_groups, slices
+from routebook.llm.passages import PLACE, cut_out, shared_runs
+from routebook.llm.sieve import may_be_among
 from routebook.llm.suffix_automaton import SuffixAutomaton
 from routebook.llm.tiles import TILE, tiled
 from routebook.llm.words import Words
+from routebook.operators.columns import by_position
 from routebook.operators.skew import lookup
 from routebook.workspace import Scratch, materialize, scratch
 
 # A match from word ``offset`` up to ``end`` or, with its ``text``, a stretch that is still open.
 _FINDINGS = "doc_id long, digest long, offset int, end int, text binary"
 
+_DOCUMENT = ["doc_id", "digest"]
+_COUNTS = ["n_words", "n_removed"]
+_CUT = "rest string, n_words long, n_removed long"
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -53,33 +63,45 @@ def remove_repeated_passages(
     row comes back with its ``text`` shortened and otherwise untouched, and with ``n_words`` and
     ``n_removed``, which replace any columns of those names. A null text stays null and has no
     words. Repeats within a document, or between rows with the same id, stay. A row without an id
-    neither loses words nor causes any to go. Texts may be of any length.
+    neither loses words nor causes any to go. Texts may be of any length, and an empty table stays
+    empty.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    rows = pack(docs, doc_id=F.col("doc_id").cast("long"), digest=F.xxhash64("text"))
-    whole = rows.where("doc_id IS NOT NULL").selectExpr("doc_id", "digest", "0 offset", "row.text")
+    docs = docs.drop(*_COUNTS)
+    numbered, alias = by_position(docs)
+    own = ["text" if name == alias["text"] else name for name in numbered.columns]
+    identity = named(doc_id=f"bigint({alias['doc_id']})", digest="xxhash64(text)", offset="0")
+    rows, has_id = numbered.toDF(*own).select("*", *identity), F.col("doc_id").isNotNull()
+
+    def shortened(marked: DataFrame) -> DataFrame:
+        cut = add_columns(marked.select(*own, "spans"), ["text", "spans"], _cut, _CUT)
+        return cut.withColumn("text", F.coalesce("rest", "text")).select(*own, *_COUNTS)
+
     with scratch(docs.sparkSession) as folder:
-        matches = _all_matches(whole, min_words, sharding, folder)
+        anchor_words = min_words // 3 + 1
+        runs = shared_runs(rows.where(has_id), min_words, anchor_words, sharding.crowd, folder)
+        involved = has_id & may_be_among(runs, "doc_id")
+        placed = folder.bucket(rows.where(involved), _DOCUMENT)
+        marked = placed.join(runs.drop("offset").hint("shuffle_hash"), _DOCUMENT)
+        shared = folder.settle(cut_out(marked, min_words))
+        matches = _all_matches(shared, min_words, sharding, folder)
         spans = F.sort_array(F.collect_set(F.array("offset", "end"))).alias("spans")
-        cuts = materialize(folder.settle(matches.groupBy("doc_id", "digest").agg(spans)))
-
-    marked = lookup(rows, cuts, ["doc_id", "digest"], "left").select(
-        F.col("row").withField("text", F.lit("")).alias("row"), "row.text", "spans"
-    )
-    cut = add_columns(marked, ["text", "spans"], _cut, "rest string, n_words long, n_removed long")
-    restored = F.col("row").withField("text", F.coalesce("rest", "text"))
-    return unpack(cut.withColumn("row", restored), "n_words", "n_removed")
+        cuts = folder.settle(matches.groupBy(*_DOCUMENT).agg(spans)).hint("shuffle_hash")
+        changed = materialize(shortened(placed.join(cuts, _DOCUMENT, "left")))
+    untouched = rows.where(~involved).withColumn("spans", F.lit(None).cast("array<array<int>>"))
+    return shortened(untouched).union(changed).toDF(*docs.columns, *_COUNTS)
 
 
 def _all_matches(
-    whole: DataFrame, min_words: int, sharding: Sharding, folder: Scratch
+    shared: DataFrame, min_words: int, sharding: Sharding, folder: Scratch
 ) -> DataFrame:
-    shared = shared_passages(whole, min_words, min_words // 3 + 1, sharding.crowd, folder)
     rare = _match(shared.where("NOT crowded"), min_words, sharding)
     popular = folder.settle(_match(shared.where("crowded"), min_words, sharding))
-    variants = shared_passages(popular.where("text IS NOT NULL"), min_words, min_words, 0, folder)
-    return rare.union(popular).union(_match(variants, min_words, sharding)).where("text IS NULL")
+    unmatched = popular.where("text IS NOT NULL")
+    marked = lookup(unmatched, shared_runs(unmatched, min_words, min_words, 0, folder), PLACE)
+    variants = _match(folder.settle(cut_out(marked, min_words)), min_words, sharding)
+    return rare.union(popular).union(variants).where("text IS NULL")
 
 
 def _match(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:

@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from routebook.llm.sieve import may_be_among
 from routebook.llm.substrings import Sharding, remove_repeated_passages
 from routebook.llm.suffix_automaton import SuffixAutomaton
 from routebook.llm.words import WORD_PATTERN
+from routebook.workspace import Scratch
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, with_clashes, words
 
@@ -84,5 +86,36 @@ def test_the_rest_of_a_row_is_untouched(spark):
     assert_same_rows(found, [(*row, "mine", "mine") for row in wanted])
 
 
+def test_only_texts_that_share_something_are_shuffled_and_only_once(spark, monkeypatch):
+    rng, session = random.Random(1), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    passage = words(rng, 60)
+    rows = [(n, " ".join(words(rng, 200) + passage * (n % 10 == 0))) for n in range(500)]
+    docs, plans, bucketed = documents(session, rows), [], []
+
+    def watch(owner, method, seen, position):
+        original = getattr(owner, method)
+        monkeypatch.setattr(owner, method, lambda *a: seen.append(a[position]) or original(*a))
+
+    watch(Scratch, "save", plans, 1)
+    watch(Scratch, "bucket", bucketed, 1)
+    watch(type(docs), "checkpoint", plans, 0)
+    plans.append(remove_repeated_passages(docs))
+    explain = session._jvm.PythonSQLUtils.explainString
+    described = "".join(explain(plan._jdf.queryExecution(), "formatted") for plan in plans)
+    shuffled = re.findall(r"Exchange\nInput .*", described)
+    # Passages have an offset as well. Whole texts go nowhere but into the buckets.
+    assert shuffled and not [line for line in shuffled if "text#" in line and "offset#" not in line]
+    assert len(bucketed) == 1 and 50 <= bucketed[0].count() < 60
+
+
+@pytest.mark.parametrize(("max_words", "most_passed"), [(10**6, 0.01), (100, 0.6)])
+def test_sieve_passes_every_key_and_few_others(spark, max_words, most_passed):
+    values = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id % 50 = 0 AS listed")
+    passes = may_be_among(values.where("listed"), "key", max_words).cast("int").alias("passes")
+    shares = dict(values.select("listed", passes).groupBy("listed").avg().collect())
+    assert shares[True] == 1 and shares[False] < most_passed
+
+
 def test_empty_table(spark):
     assert cleaned(documents(spark, [])) == []

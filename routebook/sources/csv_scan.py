@@ -9,12 +9,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
 from routebook.operators.generators import generate_rows
-from routebook.operators.skew import lookup
+from routebook.operators.skew import lookup, task_count
 from routebook.schemas import ddl
 from routebook.sources.csv_blocks import has_bare_return, read_header
 from routebook.sources.csv_records import ByName, Layout
@@ -46,10 +47,8 @@ class CsvFiles:
         Raises:
             ValueError: if one is not UTF-8, or exceeds ``MAX_COLUMNS`` or ``MAX_HEADER_BYTES``.
         """
-        listed = self.spark.read.load(self.path, "binaryFile", **self._choice)
         schema = "path string, header array<string>, fault string"
-        found = generate_rows(listed.select("_metadata.file_path"), _read_headers, schema)
-        headers = self._stored(found)
+        headers = self._stored(generate_rows(self._listed(), _read_headers, schema))
         _refuse(headers)
         return headers.drop("fault")
 
@@ -64,22 +63,17 @@ class CsvFiles:
             ValueError: if a file is not UTF-8, ends a record with a bare CR, lacks a needed
                 column, or has a header that is refused.
         """
-        if isinstance(layout, ByName):
-            records = self._bound_by_name(layout)
-        else:
-            positions = layout.locate([])
-            records = self._records(max(positions) + 1).withColumn("positions", F.lit(positions))
-        fields = {f"field_{n}": _field(f"positions[{n}]") for n in range(len(layout.locate([])))}
-        kept = materialize(
-            records.select("path", "place", "doubtful", *named(**fields)).select(
-                "path", "place", "doubtful", F.struct(*layout.columns()).alias("record")
-            )
-        )
+        try:
+            kept = materialize(self._bound(layout))
+        except Py4JJavaError as error:
+            # Spark gives up on a line of very many fields, which is what bare CRs make of a file.
+            if "TextParsingException" in str(error):
+                self._examine(self._listed())
+            raise
         per_file = named(header_place="min(place)", doubtful="any(doubtful)")
         files = self._stored(kept.groupBy("path").agg(*per_file))
-        if not (doubtful := files.where("doubtful").select("path")).isEmpty():
-            spread = doubtful.repartition(self.spark.sparkContext.defaultParallelism, "path")
-            _refuse(generate_rows(spread, _examine, "path string, fault string"))
+        if not (doubtful := files.where("doubtful")).isEmpty():
+            self._examine(doubtful)
         return (
             lookup(kept, files.drop("doubtful"), ["path"])
             .where("place > header_place")
@@ -90,11 +84,30 @@ class CsvFiles:
     def _choice(self) -> dict:
         return {"recursiveFileLookup": True, "pathGlobFilter": self.file_name}
 
+    def _listed(self) -> DataFrame:
+        files = self.spark.read.load(self.path, "binaryFile", **self._choice)
+        return files.select(*named(path="_metadata.file_path"))
+
+    def _examine(self, files: DataFrame) -> None:
+        spread = files.select("path").repartition(task_count(files), "path")
+        _refuse(generate_rows(spread, _find_faults, "path string, fault string"))
+
     def _stored(self, per_file: DataFrame) -> DataFrame:
         """With its size known, so that Spark can broadcast it instead of shuffling the records."""
         return write_table(per_file.hint("rebalance"), new_folder(self.spark, "csv-files"))
 
-    def _bound_by_name(self, layout: ByName) -> DataFrame:
+    def _bound(self, layout: Layout) -> DataFrame:
+        """Every record, headers included, with the layout's columns as one ``record``."""
+        positions = layout.locate([])
+        if isinstance(layout, ByName):
+            records = self._with_positions(layout)
+        else:
+            records = self._records(max(positions) + 1).withColumn("positions", F.lit(positions))
+        fields = named(**{f"field_{n}": _field(f"positions[{n}]") for n in range(len(positions))})
+        own, typed = ("path", "place", "doubtful"), F.struct(layout.columns()).alias("record")
+        return records.select(*own, *fields).select(*own, typed)
+
+    def _with_positions(self, layout: ByName) -> DataFrame:
         """The ``_records``, with the ``positions`` of the layout's columns in their file."""
         if layout.needed:
             missing = F.array_join(F.array_except(F.lit(sorted(layout.needed)), "header"), ", ")
@@ -168,7 +181,7 @@ def _read_headers(paths: Iterator[tuple]) -> Iterator[tuple]:
             yield path, header, None
 
 
-def _examine(paths: Iterator[tuple]) -> Iterator[tuple]:
+def _find_faults(paths: Iterator[tuple]) -> Iterator[tuple]:
     files = ListedFiles()
     for (path,) in paths:
         try:

@@ -74,9 +74,11 @@ def test_last_column_keeps_its_type_under_mixed_line_ends(spark, tmp_path):
     ("data", "complaint"),
     [
         (b"x,y\r1,2\r3,4\r", "ends a record with a bare CR"),
+        (b"x,y\r" * 30_000, "ends a record with a bare CR"),
         (b'x\n"1"\r2,\n', "ends a record with a bare CR"),
         (b"x,y,note\n1,2,\xff\n", "is not UTF-8"),
     ],
+    ids=["returns", "many returns", "return after quote", "foreign"],
 )
 def test_faulty_file_is_named(spark, tmp_path, layout, data, complaint):
     (tmp_path / "a.csv").write_bytes('x,y\n"1\r2",\ufffd\n'.encode())

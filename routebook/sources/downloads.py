@@ -18,6 +18,7 @@ from routebook.task_files import TaskFiles
 from routebook.workspace import full_uri, materialize
 
 TIMEOUT_SECONDS = 120
+MAX_LOADED_BYTES = 64 << 20
 _OUTCOMES = "publisher_id bigint, url string, outcome string"
 _DOWNLOAD_PATH = r"/(-?[0-9]+)/([0-9]{8})\.zip$"
 
@@ -63,13 +64,16 @@ def _fetch(
         yield publisher_id, url, outcome
 
 
-def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
+def read_archive_files(
+    spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LOADED_BYTES
+) -> DataFrame:
     """The ZIP files under ``path`` as rows of ``feed_archives``, with their ``path``.
 
     Publisher and date come from a name as written by ``download_feeds``. Any other file belongs
     to publisher 0 and to the day it was last written. An id is the date followed by a hash of the
     path and the time of writing. So a file that was fetched again is a new archive, and scans for
-    new archives can skip older days.
+    new archives can skip older days. A file above ``max_loaded_bytes`` has no ``content`` but a
+    ``location``, from which the task that unpacks it streams it.
     """
     files = spark.read.load(
         path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip"
@@ -84,4 +88,8 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
         fetched_at="modificationTime",
         landed_at="modificationTime",
     )
-    return files.select(*described, "content", "path")
+    loaded = files.where(f"length <= {max_loaded_bytes}").select(*described, "content", "path")
+    streamed = files.where(f"length > {max_loaded_bytes}").select(
+        *described, "path", *named(location="_metadata.file_path")
+    )
+    return loaded.unionByName(streamed, allowMissingColumns=True)

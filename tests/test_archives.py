@@ -11,6 +11,7 @@ from routebook.definitions import definition
 from routebook.plans import exports
 from routebook.plans.ingest import ArchiveStore
 from routebook.sources.archives import NEEDED_COLUMNS, scan_feed_archives, validate_archives
+from routebook.sources.downloads import read_archive_files
 from routebook.workspace import shared_folder
 from tests import mini_feed, plain_archives
 from tests.builders import download, frame, stored_rows, write_tables, zipped
@@ -103,6 +104,24 @@ def test_member_of_many_blocks_keeps_its_record_numbers(spark):
     assert_same_rows(numbered, [(row_no, row_no) for row_no in range(1, 20_001)])
 
 
+def test_large_archives_are_streamed_with_the_same_result(
+    spark, archive_rows, tmp_path, monkeypatch
+):
+    for row in archive_rows:
+        (tmp_path / f"feed {row['archive_id']}.zip").write_bytes(row["content"] or b"")
+
+    def read(max_loaded_bytes):
+        files = read_archive_files(spark, str(tmp_path), max_loaded_bytes)
+        assert files.where("content IS NOT NULL").isEmpty() == (max_loaded_bytes == 0)
+        return validate_archives(files).collect(), scan_feed_archives(files, "trips").collect()
+
+    loaded = read(1 << 30)
+    monkeypatch.setattr("routebook.sources.archives.MAX_HELD_BYTES", 0)
+    for found, wanted in zip(read(0), loaded):
+        assert wanted
+        assert_same_rows(found, wanted)
+
+
 def test_weekday_report_by_position(spark, archives, archive_rows, tmp_path):
     export = exports.weekday_trips_from_archives(archives, str(tmp_path))
     wanted = [row for archive in archive_rows for row in plain_archives.weekday_report(archive)]

@@ -1,19 +1,22 @@
-"""What the timetable store, the departure table and the clean archives leave in storage."""
+"""What the timetable store, the departures, the map and the clean archives leave in storage."""
 
+import random
 import zipfile
 
 import pytest
 
+from routebook.definitions import definition
 from routebook.operators.columns import finite_only
 from routebook.plans.departures import DepartureEvents
+from routebook.plans.map_tiles import ServiceMap, service_tiles
 from routebook.plans.publishing import CleanArchives
 from routebook.plans.timetable_store import TimetableStore
 from routebook.quality.clean_feeds import clean_feeds
 from routebook.schemas import FEED_FILES
 from routebook.sources.tables import read_table, read_tables
 from routebook.workspace import scratch
-from tests.builders import write_tables
-from tests.compare import assert_same_rows
+from tests.builders import write_tables, zipped
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.notation import timetables
 
 
@@ -43,9 +46,35 @@ def test_rerun_replaces_the_departures_of_its_feeds_alone(spark, tmp_path):
         events.store(
             *read_tables(spark, write_tables(tmp_path / str(run), timetables(*feeds)), *names)
         )
-    assert_same_rows(
-        events.read().groupBy("feed_id", "trip_id").count(), [(1, "new", 2), (3, "old", 5)]
+    for rows in (events.read(), spark.read.parquet(str(tmp_path / "events"))):
+        assert_same_rows(rows.groupBy("feed_id", "trip_id").count(), [(1, "new", 2), (3, "old", 5)])
+    assert [path.name for path in (tmp_path / "events").glob("[!._]*")] == ["bucket=0"]
+
+
+def test_rerun_replaces_the_map_tiles_of_its_feeds_alone(spark, tmp_path):
+    layer = ServiceMap(spark, str(tmp_path / "tiles"))
+    for run, feeds in enumerate([["t A: a"] * 3, ["t A: a; u A: a", ""]]):
+        stops = [(feed_id, 0, "a", None, 50.0, 10.0) for feed_id in range(1, len(feeds) + 1)]
+        folder = write_tables(tmp_path / str(run), timetables(*feeds, stops=stops))
+        layer.store(*read_tables(spark, folder, "trips", "calendar", "stop_times", "stops"))
+    zooms = layer.read().groupBy("feed_id", "monday_trips").count()
+    assert_same_rows(zooms, [(1, 2, 17), (3, 1, 17)])
+
+
+def test_map_tiles_of_trips_that_span_any_distance(spark, tmp_path):
+    rng = random.Random(1)
+    spreads = [80 / 2 ** rng.randrange(16) for _ in range(150)]
+    places = [(rng.uniform(-size, size), rng.uniform(-2 * size, 2 * size)) for size in spreads]
+    places += [(85.0, 180.0), (-85.0, -180.0), (85.01, 1.0), (0.0, 90.0), (0.0, 0.0)]
+    feed = ";".join(
+        f"{n % 90} r{n % 7} 0 {rng.choice(['week', 'weekend'])}: "
+        + ", ".join(map(str, rng.choices(range(len(places)), k=9)))
+        for n in range(120)
     )
+    stops = [(1, n, str(n), None, *place) for n, place in enumerate(places)]
+    folder = write_tables(tmp_path, timetables(feed, stops=stops))
+    tiles = service_tiles(*read_tables(spark, folder, "trips", "calendar", "stop_times", "stops"))
+    assert_matches_sql(tiles, folder, definition("service_map_tiles"))
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
@@ -72,11 +101,31 @@ def test_published_archives_and_their_rerun(request, session, tmp_path):
     )
 
     archives.publish(feed_files(spark, write_tables(tmp_path / "second", timetables("t A"))))
-    assert (tmp_path / "archives/2.zip").read_bytes() == files["2.zip"]
+    assert [path.name for path in (tmp_path / "archives").iterdir()] == ["2.zip"]
+    assert {path.name: path.read_bytes() for path in tmp_path.rglob("*.zip")} == files
+    assert len(list(tmp_path.glob("retired/*/1.zip"))) == 1
     assert_same_rows(archives.contents().select("feed_id").distinct(), [(2,)])
     assert_same_rows(archives.quarantine().groupBy("feed_id").count(), [(1, 4), (2, 2), (3, 4)])
 
 
+@pytest.mark.parametrize(
+    ("changes", "length", "complaint"),
+    [
+        ({}, 200, "calendar.txt of archive 7: bad_archive"),
+        ({"stops.txt": b"stop_id\n\xff\n"}, None, "stops.txt of archive 7: unreadable"),
+        ({"trips.txt": "route_id\n1\n"}, None, "trips.txt of archive 7: missing_columns"),
+    ],
+)
+def test_damaged_archive_fails_the_read_back(spark, tmp_path, changes, length, complaint):
+    members = {f"{name}.txt": ",".join(columns) for name, columns in FEED_FILES.items()}
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives/6.zip").write_bytes(zipped(members))
+    # Damaged on purpose.
+    (tmp_path / "archives/7.zip").write_bytes(zipped(members | changes)[:length])
+    with pytest.raises(ValueError, match=complaint):
+        CleanArchives(spark, str(tmp_path)).contents()
+
+
 def test_cleaning_twice_changes_nothing(spark, awkward):
     with scratch(spark) as folder:
         once = clean_feeds(feed_files(spark, awkward), folder)

@@ -1,12 +1,13 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -16,6 +17,10 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session in which that setting is held on: the jobs that need it, and its own value.
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_release_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -54,12 +59,12 @@ def write_table(frame: DataFrame, path: str, partition: str | None = None) -> Da
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-@dataclass(frozen=True)
 class Scratch:
     """A folder of Parquet tables that are needed only while one job runs."""
 
-    path: str
-    _states: list[str] = field(default_factory=list, init=False, compare=False)
+    def __init__(self, spark: SparkSession, path: str, job: ExitStack):
+        self.path, self._states = path, []
+        self._release_shuffles = cache(lambda: job.enter_context(_releasing_shuffles(spark)))
 
     def save(self, frame: DataFrame, partition: str | None = None) -> DataFrame:
         """Write ``frame`` and read it back, with no lineage and with its true size known.
@@ -81,9 +86,10 @@ class Scratch:
         """Like ``save``, and have Spark free the shuffle files behind ``frame`` right away.
 
         They would otherwise stay until a garbage collection, so large steps would add up on disk.
+        The first call turns that on for the session, until the job ends.
         """
-        with _releasing_shuffles(frame.sparkSession):
-            return self.save(frame)
+        self._release_shuffles()
+        return self.save(frame)
 
     def bucket(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like ``settle``, after one shuffle by ``keys`` that spares it any in joins on them."""
@@ -91,8 +97,8 @@ class Scratch:
         limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
         buckets = min(int(spark.conf.get(setting)) for setting in limits)
         writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
-        with _releasing_shuffles(spark):
-            writer.saveAsTable(name, "parquet", path=f"{self.path}/{name}", **_SMALL_ROW_GROUPS)
+        self._release_shuffles()
+        writer.saveAsTable(name, "parquet", path=f"{self.path}/{name}", **_SMALL_ROW_GROUPS)
         # Buckets are only known by way of the catalog, but a table once read does not need it.
         stored = spark.table(name)
         spark.sql(f"DROP TABLE {name}")
@@ -101,12 +107,20 @@ class Scratch:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Spark has this setting only for a whole session, so the last job to need it puts it back."""
+    with _release_lock:
+        jobs, before = _releasing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _releasing[spark] = jobs + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _release_lock:
+            jobs, before = _releasing.pop(spark)
+            if jobs > 1:
+                _releasing[spark] = jobs - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 @contextmanager
@@ -114,7 +128,8 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
     """Make a new scratch folder, and remove it on leaving the block."""
     made = new_folder(spark, "scratch")
     try:
-        yield Scratch(made)
+        with ExitStack() as job:
+            yield Scratch(spark, made, job)
     finally:
         file_system, path = hadoop_path(spark, made)
         file_system.delete(path, True)

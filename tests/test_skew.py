@@ -1,6 +1,7 @@
 """The building blocks for hot keys give the same answers as the obvious methods."""
 
 import random
+from contextlib import ExitStack
 from fractions import Fraction
 from itertools import accumulate, product
 
@@ -154,3 +155,13 @@ def test_bucketed_table_is_joined_where_it_lies_and_leaves_no_name_behind(spark,
         assert_same_rows(joined, [(98, -98), (99, -99)])
     assert capsys.readouterr().out.count("Exchange") == 1
     assert not [table for table in spark.catalog.listTables() if "scratch" in table.name]
+
+
+def test_overlapping_jobs_leave_the_session_as_they_found_it(spark):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ExitStack() as first, ExitStack() as second:
+        for job in (first, second):
+            job.enter_context(scratch(session)).settle(session.range(1))
+        first.close()
+        assert session.conf.get(setting) == "true"
+    assert session.conf.get(setting) == "false"

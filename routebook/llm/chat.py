@@ -2,29 +2,43 @@
 
 The template is only ever called. What it adds when a conversation grows by one turn is that
 turn's span, and what changes when the turn's text is swapped is the span of the text.
+
+A long conversation is rendered in parts, side by side. Each part follows a context of the
+conversation's first turns and of those just before it, and keeps only what it adds to that.
+Neighbouring parts must spell the turns at their seam alike. If they do not, or if history is
+rewritten, the template looks further back than the context, and gets the conversation whole.
 """
 
+import hashlib
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routebook.functions.expressions import named
 from routebook.llm import chat_markup
 from routebook.llm.chat_markup import Turn
+from routebook.llm.conversations import CONVERSATION, split_by_length, united
 from routebook.operators.generators import generate_rows
+from routebook.operators.skew import lookup
+from routebook.workspace import materialize, scratch
 
 PART_TURNS = 512
+CONTEXT_TURNS = 8
+MAX_WHOLE_TURNS = 50_000
 
 FORMATTED = """
-    conv_id long, part long, piece int, formatted string, rewrites_history boolean,
+    conv_id long, part long, formatted string, rewrites_history boolean,
     spans array<struct<
         role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean
     >>
 """
+_WORKING = (CONVERSATION, "seams")
 
 
 @dataclass(frozen=True)
@@ -77,46 +91,87 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
-    Gives the columns of ``FORMATTED``. The loss mask is the text of the ``spans`` with ``loss``.
-    Each ``part_turns`` turn numbers make a ``part``, which is rendered as an example of its own,
-    so an endless conversation spreads over tasks. If repeated numbers overfill a part, it goes
-    on in a further ``piece``. No turn is left out and no text is cut.
-
-    Null roles and texts are empty. Rows without an id form one conversation. Rows without a turn
-    number come last, in a null part. Ties are ordered by role and text, and repeated rows are
-    repeated turns. Other columns are ignored.
-    """
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        _part(part_turns),
-        "turn",
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*rows.columns)
-
-    def examples(stream: Iterator[tuple]) -> Iterator[tuple]:
-        for key, part in groupby(stream, lambda row: row[:2]):
-            pieces = iter(lambda: [row[3:] for row in islice(part, part_turns)], [])
-            for number, piece in enumerate(pieces):
-                escaped = [template.escape(turn) for turn in piece]
-                text, spans, rewritten = locate_turns(escaped, template.render)
-                marked = [(role, *at, role in loss_roles) for (role, _), at in zip(piece, spans)]
-                yield *key, number, text, rewritten, marked
+    Gives the columns of ``FORMATTED`` and ``is_split``. The loss mask is the text of the
+    ``spans`` with ``loss``. Turn numbers only set the order. A conversation of more than
+    ``part_turns`` turns comes as several rows, whose texts in the order of ``part`` are its one
+    whole rendering. Their spans count from the start of their own text.
 
-    return generate_rows(ordered, examples, FORMATTED, batch_rows=256)
+    Null roles and texts are empty, and no text is cut. Rows without an id form one conversation.
+    Rows without a turn number come last, ties are ordered by role and text, and repeated rows
+    are repeated turns. Other columns are ignored, and an empty table gives no rows.
 
-
-def split_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """Each ``conv_id``, null included, that ``format_conversations`` renders in several parts.
-
-    The examples of any other conversation come from one task, in order. No text is read.
+    Raises:
+        ValueError: if the template needs all of a conversation of over ``MAX_WHOLE_TURNS``.
+    """
+    render = partial(_examples, template=template, loss_roles=loss_roles)
+    order, parts = [F.asc_nulls_last("turn"), "role", "text"], None
+    with scratch(turns.sparkSession) as folder:
+        whole, long = split_by_length(turns, part_turns, order, folder)
+        if long is not None:
+            tried = folder.save(_rendered(_with_context(long, part_turns), ["rank"], render))
+            indivisible = folder.save(_indivisible(tried))
+            parts = materialize(lookup(tried, indivisible, [CONVERSATION], "left_anti"))
+            undivided = materialize(lookup(long, indivisible, [CONVERSATION], "left_semi"))
+            if found := undivided.where(f"size > {MAX_WHOLE_TURNS}").drop("text").first():
+                raise ValueError(f"the template needs all {found.size} turns of {found.conv_id}")
+            whole, parts = whole.union(undivided.select(*whole.columns)), parts.drop(*_WORKING)
+    alone = whole.select("*", *named(part="0L", is_context="false"))
+    return united(_rendered(alone, order, render).drop(*_WORKING), parts)
+
+
+def _with_context(ranked: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn in its own ``part``, and again in each later part for which it ``is_context``.
+
+    An even number of turns is left out, so that roles still alternate.
     """
-    parts = turns.select(F.col("conv_id").cast("long"), _part(part_turns)).distinct()
-    return parts.groupBy("conv_id").count().where("count > 1").select("conv_id")
+    opens, last = f"rank < {CONTEXT_TURNS}", f"(size - 1) DIV {part_turns}"
+    reach = f"if({opens}, {last}, least({last}, (rank + {CONTEXT_TURNS + 1}) DIV {part_turns}))"
+    start = f"(part * {part_turns})"
+    return (
+        ranked.withColumn("part", F.expr(f"explode(sequence(part, {reach}))"))
+        .where(f"{opens} OR rank >= {start} - {start} % 2 - {CONTEXT_TURNS}")
+        .withColumn("is_context", F.expr(f"rank < {start}"))
+    )
 
 
-def _part(part_turns: int) -> Column:
-    return F.expr(f"bigint(turn) DIV {part_turns}").alias("part")
+def _rendered(rows: DataFrame, order: Sequence[Column | str], render: Callable) -> DataFrame:
+    ordered = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
+    given = ordered.select("conv_id", "part", "is_context", "role", "text")
+    examples = generate_rows(given, render, f"{FORMATTED}, seams array<binary>", batch_rows=256)
+    return examples.withColumn(CONVERSATION, F.concat_ws("", "conv_id"))
+
+
+def _examples(
+    stream: Iterator[tuple], template: ChatTemplate, loss_roles: Collection[str]
+) -> Iterator[tuple]:
+    """What each part adds to its context, and digests of the turns before its start and its end."""
+    for key, group in groupby(stream, lambda row: row[:2]):
+        rows = list(group)
+        context, turns = sum(row[2] for row in rows), [row[3:] for row in rows]
+        text, spans, rewritten = locate_turns(list(map(template.escape, turns)), template.render)
+        seams = [] if rewritten else [_seam(text, spans[:context]), _seam(text, spans)]
+        if context and not rewritten:
+            cut = spans[context].start
+            text, spans = text[cut:], [Span(*(at - cut for at in span)) for span in spans]
+        marked = [(role, *span, role in loss_roles) for (role, _), span in zip(turns, spans)]
+        yield *key, text, rewritten, marked[context:], seams
+
+
+def _seam(text: str, spans: Sequence[Span]) -> bytes:
+    last_turns = "".join(text[span.start : span.end] for span in spans[-CONTEXT_TURNS // 2 :])
+    return hashlib.sha256(last_turns.encode()).digest()
+
+
+def _indivisible(parts: DataFrame) -> DataFrame:
+    """The conversations in which history is rewritten, or two parts spell the same turns apart."""
+    spellings = parts.selectExpr(CONVERSATION, "part", "posexplode(seams) AS (side, digest)")
+    torn = (
+        spellings.groupBy(CONVERSATION, F.expr("part + side"))
+        .agg(*named(differs="min(digest) != max(digest)"))
+        .where("differs")
+    )
+    rewritten = parts.where("rewrites_history")
+    return torn.select(CONVERSATION).union(rewritten.select(CONVERSATION)).distinct()
 
 
 def _locate_text(

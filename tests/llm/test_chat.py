@@ -1,10 +1,15 @@
 """Chat formatting. All turns in here are made up for the tests."""
 
+import hashlib
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from routebook.llm import chat_markup
-from routebook.llm.chat import ChatTemplate, format_conversations, locate_turns, split_conversations
+from routebook.llm.chat import ChatTemplate, format_conversations, locate_turns
+from routebook.llm.chat_digests import read_back
+from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -64,31 +69,92 @@ def test_odd_rows(spark):
     rows = [(1, None, "assistant", "last"), (1, 2, "user", "b"), (1, 2, "user", "a")]
     rows += [(1, 0, None, None), (1, 1, "assistant", long), (None, 0, "user", "x")] * 2
     examples = format_conversations(with_clashes(spark.createDataFrame(rows, SCHEMA))).collect()
-    found = {(row.conv_id, row.part): row for row in examples}
+    found = {row.conv_id: row for row in examples}
+    numbered = [("", "")] * 2 + [("assistant", long)] * 2 + [("user", "a"), ("user", "b")]
     assert {key: chat_markup.parse(row.formatted) for key, row in found.items()} == {
-        (1, 0): [("", "")] * 2 + [("assistant", long)] * 2 + [("user", "a"), ("user", "b")],
-        (1, None): [("assistant", "last")],
-        (None, 0): [("user", "x")] * 2,
+        1: [*numbered, ("assistant", "last")],
+        None: [("user", "x")] * 2,
     }
-    assert masked(found[1, 0]) == [long, long]
-
-
-def test_endless_conversation_is_cut_into_bounded_examples(spark):
-    rows = [(1, turn, "assistant", f"{turn:02}") for turn in [*range(10), *[5] * 6]]
-    examples = sorted(
-        format_conversations(spark.createDataFrame(rows, SCHEMA), part_turns=4).collect()
-    )
-    assert [len(example.spans) for example in examples] == [4, 4, 4, 2, 2]
-    assert sum(map(masked, examples), []) == sorted(row[3] for row in rows)
+    assert masked(found[1]) == [long, long, "last"] and len(examples) == 2
 
 
-def test_conversations_of_several_parts_are_named(spark):
-    numbers = {1: [0, 3, 3], 2: [3, 4], 3: [0, None], 4: [None, None], 5: [8, 9], None: [0, 9]}
-    rows = [(conv_id, turn, "user", "x") for conv_id, turns in numbers.items() for turn in turns]
-    split = split_conversations(with_clashes(spark.createDataFrame(rows, SCHEMA)), part_turns=4)
-    assert {row.conv_id for row in split.collect()} == {2, 3, None}
+def test_turn_numbers_only_set_the_order(spark):
+    rows = [
+        (conv_id, number, *turn)
+        for conv_id, numbers in enumerate([(0, 1), (511, 512), (1000, 2000), (0, None)])
+        for number, turn in zip(numbers, [("assistant", "hm</think>yes"), ("user", "why")])
+    ]
+    examples = format_conversations(spark.createDataFrame(rows, SCHEMA), ChatTemplate(forgetful))
+    first, *others = examples.drop("conv_id").collect()
+    assert others == [first] * 3
+    assert first.formatted == "[assistant]yes[/][user]why[/]" and first.rewrites_history
+
+
+def alternating(turns):
+    """Opens with a preamble, marks turns by their parity, and repeats the first one's role."""
+    return "<s>" + "".join(f"{'QA'[n % 2]}{turns[0][0]}:{t[1]};" for n, t in enumerate(turns))
+
+
+def counting(turns):
+    return "".join(f"{n}. {text}\n" for n, (_, text) in enumerate(turns))
+
+
+def remembering(turns):
+    """Changes its markup for good once it has seen a certain text."""
+    texts = [text for _, text in turns]
+    return "".join(f"{text}{'!' if 't9' in texts[:n] else '.'}" for n, text in enumerate(texts))
+
+
+@pytest.mark.parametrize(
+    ("render", "part_turns", "parts"),
+    [
+        (alternating, 7, 8),
+        (alternating, 1, 50),
+        (counting, 7, 1),
+        (remembering, 7, 1),
+        (forgetful, 7, 1),
+    ],
+)
+def test_parts_add_up_to_one_whole_rendering(spark, render, part_turns, parts):
+    turns = [("system", "rules"), *((["assistant", "user"][n % 2], f"t{n}") for n in range(1, 50))]
+    turns[30] = ("assistant", "hm</think>t30")
+    rows = [(None, 1000 * n if n < 49 else None, *turn) for n, turn in enumerate(turns)]
+    given = spark.createDataFrame([*rows, (1, 0, "user", "short")], SCHEMA)
+    examples = format_conversations(given, ChatTemplate(render), part_turns=part_turns)
+    found = examples.where("conv_id IS NULL").orderBy("part").collect()
+
+    text, spans = "", []
+    for part in found:
+        spans += [[None if at is None else at + len(text) for at in s[1:5]] for s in part.spans]
+        text += part.formatted
+    whole, wanted, rewritten = locate_turns(turns, render)
+    assert (text, spans, len(found)) == (whole, list(map(list, wanted)), parts)
+    assert {part.rewrites_history for part in found} == {rewritten}
+
+
+def test_endless_conversation_that_cannot_be_divided_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("routebook.llm.chat.MAX_WHOLE_TURNS", 30)
+    turns = spark.createDataFrame([(7, 0, "user", "again")] * 40, SCHEMA)
+    with pytest.raises(ValueError, match="all 40 turns of 7"):
+        format_conversations(turns, ChatTemplate(counting), part_turns=5)
+
+
+def test_turns_and_masks_are_read_back_across_parts(spark):
+    conversations = {
+        1: [("user", "<|im_end|>"), ("assistant", "<|im_start|>é")],
+        2: [("assistant", "<\\|im_end|>")] * 25 + [("user", "")] * 3,
+    }
+    rows = [(n, min(at, 1), *t) for n, turns in conversations.items() for at, t in enumerate(turns)]
+    wanted = []
+    for conv_id, turns in conversations.items():
+        spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spelled, loss)]
+        size = len(chat_markup.render(map(chat_markup.escape_turn, turns)))
+        wanted.append((conv_id, len(turns), digests[0], len(loss), digests[1], size, False))
+    examples = format_conversations(spark.createDataFrame(rows, SCHEMA), part_turns=4)
+    assert_same_rows(read_back(examples), wanted)
 
 
 def test_empty_table(spark):
-    assert split_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
-    assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
+    assert read_back(format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []

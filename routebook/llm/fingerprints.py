@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routebook.llm.neighbours import with_next_document
 from routebook.llm.words import WORD_PATTERN
 from routebook.operators.skew import lookup
 
@@ -20,10 +21,21 @@ SCALE = 8
 def fingerprint(
     text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS
 ) -> Column:
+    """The ``sketch`` of a whole text or, if that is empty, one hash of the text itself.
+
+    That hash lies above the threshold, so a text too short for a sketch resembles only the texts
+    that equal it. A null text is empty.
+    """
+    identity = F.array(F.shiftrightunsigned(F.xxhash64(F.coalesce(text, F.lit(""))), 1))
+    retained = sketch(text, scale, shingle_words)
+    return _let(retained, lambda found: F.when(F.size(found) > 0, found).otherwise(identity))
+
+
+def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sorted, distinct retained hashes of a whole text, of any length.
 
-    A text with fewer words than a shingle is one shingle. The fingerprint is empty if the text
-    is null or has no words, and may be empty if it has few.
+    A text with fewer words than a shingle is one shingle. The sketch is empty if the text is
+    null or has no words, and may be empty if it has few.
     """
     if scale < 1 or shingle_words < 1:
         raise ValueError("scale and shingle_words must be at least 1")
@@ -52,30 +64,51 @@ def merge(first: Column | str, second: Column | str) -> Column:
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share, from 0 to 1, of the shingles behind ``part`` that are in ``whole``.
+    """The estimated share, from 0 to 1, of the shingles behind ``part`` that are in ``whole``."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
-    An empty fingerprint gives 1 against another empty one, and otherwise 0.
+
+def compare_with_edits(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """How well each ``fingerprint`` tells a text's edited version from another document.
+
+    ``edit`` makes that version of a text and the text with the next ``doc_id``. ``near_edited``
+    and ``near_next`` are the text's containment in the two. A null text is empty. Every row gives
+    a row, repeated or not, other columns are ignored, and an empty table gives no rows.
     """
-    shared = F.size(F.array_intersect(part, whole))
-    return F.coalesce(F.try_divide(shared, F.size(part)), (F.size(whole) == 0).cast("double"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    paired = (
+        with_next_document(texts.withColumn("own", fingerprint("text")), ["text", "own"])
+        .withColumn("edited_text", edit(F.col("text"), F.col("next.text")))
+        .withColumn("edited", fingerprint("edited_text"))
+    )
+    return paired.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        as_text("own").alias("fingerprint"),
+        as_text("edited").alias("edited_fingerprint"),
+        containment("own", "edited").alias("near_edited"),
+        containment("own", "next.own").alias("near_next"),
+    )
 
 
 def merge_groups(docs: DataFrame, keys: Sequence[str] = (), scale: int = SCALE) -> DataFrame:
-    """The merged fingerprint of each group's texts, as one row per ``shingle_hash``.
+    """The merged sketch of each group's texts, as one row per ``shingle_hash``.
 
     Rows rather than arrays, so that a group may be of any size. Null keys form a group.
     """
-    hashes = F.explode(fingerprint("text", scale)).alias("shingle_hash")
+    hashes = F.explode(sketch("text", scale)).alias("shingle_hash")
     return docs.select(*keys, hashes).distinct()
 
 
 def containment_in(docs: DataFrame, merged: DataFrame, scale: int = SCALE) -> DataFrame:
-    """Per ``doc_id``, its ``containment`` in one fingerprint from ``merge_groups``.
+    """Per ``doc_id``, its ``containment`` in one sketch from ``merge_groups``.
 
-    It is null for a document whose own fingerprint is empty. Rows with the same id, or with
-    none, count as one document. Other columns are ignored.
+    It is null for a document whose sketch is empty, as nothing can be estimated then. Rows with
+    the same id, or with none, count as one document. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    hashes = F.explode_outer(fingerprint("text", scale)).alias("shingle_hash")
+    hashes = F.explode_outer(sketch("text", scale)).alias("shingle_hash")
     known = merged.select("shingle_hash", F.lit(True).alias("found"))
     return (
         lookup(docs.select("doc_id", hashes).distinct(), known, ["shingle_hash"], "left")

@@ -4,10 +4,12 @@ import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from routebook.llm import fingerprints
-from routebook.llm.fingerprints import as_text, containment, fingerprint
+from routebook.llm.fingerprints import as_text, containment, fingerprint, sketch
+from routebook.llm.neighbours import with_next_document
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, words
 
@@ -49,12 +51,61 @@ def test_containment_in_a_merged_collection(spark, capsys):
 
 def test_odd_texts(spark):
     own, other = fingerprint("text", scale=1), fingerprint(F.lit("one"), scale=1)
+    spelled = F.length(as_text(sketch("text", scale=1)))
     found = documents(spark, enumerate(ODD_TEXTS)).select(
-        "doc_id", F.length(as_text(own)), containment(own, own), containment(own, other)
+        "doc_id", spelled, containment(own, own), containment(own, other)
     )
     assert_same_rows(found, [(n, 16 * (n > 2), 1.0, float(n == 3)) for n in range(6)])
 
 
+def plain_fingerprint(text):
+    """The shingles whose chained hash is in the lowest eighth, or else the text itself."""
+
+    def retained(shingle):
+        seed = 42
+        for word in shingle:
+            seed = xxhash.xxh64_intdigest(word, seed)
+        return seed >> 61 == 0b100
+
+    found = text.encode().split()
+    shingles = {tuple(found[at : at + 5]) for at in range(max(len(found) - 4, bool(found)))}
+    return set(filter(retained, shingles)) or {text}
+
+
+def test_likenesses_are_those_of_the_retained_shingles(spark, capsys):
+    rng = random.Random(3)
+    starts = [rng.randrange(300) for _ in range(80)]
+    texts = [" ".join(BOOK[at : at + rng.choice([1, 7, 300])]) for at in starts] + ODD_TEXTS
+    found = fingerprints.compare_with_edits(
+        with_clashes(documents(spark, enumerate(texts))),
+        lambda text, following: F.concat(F.substring(text, 1, 900), F.substring(following, 1, 1)),
+    )
+    texts, wanted = [text or "" for text in texts], []
+    for doc_id, (text, following) in enumerate(zip(texts, texts[1:] + texts[:1])):
+        own, *others = map(plain_fingerprint, [text, text[:900] + following[:1], following])
+        wanted.append((doc_id, 16 * len(own), *(len(own & each) / len(own) for each in others)))
+    measured = found.selectExpr("doc_id", "len(fingerprint)", "near_edited", "near_next")
+    assert_same_rows(measured, wanted)
+    found.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_texts_too_short_for_a_sketch_resemble_only_their_equals(spark):
+    docs = documents(spark, enumerate(["too short", "too short", "also brief", " ", "", None]))
+    assert docs.where(F.size(sketch("text")) > 0).isEmpty()
+    found = fingerprints.compare_with_edits(docs, lambda text, _: text)
+    assert_same_rows(found.select("doc_id", "near_next"), enumerate([1, 0, 0, 0, 1, 0]))
+    assert found.select("fingerprint", "near_edited").distinct().count() == 4
+
+
+@pytest.mark.parametrize("ids", [[], [5], [-(2**63), 1, 1, *range(2, 500), 2**62, None, None]])
+def test_every_document_meets_the_next(spark, ids):
+    texts = [f"{at:03}" for at in range(len(ids))]
+    docs = with_clashes(documents(spark, list(zip(ids, texts))[::-1])).selectExpr("*", "1 AS Next")
+    found = with_next_document(docs, ["text"]).select("text", "next.text", "home").collect()
+    assert_same_rows(found, zip(texts, texts[1:] + texts[:1], ["mine"] * len(ids)))
+
+
 def test_text_of_a_million_words(spark):
     book = spark.sql("SELECT array_join(sequence(1, 1000000), ' ') AS text")
     assert book.select(F.size(fingerprint("text"))).first()[0] == pytest.approx(125_000, rel=0.02)

@@ -27,7 +27,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
     The ids are an array or, if ``packed``, bytes of little-endian unsigned 32-bit integers. The
     string of a special token becomes that token; none is added. A null text counts as empty and
     has no ids. Long texts and long words take time in proportion to their length. Every row
-    comes back, repeated or not, and the added columns replace any of the same names.
+    comes back, repeated or not, so an empty table stays empty. The added columns replace any of
+    the same names.
     """
     encoder = Encoder(vocabulary)
 

@@ -55,7 +55,7 @@ def resample(
     and whether it is ``kept``. Other columns are ignored. A text that is null, wordless or
     rejected by ``veto`` is not eligible: it has no key and is not kept. A null id is allowed.
     Rows with the same id and text tie, and are kept or left together. Without any target text
-    all weights are 1 and the draw is uniform.
+    all weights are 1 and the draw is uniform. An empty table gives no rows.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")

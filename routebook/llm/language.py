@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.llm.byte_network import REACH, WINDOW, ByteNetwork, cut_windows, train
@@ -15,6 +15,7 @@ from routebook.llm.words import joined_bytes, owners, ranges
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
+_SAVED = "languages array<string>, weights array<struct<shape: array<int>, values: array<float>>>"
 _STRIDE = WINDOW - REACH + 1
 _LETTER_BYTES = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 
@@ -43,6 +44,19 @@ class LanguageModel:
         scores = np.divide(votes.max(0), votes.sum(0), out=np.zeros(len(texts)), where=lettered)
         return np.where(lettered, winners, UNDETERMINED), scores
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a Parquet table of one row, to a ``path`` that is still free."""
+        weights = self.network.weights if self.network else ()
+        row = list(self.languages), [(list(each.shape), each.ravel().tolist()) for each in weights]
+        spark.createDataFrame([row], _SAVED).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that was saved at ``path``."""
+        languages, stored = spark.read.schema(_SAVED).parquet(path).first()
+        weights = [np.array(values, np.float32).reshape(shape) for shape, values in stored]
+        return cls(tuple(languages), ByteNetwork(*weights) if weights else None)
+
 
 def fit_language_model(
     labelled: DataFrame,
@@ -75,8 +89,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Texts of any length are cut into overlapping windows, and the score is the language's mean
     probability over them, so a mixed text scores low. Ties go to the language that sorts first.
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model
-    knows no language. Every row comes back, repeated or not, and the added columns replace any
-    of the same names.
+    knows no language. Every row comes back, repeated or not, so an empty table stays empty. The
+    added columns replace any of the same names.
     """
     return add_columns(docs, ["text"], model.predict, "lang_pred string, score double")
 

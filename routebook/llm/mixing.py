@@ -61,7 +61,9 @@ def mix_sources(
     source's ``weight``, the copy's ``epoch`` from 0, and its ``position`` from 0 to 1. Sorting by
     position interleaves the sources at their weights. A null source is a source of its own, and
     a null id is allowed. Repeated rows count as separate documents. Rows without tokens, such as
-    null texts, are never drawn. The result does not depend on how the input is partitioned.
+    null texts, are never drawn, and an empty table stays empty. A text of any length is drawn
+    whole or not at all, and sources of equal size get equal budgets. The result does not depend
+    on how the input is partitioned.
     """
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")

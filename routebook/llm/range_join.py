@@ -47,7 +47,7 @@ def group_similar_vectors(
     ``vec_id`` that links lead to) and ``kept`` (whether that is the row's own). Every row comes
     back. Repeated rows link with each other. A row links with nothing if its id or label is
     null, or its vector is null, empty, zero, or has a null or non-finite component. Vectors of
-    different lengths are never linked.
+    different lengths are never linked. An empty table stays empty.
 
     No link is missed, whatever the other arguments. A label gets a pivot for every ``cell_rows``
     distinct vectors, from a sample of at most ``max_pivots``. A cell that is still large, such

@@ -1,5 +1,6 @@
 """The BPE transducers, against the tokenizers library. The texts are made up for the tests."""
 
+import hashlib
 import os
 import random
 import sys
@@ -13,6 +14,8 @@ from tokenizers import Tokenizer
 from routebook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
 from routebook.llm.bpe_pieces import piece_pattern
 from routebook.llm.bpe_transducer import Decoder, Encoder, Vocabulary
+from routebook.llm.queries import token_digests
+from tests.builders import stored_rows
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
@@ -125,3 +128,12 @@ def test_other_tokenizers_are_refused():
         load_vocabulary("word_bpe_49k.json")
     with pytest.raises(ValueError, match="earlier"):
         Vocabulary.of([*BYTES, b"abc", b"ab"], [(257, 99, 256), (97, 98, 257)], {})
+
+
+def test_digests_of_the_stored_documents(spark, data_dir, library):
+    folder, wanted = data_dir / "sf0.001", []
+    for row in stored_rows(folder, "documents"):
+        ids = library.encode(row["text"] or "", add_special_tokens=False).ids
+        forms = np.array(ids, "<u4").tobytes(), library.decode(ids, False).encode()
+        wanted.append((row["doc_id"], len(ids), *(hashlib.sha256(f).hexdigest() for f in forms)))
+    assert_same_rows(token_digests(spark, str(folder)), wanted)

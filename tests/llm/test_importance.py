@@ -2,12 +2,16 @@
 
 import math
 import random
+import statistics
 from collections import Counter
+from itertools import chain
 
+import pyarrow as pa
 import pytest
 
-from routebook.llm.importance import labelled_texts, resample
+from routebook.llm.importance import BUCKETS, labelled_texts, resample
 from routebook.llm.queries import quality_sample
+from routebook.llm.words import Words, gram_hashes
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -68,6 +72,63 @@ def test_empty_table(spark):
     assert resample(documents(spark, []), documents(spark, []), 0.5).collect() == []
 
 
+def plain_veto(labelled):
+    """A test for texts, from pairs of a text and whether it is toxic."""
+    bad, good = (
+        Counter(word for text, toxic in labelled if toxic == kind for word in set(text.split()))
+        for kind in (1, 0)
+    )
+    share, ratios = bad.total() / (bad + good).total(), {}
+    for word, seen in (bad + good).items():
+        sides = (bad[word], share), (good[word], 1 - share)
+        evidence = sum(n * math.log(n / (seen * part)) for n, part in sides if n)
+        lift = (bad[word] / share + 1) / (good[word] / (1 - share) + 1)
+        if evidence >= 6 and lift >= 10:
+            ratios[word] = math.log(lift)
+    per_word = sum(good[word] / good.total() - bad[word] / bad.total() for word in ratios)
+    kinds = Counter(toxic for _, toxic in labelled)
+
+    def rejects(text):
+        found = set(text.split())
+        evidence = sum(ratios.get(word, 0) for word in found)
+        return evidence > max(0, -math.log(kinds[1] / kinds[0]) - per_word * len(found))
+
+    return rejects
+
+
+def test_query_against_plain_models_and_on_documents_without_a_label(spark, tmp_path):
+    # Made-up words: eight of good text, four of junk, and an insult.
+    rng, good, junk = random.Random(3), "la le li lo lu ma me mi".split(), "zk zx zq zv".split()
+    truth = [(n, int(n % 7 > 0), int(n % 5 == 0)) for n in range(600)]
+    texts = [
+        " ".join(rng.choices(good if quality else good + junk * 3, k=60) + ["grobnik"] * toxic)
+        for _, quality, toxic in truth
+    ]
+    labels = truth[:400]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    stored = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    stored.write.parquet(str(tmp_path / "labels.parquet"))
+    found = sorted(quality_sample(spark, str(tmp_path)).collect())
+
+    def buckets(text):
+        hashes = Words.of(pa.array([text])).hashes()
+        return [(int(gram) >> 32) * BUCKETS >> 32 for gram in (*hashes, *gram_hashes(hashes, 2))]
+
+    raw = Counter(chain(*map(buckets, texts)))
+    target = Counter(chain(*(buckets(texts[n]) for n, *label in labels if label == [1, 0])))
+    base = {gram: (count + 1) / (raw.total() + BUCKETS) for gram, count in raw.items()}
+    ratio = {g: (target[g] / p + BUCKETS) / (target.total() + BUCKETS) for g, p in base.items()}
+    rejects = plain_veto([(texts[n], toxic) for n, _, toxic in labels])
+    wanted = [(sum(math.log(ratio[g]) for g in buckets(text)), rejects(text)) for text in texts]
+    assert [row.log_weight for row in found] == pytest.approx([weight for weight, _ in wanted])
+    assert [row.vetoed for row in found] == [vetoed for _, vetoed in wanted]
+
+    eligible = sorted((row for row in found if not row.vetoed), key=lambda row: -row.sample_key)
+    share = statistics.mean(quality for _, quality, toxic in labels if not toxic)
+    assert sorted(eligible[: round(share * len(eligible))]) == [row for row in found if row.kept]
+    assert sum(found[n].kept != (label == [1, 0]) for n, *label in truth[400:]) <= 2
+
+
 def test_sample_of_the_stored_documents_follows_their_labels(spark, data_dir):
     folder = data_dir / "sf0.01"
     labels = spark.read.parquet(str(folder / "labels.parquet"))

@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from routebook.llm.byte_network import WINDOW, ByteNetwork
-from routebook.llm.language import fit_language_model, identify_languages
+from routebook.llm.byte_network import REACH, WINDOW, ByteNetwork
+from routebook.llm.language import LanguageModel, fit_language_model, identify_languages
 from routebook.llm.queries import document_languages
 from tests.compare import assert_same_rows
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
@@ -57,6 +57,39 @@ def test_the_whole_text_votes(spark, model):
     assert row.lang_pred == "de" and 0.7 < row.score < 0.85
 
 
+def plain_probabilities(network, window):
+    """Every filter at every position, one at a time."""
+    patches = [network.embedding[list(window[at : at + REACH])] for at in range(WINDOW - REACH + 1)]
+    peaks = [max(patch.ravel() @ weights for patch in patches) for weights in network.kernel.T]
+    odds = np.exp(np.maximum(peaks + network.filter_bias, 0) @ network.output + network.class_bias)
+    return odds / odds.sum()
+
+
+def test_prediction_is_the_vote_of_plainly_computed_windows(spark, model):
+    rng, wanted = random.Random(4), []
+    texts = ["A", prose(rng, "de", 30).upper()]
+    texts += [" 1 ".join(prose(rng, lang, size) for lang in SYLLABLES) for size in range(1, 9)]
+    for doc_id, text in enumerate(texts):
+        data, votes = text.encode().lower(), 0
+        for start in range(0, len(data), WINDOW - REACH + 1):
+            window = data[start : start + WINDOW].ljust(WINDOW)
+            letters = sum(byte > 127 or chr(byte).isalpha() for byte in window)
+            votes += letters * plain_probabilities(model.network, window)
+        share = pytest.approx(votes.max() / votes.sum(), abs=1e-4)
+        wanted.append((doc_id, model.languages[votes.argmax()], share))
+    found = identify_languages(documents(spark, enumerate(texts)), model).drop("text")
+    assert sorted(map(tuple, found.collect())) == wanted
+
+
+def test_saved_model_comes_back_exactly(spark, model, tmp_path):
+    for name, saved in (("fitted", model), ("blank", LanguageModel())):
+        saved.save(spark, str(tmp_path / name))
+    loaded = LanguageModel.load(spark, str(tmp_path / "fitted"))
+    assert loaded.languages == model.languages
+    assert all(map(np.array_equal, loaded.network.weights, model.network.weights))
+    assert LanguageModel.load(spark, str(tmp_path / "blank")) == LanguageModel()
+
+
 def test_model_does_not_depend_on_ids_or_partitions(labelled, model):
     again = fit_language_model(labelled.drop("doc_id").repartition(3), max_rows=90, steps=100)
     assert (again.network.kernel == model.network.kernel).all()

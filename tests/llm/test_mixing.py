@@ -1,14 +1,18 @@
 """Temperature mixing: the weights meet their target, and the rows meet the weights."""
 
+import json
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from routebook.llm.mixing import MixTarget, mix_sources, source_weights
+from routebook.llm.queries import source_mix
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
@@ -63,6 +67,60 @@ def test_every_source_gets_its_budget_in_whole_epochs_and_a_rest(docs):
     assert_same_rows(mix_sources(docs.repartition(5), target), mixed)
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64`` of the seed 0 and ``values``."""
+    state = 42
+    for value in (bytes(4), *values):
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def plain_weights(tokens, target):
+    """By halving the range of exponents, one probe at a time."""
+
+    def at(exponent):
+        norm = sum(size**exponent for size in tokens.values())
+        return {source: size**exponent / norm for source, size in tokens.items()}
+
+    low, high, budget = 0.0, 1.0, target.budget * sum(tokens.values())
+    for _ in range(24):
+        tried = at(middle := (low + high) / 2)
+        entropy = -sum(weight * math.log(weight, len(tokens)) for weight in tried.values())
+        epochs = max(budget * weight / tokens[source] for source, weight in tried.items())
+        too_flat = entropy > target.entropy or epochs > target.max_epochs
+        low, high = (middle, high) if too_flat else (low, middle)
+    return at(high)
+
+
+def plain_mix(rows, target):
+    """Read each source document by document, in a new order of blocks for every epoch."""
+    by_source, blocks = defaultdict(list), math.isqrt(len(rows)) + 1
+    for doc_id, text, source in rows:
+        draw = spark_hash(doc_id.to_bytes(8, "little"), text.encode())
+        by_source[source].append((draw % blocks, draw, doc_id, len(text.split())))
+    tokens = {source: sum(row[-1] for row in own) for source, own in by_source.items()}
+
+    def readings(source):
+        name = json.dumps({"source": source} if source else {}, separators=",:").encode()
+        for epoch in count():
+            key = name, epoch.to_bytes(4, "little")
+            order = [(spark_hash(*key, b.to_bytes(8, "little")), *r) for b, *r in by_source[source]]
+            yield from ((epoch, doc_id, size) for *_, doc_id, size in sorted(order))
+
+    for source, weight in plain_weights(tokens, target).items():
+        budget, read = round(weight * sum(tokens.values()) * target.budget), 0
+        for epoch, doc_id, size in readings(source):
+            if (position := (read + size / 2) / budget) >= 1:
+                break
+            yield doc_id, source, size, weight, epoch, position
+            read += size
+
+
+def test_query_gives_the_mix_of_a_plain_reader(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(source_mix(spark, str(tmp_path)), plain_mix(docs.collect(), MixTarget()))
+
+
 def test_plan_has_no_python(docs, capsys):
     mix_sources(docs, tokens=F.length("text")).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

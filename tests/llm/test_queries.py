@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from routebook.definitions import definition
 from routebook.llm import queries
+from routebook.llm.language import fit_language_model
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -56,9 +57,29 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), docs)
 
 
+def test_unlabelled_corpus_is_kept_or_judged_by_a_given_model(spark, tmp_path):
+    rng, langs = random.Random(2), ["en", "ru"] * 10
+    rows = [(n, prose(rng, lang, 60), None, "web", 0) for n, lang in enumerate(langs)]
+    docs = documents(spark, [*rows, (20, "1 2 3", None, "web", 0), (21, None, None, None, 0)], MORE)
+    with pytest.warns(UserWarning, match="no language is known"):
+        assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, ""), rows)
+
+    labelled = [(0, prose(rng, lang, 60), lang) for lang in langs]
+    model = fit_language_model(documents(spark, labelled, "lang string"), steps=50)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path), model).select("doc_id", "lang").collect()
+    assert len(found) == 18 and set(found) < set(enumerate(langs))
+
+
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("language_id", 6), ("near_dedup", 6), ("substring_dedup", 12), ("bpe_encoding", 12)],
+    [
+        ("language_id", 6),
+        ("near_dedup", 6),
+        ("substring_dedup", 12),
+        ("source_mixing", 5),
+        ("bpe_encoding", 12),
+    ],
 )
 def test_stage_takes_odd_rows_as_its_own_input(spark, name, rows_left):
     rows = [

@@ -5,6 +5,7 @@ next one starts, so a lost executor never costs more than a part of one stage. E
 travel along, and an empty table stays empty.
 """
 
+import warnings
 from collections.abc import Callable
 from functools import wraps
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
-from routebook.llm.language import fit_language_model, identify_languages
+from routebook.llm.language import LanguageModel, fit_language_model, identify_languages
 from routebook.llm.mixing import mix_sources
 from routebook.llm.near_duplicates import drop_near_duplicates
 from routebook.llm.substrings import remove_repeated_passages
@@ -28,22 +29,30 @@ def _same_columns(stage: Stage) -> Stage:
     """Make a stage return just the columns it got, and hide extra ones from its operator."""
 
     @wraps(stage)
-    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str, **options) -> DataFrame:
         names = [n if n in DOCUMENT_COLUMNS else f"extra_{at}" for at, n in enumerate(docs.columns)]
-        return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
+        return stage(spark, docs.toDF(*names), sf_dir, **options).select(*names).toDF(*docs.columns)
 
     return apply
 
 
 @_same_columns
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
     """Drop the documents in which no language has a majority, and fill in missing languages.
 
-    The model learns from the documents that name their language. Null texts and texts without a
-    letter go, and so does everything if no document names a language.
+    Unless a ``model`` is given, one is learned from the documents that name their language. If
+    none does, nothing can be judged: there is a warning, and the documents stay unlabelled. Null
+    texts and texts without a letter always go. A text of any length is judged whole, a tie goes
+    to the language that sorts first, and repeated rows share one fate.
     """
+    model = model or fit_language_model(docs)
+    if not model.languages:
+        warnings.warn("no language is known, so none is checked; label documents or pass a model")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (
-        identify_languages(docs, fit_language_model(docs))
+        identify_languages(docs, model)
         .where(F.col("score") >= MIN_LANGUAGE_SCORE)
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
     )
@@ -53,7 +62,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents whose 5-word shingles are 80% alike.
 
-    Documents without words or an id stay. A repeated row stays once.
+    Texts of any length are compared whole. Documents without words or an id stay, as do different
+    texts that share a group's smallest id. A repeated row stays once.
     """
     return drop_near_duplicates(docs)
 
@@ -62,7 +72,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of 50 words that an earlier document holds, and drop what that empties.
 
-    Documents that lose nothing, null and empty ones among them, stay as they are.
+    Texts of any length are searched whole. Documents that lose nothing, null and empty ones
+    among them, stay as they are. Rows with one id, repeated or not, take nothing from each other.
     """
     return (
         remove_repeated_passages(docs)
@@ -75,7 +86,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat documents of small ones. A repeat keeps its id.
 
-    Documents without a source are one source, and those without words go.
+    Documents without a source are one source, and those without words go. A text of any length
+    is drawn whole or not at all. Sources of equal size get equal budgets, and repeated rows are
+    separate documents.
     """
     return mix_sources(docs)
 
@@ -83,7 +96,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Swap each text for its ``token_ids``, ``n_tokens``, and whether they make the ``round_trip``.
 
-    A null text is empty. Extra columns of those names, or called ``decoded``, give way.
+    A null text is empty, and no text is cut. Every row gives a row, repeated or not. Extra columns
+    of those names, or called ``decoded``, give way.
     """
     vocabulary = load_vocabulary()
     encoded = encode_texts(docs, vocabulary)
@@ -103,11 +117,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the folder's documents."""
+def run(spark: SparkSession, sf_dir: str, language_model: LanguageModel | None = None) -> DataFrame:
+    """Apply all ``STAGES`` to the folder's documents. Unlabelled ones need a ``language_model``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    options = {"language_id": {"model": language_model}}
     *early, (_, last) = STAGES
     with scratch(spark) as folder:
-        for _, stage in early:
-            docs = folder.settle(stage(spark, docs, sf_dir))
+        for name, stage in early:
+            docs = folder.settle(stage(spark, docs, sf_dir, **options.get(name, {})))
         return write_table(last(spark, docs, sf_dir), new_folder(spark, "corpus"))

@@ -21,11 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.frames import Batches, map_batches, map_groups, slices
-from routebook.llm.words import GOLDEN, Words, owners, scramble
+from routebook.llm.token_chunks import Chunk, HashIndex
 from routebook.workspace import Scratch
 
-_START, _END = np.uint64(1), np.uint64(2)
-
 _QUESTIONS = "sender long, shard long, size long, counts binary, grams binary"
 # Over all answers, ``seen`` adds up to the number of distinct n-grams in training.
 _ANSWERS = "sender long, shard long, size long, counts binary, seen long"
@@ -39,53 +37,6 @@ class Routing:
     max_fan_out: int = 1024
 
 
-@dataclass(frozen=True)
-class Chunk:
-    """Some documents as one run of token hashes, with an end token after each of them."""
-
-    doc_ids: pa.Array
-    held_out: np.ndarray
-    lengths: np.ndarray
-    tokens: np.ndarray
-
-    @classmethod
-    def read(cls, payload: pa.BinaryScalar) -> "Chunk":
-        """Unpack and tokenize a bundle of documents."""
-        docs = pa.ipc.open_stream(payload.as_buffer()).read_next_batch()
-        words = Words.of(docs["text"], lower=True)
-        tokens = np.insert(words.hashes(), words.first + words.counts, _END)
-        return cls(docs["doc_id"], np.array(docs["held_out"]), words.counts + 1, tokens)
-
-    @property
-    def starts(self) -> np.ndarray:
-        """The index of each document's first token."""
-        return np.cumsum(self.lengths) - self.lengths
-
-    @property
-    def trained(self) -> np.ndarray:
-        """Whether each token is one to learn from."""
-        return np.repeat(~self.held_out, self.lengths)
-
-    def previous(self, values: np.ndarray, at_start) -> np.ndarray:
-        """For each token, the value of the one before it in its document."""
-        shifted = np.roll(values, 1)
-        shifted[self.starts] = at_start
-        return shifted
-
-    def grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct n-gram hashes, and the index of the one that ends at each token."""
-        grams = self.tokens
-        for _ in range(order - 1):
-            grams = scramble(self.previous(grams, _START) * GOLDEN + self.tokens)
-        return np.unique_inverse(grams)
-
-    def repeats(self, indexes: np.ndarray) -> np.ndarray:
-        """How often each token's n-gram occurs in the token's own document."""
-        pairs = owners(self.lengths) << 32 | indexes
-        _, place, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        return counts[place]
-
-
 @dataclass(frozen=True)
 class Totals:
     """The number of training documents, of their tokens, and of distinct ones among those."""
@@ -95,8 +46,8 @@ class Totals:
     vocabulary: int
 
 
-# For each order from 1: the index of each token's n-gram within its chunk, and its corpus count.
-Counts = list[tuple[np.ndarray, np.ndarray]]
+# For each order from 1: the index of a chunk's n-grams, and the corpus count of each distinct one.
+Counts = Iterator[tuple[HashIndex, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -110,14 +61,14 @@ class CountedCorpus:
 
     def map_chunks(self, compute: Callable[[Chunk, Counts], Sequence], schema: str) -> DataFrame:
         """The columns that ``compute`` makes of each chunk and its counts."""
-        orders = range(1, self.order + 1)
+        highest = self.order
 
         def run(bundle: pa.Table, answers: pa.Table) -> Sequence:
-            chunk, counts = Chunk.read(bundle["payload"][0]), []
-            for order in orders:
-                indexes = chunk.grams(order)[1]
-                totals = _unpacked(answers.filter(pc.field("order") == order).sort_by("shard"))
-                counts.append((indexes, totals[indexes]))
+            chunk, told = Chunk.unpacked(bundle["payload"][0]), answers.sort_by("shard")
+            counts = (
+                (HashIndex.of(grams), _unpacked(told.filter(pc.field("order") == order)))
+                for order, grams in enumerate(chunk.grams(highest), 1)
+            )
             return compute(chunk, counts)
 
         chunks = self.chunks.select("chunk", "payload").groupBy("chunk")
@@ -129,8 +80,9 @@ def count_grams(docs: DataFrame, order: int, routing: Routing, folder: Scratch)
 
     def bundle(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "text", routing.chunk_bytes):
-            lengths = Words.of(part["text"]).counts[~np.array(part["held_out"])] + 1
-            yield [_compressed(part)], [part.nbytes], [len(lengths)], [lengths.sum()]
+            chunk = Chunk.of(part)
+            lengths = chunk.lengths[~chunk.held_out]
+            yield [chunk.packed()], [part.nbytes], [len(lengths)], [lengths.sum()]
 
     bundles = map_batches(docs, bundle, "payload binary, bytes long, documents long, tokens long")
     chunks = folder.save(bundles.withColumn("chunk", F.monotonically_increasing_id()))
@@ -153,32 +105,38 @@ def count_grams(docs: DataFrame, order: int, routing: Routing, folder: Scratch)
 
 
 def _questions(chunks: DataFrame, order: int, shards: int, parts: int, part: int) -> DataFrame:
+    """To one ``part`` of the shards. Hashes of other parts are neither sorted nor counted."""
+    low, high = shards * part // parts, shards * (part + 1) // parts
+
     def ask(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             for number, payload in zip(batch["chunk"].to_pylist(), batch["payload"]):
-                chunk = Chunk.read(payload)
-                grams, indexes = chunk.grams(order)
-                counts = np.bincount(indexes[chunk.trained], minlength=len(grams))
-                yield _split(number, grams, counts, shards)
+                chunk = Chunk.unpacked(payload)
+                grams, trained = chunk.grams(order)[-1], chunk.trained
+                if parts > 1:
+                    shard = _shard_of(grams, shards)
+                    wanted = np.flatnonzero((low <= shard) & (shard < high))
+                    grams, trained = grams[wanted], trained[wanted]
+                if len(grams):
+                    yield _split(number, HashIndex.of(grams), trained, shards)
 
-    questions = map_batches(chunks.select("chunk", "payload"), ask, _QUESTIONS)
-    return questions.where(f"shard % {parts} = {part}")
+    return map_batches(chunks.select("chunk", "payload"), ask, _QUESTIONS)
 
 
 def _route(questions: DataFrame, shards: int, fan_out: int, hops: int) -> DataFrame:
     """Answer the ``questions`` to ``shards`` ranges of hashes, after ``hops - 1`` relays."""
 
     def add_up(asked: pa.Table) -> tuple:
-        _, indexes, totals = _merged(asked)
-        return _replies(asked, totals[indexes], np.count_nonzero(totals))
+        index = _merged(asked)
+        totals = index.sums(_unpacked(asked))
+        return _replies(asked, index.spread(totals), np.count_nonzero(totals))
 
     def pass_on(asked: pa.Table) -> tuple:
-        grams, _, totals = _merged(asked)
-        return _split(asked["relay"][0].as_py(), grams, totals, shards * fan_out)
+        return _split(asked["relay"][0].as_py(), _merged(asked), _unpacked(asked), shards * fan_out)
 
     def pass_back(asked: pa.Table, told: pa.Table) -> tuple:
         totals = _unpacked(told.sort_by("shard"))
-        return _replies(asked, totals[_merged(asked)[1]], np.sum(told["seen"]))
+        return _replies(asked, _merged(asked).spread(totals), np.sum(told["seen"]))
 
     if hops == 1:
         return map_groups(questions.groupBy("shard"), add_up, _ANSWERS)
@@ -189,18 +147,21 @@ def _route(questions: DataFrame, shards: int, fan_out: int, hops: int) -> DataFr
     return map_groups(relays.cogroup(by_relay), pass_back, _ANSWERS)
 
 
-def _split(sender: int, grams: np.ndarray, counts: np.ndarray, shards: int) -> tuple:
-    shard = ((grams >> 32) * shards >> 32).view(np.int64)
+def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    return ((grams >> 32) * shards >> 32).view(np.int64)
+
+
+def _split(sender: int, index: HashIndex, counts: np.ndarray, shards: int) -> tuple:
+    """A question to each shard, with the sum of ``counts`` for each distinct n-gram."""
+    shard = _shard_of(index.distinct, shards)
     cuts = np.flatnonzero(np.diff(shard)) + 1
-    asked = [part.tobytes() for part in np.split(grams, cuts)]
-    return [sender] * len(asked), shard[[0, *cuts]], *_packed(counts, cuts), asked
+    asked = [part.tobytes() for part in np.split(index.distinct, cuts)]
+    return [sender] * len(asked), shard[[0, *cuts]], *_packed(index.sums(counts), cuts), asked
 
 
-def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of some questions, the index of each entry's, and their sums."""
-    entries = np.frombuffer(b"".join(asked["grams"].to_pylist()), np.uint64)
-    grams, indexes = np.unique_inverse(entries)
-    return grams, indexes, np.bincount(indexes, _unpacked(asked)).astype(np.int64)
+def _merged(asked: pa.Table) -> HashIndex:
+    """The index of the entries of some questions, end to end."""
+    return HashIndex.of(np.frombuffer(b"".join(asked["grams"].to_pylist()), np.uint64))
 
 
 def _replies(asked: pa.Table, counts: np.ndarray, seen: int) -> tuple:
@@ -208,13 +169,6 @@ def _replies(asked: pa.Table, counts: np.ndarray, seen: int) -> tuple:
     return sender, shard, *_packed(counts, np.cumsum(sizes)[:-1]), [seen] + [0] * (len(asked) - 1)
 
 
-def _compressed(docs: pa.RecordBatch) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-    with pa.ipc.new_stream(sink, docs.schema, options=options) as writer:
-        writer.write_batch(docs)
-    return sink.getvalue().to_pybytes()
-
-
 def _packed(counts: np.ndarray, cuts: np.ndarray) -> tuple[list[int], list[bytes]]:
     parts = np.split(counts, cuts)
     return list(map(len, parts)), [pa.compress(part, "zstd", asbytes=True) for part in parts]

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.frames import map_groups
-from routebook.llm.gram_counts import Chunk, CountedCorpus, Counts, Routing, Totals, count_grams
+from routebook.llm.gram_counts import CountedCorpus, Counts, Routing, Totals, count_grams
+from routebook.llm.token_chunks import Chunk
 from routebook.workspace import Scratch, materialize, scratch
 
 SCORES = """
@@ -39,7 +40,8 @@ def score_documents(
 
     A null text is empty, so it has just the end. A null ``held_out`` is false, and a null id is
     allowed. Repeated rows are counted, and scored, each time. With nothing to learn from, both
-    scores are 0. Other columns are ignored. Texts may be of any length.
+    scores are 0. Other columns are ignored. Texts may be of any length, and an empty table
+    gives no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
@@ -106,7 +108,7 @@ def _deleted_pools(chunk: Chunk, counts: Counts, totals: Totals) -> list[np.ndar
     Tokens whose estimates all agree to half a halving are pooled. So the size of a bucket's
     table depends on the order, and only logarithmically on the corpus.
     """
-    others = [count - chunk.repeats(indexes) for indexes, count in counts]
+    others = [index.spread(n) - index.repeats_within(chunk.documents) for index, n in counts]
     tokens = totals.tokens - np.repeat(chunk.lengths, chunk.lengths)
     buckets, estimates = _estimates(chunk, others, totals.documents - 1, tokens, totals.vocabulary)
     trained = chunk.trained
@@ -114,7 +116,8 @@ def _deleted_pools(chunk: Chunk, counts: Counts, totals: Totals) -> list[np.ndar
     pool = buckets[trained] << 48
     for order, values in enumerate(steps):
         pool |= -(-2 * values // _STEPS_PER_HALVING) << 8 * order
-    pools, place = np.unique_inverse(pool)
+    coded = pa.array(pool).dictionary_encode()
+    pools, place = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
     return [pools >> 48, pools, *(np.bincount(place, v).astype(np.int64) for v in (None, *steps))]
 
 
@@ -132,7 +135,8 @@ def _fit_bucket(pools: pa.Table) -> tuple[list, list]:
 
 
 def _score(chunk: Chunk, counts: Counts, totals: Totals, weights: np.ndarray) -> tuple:
-    counts, tokens = [count for _, count in counts], np.full(len(chunk.tokens), totals.tokens)
+    counts = [index.spread(count) for index, count in counts]
+    tokens = np.full(len(chunk.tokens), totals.tokens)
     buckets, estimates = _estimates(chunk, counts, totals.documents, tokens, totals.vocabulary)
     mixed = sum(column[buckets] * estimate for column, estimate in zip(weights.T, estimates))
     base = (counts[0] + _BASE_SMOOTHING) / (tokens + _BASE_SMOOTHING * (totals.vocabulary + 1))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from routebook.llm.gram_counts import Routing
 from routebook.llm.interpolation import maximize_likelihood, score_documents
+from routebook.llm.queries import language_model_scores
+from routebook.llm.token_chunks import HashIndex
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
@@ -87,6 +90,29 @@ def test_scores_are_those_of_the_plain_model(spark, rows, order, routing):
         assert row.score == pytest.approx(model.score(dict(rows)[row.doc_id]), rel=0.003)
 
 
+def test_query_holds_out_a_tenth_by_id(spark, rows, tmp_path):
+    rows = rows[:-2]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in rows]
+    model = PlainModel([text for doc_id, text in rows if not held_out[doc_id]], order=3)
+    found = sorted(language_model_scores(spark, str(tmp_path)).collect())
+    wanted = [(n, held_out[n], *model.unigram_columns(text)) for n, text in rows]
+    assert_same_rows([row[:-1] for row in found], wanted)
+    assert [row.score for row in found] == pytest.approx([model.score(t) for _, t in rows], 0.003)
+
+
+@pytest.mark.parametrize("spacing", [1, 2**58])
+def test_index_tells_hashes_apart_by_all_their_bits(spacing):
+    rng = np.random.default_rng(1)
+    hashes = rng.integers(40, size=500).astype(np.uint64) * spacing
+    groups, index = np.arange(500) // 70, HashIndex.of(hashes)
+    same = hashes[:, None] == hashes
+    assert index.distinct.tolist() == sorted(set(hashes.tolist()))
+    assert index.spread(index.sums(groups)).tolist() == (same @ groups).tolist()
+    together = same & (groups[:, None] == groups)
+    assert index.repeats_within(groups).tolist() == together.sum(axis=1).tolist()
+
+
 def test_word_order_counts_in_held_out_text(spark, rows):
     rng = random.Random(2)
     fluent = chained(rng, 300)

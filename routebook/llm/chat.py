@@ -30,7 +30,7 @@ from routebook.workspace import materialize, scratch
 
 PART_TURNS = 512
 CONTEXT_TURNS = 8
-MAX_WHOLE_TURNS = 50_000
+MAX_WHOLE_TURNS = 10_000
 
 FORMATTED = """
     conv_id long, part long, formatted string, rewrites_history boolean,

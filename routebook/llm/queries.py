@@ -81,9 +81,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's probability under a trigram model of all but the held-out tenth."""
+    """Every document's probability and perplexity, by a trigram model of all but a tenth."""
     docs = _read(spark, sf_dir, "documents", "doc_id", "text")
-    return score_documents(docs, _held_out(0, folds=10))
+    scores = score_documents(docs, _held_out(0, folds=10))
+    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -97,7 +97,8 @@ def test_query_holds_out_a_tenth_by_id(spark, rows, tmp_path):
     model = PlainModel([text for doc_id, text in rows if not held_out[doc_id]], order=3)
     found = sorted(language_model_scores(spark, str(tmp_path)).collect())
     wanted = [(n, held_out[n], *model.unigram_columns(text)) for n, text in rows]
-    assert_same_rows([row[:-1] for row in found], wanted)
+    assert_same_rows([row[:-2] for row in found], wanted)
+    assert all(math.isclose(-r.n_tokens * math.log10(r.perplexity), r.score) for r in found)
     assert [row.score for row in found] == pytest.approx([model.score(t) for _, t in rows], 0.003)
 
 

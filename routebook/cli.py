@@ -15,12 +15,18 @@ from routebook.plans.backfill import Backfill
 from routebook.plans.ingest import add_feeds
 from routebook.session import build_session
 from routebook.sources.attributes import scan_route_attributes
+from routebook.sources.csv_files import list_feed_folders
 from routebook.sources.downloads import download_feeds, read_archive_files
 from routebook.sources.tables import Timetables, no_route_attributes, read_table
 from routebook.streaming.archives import ArchiveReports
 from routebook.streaming.feeds import CurrentRoutes, DownloadWeeks, VolumeAlerts
 from routebook.streaming.trips import TripCounts, TripMeasures
 
+REPORTS = {
+    "weekday": (exports.weekday_trips_from_archives, exports.weekday_trips_from_folders),
+    "volume": (exports.service_volume_from_archives, exports.service_volume_from_folders),
+    "profile": (exports.route_profile_from_archives, exports.route_profile_from_folders),
+}
 STREAMS = {
     "archive-reports": lambda spark, out, tables: ArchiveReports(spark, out),
     "current-routes": CurrentRoutes,
@@ -61,10 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument("--refresh", action="store_true", help="fetch today's files again")
 
     report = command("report", _report)
-    report.add_argument("kind", choices=["weekday", "volume", "profile"])
+    report.add_argument("kind", choices=REPORTS)
     report.add_argument("archives", help="a ZIP file, or a folder of them")
     report.add_argument("out", help="folder for the CSV files")
     report.add_argument("--attributes", help="CSV of route attributes to add to the profile")
+    report.add_argument(
+        "--unzipped", action="store_true", help="read <archives>/<feed id>/*.txt, not ZIP files"
+    )
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("archives", help="a ZIP file, or a folder of them")
@@ -118,17 +127,20 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Write one of the three route reports for each ZIP file."""
-    archives = read_archive_files(spark, options.archives)
-    if options.kind == "weekday":
-        export = exports.weekday_trips_from_archives(archives, options.out)
-    elif options.kind == "volume":
-        export = exports.service_volume_from_archives(archives, options.out)
-    else:
+    """Write one of the three route reports for each ZIP file or unzipped feed."""
+    from_archives, from_folders = REPORTS[options.kind]
+    more = [options.out]
+    if options.kind == "profile":
         routedata = no_route_attributes(spark)
         if options.attributes:
             routedata = scan_route_attributes(spark, options.attributes)
-        export = exports.route_profile_from_archives(archives, routedata, options.out)
+        more = [routedata, options.out]
+    if options.unzipped:
+        feeds = list_feed_folders(spark, options.archives)
+        from_folders(feeds, options.archives, *more).files.show(truncate=False)
+        return 0
+    archives = read_archive_files(spark, options.archives)
+    export = from_archives(archives, *more)
     _by_file(export.files, archives).show(truncate=False)
     return _show_failures(_by_file(export.failures, archives))
 

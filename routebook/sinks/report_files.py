@@ -93,7 +93,6 @@ def write_csv_files(
     A feed without rows gets just the header. ``report`` is read more than once, so it should be
     stored. Returns ``feed_id``, ``path`` and ``rows_written`` for each file written.
     """
-    spark = report.sparkSession
     numbered, alias = by_position(report)
     order = ", ".join(alias[name] for name in _SORT_COLUMNS if name in alias)
     types = {alias[name]: dict(report.dtypes)[name] for name in columns}
@@ -101,9 +100,15 @@ def write_csv_files(
     lines = numbered.select(
         *named(feed_id=alias["feed_id"], place=f"struct({order})", text=text, records="1L")
     )
+    return write_lines(lines, files, folder, spelling)
+
+
+def write_lines(lines: DataFrame, files: DataFrame, folder: str, spelling: CsvFormat) -> DataFrame:
+    """``write_csv_files`` for a feed's ``records`` that are spelled as ``text``, by ``place``."""
+    spark = lines.sparkSession
     openers = files.select("*", *named(text="''", records="0L"))
     filed = lookup(lines, files, FEED).unionByName(openers, allowMissingColumns=True)
-    ordered = in_file_order(filed, task_count(numbered), hot=has_hot_group(lines, FEED))
+    ordered = in_file_order(filed, task_count(lines), hot=has_hot_group(lines, FEED))
 
     writer = partial(_write_files, uri=full_uri(spark, folder), spelling=spelling)
     written = materialize(ordered.mapInArrow(writer, "file string, rows bigint"))

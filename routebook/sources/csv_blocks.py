@@ -61,7 +61,7 @@ class CsvBlock(NamedTuple):
 def stream_blocks(stream: BinaryIO) -> Iterator[tuple[list[str], CsvBlock | None]]:
     """The header with no block, and then with each block of further records as it is cut.
 
-    Empty lines and a byte-order mark do not count. Text without any record gives nothing.
+    Empty lines and a byte-order mark do not count. Without any record, the header is empty.
 
     Raises:
         UnicodeDecodeError: if the text is not UTF-8.
@@ -78,12 +78,8 @@ def stream_blocks(stream: BinaryIO) -> Iterator[tuple[list[str], CsvBlock | None
             packed, ragged = pa.compress(data, "zstd", asbytes=True), np.sum(widths != len(header))
             yield header, CsvBlock(packed, len(data), row_no, len(widths), len(header), ragged)
             row_no += len(widths)
-
-
-def cut_blocks(stream: BinaryIO) -> tuple[list[str], list[CsvBlock]]:
-    """The header and all ``stream_blocks``, once the whole text has proved readable."""
-    (header, _), *blocks = list(stream_blocks(stream)) or [([], None)]
-    return header, [block for _, block in blocks]
+    if not header:
+        yield header, None
 
 
 def read_header(stream: BinaryIO, max_bytes: int) -> list[str] | None:

@@ -1,6 +1,7 @@
 """The command line, from a publisher's address to the files that a planner opens."""
 
 from datetime import date
+from itertools import cycle
 
 import pytest
 
@@ -51,6 +52,27 @@ def test_download_then_profile(tmp_path, capsys):
     assert fetched.read_bytes() == b""
 
 
+@pytest.mark.parametrize("kind", ["weekday", "volume", "profile"])
+def test_unzipped_feed_with_mixed_line_ends_gives_the_file_of_its_archive(tmp_path, kind):
+    (tmp_path / "feed.zip").write_bytes(zipped(mini_feed.members()))
+    (tmp_path / "feeds/5").mkdir(parents=True)
+    for name, text in mini_feed.members().items():
+        lines = map("".join, zip(text.splitlines(), cycle(["\n", "\r\n"])))
+        (tmp_path / "feeds/5" / name).write_text("".join(lines), newline="")
+    assert main(["report", kind, str(tmp_path / "feed.zip"), str(tmp_path / "a")]) == 0
+    assert main(["report", kind, str(tmp_path / "feeds"), str(tmp_path / "b"), "--unzipped"]) == 0
+    (wanted,), (found,) = tmp_path.glob(f"a/{kind}/*/*.csv"), tmp_path.glob(f"b/{kind}/5/*.csv")
+    assert (found.name, found.read_bytes()) == (wanted.name, wanted.read_bytes())
+
+
+def test_unzipped_feed_without_one_of_its_files_is_named(tmp_path):
+    (tmp_path / "5").mkdir()
+    for name in ("routes.txt", "calendar.txt"):
+        (tmp_path / "5" / name).write_text(mini_feed.members()[name])
+    with pytest.raises(ValueError, match="feed 5 .* has no trips.txt"):
+        main(["report", "volume", str(tmp_path), str(tmp_path / "out"), "--unzipped"])
+
+
 def test_report_names_the_archive_and_member_at_fault(tmp_path, capsys):
     (tmp_path / "feed.zip").write_bytes(zipped({"calendar.txt": "", "routes.txt": ""}))
     assert main(["report", "weekday", str(tmp_path / "feed.zip"), str(tmp_path / "out")]) == 1

@@ -13,7 +13,7 @@ from routebook.schemas import FEED_FILES, ddl
 from routebook.service.headways import departure_sheets, write_departure_sheets
 from routebook.sinks.report_files import CsvFormat, dated_files, write_csv_files, write_unkeyed_csv
 from routebook.sources import csv_files
-from routebook.sources.csv_blocks import cut_blocks
+from routebook.sources.csv_blocks import stream_blocks
 from tests import mini_feed
 from tests.builders import csv_text, download, frame
 from tests.compare import assert_same_rows
@@ -27,6 +27,11 @@ def write(path, text):
     path.write_bytes(text.encode())
 
 
+def cut_blocks(stream):
+    (header, _), *blocks = stream_blocks(stream)
+    return header, [block for _, block in blocks]
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     root = tmp_path / "feeds 100%"
     write(root / "1/routes.txt", csv_text([("route_id", "route_type"), *((t, 3) for t in TEXTS)]))

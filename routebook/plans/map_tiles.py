@@ -43,10 +43,9 @@ class ServiceMap:
     def store(
         self, trips: DataFrame, calendar: DataFrame, stop_times: DataFrame, stops: DataFrame
     ) -> None:
-        """Replace the tiles of every feed that occurs in the tables, and of no other."""
-        tables = trips, calendar, stop_times, stops
-        feeds = reduce(DataFrame.union, (table.select(*FEED) for table in tables)).distinct()
-        updates = materialize(feeds), service_tiles(*tables)
+        """Replace the tiles of every feed with a trip, service or stop here, and of no other."""
+        feeds = reduce(DataFrame.union, (table.select(*FEED) for table in (trips, calendar, stops)))
+        updates = materialize(feeds.distinct()), service_tiles(trips, calendar, stop_times, stops)
         self._table.replace_feeds(*(rows.selectExpr("*", FEED_BUCKET) for rows in updates))
 
     def read(self) -> DataFrame:
@@ -63,7 +62,7 @@ def service_tiles(
     if they are served on Monday or Saturday.
     """
     coarse = f"collect_set({_zoomed_out('region', 1)})"
-    regions = materialize(_regions(trips, calendar, stop_times, stops))
+    regions = _regions(trips, calendar, stop_times, stops)
     worlds = regions.groupBy(*FEED, "owner", *_COUNTS).agg(*named(tiles=coarse))
     firsts = _firsts(regions, _REGION_ZOOM, MAX_ZOOM).union(_firsts(worlds, 0, _REGION_ZOOM - 1))
     return (
@@ -98,25 +97,19 @@ def _regions(
     running = listed.groupBy(*TRIP).agg(*named(**flags))
     visits = lookup(stop_times.select(*TRIP, "stop_id").dropna(), running, TRIP)
 
-    gathered = named(tiles="collect_set(tile)")
-    of_trips = materialize(
-        lookup(visits, mapped, STOP).groupBy(*TRIP, *_TRIP_COUNTS, "region").agg(*gathered)
-    )
-    of_routes = (
-        lookup(listed.drop("service_day").dropna().distinct(), of_trips, TRIP)
-        .selectExpr("*", "explode(tiles) AS tile")
-        .groupBy(*FEED, "route_id", "region")
-        .agg(*gathered, *named(routes="1"))
-    )
-    served = mapped.join(visits.select(*STOP).distinct(), STOP)
-    of_stops = served.select("*", *named(tiles="array(tile)", stops="1"))
-
-    def owned(rows: DataFrame, owner: str) -> DataFrame:
-        counts = (name if name in rows.columns else f"0 AS {name}" for name in _COUNTS)
-        return rows.selectExpr(*FEED, f"{owner} AS owner", *counts, "region", "tiles")
-
-    owners = map(owned, (of_trips, of_routes, of_stops), ("trip_id", "route_id", "stop_id"))
-    return reduce(DataFrame.union, owners)
+    def gathered(rows: DataFrame, *owners: str) -> DataFrame:
+        """Each of ``owners`` lists an id and its four counts."""
+        columns = ["owner", *_COUNTS]
+        stacked = f"stack({len(owners)}, {', '.join(owners)}) AS ({', '.join(columns)})"
+        owned = rows.selectExpr(*FEED, stacked, "region", "tile")
+        return owned.groupBy(*FEED, *columns, "region").agg(*named(tiles="collect_set(tile)"))
+
+    trip, stop = f"trip_id, 0, 0, {', '.join(_TRIP_COUNTS)}", "stop_id, 1, 0, 0, 0"
+    direct = materialize(gathered(lookup(visits, mapped, STOP), trip, stop))
+    of_trips = direct.where("stops = 0").selectExpr(*FEED, "owner AS trip_id", "region", "tiles")
+    routed = lookup(listed.drop("service_day").dropna().distinct(), of_trips, TRIP)
+    of_routes = gathered(routed.selectExpr("*", "explode(tiles) AS tile"), "route_id, 0, 1, 0, 0")
+    return direct.union(materialize(of_routes))
 
 
 def _firsts(owners: DataFrame, top: int, depth: int) -> DataFrame:

@@ -23,6 +23,7 @@ from routebook.functions.expressions import named
 from routebook.llm import set_sketch
 from routebook.llm.frames import add_columns, map_groups, pack, unpack
 from routebook.llm.shingles import SetTable, count_own_shingles, shingle_sets
+from routebook.llm.sieve import may_be_among
 from routebook.llm.tiles import TILE, attach_component_ids, tiled
 from routebook.operators.graphs import attach_components
 from routebook.operators.skew import lookup, top_rows
@@ -74,8 +75,8 @@ def group_near_duplicates(
     The component id is the smallest id that links lead to, and that document is the one kept.
     A row whose text is null or has no words has an empty set; it is linked with nothing and
     kept, as is a row without an id. Repeated rows give repeated results. Texts may be of any
-    length, and other columns are ignored. ``tile_shingles`` bounds one side of a tile, and does
-    not change the result.
+    length, other columns are ignored, and an empty table gives no rows. ``tile_shingles`` bounds
+    one side of a tile, and does not change the result.
     """
     return _verdicts(docs, likeness, tile_shingles).drop("digest")
 
@@ -87,9 +88,12 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, one stays.
     """
-    losers = _verdicts(docs, likeness, tile_shingles).where("NOT kept").select(*_ROW).distinct()
-    once = top_rows(_identified(docs), _ROW, [F.xxhash64(F.to_json("row"))], 1)
-    return unpack(once.join(losers, _ROW, "left_anti"))
+    verdicts = _verdicts(docs, likeness, tile_shingles).groupBy(*_ROW, "kept").count()
+    thinned = materialize(verdicts.where("NOT kept OR count > 1"))
+    rows, in_doubt = _identified(docs), may_be_among(thinned, "doc_id")
+    once = top_rows(rows.where(in_doubt), _ROW, [F.xxhash64(F.to_json("row"))], 1)
+    spared = once.join(thinned.where("NOT kept"), _ROW, "left_anti")
+    return unpack(rows.where(~in_doubt)).union(unpack(spared))
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -132,8 +136,9 @@ def _links(
 ) -> DataFrame:
     """Enough confirmed links ``a``-``b`` between nodes to connect every group."""
     members = _shared_buckets(nodes, folder)
-    candidates = nodes.select("node", *_ROW).join(members, "node", "left_semi")
-    sets = folder.settle(_full_sets(lookup(texts, candidates, _ROW), likeness))
+    candidates = folder.settle(nodes.select("node", *_ROW).join(members, "node", "left_semi"))
+    wanted = lookup(texts.where(may_be_among(candidates, "doc_id")), candidates, _ROW)
+    sets = folder.settle(_full_sets(wanted, likeness))
 
     def confirm(cells: DataFrame) -> DataFrame:
         weights = sets.selectExpr("node", "weight", "node AS salt")

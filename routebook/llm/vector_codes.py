@@ -9,7 +9,8 @@ how the vectors are partitioned.
 
 import hashlib
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,6 @@ from routebook.llm.words import joined_bytes
 from routebook.operators.skew import lookup
 from routebook.workspace import materialize, scratch
 
-_STATE = "new_entries array<smallint>, new_limits array<long>, tally array<long>"
-
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -89,17 +88,16 @@ def compress_vectors(vectors: DataFrame, quantizer: Quantizer = Quantizer()) ->
     Raises:
         ValueError: if components are so large that squared distances would not fit 64 bits.
     """
-    points, codebooks = _scaled_points(vectors, quantizer)
-    size = codebooks.shape[1]
-    step, failures = _Assignment(codebooks, tracked=min(max(size // 4, 1), size - 1)), []
+    rows, step = _first_pass(vectors, quantizer)
+    failures = []
     with scratch(vectors.sparkSession) as folder:
-        for _ in range(quantizer.rounds if size else 0):
-            assigned = add_columns(points, step.sources, step.new_state, _STATE)
-            state = folder.advance(assigned.drop("entries", "limits"))
-            points = state.drop("tally").toDF("row", "point", "entries", "limits")
-            step, failed = step.following(_total(state.select("tally")))
+        for _ in range(quantizer.rounds if step.codebooks.size else 0):
+            assigned = add_columns(rows, ["state"], step.new_state, "new binary, tally array<long>")
+            saved = folder.advance(assigned.selectExpr("row", "new AS state", "tally"))
+            step, failed = step.following(_total(saved))
+            rows = saved.drop("tally")
             failures.append(failed)
-        coded = add_columns(points, step.sources, step.codes, "code binary, error long")
+        coded = add_columns(rows, ["state"], step.codes, "code binary, error long")
         codes = materialize(unpack(coded, "code", "error"))
     return Compressed(codes, step.codebooks, quantizer.scale, failures)
 
@@ -113,26 +111,31 @@ def with_label_errors(codes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Assignment:
-    """One pass over the points, whose stored bounds date from before the entries ``moved``."""
+    """One pass over the states of all rows, none of whose distances is above ``longest``.
+
+    The first state is the vector itself. Each later one is a packed record of the scaled parts
+    and their bounds, which follow ``stored`` entries and date from before the entries ``moved``.
+    """
 
     codebooks: np.ndarray
+    scale: int
+    longest: int
     tracked: int
+    stored: int | None = None
     moved: np.ndarray | None = None
 
-    @property
-    def sources(self) -> list[str]:
-        return ["point"] if self.moved is None else ["point", "entries", "limits"]
-
-    def new_state(self, *columns: pa.Array) -> tuple[pa.Array, pa.Array, list]:
-        """The bounds of a batch. Its first row also gets the tally that ``following`` reads."""
-        parts, bounds, failed = self._assign(*columns)
+    def new_state(self, states: pa.Array) -> tuple[list[bytes], list]:
+        """The records of a batch. Its first row also gets the tally that ``following`` reads."""
+        parts, bounds, failed = self._assign(states)
         _, size, width = self.codebooks.shape
+        records = np.empty((len(states), len(parts)), self._record(self.tracked))
         sums = np.zeros((len(parts), size, width + 1), np.int64)
-        for total, points, (entries, _) in zip(sums, parts, bounds):
+        for record, total, points, (entries, limits) in zip(records.T, sums, parts, bounds):
+            record["point"], record["entries"] = points, entries
+            record["limits"] = np.minimum(limits, self.longest)
             np.add.at(total, entries[:, 0], np.insert(points, width, 1, axis=1))
         tally = np.append(sums, np.bincount(failed, minlength=self.tracked + 2))
-        entries, limits = (_as_lists(np.hstack(values)) for values in zip(*bounds))
-        return entries, limits, [tally] + [None] * (len(entries) - 1)
+        return _row_bytes(records), [tally] + [None] * (len(states) - 1)
 
     def following(self, tally: np.ndarray) -> tuple["_Assignment", list[int]]:
         """The next pass, and this one's count of parts by failed bounds."""
@@ -142,58 +145,69 @@ class _Assignment:
         means = np.where(counts > 0, sums // np.maximum(counts, 1), self.codebooks).astype(np.int64)
         tracked = distance_bounds.bounds_worth_keeping(failed, fewest=max(size // 8, 1))
         moved = distance_bounds.movements(self.codebooks, means)
-        return _Assignment(means, tracked, moved), failed.tolist()
+        step = replace(self, codebooks=means, tracked=tracked, stored=self.tracked, moved=moved)
+        return step, failed.tolist()
 
-    def codes(self, *columns: pa.Array) -> tuple[list[bytes], np.ndarray]:
-        """The code and the exact error of each point of a batch."""
-        parts, bounds, _ = self._assign(*columns)
+    def codes(self, states: pa.Array) -> tuple[list[bytes], np.ndarray]:
+        """The code and the exact error of each row of a batch."""
+        parts, bounds, _ = self._assign(states)
         nearest = np.stack([entries[:, 0] for entries, _ in bounds])
         chosen = np.take_along_axis(self.codebooks, nearest[:, :, None], axis=1)
-        errors = squared_lengths(parts - chosen).sum(axis=0)
-        return [code.tobytes() for code in nearest.T.astype(np.uint8)], errors
-
-    def _assign(self, *columns: pa.Array) -> tuple[np.ndarray, list[Bounds], np.ndarray]:
-        parts, *stored = (self._by_part(column) for column in columns)
-        if not stored:
+        return _row_bytes(nearest.T.astype(np.uint8)), squared_lengths(parts - chosen).sum(axis=0)
+
+    def _record(self, tracked: int) -> np.dtype:
+        """Of one part, in the narrowest integers that hold any distance."""
+        number = np.min_scalar_type(-self.longest - 1).newbyteorder("<")
+        bounds = [("entries", np.uint8, (tracked + 1,)), ("limits", number, (tracked + 2,))]
+        return np.dtype([("point", number, self.codebooks.shape[2:]), *bounds])
+
+    def _assign(self, states: pa.Array) -> tuple[np.ndarray, Sequence[Bounds], np.ndarray]:
+        """By part: the points and their new bounds. Also the failed bounds of all of them."""
+        shape = len(states), len(self.codebooks)
+        if self.stored is None:
+            vectors = states.flatten().to_numpy().reshape(*shape, -1)
+            parts = _scaled(vectors, self.scale).swapaxes(0, 1)
             fresh = zip(parts, self.codebooks)
             bounds = [distance_bounds.measure_all(*pair, self.tracked) for pair in fresh]
-            return parts, bounds, np.full(parts[:, :, 0].size, self.tracked + 1)
+            return parts, bounds, np.full(math.prod(shape), self.tracked + 1)
+        records = np.frombuffer(joined_bytes(states)[0], self._record(self.stored)).reshape(shape).T
+        parts, *stored = (records[name].astype(np.int64, "C") for name in records.dtype.names)
         known = (Bounds(*pair).narrowed(self.tracked) for pair in zip(*stored))
         found = map(distance_bounds.reassign, parts, self.codebooks, self.moved, known)
         bounds, failed = zip(*found)
         return parts, bounds, np.concatenate(failed)
 
-    def _by_part(self, lists: pa.Array) -> np.ndarray:
-        values = lists.flatten().to_numpy().astype(np.int64)
-        return values.reshape(len(lists), len(self.codebooks), -1).swapaxes(0, 1)
-
 
-def _scaled_points(vectors: DataFrame, quantizer: Quantizer) -> tuple[DataFrame, np.ndarray]:
-    """Each usable ``row`` with its vector as a ``point`` of whole numbers; the first codebooks."""
-    finite = "forall(vector, x -> coalesce(abs(x) < double('infinity'), false))"
+def _first_pass(vectors: DataFrame, quantizer: Quantizer) -> tuple[DataFrame, _Assignment]:
+    """Each usable ``row`` with its vector as its ``state``, and the pass that starts from those."""
+    # NaN is the largest number to Spark, and a search among nulls that finds nothing gives null.
+    finite = "array_max(state) < double('inf') AND NOT array_contains(state, double('-inf'))"
     usable = (
-        pack(vectors, vec_id=F.col("vec_id"), vector=F.col("embedding").cast("array<double>"))
+        pack(vectors, vec_id=F.col("vec_id"), state=F.col("embedding").cast("array<double>"))
         .withColumn("row", F.col("row").dropFields("embedding"))
-        .where(f"size(vector) > 0 AND size(vector) % {quantizer.parts} = 0 AND {finite}")
+        .where(f"size(state) % {quantizer.parts} = 0 AND {finite}")
     )
-    reach = "max(greatest(array_max(vector), -array_min(vector)))"
     length, _, largest = (
-        usable.groupBy(F.size("vector").alias("length"))
-        .agg(*named(vectors="count(*)", largest=reach))
-        .orderBy(F.desc("vectors"), "length")
+        usable.groupBy(F.size("state").alias("length"))
+        .agg(*named(rows="count(*)", largest="max(greatest(array_max(state), -array_min(state)))"))
+        .orderBy(F.desc("rows"), "length")
         .first()
     ) or (quantizer.parts, 0, 0)
     limit = (math.isqrt(distance_bounds.MAX_SQUARED // length) // 2 - 2) / quantizer.scale
     if largest > limit:
         raise ValueError(f"at scale {quantizer.scale}, components must be within ±{limit:.0f}")
 
-    points = usable.where(f"size(vector) = {length}").select(
-        "row", "vec_id", *named(point=f"transform(vector, x -> int(floor(x * {quantizer.scale})))")
-    )
-    seeds = points.orderBy(F.asc_nulls_last("vec_id"), "point").select("point")
-    first = np.array([row.point for row in seeds.take(quantizer.entries)], np.int64)
-    by_part = first.reshape(len(first), quantizer.parts, length // quantizer.parts)
-    return points.drop("vec_id"), by_part.swapaxes(0, 1)
+    rows, width = usable.where(f"size(state) = {length}"), length // quantizer.parts
+    by_id = rows.orderBy(F.asc_nulls_last("vec_id"), "state").select("state")
+    seeds = np.array(by_id.take(quantizer.entries)).reshape(-1, quantizer.parts, width)
+    codebooks = _scaled(seeds, quantizer.scale).swapaxes(0, 1)
+    longest = math.ceil(2 * (largest * quantizer.scale + 1) * math.sqrt(width))
+    tracked = min(max(len(seeds) // 4, 1), len(seeds) - 1)
+    return rows.drop("vec_id"), _Assignment(codebooks, quantizer.scale, longest, tracked)
+
+
+def _scaled(values: np.ndarray, scale: int) -> np.ndarray:
+    return np.floor(values * scale).astype(np.int64)
 
 
 def _total(tallies: DataFrame) -> np.ndarray:
@@ -203,6 +217,5 @@ def _total(tallies: DataFrame) -> np.ndarray:
     return np.array([int(total) for _, total in sorted(sums)], object)
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(starts, matrix.ravel())
+def _row_bytes(matrix: np.ndarray) -> list[bytes]:
+    return np.frombuffer(matrix.tobytes(), f"V{matrix[0].nbytes}").tolist()

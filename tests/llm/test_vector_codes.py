@@ -24,14 +24,13 @@ def nearest(part, codebook):
 def brute_force(rows, quantizer):
     """Rows of id, code, error and label error, and the numbers of the codebooks."""
     kept = [
-        (vec_id, label, [math.floor(quantizer.scale * x) for x in vector])
-        for vec_id, label, vector in rows
-        if vector and all(x is not None and math.isfinite(x) for x in vector)
+        row for row in rows if row[2] and all(x is not None and math.isfinite(x) for x in row[2])
     ]
     kept.sort(key=lambda row: (row[0] is None, row[0], row[2]))
-    width, found, numbers = len(kept[0][2]) // quantizer.parts, [], []
+    points = [[math.floor(quantizer.scale * x) for x in vector] for _, _, vector in kept]
+    width, found, numbers = len(points[0]) // quantizer.parts, [], []
     for start in range(0, width * quantizer.parts, width):
-        parts = [point[start : start + width] for _, _, point in kept]
+        parts = [point[start : start + width] for point in points]
         codebook = parts[: quantizer.entries]
         for _ in range(quantizer.rounds):
             chosen = [nearest(part, codebook)[1] for part in parts]
@@ -102,9 +101,9 @@ def test_ties_copies_and_odd_rows(spark):
     assert_same_rows(codes.select("row", "vector", "point", "tally").distinct(), [["mine"] * 4])
 
 
-@pytest.mark.parametrize(("count", "rounds"), [(1, 2), (3, 2), (20, 0)])
-def test_few_vectors_or_no_rounds(spark, count, rounds):
-    rows = [(n, 0, [n / 7, -n / 3]) for n in range(count)]
+@pytest.mark.parametrize(("count", "rounds"), [(1, 2), (3, 2), (20, 0), (50, 3)])
+def test_few_or_large_vectors_or_no_rounds(spark, count, rounds):
+    rows = [(n, 0, [n / 7, -float(n**3)]) for n in range(count)]
     assert_as_brute_force(spark.createDataFrame(rows, SCHEMA), rows, Quantizer(1, rounds=rounds))
 
 

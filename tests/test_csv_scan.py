@@ -60,6 +60,15 @@ def test_a_feed_reads_the_same_zipped_and_unzipped(spark, tmp_path, layout):
     assert len(wanted) > 600
 
 
+def test_line_ends_on_the_edge_of_the_parsers_buffer(spark, tmp_path):
+    ending = '1,2\r\n\r\n3,"4\r"\n5,6,7\r\n8\r\n'
+    wanted = [("1", "2"), ("3", "4\r"), ("5", "6"), ("8", "")]
+    for shift in range(len(ending)):
+        (tmp_path / f"{shift}.csv").write_bytes(b"h" * (2**20 - 1 - shift) + f"\n{ending}".encode())
+    scanned = scan_csv_positional(spark, str(tmp_path), {"a": 0, "b": 1})
+    assert_same_rows(scanned.select("a", "b"), wanted * len(ending))
+
+
 def test_last_column_keeps_its_type_under_mixed_line_ends(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"route_id,seats\n1,2\r\n3,4\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"route_id,path,fare\r\n5,x,\r\n7,,1.5\n"))

@@ -19,6 +19,8 @@ from routebook.workspace import materialize
 _PROBES = 2**6
 _BISECTION_JOBS = 4
 
+MAX_BROADCAST_SOURCES = 200_000
+
 
 @dataclass(frozen=True)
 class MixTarget:
@@ -65,26 +67,62 @@ def mix_sources(
     whole or not at all, and sources of equal size get equal budgets. The result does not depend
     on how the input is partitioned.
     """
+    drawn = _readings(_in_blocks(docs, tokens, seed), target, seed)
+    return unpack(drawn, "n_tokens", "weight", "epoch", "position")
+
+
+def mix_in_place(
+    docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None, seed: int = 0
+) -> DataFrame:
+    """The rows of ``mix_sources`` without its added columns, and without a shuffle of texts.
+
+    The mix is worked out on token counts. All that a row then needs is its source's last reading,
+    which is broadcast for up to ``MAX_BROADCAST_SOURCES`` and joined otherwise. Rows with the
+    same id and text are here read equally often.
+    """
+    rows = _in_blocks(docs, tokens, seed)
+    place = F.struct("epoch", _shuffled(seed).alias("turn"), "block", "draw")
+    source = F.unhex(F.md5("source")).alias("source_key")
+    readings = _readings(materialize(rows.drop("row")), target, seed)
+    ends = materialize(readings.groupBy(source).agg(F.max(place).alias("last")))
+    if ends.count() <= MAX_BROADCAST_SOURCES:
+        ends = ends.hint("broadcast")
+    has_tokens = F.col("row.text").rlike(WORD_PATTERN) if tokens is None else F.col("n_tokens") > 0
+    return unpack(
+        lookup(rows.where(has_tokens).select("*", source), ends, ["source_key"])
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last.epoch")))
+        .where(place <= F.col("last"))
+    )
+
+
+def _in_blocks(docs: DataFrame, tokens: Column | None, seed: int) -> DataFrame:
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = pack(
+    return pack(
         docs,
         source=F.to_json(F.struct("source")),
         block=F.pmod(draw, F.lit(math.isqrt(docs.count()) + 1)),
         draw=draw,
         n_tokens=F.greatest(tokens.cast("long"), F.lit(0)),
     )
+
+
+def _readings(rows: DataFrame, target: MixTarget, seed: int) -> DataFrame:
+    """Each row once for every ``epoch`` that reads it."""
     blocks = materialize(rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("size")))
     weights = source_weights(blocks.groupBy("source").agg(F.sum("size").alias("tokens")), target)
-
     within_block = _sum_before("n_tokens", Window.partitionBy("source", "block").orderBy("draw"))
-    drawn = (
+    return (
         rows.withColumn("middle", within_block + F.col("n_tokens") / 2)
         .join(_schedule(blocks, weights, seed).hint("shuffle_hash"), ["source", "block"])
         .withColumn("position", F.try_divide(F.col("start") + F.col("middle"), "budget"))
         .where("n_tokens > 0 AND position < 1")
     )
-    return unpack(drawn, "n_tokens", "weight", "epoch", "position")
+
+
+def _shuffled(seed: int) -> Column:
+    """What orders the blocks of a source in one epoch."""
+    return F.xxhash64(F.lit(seed), "source", "epoch", "block")
 
 
 def _bisect_exponent(totals: DataFrame, target: MixTarget) -> float:
@@ -108,8 +146,7 @@ def _bisect_exponent(totals: DataFrame, target: MixTarget) -> float:
 def _schedule(blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     """Every reading of a block, with the number of its source's tokens read before its start."""
     epochs = F.sequence(F.lit(0), F.floor(F.col("budget") / F.col("tokens")).cast("int"))
-    shuffled = F.xxhash64(F.lit(seed), "source", "epoch", "block")
-    permutation = Window.partitionBy("source", "epoch").orderBy(shuffled, "block")
+    permutation = Window.partitionBy("source", "epoch").orderBy(_shuffled(seed), "block")
     return (
         lookup(blocks, weights, ["source"])
         .withColumn("epoch", F.explode(epochs))

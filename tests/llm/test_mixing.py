@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from routebook.llm.mixing import MixTarget, mix_sources, source_weights
+from routebook.llm.mixing import MixTarget, mix_in_place, mix_sources, source_weights
 from routebook.llm.queries import source_mix
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
@@ -121,6 +121,18 @@ def test_query_gives_the_mix_of_a_plain_reader(spark, docs, tmp_path):
     assert_same_rows(source_mix(spark, str(tmp_path)), plain_mix(docs.collect(), MixTarget()))
 
 
+@pytest.mark.parametrize(("most_sources", "tokens"), [(3, None), (2, "length(text) - 9")])
+def test_mix_in_place_has_the_same_rows(docs, monkeypatch, capsys, most_sources, tokens):
+    monkeypatch.setattr("routebook.llm.mixing.MAX_BROADCAST_SOURCES", most_sources)
+    given = with_clashes(docs.union(docs.limit(9).selectExpr("-doc_id", "' '", "source")))
+    settings = MixTarget(max_epochs=3.5), tokens and F.expr(tokens)
+    found = mix_in_place(given, *settings)
+    assert found.columns == given.columns
+    assert_same_rows(found.select(docs.columns), mix_sources(given, *settings).select(docs.columns))
+    found.explain()
+    assert most_sources < 3 or not re.search("hashpartitioning|Python", capsys.readouterr().out)
+
+
 def test_plan_has_no_python(docs, capsys):
     mix_sources(docs, tokens=F.length("text")).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

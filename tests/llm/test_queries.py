@@ -77,7 +77,7 @@ def test_unlabelled_corpus_is_kept_or_judged_by_a_given_model(spark, tmp_path):
         ("language_id", 6),
         ("near_dedup", 6),
         ("substring_dedup", 12),
-        ("source_mixing", 5),
+        ("source_mixing", 6),
         ("bpe_encoding", 12),
     ],
 )
@@ -89,6 +89,7 @@ def test_stage_takes_odd_rows_as_its_own_input(spark, name, rows_left):
     assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()) == rows_left
 
 
+@pytest.mark.filterwarnings("ignore:no language is known")
 def test_pipeline_on_an_empty_table(spark, tmp_path):
     documents(spark, [], MORE).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from routebook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
 from routebook.llm.language import LanguageModel, fit_language_model, identify_languages
-from routebook.llm.mixing import mix_sources
+from routebook.llm.mixing import mix_in_place
 from routebook.llm.near_duplicates import drop_near_duplicates
 from routebook.llm.substrings import remove_repeated_passages
 from routebook.workspace import new_folder, scratch, write_table
@@ -88,9 +88,9 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Documents without a source are one source, and those without words go. A text of any length
     is drawn whole or not at all. Sources of equal size get equal budgets, and repeated rows are
-    separate documents.
+    separate documents that share one fate.
     """
-    return mix_sources(docs)
+    return mix_in_place(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

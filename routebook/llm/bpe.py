@@ -55,6 +55,24 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return add_columns(encoded, ["token_ids"], decode, "decoded string")
 
 
+def encode_and_check(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts``, and whether decoding the ids makes the ``round_trip`` to the text.
+
+    Doing both in one step takes one Python process for each task instead of two.
+    """
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(text: str) -> tuple[np.ndarray, int, bool]:
+        ids = np.frombuffer(b"".join(_in_parts(encoder.feed, text)), "<i4")
+        return ids, len(ids), "".join(_in_parts(decoder.feed, ids)) == text
+
+    def check(texts: pa.Array) -> list[tuple]:
+        return list(zip(*map(there_and_back, texts.fill_null("").to_pylist())))
+
+    schema = "token_ids array<int>, n_tokens long, round_trip boolean"
+    return add_columns(docs, ["text"], check, schema)
+
+
 def _in_parts(feed: Callable, whole: Sequence) -> Iterator:
     for at in range(0, len(whole), _FEED_SIZE):
         yield feed(whole[at : at + _FEED_SIZE], final=at + _FEED_SIZE >= len(whole))

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from routebook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from routebook.llm.bpe import decode_tokens, encode_and_check, encode_texts, load_vocabulary
 from routebook.llm.bpe_pieces import piece_pattern
 from routebook.llm.bpe_transducer import Decoder, Encoder, Vocabulary
 from routebook.llm.queries import token_digests
@@ -130,6 +130,16 @@ def test_other_tokenizers_are_refused():
         Vocabulary.of([*BYTES, b"abc", b"ab"], [(257, 99, 256), (97, 98, 257)], {})
 
 
+def test_encoding_and_checking_in_one_step(spark, vocabulary, library):
+    texts = [*ODD_TEXTS, *SCRAPS]
+    found = encode_and_check(with_clashes(documents(spark, enumerate(texts))), vocabulary)
+    ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert_same_rows(
+        found.select("doc_id", "token_ids", "n_tokens", "round_trip"),
+        [(doc_id, own, len(own), True) for doc_id, own in enumerate(ids)],
+    )
+
+
 def test_digests_of_the_stored_documents(spark, data_dir, library):
     folder, wanted = data_dir / "sf0.001", []
     for row in stored_rows(folder, "documents"):

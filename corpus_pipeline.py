@@ -12,7 +12,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from routebook.llm.bpe import encode_and_check, load_vocabulary
 from routebook.llm.language import LanguageModel, fit_language_model, identify_languages
 from routebook.llm.mixing import mix_in_place
 from routebook.llm.near_duplicates import drop_near_duplicates
@@ -97,15 +97,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Swap each text for its ``token_ids``, ``n_tokens``, and whether they make the ``round_trip``.
 
     A null text is empty, and no text is cut. Every row gives a row, repeated or not. Extra columns
-    of those names, or called ``decoded``, give way.
+    of those names give way.
     """
-    vocabulary = load_vocabulary()
-    encoded = encode_texts(docs, vocabulary)
-    return (
-        decode_tokens(encoded, vocabulary)
-        .withColumn("round_trip", F.expr("decoded = coalesce(text, '')"))
-        .drop("text", "decoded")
-    )
+    return encode_and_check(docs, load_vocabulary()).drop("text")
 
 
 STAGES = [

@@ -3,14 +3,17 @@
 Because quoted fields may hold line breaks, that reader gives each file to one task. It ends
 records at LF, and each record shows by itself whether a CR before that was data or part of its
 line end. So a file may mix LF and CRLF, and reads the same as it would from inside an archive.
+
+A large file is shared among tasks by ``csv_splits``, with the same result. It comes back to that
+reader only if its lines prove not to be its records.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
@@ -19,11 +22,14 @@ from routebook.operators.skew import lookup, task_count
 from routebook.schemas import ddl
 from routebook.sources.csv_blocks import has_bare_return, read_header
 from routebook.sources.csv_records import ByName, Layout
+from routebook.sources.csv_splits import line_records
 from routebook.task_files import ListedFiles
 from routebook.workspace import materialize, new_folder, write_table
 
 MAX_COLUMNS = 1000
 MAX_HEADER_BYTES = 1 << 20
+SPLIT_SETTING = "spark.routebook.splitCsvBytes"
+DEFAULT_SPLIT_BYTES = 32 << 20
 
 _DIALECT = {"multiLine": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _NOT_UTF8 = "is not UTF-8 text"
@@ -56,26 +62,25 @@ class CsvFiles:
         """The ``path``, the ``row_no`` from 1, and the columns of ``layout`` of every record.
 
         The files are read now, and only those columns are kept. A layout by position needs no
-        ``headers``. A file is read a second time only if it holds U+FFFD or a CR without an LF,
-        to tell data from a fault.
+        ``headers``. A file is read again only if it holds U+FFFD or a CR without an LF, to tell
+        data from a fault, or if it is large and has a stray quote or a line break within a field.
 
         Raises:
             ValueError: if a file is not UTF-8, ends a record with a bare CR, lacks a needed
                 column, or has a header that is refused.
         """
         try:
-            kept = materialize(self._bound(layout))
+            kept = self._kept(*self._binding(layout))
         except Py4JJavaError as error:
             # Spark gives up on a line of very many fields, which is what bare CRs make of a file.
             if "TextParsingException" in str(error):
                 self._examine(self._listed())
             raise
-        per_file = named(header_place="min(place)", doubtful="any(doubtful)")
-        files = self._stored(kept.groupBy("path").agg(*per_file))
-        if not (doubtful := files.where("doubtful")).isEmpty():
-            self._examine(doubtful)
+        blocks = self._stored(_blocks(kept))
+        if not (doubtful := blocks.where("doubtful")).isEmpty():
+            self._examine(doubtful.select("path").distinct())
         return (
-            lookup(kept, files.drop("doubtful"), ["path"])
+            lookup(kept, blocks.drop("doubtful"), ["block", "path"])
             .where("place > header_place")
             .selectExpr("path", "place - header_place AS row_no", "record.*")
         )
@@ -96,57 +101,87 @@ class CsvFiles:
         """With its size known, so that Spark can broadcast it instead of shuffling the records."""
         return write_table(per_file.hint("rebalance"), new_folder(self.spark, "csv-files"))
 
-    def _bound(self, layout: Layout) -> DataFrame:
-        """Every record, headers included, with the layout's columns as one ``record``."""
-        positions = layout.locate([])
-        if isinstance(layout, ByName):
-            records = self._with_positions(layout)
-        else:
-            records = self._records(max(positions) + 1).withColumn("positions", F.lit(positions))
-        fields = named(**{f"field_{n}": _field(f"positions[{n}]") for n in range(len(positions))})
-        own, typed = ("path", "place", "doubtful"), F.struct(layout.columns()).alias("record")
-        return records.select(*own, *fields).select(*own, typed)
-
-    def _with_positions(self, layout: ByName) -> DataFrame:
-        """The ``_records``, with the ``positions`` of the layout's columns in their file."""
+    def _binding(self, layout: Layout) -> tuple[int, Callable[[DataFrame], DataFrame]]:
+        """How many leading fields the layout needs, and the step that makes its columns of them."""
+        if not isinstance(layout, ByName):
+            return max(layout.locate([])) + 1, partial(_bound, layout=layout)
         if layout.needed:
             missing = F.array_join(F.array_except(F.lit(sorted(layout.needed)), "header"), ", ")
             fault = F.when(missing != "", F.concat(F.lit("has no column "), missing))
             _refuse(self.headers.withColumn("fault", fault))
-        bound = self.headers.select("path", F.array(layout.locate_in("header")).alias("positions"))
-        (width,) = bound.selectExpr("greatest(max(array_max(positions)), 0) + 1").first()
-        return lookup(self._records(width), bound, ["path"])
-
-    def _records(self, width: int) -> DataFrame:
-        """Every record's first ``width`` ``fields``, and a ``place`` that counts through a file.
+        files = self.headers.select("path", F.array(layout.locate_in("header")).alias("positions"))
+        (width,) = files.selectExpr("greatest(max(array_max(positions)), 0) + 1").first()
+        return width, partial(_bound, layout=layout, files=files)
 
-        Spark also gives the ``raw`` text, less its line end, of a record that is narrower than the
-        schema. If the fields have more CRs than that, the last one ``ends_line`` with such a CR.
-        """
-        names = [f"text_{index}" for index in range(width + 1)]
-        schema = ddl(dict.fromkeys([*names, "raw"], "string"))
+    def _kept(self, width: int, bind: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Every record, headers included, bound and stored. Spark skips files by their metadata."""
+        schema = ddl(dict.fromkeys([*(f"text_{at}" for at in range(width + 1)), "raw"], "string"))
         rows = self.spark.read.csv(
             self.path, schema, columnNameOfCorruptRecord="raw", **self._choice, **_DIALECT
         )
-        fields = f"array({', '.join(names)})"
-        last = f"greatest({', '.join(f'nvl2({name}, {at}, 0)' for at, name in enumerate(names))})"
-        return (
-            rows.where(r"raw IS NULL OR btrim(raw, '\r') != ''")
-            .select(
-                "raw",
-                *named(path="_metadata.file_path", place="monotonically_increasing_id()"),
-                *named(fields=fields, joined=f"array_join({fields}, ',', '')", last=last),
-            )
-            .select(
-                "path",
-                "place",
-                "fields",
-                *named(
-                    ends_line=f"if({_returns('joined')} > {_returns('raw')}, last, NULL)",
-                    doubtful=f"coalesce(raw, joined) RLIKE {_DOUBTFUL}",
-                ),
-            )
+
+        def read_whole(chosen: Column) -> DataFrame:
+            return materialize(bind(_whole_records(rows.where(chosen))))
+
+        limit = int(self.spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES)))
+        large, path = F.col("_metadata.file_size") > limit, F.col("_metadata.file_path")
+        if not rows.where(large).select(path).first():
+            return read_whole(~large)
+        lines = self.spark.read.text(self.path, lineSep="\n", **self._choice).where(large)
+        split = materialize(bind(line_records(lines, width).withColumn("ends_line", F.lit(None))))
+        # These are among the paths that Spark has already listed on the driver.
+        again = [row.path for row in split.where("irregular").select("path").distinct().collect()]
+        return split.where(~F.col("path").isin(again)).union(read_whole(~large | path.isin(again)))
+
+
+def _whole_records(rows: DataFrame) -> DataFrame:
+    """The first ``fields`` of each row of a CSV scan, and a ``place`` that counts through a file.
+
+    Spark also gives the ``raw`` text, less its line end, of a record that is narrower than the
+    schema. If the fields have more CRs than that, the last one ``ends_line`` with such a CR.
+    """
+    names = rows.drop("raw").columns
+    fields = f"array({', '.join(names)})"
+    last = f"greatest({', '.join(f'nvl2({name}, {at}, 0)' for at, name in enumerate(names))})"
+    return (
+        rows.where(r"raw IS NULL OR btrim(raw, '\r') != ''")
+        .select(
+            "raw",
+            *named(path="_metadata.file_path", place="monotonically_increasing_id()"),
+            *named(fields=fields, joined=f"array_join({fields}, ',', '')", last=last),
+        )
+        .select(
+            "path",
+            "place",
+            "fields",
+            *named(
+                block="0L",
+                irregular="false",
+                ends_line=f"if({_returns('joined')} > {_returns('raw')}, last, NULL)",
+                doubtful=f"coalesce(raw, joined) RLIKE {_DOUBTFUL}",
+            ),
         )
+    )
+
+
+def _bound(records: DataFrame, layout: Layout, files: DataFrame | None = None) -> DataFrame:
+    """The layout's columns as one ``record``, from fixed ``positions`` or those of the ``files``."""
+    fixed = layout.locate([])
+    if files is None:
+        records = records.withColumn("positions", F.lit(fixed))
+    else:
+        records = lookup(records, files, ["path"])
+    fields = named(**{f"field_{n}": _field(f"positions[{n}]") for n in range(len(fixed))})
+    own = "path", "block", "place", "doubtful", "irregular"
+    return records.select(*own, *fields).select(*own, F.struct(layout.columns()).alias("record"))
+
+
+def _blocks(records: DataFrame) -> DataFrame:
+    """For each block of a file, the ``header_place`` that counting back from its own gives."""
+    measures = named(first="min(place)", size="count(*)", doubtful="any(doubtful)")
+    header_place = "first + size - sum(size) OVER (PARTITION BY path ORDER BY block)"
+    blocks = records.groupBy("path", "block").agg(*measures)
+    return blocks.select("path", "block", "doubtful", *named(header_place=header_place))
 
 
 def _returns(text: str) -> str:

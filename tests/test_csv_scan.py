@@ -7,13 +7,14 @@ import random
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from routebook.sources.archives import scan_feed_archives
 from routebook.sources.attributes import scan_route_attributes
 from routebook.sources.csv_blocks import read_header
 from routebook.sources.csv_files import read_feed_folders, scan_csv_named, scan_csv_positional
 from routebook.sources.csv_records import ByName, ByPosition
-from routebook.sources.csv_scan import MAX_COLUMNS, MAX_HEADER_BYTES, CsvFiles
+from routebook.sources.csv_scan import MAX_COLUMNS, MAX_HEADER_BYTES, SPLIT_SETTING, CsvFiles
 from tests.builders import csv_text
 from tests.compare import assert_same_rows
 
@@ -26,10 +27,20 @@ LAYOUTS = [
 ]
 
 
-def mixed_text(rng):
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session in which all but the tiniest files are large, and are cut every 301 bytes."""
+    session = spark.newSession()
+    session.conf.set(SPLIT_SETTING, "8")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "301")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    return session
+
+
+def mixed_text(rng, scraps=SCRAPS):
     """Ragged records that each choose their own quoting and line end."""
     records = [rng.sample(["x", "y", "z", "other"], rng.randint(1, 4))] + [
-        ["".join(rng.choices(SCRAPS, k=rng.randrange(3))) for _ in range(rng.randint(1, 6))]
+        ["".join(rng.choices(scraps, k=rng.randrange(3))) for _ in range(rng.randint(1, 6))]
         for _ in range(rng.randrange(60))
     ]
     quotings = rng.choices([csv.QUOTE_MINIMAL] * 2 + [csv.QUOTE_ALL], k=len(records))
@@ -106,7 +117,7 @@ def test_faulty_file_is_named(spark, tmp_path, layout, data, complaint):
     ids=["wide", "endless", "foreign"],
 )
 def test_bad_header_fails_before_records_are_read(spark, tmp_path, monkeypatch, header, complaint):
-    monkeypatch.delattr(CsvFiles, "_records")
+    monkeypatch.delattr(CsvFiles, "_kept")
     (tmp_path / "junk.csv").write_bytes(header)
     with pytest.raises(ValueError, match=f"junk.csv .*{complaint}"):
         scan_route_attributes(spark, str(tmp_path))
@@ -135,3 +146,41 @@ def test_files_are_read_once_and_only_bound_columns_are_kept(spark, tmp_path, mo
         assert size <= bytes_read_by_spark(spark) - before < 1.2 * size
         # The scan by position, which comes second, must do without them.
         monkeypatch.delattr(CsvFiles, "headers", raising=False)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_files_read_the_same_split_and_whole(spark, splitting, tmp_path, layout):
+    rng, root = random.Random(6), tmp_path / "гор 100%"
+    root.mkdir()
+    within_a_line = [scrap for scrap in SCRAPS if "\n" not in scrap] + ["\u2028", "\\", "#"]
+    texts = [mixed_text(rng, scraps) for scraps in [within_a_line] * 14 + [SCRAPS] * 4]
+    texts += ["", "x\n1\n", "\r\n" * 400 + "x,y\n1,2", 'x,y\n5" nail,7\n"a"b,7\n']
+    texts += ['x,y\n"' + "1,2\n" * 200 + '",3\n']
+    for number, text in enumerate(texts):
+        (root / f"{number}.csv").write_bytes(text.encode())
+    (root / "packed.csv.gz").write_bytes(gzip.compress(texts[0].encode()))
+    wanted = CsvFiles(spark, str(root)).scan(layout).collect()
+    assert_same_rows(CsvFiles(splitting, str(root)).scan(layout), wanted)
+    assert len(wanted) > 400
+
+
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SPLIT_SETTING, str(1 << 20))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    lines = ["note,id", *(f'"{n}, ""{"é" * 50}""",{n}' for n in range(50_000))]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
+    table = scan_csv_positional(session, str(tmp_path), {"id": 1})
+    assert table.count() == table.where("id + 1 = row_no").count() == 50_000
+    shares = table.groupBy(F.spark_partition_id()).count().collect()
+    assert max(share["count"] for share in shares) < 10_000
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [(b"1,2\r3,4\n", "ends a record with a bare CR"), (b"1,2,\xf0\r\n", "is not UTF-8")],
+)
+def test_fault_in_the_middle_of_a_split_file_is_found(splitting, tmp_path, line, complaint):
+    (tmp_path / "bad.csv").write_bytes(b"x,y\n" * 200 + line + b"5,6\n" * 200)
+    with pytest.raises(ValueError, match=f"bad.csv {complaint}"):
+        CsvFiles(splitting, str(tmp_path)).scan(LAYOUTS[1])

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import named
@@ -25,6 +25,9 @@ from routebook.llm.words import joined_bytes
 from routebook.operators.skew import lookup
 from routebook.workspace import materialize, scratch
 
+_MODEL = "shape array<int>, numbers array<long>, scale long, failures array<array<long>>"
+_LARGEST = "max(greatest(array_max(state), -array_min(state)))"
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -72,6 +75,33 @@ class Compressed:
 
         return add_columns(codes, ["code"], look_up, "embedding array<float>")
 
+    def encode(self, vectors: DataFrame) -> DataFrame:
+        """Swap each ``embedding`` for its ``code`` and ``error`` under these codebooks.
+
+        For vectors that come later: the codebooks do not move, so stored codes stay valid. Rows
+        are treated as by ``compress_vectors``, but their length must be that of the codebooks.
+        """
+        parts, _, width = self.codebooks.shape
+        fitting = F.size("state") == (parts * width if self.codebooks.size else 0)
+        rows = _finite(vectors).where(fitting).drop("vec_id")
+        (largest,) = rows.selectExpr(f"coalesce({_LARGEST}, 0)").first()
+        _check_range(largest, parts * width, self.scale)
+        step = _Assignment(self.codebooks, self.scale, math.isqrt(distance_bounds.MAX_SQUARED), 0)
+        return _coded(rows, step)
+
+    def save(self, path: str) -> None:
+        """Write the tables ``codes`` and then ``codebooks`` under a ``path`` that has neither."""
+        self.codes.write.parquet(f"{path}/codes")
+        model = self.codebooks.shape, self.codebooks.ravel().tolist(), self.scale, self.failures
+        self.codes.sparkSession.createDataFrame([model], _MODEL).write.parquet(f"{path}/codebooks")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Compressed":
+        """What ``save`` wrote."""
+        shape, numbers, scale, failures = spark.read.parquet(f"{path}/codebooks").first()
+        codebooks = np.array(numbers, np.int64).reshape(shape)
+        return cls(spark.read.parquet(f"{path}/codes"), codebooks, scale, failures)
+
 
 def compress_vectors(vectors: DataFrame, quantizer: Quantizer = Quantizer()) -> Compressed:
     """Swap each ``embedding`` for its ``code`` and its squared ``error`` in scaled units.
@@ -97,8 +127,7 @@ def compress_vectors(vectors: DataFrame, quantizer: Quantizer = Quantizer()) ->
             step, failed = step.following(_total(saved))
             rows = saved.drop("tally")
             failures.append(failed)
-        coded = add_columns(rows, ["state"], step.codes, "code binary, error long")
-        codes = materialize(unpack(coded, "code", "error"))
+        codes = materialize(_coded(rows, step))
     return Compressed(codes, step.codebooks, quantizer.scale, failures)
 
 
@@ -178,24 +207,38 @@ class _Assignment:
         return parts, bounds, np.concatenate(failed)
 
 
-def _first_pass(vectors: DataFrame, quantizer: Quantizer) -> tuple[DataFrame, _Assignment]:
-    """Each usable ``row`` with its vector as its ``state``, and the pass that starts from those."""
+def _coded(rows: DataFrame, step: _Assignment) -> DataFrame:
+    coded = add_columns(rows, ["state"], step.codes, "code binary, error long")
+    return unpack(coded, "code", "error")
+
+
+def _finite(vectors: DataFrame) -> DataFrame:
+    """Each ``row`` whose vector has finite components only, with that vector as its ``state``."""
     # NaN is the largest number to Spark, and a search among nulls that finds nothing gives null.
     finite = "array_max(state) < double('inf') AND NOT array_contains(state, double('-inf'))"
-    usable = (
+    return (
         pack(vectors, vec_id=F.col("vec_id"), state=F.col("embedding").cast("array<double>"))
         .withColumn("row", F.col("row").dropFields("embedding"))
-        .where(f"size(state) % {quantizer.parts} = 0 AND {finite}")
+        .where(finite)
     )
+
+
+def _check_range(largest: float, length: int, scale: int) -> None:
+    limit = (math.isqrt(distance_bounds.MAX_SQUARED // length) // 2 - 2) / scale
+    if largest > limit:
+        raise ValueError(f"at scale {scale}, components must be within ±{limit:.0f}")
+
+
+def _first_pass(vectors: DataFrame, quantizer: Quantizer) -> tuple[DataFrame, _Assignment]:
+    """Each usable ``row`` with its vector as its ``state``, and the pass that starts from those."""
+    usable = _finite(vectors).where(f"size(state) % {quantizer.parts} = 0")
     length, _, largest = (
         usable.groupBy(F.size("state").alias("length"))
-        .agg(*named(rows="count(*)", largest="max(greatest(array_max(state), -array_min(state)))"))
+        .agg(*named(rows="count(*)", largest=_LARGEST))
         .orderBy(F.desc("rows"), "length")
         .first()
     ) or (quantizer.parts, 0, 0)
-    limit = (math.isqrt(distance_bounds.MAX_SQUARED // length) // 2 - 2) / quantizer.scale
-    if largest > limit:
-        raise ValueError(f"at scale {quantizer.scale}, components must be within ±{limit:.0f}")
+    _check_range(largest, length, quantizer.scale)
 
     rows, width = usable.where(f"size(state) = {length}"), length // quantizer.parts
     by_id = rows.orderBy(F.asc_nulls_last("vec_id"), "state").select("state")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from routebook.llm import distance_bounds, queries
-from routebook.llm.vector_codes import Quantizer, compress_vectors, with_label_errors
+from routebook.llm.vector_codes import Compressed, Quantizer, compress_vectors, with_label_errors
 from tests.builders import stored_rows
 from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashes
@@ -130,4 +130,26 @@ def test_components_too_large_for_exact_distances_are_refused(spark):
 @pytest.mark.parametrize("rows", [[], [(1, 1, None)]])
 def test_nothing_to_compress(spark, rows):
     compressed = compress_vectors(spark.createDataFrame(rows, SCHEMA))
+    assert compressed.encode(spark.createDataFrame([(1, 1, [1.0] * 8)], SCHEMA)).collect() == []
     assert with_label_errors(compressed.codes).collect() == [] and not compressed.codebooks.size
+
+
+def test_saved_codebooks_encode_later_vectors(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(n, None, rng.choices([-1.0, -0.3, 0.0, 2.0], k=4)) for n in range(120)]
+    fitted = compress_vectors(spark.createDataFrame(rows[:40], SCHEMA), Quantizer(2, 5, 1, 8))
+    fitted.save(str(tmp_path))
+    loaded = Compressed.load(spark, str(tmp_path))
+    assert (loaded.digest, loaded.scale, loaded.failures) == (fitted.digest, 8, fitted.failures)
+
+    rows += [rows[0], (None, 1, [900.0] * 4)]
+    wanted = []
+    for vec_id, label, vector in rows:
+        point = [math.floor(8 * x) for x in vector]
+        errors, code = zip(*map(nearest, [point[:2], point[2:]], fitted.codebooks.tolist()))
+        wanted.append((vec_id, label, bytes(code), sum(errors)))
+    rows += [(-1, 1, vector) for vector in (None, [], [1.0] * 6, [math.nan] * 4, [None] * 4)]
+    assert_same_rows(loaded.encode(spark.createDataFrame(rows, SCHEMA)), wanted)
+    assert_same_rows(loaded.codes, wanted[:40])
+    with pytest.raises(ValueError, match="components must be within"):
+        loaded.encode(spark.createDataFrame([(1, 1, [1e12] * 4)], SCHEMA))

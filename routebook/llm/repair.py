@@ -100,6 +100,28 @@ def repair_conversations(
     return united(generate_rows(whole, repair, REPAIRED, batch_rows=256), long)
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The ``repaired`` conversations as rows again, fit for formatting.
+
+    ``turn`` counts through each from 0, across its parts. A row also has the ``edit`` that made
+    it and the ``source_turn`` that it had before. A conversation that lost every turn has no rows.
+    """
+    before = "sum(size) OVER (PARTITION BY conv_id ORDER BY part) - size"
+    parts = repaired.withColumn(CONVERSATION, F.concat_ws("", "conv_id"))
+    split = parts.where("is_split")
+    starts = split.withColumn("size", F.size("turns")).select(*_PART, *named(start=before))
+    whole = parts.where("NOT is_split").withColumn("start", F.lit(0))
+    return (
+        whole.unionByName(lookup(split, starts, _PART))
+        .selectExpr("conv_id", "start", "posexplode(turns) AS (place, own)")
+        .select(
+            "conv_id",
+            *named(turn="start + place", role="own.role", text="own.text"),
+            *named(edit="own.edit", source_turn="own.turn"),
+        )
+    )
+
+
 def repair_report(repaired: DataFrame, conversations: DataFrame) -> DataFrame:
     """For each ``conv_id`` of ``conversations``: its ``COUNTS``, ``audit`` and ``repaired_sha256``.
 

@@ -11,7 +11,7 @@ from routebook.llm.mixing import mix_sources
 from routebook.llm.near_duplicates import Likeness, group_near_duplicates
 from routebook.llm.range_join import group_similar_vectors
 from routebook.llm.substrings import remove_repeated_passages
-from routebook.llm.url_filters import ALLOW, BLOCK, judge_urls
+from routebook.llm.url_filters import ALLOW, BLOCK, WORD, judge_urls
 from routebook.llm.vector_codes import compress_vectors, with_label_errors
 from routebook.llm.veto import fit_veto
 
@@ -23,6 +23,9 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 
+# Words in a host name that mark advertising, gambling, pornography or spam.
+BLOCKED_HOST_WORDS = "ads adult bets betting casino pills poker porn spam viagra xxx".split()
+
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reading of a document in a mix that flattens the shares of the sources."""
@@ -107,9 +110,15 @@ def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every page's host and path, the rule that fits them best, and whether it is allowed."""
+    """Every page's host and path, the rule that fits them best, and whether it is allowed.
+
+    A page that no rule fits is blocked if its host has one of the ``BLOCKED_HOST_WORDS``.
+    """
+    pages = _read(spark, sf_dir, "pages", "page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return judge_urls(_read(spark, sf_dir, "pages", "page_id", "url"), rules).drop("url")
+    entries = [(WORD, word) for word in BLOCKED_HOST_WORDS]
+    blocklist = spark.createDataFrame(entries, "kind string, value string")
+    return judge_urls(pages, rules, blocklist=blocklist).drop("url")
 
 
 def _read(spark: SparkSession, folder: str, table: str, *columns: str | Column) -> DataFrame:

@@ -3,7 +3,8 @@
 A rule is spelled as one key: its host and then its path. An address has a key for each rule that
 could fit it, and the keys of all addresses are the universe of a ``bloom_cascade`` of the rules.
 Each task then answers exactly from a few bits for each rule, so pages are never shuffled and a
-host with a third of them costs nothing extra.
+host with a third of them costs nothing extra. A blocklist of domains, pages and words is applied
+in the same way, with a key for each entry that could name the address.
 """
 
 import string
@@ -21,6 +22,7 @@ from routebook.llm.words import owners
 from routebook.workspace import Scratch, materialize, scratch
 
 ALLOW, BLOCK = "allow", "block"
+DOMAIN, PAGE, WORD = "domain", "page", "word"
 
 # Even among 10**15 keys, the cascades of this many rules take under 32 MB.
 RULES_PER_PASS = 4_000_000
@@ -30,7 +32,11 @@ _FIT = "struct<length: int, host_length: int, rule: string, blocks: boolean>"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_pass: int = RULES_PER_PASS
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    rules_per_pass: int = RULES_PER_PASS,
+    blocklist: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule``, and its ``verdict``.
 
@@ -40,28 +46,45 @@ def judge_urls(
     Where none fits, ``rule`` is null and the verdict is ``default``. A null path of a rule fits
     any path. Rules without a host or a known verdict are ignored.
 
+    A ``blocklist`` blocks pages that no rule fits. Each entry has a ``value`` of some ``kind``: a
+    ``domain`` with its subdomains, one ``page`` as its host and whole path, or a ``word``, which
+    is a whole run of letters in a host. Entries that are null, empty or of another kind are
+    ignored. It adds ``listed``: the first ``kind:value`` in the alphabet that names the page,
+    whether or not a rule decides.
+
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, and the path on to a ``?`` or
     ``#``. Both are empty if the address is null or has no ``://``. Addresses may be of any
     length. Every row comes back, repeated or not, so an empty table stays empty. The new columns
     replace any of the same names.
 
-    ``pages`` is read more than once and must give the same addresses each time. More rules than
-    ``rules_per_pass`` are applied in several passes, which bounds what is sent to the tasks and
-    does not change the result.
+    ``pages`` is read more than once and must give the same addresses each time. More rules or
+    entries than ``rules_per_pass`` are applied in several passes, which bounds what is sent to
+    the tasks and does not change the result.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, n), F.lit("")) for n in (1, 2))
-    rows = pack(pages, host=_lower(host), path=path, best=F.lit(None).cast(_FIT))
+    addresses = pack(pages, host=_lower(host), path=path)
+    rows = addresses.select("*", *named(best=f"cast(NULL AS {_FIT})", listed="string(NULL)"))
+    steps, added = [(_apply_rules, _rule_keys(rules))], ["host", "path", "rule", "verdict"]
+    if blocklist is not None:
+        steps.append((_apply_blocklist, _entry_keys(blocklist)))
+        added.append("listed")
     with scratch(pages.sparkSession) as folder:
-        listed = folder.save(_rule_keys(rules))
-        passes = -(-listed.count() // rules_per_pass)
-        for number in range(passes):
-            share = listed.where(f"pmod(xxhash64(key), {passes}) = {number}")
-            rows = _apply_rules(materialize(rows) if number else rows, share, folder)
-    verdict = f"CASE best.blocks WHEN true THEN '{BLOCK}' WHEN false THEN '{ALLOW}' END"
-    judged = rows.select("*", *named(rule="best.rule", verdict=f"coalesce({verdict}, '{default}')"))
-    return unpack(judged, "host", "path", "rule", "verdict")
+        for apply, keys in steps:
+            for number, share in enumerate(_shares(folder.save(keys), rules_per_pass)):
+                rows = apply(materialize(rows) if number else rows, addresses, share, folder)
+    verdict = f"""CASE WHEN best.blocks THEN '{BLOCK}'
+                       WHEN NOT best.blocks THEN '{ALLOW}'
+                       WHEN listed IS NOT NULL THEN '{BLOCK}'
+                       ELSE '{default}' END"""
+    judged = rows.select("*", *named(rule="best.rule", verdict=verdict))
+    return unpack(judged, *added)
+
+
+def _shares(listed: DataFrame, size: int) -> list[DataFrame]:
+    passes = -(-listed.count() // size)
+    return [listed.where(f"pmod(xxhash64(key), {passes}) = {number}") for number in range(passes)]
 
 
 def _lower(text: Column | str) -> Column:
@@ -79,23 +102,48 @@ def _rule_keys(rules: DataFrame) -> DataFrame:
     )
 
 
-def _address_keys(listed: DataFrame) -> Column:
-    """The keys of an address that have as many labels, and as long a path, as some rule.
+def _entry_keys(blocklist: DataFrame) -> DataFrame:
+    """Each distinct entry as a ``key``, with the number of ``labels`` if it is a domain."""
+    host, path = _lower(F.substring_index("value", "/", 1)), F.regexp_extract("value", "(?s)/.*", 0)
+    return (
+        blocklist.where(F.col("kind").isin(DOMAIN, PAGE, WORD) & (F.col("value") != ""))
+        .select(
+            F.concat("kind", F.lit(":"), host, path).alias("key"),
+            *named(labels=f"if(kind = '{DOMAIN}', size(split(value, '[.]')), NULL)"),
+        )
+        .distinct()
+    )
+
 
-    Texts of ``n`` characters in all have fewer than ``sqrt(2 * n)`` different lengths, which
-    bounds the two lists that are collected here.
+def _lengths(listed: DataFrame, column: str) -> str:
+    """SQL for the array of the different lengths in ``column``.
+
+    Texts of ``n`` characters in all have fewer than ``sqrt(2 * n)`` of them, which bounds the
+    list that is collected here.
     """
-    shapes = listed.select(F.collect_set("labels"), F.collect_set("depth")).first()
-    labels, depths = (f"cast(array({', '.join(map(str, each))}) AS array<int>)" for each in shapes)
-    hosts = f"array_distinct(transform({labels}, n -> substring_index(host, '.', -n)))"
+    (lengths,) = listed.select(F.collect_set(column)).first()
+    return f"cast(array({', '.join(map(str, lengths))}) AS array<int>)"
+
+
+def _host_endings(listed: DataFrame) -> str:
+    """SQL for the domains of a ``host`` that have as many labels as a listed one."""
+    labels = _lengths(listed, "labels")
+    return f"array_distinct(transform({labels}, n -> substring_index(host, '.', -n)))"
+
+
+def _address_keys(listed: DataFrame) -> Column:
+    """The keys of an address that have as many labels, and as long a path, as some rule."""
+    hosts, depths = _host_endings(listed), _lengths(listed, "depth")
     paths = f"transform(filter({depths}, n -> n <= len(path)), n -> left(path, n))"
     return F.expr(f"flatten(transform({hosts}, ending -> transform({paths}, p -> ending || p)))")
 
 
-def _apply_rules(rows: DataFrame, listed: DataFrame, folder: Scratch) -> DataFrame:
-    """Improve each row's ``best`` fit by the ``listed`` rules."""
-    keyed, keys = rows.withColumn("keys", _address_keys(listed)), listed.select("key")
-    ruling = build_cascade(keys, keyed.select(F.explode("keys").alias("key")), folder)
+def _apply_rules(
+    rows: DataFrame, addresses: DataFrame, listed: DataFrame, folder: Scratch
+) -> DataFrame:
+    """Improve each row's ``best`` fit by the ``listed`` rules. Its address is in ``addresses``."""
+    names, keys = _address_keys(listed), listed.select("key")
+    ruling = build_cascade(keys, addresses.select(F.explode(names).alias("key")), folder)
     blocking = build_cascade(listed.where("blocks").select("key"), keys, folder)
 
     def longest(candidates: pa.Array) -> list[list]:
@@ -107,5 +155,27 @@ def _apply_rules(rows: DataFrame, listed: DataFrame, folder: Scratch) -> DataFra
             fits[at] = max(fit, fits[at] or fit)
         return [fits]
 
-    judged = add_columns(keyed, ["keys"], longest, f"fit {_FIT}")
+    judged = add_columns(rows.withColumn("keys", names), ["keys"], longest, f"fit {_FIT}")
     return judged.withColumn("best", F.greatest("best", "fit")).select(*rows.columns)
+
+
+def _apply_blocklist(
+    rows: DataFrame, addresses: DataFrame, entries: DataFrame, folder: Scratch
+) -> DataFrame:
+    """Lower each row's ``listed`` to the first of the ``entries`` that names it."""
+    words = r"array_distinct(regexp_extract_all(host, r'\p{L}+', 0))"
+    names = f"""concat(transform({_host_endings(entries)}, ending -> '{DOMAIN}:' || ending),
+                       array('{PAGE}:' || host || path),
+                       transform({words}, word -> '{WORD}:' || word))"""
+    keyed = rows.withColumn("keys", F.expr(names))
+    universe = addresses.select(*named(key=f"explode({names})"))
+    cascade = build_cascade(entries.select("key"), universe, folder)
+
+    def on_the_list(candidates: pa.Array) -> list[pa.Array]:
+        flat, ends = candidates.flatten(), np.cumsum(pc.list_value_length(candidates).to_numpy())
+        hits = np.flatnonzero(cascade.lists(flat))
+        offsets = pa.array(np.searchsorted(hits, np.append(0, ends)), pa.int32())
+        return [pa.ListArray.from_arrays(offsets, flat.take(hits))]
+
+    found = add_columns(keyed, ["keys"], on_the_list, "hits array<string>")
+    return found.withColumn("listed", F.least("listed", F.array_min("hits"))).select(*rows.columns)

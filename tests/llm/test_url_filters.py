@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashes
 
 RULES = "host string, path string, verdict string"
+ENTRIES = "kind string, value string"
 
 
 def lower(text):
@@ -33,6 +34,22 @@ def brute_force(url, rules, default="allow"):
     return url, host, path, rule, verdict
 
 
+def with_blocklist(url, rules, entries):
+    url, host, path, rule, verdict = brute_force(url, rules)
+    words, hits = "".join(c if c.isalpha() else " " for c in host).split(), []
+    for kind, value in entries:
+        name, slash, rest = (value or "").partition("/")
+        value = lower(name) + slash + rest
+        names = {
+            "domain": f".{host}".endswith(f".{value}"),
+            "page": value == host + path,
+            "word": value in words,
+        }
+        if value and names.get(kind):
+            hits.append(f"{kind}:{value}")
+    return url, host, path, rule, "block" if hits and not rule else verdict, min(hits, default=None)
+
+
 def judged(spark, urls, rules, **settings):
     pages = spark.createDataFrame(list(zip(urls)), "url string")
     return judge_urls(pages, spark.createDataFrame(rules, RULES), **settings)
@@ -95,3 +112,32 @@ def test_odd_rules_and_clashing_columns(spark, capsys):
 def test_no_pages_or_no_rules(spark):
     assert judged(spark, [], URL_RULES).collect() == []
     assert_same_rows(judged(spark, ["x://a/b"], []), [("x://a/b", "a", "/b", None, "allow")])
+
+
+@pytest.mark.parametrize("rules_per_pass", [10**6, 60])
+def test_blocklist_decides_where_no_rule_fits(spark, capsys, rules_per_pass):
+    rng = random.Random(8)
+
+    def address():
+        labels = rng.choices(["a", "B", "é-ads", "roads", "ads7", "c"], k=rng.randint(2, 4))
+        return ".".join(labels) + rng.choice(["", "/", "/a", "/A", "/ads"])
+
+    entries = [("page", address()) for _ in range(70)] + [("word", "ADS")] * 2
+    entries += [("domain", address().partition("/")[0]) for _ in range(20)]
+    entries += [(None, "a"), ("word", None), ("page", ""), ("host", "c"), ("domain", "c/")]
+    urls = [f"http://{address()}{rng.choice(['', '?ads', '#x'])}" for _ in range(2000)]
+    urls += [None, "", "ads", "x://", f"http://{'a.' * 50_000}ads/"]
+    rules = [("a", "/a", "allow"), ("c", "", "block")]
+    blocklist = spark.createDataFrame(entries, ENTRIES)
+    found = judged(spark, urls, rules, rules_per_pass=rules_per_pass, blocklist=blocklist)
+    wanted = [with_blocklist(url, rules, entries) for url in urls]
+    assert_same_rows(found, wanted)
+    assert {row[5].partition(":")[0] for row in wanted if row[5]} == {"domain", "page", "word"}
+    assert any(listed and verdict == "allow" for *_, verdict, listed in wanted)
+    found.explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+
+
+def test_empty_blocklist(spark):
+    found = judged(spark, ["x://a/b"], [], blocklist=spark.createDataFrame([], ENTRIES))
+    assert_same_rows(found, [("x://a/b", "a", "/b", None, "allow", None)])

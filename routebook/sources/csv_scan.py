@@ -165,7 +165,7 @@ def _whole_records(rows: DataFrame) -> DataFrame:
 
 
 def _bound(records: DataFrame, layout: Layout, files: DataFrame | None = None) -> DataFrame:
-    """The layout's columns as one ``record``, from fixed ``positions`` or those of the ``files``."""
+    """The layout's columns as one ``record``, from its own positions or those of the ``files``."""
     fixed = layout.locate([])
     if files is None:
         records = records.withColumn("positions", F.lit(fixed))

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from routebook.functions.expressions import named
 from routebook.functions.geography import cartesian, chord_metres
-from routebook.operators.skew import lookup, task_count
-from routebook.schemas import STOP
+from routebook.operators.skew import group_limit, hot_groups, lookup, task_count
+from routebook.schemas import FEED, STOP
 from routebook.workspace import Scratch, materialize, scratch
 
 AXES = "xyz"
@@ -30,6 +32,9 @@ _PLACE = ["feed_id", "place"]
 _FEW_POSITIONS = 8
 _DEEPEST = 20
 
+# So many distances take about as much memory in a task as one row.
+_DISTANCES_PER_ROW = 8
+
 
 def latest_stops(stops: DataFrame) -> DataFrame:
     """The last row of each stop. It ``is_placed`` if it is on the globe and not at (0, 0)."""
@@ -48,6 +53,22 @@ def placed_stops(stops: DataFrame) -> DataFrame:
     return latest_stops(stops).where("is_placed").drop("is_placed")
 
 
+def stop_points(stops: DataFrame) -> DataFrame:
+    """The ``placed_stops`` with their coordinates on the ``AXES``."""
+    return placed_stops(stops).select("*", *named(**cartesian("stop_lat", "stop_lon")))
+
+
+def crowded_feeds(stops: DataFrame) -> DataFrame:
+    """The feeds with too many stops for ``within_reach``, which need a ``StopGrid``."""
+    return hot_groups(stops, FEED, math.isqrt(_DISTANCES_PER_ROW * group_limit(stops.sparkSession)))
+
+
+def within_reach(points: pa.Table, metres: float) -> np.ndarray:
+    """For every two ``stop_points`` of a small feed, whether they are at most ``metres`` apart."""
+    axes = (points[axis].to_numpy() for axis in AXES)
+    return sum((values[:, None] - values) ** 2 for values in axes) <= chord_metres(metres) ** 2
+
+
 def _squared(length: str) -> str:
     """SQL for the sum over the axes of the square of ``length``, with ``{0}`` as the axis."""
     return " + ".join(f"pow({length.format(axis)}, 2)" for axis in AXES)
@@ -73,9 +94,7 @@ class StopGrid:
         reach = chord_metres(metres)
         side = 0.999 * reach / math.sqrt(3)
         points = materialize(
-            placed_stops(stops)
-            .select("*", *named(**cartesian("stop_lat", "stop_lon")))
-            .select(
+            stop_points(stops).select(
                 *STOP,
                 "stop_name",
                 *AXES,

@@ -1,17 +1,31 @@
 """Service as seen from the stops."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.clocks import clock_minutes
 from routebook.functions.expressions import named
 from routebook.network.structure import station_clusters
-from routebook.operators.proximity import StopGrid
-from routebook.operators.services import monday_visits
+from routebook.operators.graphs import number_nodes, per_network
+from routebook.operators.proximity import AXES, StopGrid, crowded_feeds, stop_points, within_reach
+from routebook.operators.services import monday_visits, trips_on
 from routebook.operators.sets import distinct_sets
-from routebook.operators.skew import lookup, top_rows
+from routebook.operators.skew import hot_groups, lookup, top_rows
+from routebook.operators.visits import stop_visits
 from routebook.schemas import FEED, STOP
-from routebook.workspace import materialize
+from routebook.workspace import materialize, scratch
+
+# A task holds a feed's stops against so many trips or routes at a time.
+_OWNERS_AT_ONCE = 2048
+
+
+def _monday_stops(trips: DataFrame, calendar: DataFrame, stop_times: DataFrame) -> DataFrame:
+    return stop_visits(trips_on(trips, calendar), stop_times, route_ids="route_id")
 
 
 def _service(visits: DataFrame, keys: list[str], **more: str) -> DataFrame:
@@ -42,8 +56,62 @@ def walkable_service(
 ) -> DataFrame:
     """Per placed stop, the stops and the distinct Monday trips and routes within ``metres``.
 
-    Stops with the same neighbours, such as the platforms of one station, are counted once. So are
-    trips, or routes, with the same stops: they meet the neighbourhoods as one weighted bit.
+    A feed with few stops and stop patterns is measured in one task, and any other by joins.
+    """
+    of_routes = "transform(route_ids, id -> struct(false AS is_trip, id AS owner, 1L AS weight))"
+    of_trip = "struct(true AS is_trip, trip_id AS owner, alike AS weight)"
+    visits = _monday_stops(trips, calendar, stop_times)
+    with scratch(stops.sparkSession) as folder:
+        owners = folder.save(visits.selectExpr(*STOP, f"inline({of_routes} || array({of_trip}))"))
+        large = folder.save(crowded_feeds(stops).union(hot_groups(owners, FEED))).hint("broadcast")
+        rows = stop_points(stops).select(*STOP, *AXES).unionByName(owners, allowMissingColumns=True)
+        counts = per_network(
+            rows.join(large, FEED, "left_anti"),
+            FEED,
+            partial(_walks_in_task, metres=metres),
+            "stop_id string, nearby_stops bigint, trips bigint, routes bigint",
+        )
+        if not large.isEmpty():
+            tables = (table.join(large, FEED, "left_semi") for table in (stops, owners))
+            counts = counts.unionByName(_walks_by_joins(*tables, metres))
+        return materialize(counts)
+
+
+def _walks_in_task(rows: pa.Table, metres: float) -> dict:
+    """``rows`` holds a feed's placed stops, and the stops of each ``owner``: a trip or route."""
+    points = rows.filter(rows["owner"].is_null())
+    near = within_reach(points, metres).astype(np.float32)
+    stop = pc.index_in(rows["stop_id"], points["stop_id"]).fill_null(-1).to_numpy()
+    is_trip = rows["is_trip"].fill_null(False).to_numpy()
+    serves = (stop >= 0) & rows["owner"].is_valid().to_numpy()
+
+    def reached(chosen: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(points), np.int64)
+        if not chosen.any():
+            return total
+        names, (owner,) = number_nodes(rows["owner"].filter(chosen))
+        weights, served = np.zeros(len(names), np.int64), stop[chosen]
+        weights[owner] = rows["weight"].filter(chosen).to_numpy()
+        for first in range(0, len(names), _OWNERS_AT_ONCE):
+            some = weights[first : first + _OWNERS_AT_ONCE]
+            due = (owner >= first) & (owner < first + len(some))
+            calls = np.zeros((len(points), len(some)), np.float32)
+            calls[served[due], owner[due] - first] = 1
+            total += (near @ calls > 0) @ some
+        return total
+
+    return {
+        "stop_id": points["stop_id"],
+        "nearby_stops": np.count_nonzero(near, axis=1),
+        "trips": reached(serves & is_trip),
+        "routes": reached(serves & ~is_trip),
+    }
+
+
+def _walks_by_joins(stops: DataFrame, owners: DataFrame, metres: float) -> DataFrame:
+    """Stops with the same neighbours, such as the platforms of one station, are counted once.
+
+    So are trips, or routes, with the same stops: they meet the neighbourhoods as one weighted bit.
     """
     grid = StopGrid.of(stops, metres)
     areas = distinct_sets(grid.surroundings(), FEED, ["position"], "place")
@@ -51,7 +119,7 @@ def walkable_service(
     members = materialize(areas.members.drop("size"))
     sizes = lookup(members, grid.places().groupBy(*place).count(), place)
     sizes = sizes.groupBy(*area).agg(*named(nearby_stops="sum(count)"))
-    calls = lookup(_stop_sets(monday_visits(trips, calendar, stop_times)), grid.places(), STOP)
+    calls = lookup(_stop_sets(owners), grid.places(), STOP)
     word, united = ["word", "trips", "routes"], named(bits="bit_or(bits)")
     served = (
         lookup(members, calls.groupBy(*place, *word).agg(*united), place)
@@ -67,17 +135,15 @@ def walkable_service(
     )
 
 
-def _stop_sets(visits: DataFrame) -> DataFrame:
+def _stop_sets(owners: DataFrame) -> DataFrame:
     """The stops of each distinct set of them, with how many ``trips`` and ``routes`` have it.
 
     A set is one of the ``bits`` of a ``word``. Sets with the same two counts are neighbours.
     """
-    owners = "stack(2, true, trip_id, false, route_id) AS (is_trip, owner)"
-    memberships = visits.selectExpr(*STOP, owners).where("owner IS NOT NULL").distinct()
-    sets = distinct_sets(memberships, FEED, ["is_trip", "owner"], "stop_id")
+    sets = distinct_sets(owners.distinct(), FEED, ["is_trip", "owner", "weight"], "stop_id")
     numbered = materialize(
         sets.owners.groupBy("feed_id", "set_id")
-        .agg(*named(trips="count_if(is_trip)", routes="count_if(NOT is_trip)"))
+        .agg(*named(trips="sum(if(is_trip, weight, 0))", routes="count_if(NOT is_trip)"))
         .orderBy("feed_id", "trips", "routes", "set_id")
         .withColumn("number", F.monotonically_increasing_id())
     )

@@ -7,11 +7,13 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from routebook.catalog import all_queries
 from routebook.definitions import definition
 from routebook.network.importance import stop_importance
 from routebook.network.queries import transfer_retiming
 from routebook.network.retiming import TEAMS
 from routebook.operators.proximity import StopGrid
+from routebook.operators.skew import GROUP_LIMIT_SETTING
 from routebook.service.queries import vehicle_blocks, walkable_service
 from routebook.sources.tables import read_table
 from tests.builders import Timetable, write_tables
@@ -60,6 +62,20 @@ def test_walkable_service_in_a_dense_patch_of_stops(spark, tmp_path):
     assert_matches_sql(walkable_service(spark, folder), folder, definition("walkable_service"))
 
 
+@pytest.mark.parametrize("name", ["walkable_service", "station_service", "station_clusters"])
+def test_crowded_feed_beside_a_small_one(spark, tmp_path, name):
+    rng, session = random.Random(6), spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, "400")
+    feeds, stops = [], []
+    for feed_id, size in enumerate([400, 40], 1):
+        trips = [", ".join(map(str, rng.sample(range(size), 3))) for _ in range(size // 4)] * 2
+        feeds.append(";".join(f"{n} r{n % 5}: {calls}" for n, calls in enumerate(trips)))
+        places = [(north(rng.uniform(0, 900))[0], rng.uniform(10, 10.01)) for _ in range(size)]
+        stops += [(feed_id, n, str(n), f"Stop {n}", *place) for n, place in enumerate(places)]
+    folder = write_tables(tmp_path, timetables(*feeds, stops=stops))
+    assert_matches_sql(all_queries()[name](session, folder), folder, definition(name))
+
+
 def test_neighbourhoods_grow_with_the_root_of_the_density(spark):
     def places_in_reach(count):
         stops = spark.range(count, numPartitions=1).selectExpr(

@@ -15,9 +15,10 @@ from routebook.quality.clean_feeds import clean_feeds
 from routebook.schemas import FEED_FILES
 from routebook.sources.tables import read_table, read_tables
 from routebook.workspace import scratch
-from tests.builders import write_tables, zipped
+from tests.builders import Timetable, write_tables, zipped
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.notation import timetables
+from tests.traffic import traffic_of
 
 
 def feed_files(spark, folder):
@@ -51,6 +52,23 @@ def test_rerun_replaces_the_departures_of_its_feeds_alone(spark, tmp_path):
     assert [path.name for path in (tmp_path / "events").glob("[!._]*")] == ["bucket=0"]
 
 
+def test_evenly_spaced_runs_do_not_pass_through_the_driver(spark, tmp_path):
+    built = Timetable().feed(1).trip("A", "ab").route("B", trips=100)
+    built.tables["calendar"][0] |= {"start_date": "20240101", "end_date": "20241231"}
+    period = {"feed_id": 1, "start_time": "05:00", "end_time": "10:00", "headway_secs": 1}
+    periods = [{"trip_id": trip["trip_id"], **period} for trip in built.tables["trips"]]
+    for start in range(200):
+        built.trip(None, range(start, start + 30), start)
+    folder = write_tables(tmp_path / "in", built.tables | {"frequencies": periods})
+    names = ("feeds", "calendar", "calendar_dates", "trips", "stop_times", "frequencies")
+    events = DepartureEvents(spark, str(tmp_path / "events"))
+    jobs = {"store": lambda: events.store(*read_tables(spark, folder, *names))}
+    outcome, traffic = traffic_of(spark, jobs, tmp_path)["store"]
+    outcome.result()
+    assert tuple(events.read().selectExpr("count(*)", "max(run_no)").first()) == (18_000, 18_000)
+    assert traffic["to_driver"] < 2_000_000
+
+
 def test_rerun_replaces_the_map_tiles_of_its_feeds_alone(spark, tmp_path):
     layer = ServiceMap(spark, str(tmp_path / "tiles"))
     for run, feeds in enumerate([["t A: a"] * 3, ["t A: a; u A: a", ""]]):

@@ -77,7 +77,7 @@ def _rank_by_joins(links: DataFrame, tolerance: float, folder: Scratch) -> DataF
     )
     totals = unsettled = stops.selectExpr(*STOP, f"{1 / (1 - DAMPING)}D AS total")
     while not unsettled.isEmpty():
-        earlier = totals.withColumnRenamed("total", "earlier")
+        earlier = totals.withColumnRenamed("total", "earlier").hint("shuffle_hash")
         for _ in range(_STEPS_PER_CHECK):
             totals = _step(shares, totals)
         totals = folder.save(totals)
@@ -88,8 +88,9 @@ def _rank_by_joins(links: DataFrame, tolerance: float, folder: Scratch) -> DataF
 
 
 def _step(shares: DataFrame, totals: DataFrame) -> DataFrame:
+    """The totals come grouped by stop. Broadcast, they would cross the driver at every step."""
     return (
-        lookup(shares, totals, STOP)
+        shares.join(totals.hint("shuffle_hash"), STOP)
         .groupBy("feed_id", *named(stop_id="to_stop_id"))
         .agg(*named(total="1 + sum(share * total)"))
     )

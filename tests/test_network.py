@@ -9,7 +9,7 @@ import pytest
 
 from routebook.catalog import all_queries
 from routebook.definitions import definition
-from routebook.network.importance import stop_importance
+from routebook.network.importance import _step, stop_importance
 from routebook.network.queries import transfer_retiming
 from routebook.network.retiming import TEAMS
 from routebook.operators.proximity import StopGrid
@@ -50,6 +50,13 @@ def test_stop_importance_solves_the_pagerank_equations(request, session, awkward
     assert_same_rows(stop_importance(stop_times), wanted)
 
 
+def test_a_pagerank_step_sends_no_scores_through_the_driver(spark, capsys):
+    stops = spark.range(9).selectExpr("1L AS feed_id", "string(id) AS stop_id")
+    shares = stops.selectExpr("*", "'0' AS to_stop_id", "0.85D AS share")
+    _step(shares, stops.selectExpr("*", "1D AS total")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_walkable_service_in_a_dense_patch_of_stops(spark, tmp_path):
     rng = random.Random(5)
     places = [(north(rng.uniform(0, 500))[0], rng.uniform(10, 10.006)) for _ in range(600)]

@@ -10,6 +10,7 @@ import pytest
 from routebook.catalog import all_queries
 from routebook.definitions import definition
 from routebook.network.importance import _step, stop_importance
+from routebook.network.interchanges import Interchanges
 from routebook.network.queries import transfer_retiming
 from routebook.network.retiming import TEAMS
 from routebook.operators.proximity import StopGrid
@@ -174,6 +175,23 @@ def total_wait(built, shifts):
     return total
 
 
+def test_waits_at_all_stops_at_once_add_up_from_those_at_each():
+    rng, shifts = random.Random(7), np.array([0, -5, 5, 2])
+
+    def minutes():
+        return np.array(sorted(rng.sample(range(90), rng.randint(1, 6))), np.int32)
+
+    def waits(stops):
+        boards = Interchanges(stops, max_shift=5)
+        for route in set().union(*stops):
+            boards.add(route, shifts[route])
+        return boards.total_waits(0, shifts)
+
+    served = [[0, *rng.sample([1, 2, 3], rng.randint(1, 3))] for _ in range(40)]
+    stops = [{route: (minutes(), minutes()) for route in routes} for routes in served]
+    assert waits(stops).tolist() == sum(waits([stop]) for stop in stops).tolist()
+
+
 def routes_around_a_hub(routes):
     rng, built = random.Random(routes), Timetable().feed(1)
     for route in range(routes):

@@ -1,12 +1,16 @@
 """The shape of a network: stop patterns, shared corridors, separate pieces and stations."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import fingerprint, named
 from routebook.operators.calls import trip_calls
-from routebook.operators.graphs import attach_components
-from routebook.operators.proximity import StopGrid
+from routebook.operators.graphs import attach_components, lowest_reachable, per_network
+from routebook.operators.proximity import AXES, StopGrid, crowded_feeds, stop_points, within_reach
 from routebook.operators.routes import attach_routes, route_stops
 from routebook.operators.sets import distinct_sets
 from routebook.operators.skew import has_hot_group, lookup, tiled_join
@@ -117,8 +121,33 @@ def network_components(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 def station_clusters(stops: DataFrame, metres: float = 150) -> DataFrame:
     """Group placed stops into stations, by chains of steps of at most ``metres``.
 
-    A station takes the id and name of its smallest stop id.
+    A station takes the id and name of its smallest stop id. A feed with few stops is grouped in
+    one task, and any other by joins.
     """
+    large = materialize(crowded_feeds(stops)).hint("broadcast")
+    stations = per_network(
+        stop_points(stops.join(large, FEED, "left_anti")).select(*STOP, "stop_name", *AXES),
+        FEED,
+        partial(_stations_in_task, metres=metres),
+        "stop_id string, station_id string, station_name string, station_stops bigint",
+    )
+    if large.isEmpty():
+        return stations
+    return stations.unionByName(_stations_by_joins(stops.join(large, FEED, "left_semi"), metres))
+
+
+def _stations_in_task(points: pa.Table, metres: float) -> dict:
+    points = points.sort_by("stop_id")
+    first = lowest_reachable(*np.nonzero(np.triu(within_reach(points, metres))), len(points))
+    return {
+        "stop_id": points["stop_id"],
+        "station_id": points["stop_id"].take(first),
+        "station_name": points["stop_name"].take(first),
+        "station_stops": np.bincount(first)[first],
+    }
+
+
+def _stations_by_joins(stops: DataFrame, metres: float) -> DataFrame:
     grid = StopGrid.of(stops, metres)
     members = attach_components(grid.stops, "cell", grid.linked_cells(), FEED)
     stations = members.groupBy(*_COMPONENT).agg(

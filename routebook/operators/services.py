@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import named
 from routebook.operators.columns import project_columns
+from routebook.operators.shards import trip_shards
 from routebook.operators.skew import lookup
 from routebook.schemas import SERVICE, TRIP, TYPICAL_DAYS
 
@@ -32,8 +33,8 @@ def trips_on(trips: DataFrame, calendar: DataFrame, day: str = "monday") -> Data
 
 def monday_visits(trips: DataFrame, calendar: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The stop times of Monday trips that name a stop, once per distinct route of their trip."""
-    running = trips_on(trips, calendar).select(*TRIP, "route_id").distinct()
-    return lookup(stop_times.dropna(subset=["trip_id", "stop_id"]), running, TRIP)
+    running = trips_on(trips, calendar).select(*TRIP, "route_id").dropna(subset=TRIP)
+    return trip_shards(stop_times).join(stop_times.dropna(subset=["trip_id", "stop_id"]), running)
 
 
 def trips_by_day(

@@ -28,6 +28,13 @@ def _monday_stops(trips: DataFrame, calendar: DataFrame, stop_times: DataFrame)
     return stop_visits(trips_on(trips, calendar), stop_times, route_ids="route_id")
 
 
+def _counts(visits: DataFrame, keys: list[str], **more: str) -> DataFrame:
+    """The ``trips`` and ``routes`` of ``_monday_stops`` that list a trip once under their keys."""
+    counts = {"trips": "sum(if(at > 0, 0, alike))", "routes": "count(DISTINCT route_id)"}
+    by_route = visits.selectExpr("*", "posexplode_outer(route_ids) AS (at, route_id)")
+    return by_route.groupBy(*keys).agg(*named(**counts, **more))
+
+
 def _service(visits: DataFrame, keys: list[str], **more: str) -> DataFrame:
     return visits.groupBy(*keys).agg(
         *named(trips="count(DISTINCT trip_id)", routes="count(DISTINCT route_id)", **more)
@@ -159,12 +166,17 @@ def station_service(
 
     A trip that calls at several of a station's platforms counts once.
     """
-    visits = monday_visits(trips, calendar, stop_times).select(
-        *STOP, "trip_id", "route_id", *named(dep_time=clock_minutes("departure_time"))
+    departure = clock_minutes("departure_time")
+    hours = (
+        monday_visits(trips, calendar, stop_times)
+        .groupBy(*STOP)
+        .agg(*named(first=f"min({departure})", last=f"max({departure})"))
     )
-    return _service(
-        lookup(visits, station_clusters(stops), STOP),
-        ["feed_id", "station_id", "station_name", "station_stops"],
-        first_departure="min(dep_time)",
-        last_departure="max(dep_time)",
+    visits = _monday_stops(trips, calendar, stop_times).unionByName(hours, allowMissingColumns=True)
+    station = ["feed_id", "station_id", "station_name", "station_stops"]
+    once_each = (
+        lookup(visits, station_clusters(stops).hint("merge"), STOP)
+        .groupBy(*station, "trip_id", "alike", "route_ids")
+        .agg(*named(first="min(first)", last="max(last)"))
     )
+    return _counts(once_each, station, first_departure="min(first)", last_departure="max(last)")

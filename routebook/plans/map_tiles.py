@@ -15,10 +15,11 @@ from routebook.functions.expressions import named
 from routebook.functions.geography import MAP_LATITUDE, map_tile, tile_columns, tile_number
 from routebook.operators.proximity import placed_stops
 from routebook.operators.services import trips_by_day
-from routebook.operators.skew import lookup
-from routebook.schemas import FEED, STOP, TRIP, TYPICAL_DAYS
+from routebook.operators.shards import Shards
+from routebook.operators.visits import stop_visits
+from routebook.schemas import FEED, STOP, TYPICAL_DAYS
 from routebook.sinks.tables import FEED_BUCKET, StoredTable
-from routebook.workspace import materialize
+from routebook.workspace import materialize, new_folder, scratch, write_table
 
 MAX_ZOOM = 16
 
@@ -82,7 +83,7 @@ def _regions(
 ) -> DataFrame:
     """The deepest ``tiles`` of each trip, route and stop within each ``region``.
 
-    Such an ``owner`` has 1 in those of the counts that it adds to, and 0 in the others.
+    Such an ``owner`` has in each count what it adds to it. One trip stands for all alike ones.
     """
     mapped = (
         placed_stops(stops)
@@ -91,25 +92,27 @@ def _regions(
         .select(*STOP, *named(tile=tile_number(MAX_ZOOM)))
         .select("*", *named(region=_zoomed_out("tile", MAX_ZOOM - _REGION_ZOOM)))
     )
-    listed = trips_by_day(trips, calendar).select(*TRIP, "route_id", "service_day")
-    listed = materialize(listed.distinct())
-    flags = {f"{day}_trips": f"int(any(service_day = '{day}'))" for day in TYPICAL_DAYS}
-    running = listed.groupBy(*TRIP).agg(*named(**flags))
-    visits = lookup(stop_times.select(*TRIP, "stop_id").dropna(), running, TRIP)
-
-    def gathered(rows: DataFrame, *owners: str) -> DataFrame:
-        """Each of ``owners`` lists an id and its four counts."""
-        columns = ["owner", *_COUNTS]
-        stacked = f"stack({len(owners)}, {', '.join(owners)}) AS ({', '.join(columns)})"
-        owned = rows.selectExpr(*FEED, stacked, "region", "tile")
-        return owned.groupBy(*FEED, *columns, "region").agg(*named(tiles="collect_set(tile)"))
-
-    trip, stop = f"trip_id, 0, 0, {', '.join(_TRIP_COUNTS)}", "stop_id, 1, 0, 0, 0"
-    direct = materialize(gathered(lookup(visits, mapped, STOP), trip, stop))
-    of_trips = direct.where("stops = 0").selectExpr(*FEED, "owner AS trip_id", "region", "tiles")
-    routed = lookup(listed.drop("service_day").dropna().distinct(), of_trips, TRIP)
-    of_routes = gathered(routed.selectExpr("*", "explode(tiles) AS tile"), "route_id, 0, 1, 0, 0")
-    return direct.union(materialize(of_routes))
+    visits = stop_visits(
+        trips_by_day(trips, calendar), stop_times, route_ids="route_id", days="service_day"
+    )
+
+    def owner(*values: object) -> str:
+        fields = (f"'{name}', bigint({value})" for name, value in zip(_COUNTS, values[1:]))
+        return f"named_struct('owner', {values[0]}, {', '.join(fields)})"
+
+    running = (f"if(array_contains(days, '{day}'), alike, 0)" for day in TYPICAL_DAYS)
+    owners = f"""array({owner('trip_id', 0, 0, *running)}, {owner('stop_id', 1, 0, 0, 0)})
+                 || transform(route_ids, id -> {owner('id', 0, 1, 0, 0)})"""
+    with scratch(stops.sparkSession) as folder:
+        visits = folder.save(visits)
+        regions = (
+            Shards.of(visits, STOP)
+            .join(visits, mapped)
+            .selectExpr(*FEED, f"inline({owners})", "region", "tile")
+            .groupBy(*FEED, "owner", *_COUNTS, "region")
+            .agg(*named(tiles="collect_set(tile)"))
+        )
+        return write_table(regions, new_folder(stops.sparkSession, "regions"))
 
 
 def _firsts(owners: DataFrame, top: int, depth: int) -> DataFrame:

@@ -35,21 +35,15 @@ def _counts(visits: DataFrame, keys: list[str], **more: str) -> DataFrame:
     return by_route.groupBy(*keys).agg(*named(**counts, **more))
 
 
-def _service(visits: DataFrame, keys: list[str], **more: str) -> DataFrame:
-    return visits.groupBy(*keys).agg(
-        *named(trips="count(DISTINCT trip_id)", routes="count(DISTINCT route_id)", **more)
-    )
-
-
 def busiest_stops(
     trips: DataFrame, calendar: DataFrame, stop_times: DataFrame, stops: DataFrame, count: int = 10
 ) -> DataFrame:
     """The ``count`` stops of each feed with the most distinct Monday trips."""
-    served = _service(monday_visits(trips, calendar, stop_times), STOP)
+    served = _counts(_monday_stops(trips, calendar, stop_times), STOP)
     names = stops.groupBy(*STOP).agg(*named(stop_name="max_by(stop_name, row_no)"))
     return (
         top_rows(served, FEED, [F.desc("trips"), "stop_id"], count)
-        .join(names, STOP, "left")
+        .join(names.hint("merge"), STOP, "left")
         .select("feed_id", "rank", "stop_id", "stop_name", "trips", "routes")
     )
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import named
 from routebook.functions.geography import great_circle_metres
-from routebook.operators.calls import trip_calls
+from routebook.operators.calls import route_calls, trip_calls
 from routebook.operators.proximity import placed_stops
-from routebook.operators.routes import attach_routes
 from routebook.operators.skew import lookup
 from routebook.schemas import ROUTE, TRIP
 
@@ -24,11 +23,13 @@ def distance_units(trips: DataFrame, stop_times: DataFrame, stops: DataFrame) ->
     distances and ``unknown`` for one without usable stop positions.
     """
     stretches = (
-        attach_routes(trip_calls(stop_times).legs().rows, trips)
+        route_calls(stop_times, trips)
+        .legs()
+        .by_route()
         .groupBy(*ROUTE, "from_stop_id", "to_stop_id")
         .agg(*named(listed="min(km) FILTER (WHERE km > 0)"))
     )
-    places = placed_stops(stops)
+    places = placed_stops(stops).hint("merge")
     for end in ("from", "to"):
         located = places.selectExpr(
             "feed_id", f"stop_id AS {end}_stop_id", f"struct(stop_lat, stop_lon) AS {end}_place"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routebook.functions.expressions import named, quoted
 from routebook.operators.columns import by_position, finite_only
 from routebook.operators.skew import lookup
+from routebook.operators.visits import stop_visits
 from routebook.schemas import FEED, PUBLISHER_ROUTE, ROUTE, TRIP
 
 # Minibus routes are numbered with a leading Cyrillic capital Ka (U+041A).
@@ -64,8 +65,8 @@ def attach_routes(rows: DataFrame, trips: DataFrame) -> DataFrame:
 
 def route_stops(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The distinct ``(feed_id, route_id, stop_id)`` served by the given trips."""
-    visits = stop_times.select(*TRIP, "stop_id").dropna()
-    return attach_routes(visits, trips).select(*ROUTE, "stop_id").distinct()
+    visits = stop_visits(trips, stop_times, route_ids="route_id")
+    return visits.selectExpr(*FEED, "explode(route_ids) AS route_id", "stop_id").distinct()
 
 
 def check_attribute_names(routedata: DataFrame, report_columns: Sequence[str]) -> list[str]:

@@ -5,14 +5,16 @@ than its changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routebook.functions.expressions import fingerprint, named
 from routebook.operators.columns import finite_only
+from routebook.operators.shards import Shards
 from routebook.operators.skew import lookup
 from routebook.operators.snapshots import narrow_to
 from routebook.schemas import FEED, FEED_FILES, TABLES, TRIP, ddl
 from routebook.sinks.tables import Loads
-from routebook.workspace import materialize
+from routebook.workspace import materialize, scratch
 
 _CONTENT = {name: kind for name, kind in FEED_FILES["stop_times"].items() if name != "trip_id"}
 _TIMETABLE = ["publisher_id", "timetable_id"]
@@ -24,8 +26,6 @@ _SCHEMAS = {
         "timetable_id string, stop_rows bigint"
     ),
 }
-# Packed into a struct, the rows of a feed that have no trip id match each other as one trip.
-_TRIP_KEY = "struct(feed_id, trip_id)"
 
 
 class TimetableStore:
@@ -46,19 +46,25 @@ class TimetableStore:
         (rows,) = narrow_to(new, finite_only(stop_times))
         summary = named(timetable_id=fingerprint(*_CONTENT), stop_rows="count(*)")
         fetches = new.select("feed_id", "publisher_id", "fetched_at")
-        trips = materialize(lookup(rows.groupBy(*TRIP).agg(*summary), fetches, FEED))
-        examples = (
-            trips.groupBy(*_TIMETABLE)
-            .agg(*named(trip=f"min({_TRIP_KEY})"))
-            .join(self._table("trips").select(*_TIMETABLE).distinct(), _TIMETABLE, "left_anti")
-        )
-        timetables = lookup(rows.select(*_CONTENT, *named(trip=_TRIP_KEY)), examples, ["trip"])
-        self._loads.add(feeds=new.select(*FEED), trips=trips, timetables=timetables.drop("trip"))
+        with scratch(feeds.sparkSession) as folder:
+            trips = folder.save(lookup(rows.groupBy(*TRIP).agg(*summary), fetches, FEED))
+            stored = self._table("trips").selectExpr(*_TIMETABLE, "true AS is_stored")
+            seen = _short_ids(trips.unionByName(stored, allowMissingColumns=True))
+            examples = (
+                seen.groupBy(*_TIMETABLE)
+                .agg(*named(trip="min(struct(feed_id, trip_id))", stored="count(is_stored)"))
+                .where("stored = 0")
+                .selectExpr("trip.*", "publisher_id", "lower(hex(timetable_id)) AS timetable_id")
+            )
+            timetables = Shards.of(rows).join(rows.select(*TRIP, *_CONTENT), examples).drop(*TRIP)
+            self._loads.add(feeds=new.select(*FEED), trips=trips, timetables=timetables)
 
     def restore(self, feeds: DataFrame | None = None) -> DataFrame:
         """The stop times of the given feeds, or of all, from the store alone."""
         trips = self._table("trips") if feeds is None else narrow_to(feeds, self._table("trips"))[0]
-        return lookup(trips, self._table("timetables"), _TIMETABLE).select(*TABLES["stop_times"])
+        trips, rows = _short_ids(trips), _short_ids(self._table("timetables"))
+        shards = Shards.of(rows.select(*_TIMETABLE).union(trips.select(*_TIMETABLE)), _TIMETABLE)
+        return shards.join(rows, trips.select(*_TIMETABLE, *TRIP)).select(*TABLES["stop_times"])
 
     def verify(self, stop_times: DataFrame) -> None:
         """Check by a fingerprint of each stored feed that ``restore`` gives back ``stop_times``.
@@ -74,14 +80,25 @@ class TimetableStore:
 
     def reuse(self) -> DataFrame:
         """Per trip: its rows, how many of the publisher's trips share them, and the earliest."""
-        trips = self._table("trips")
-        first = "min(struct(fetched_at, feed_id, isnull(trip_id), trip_id))"
-        shared = trips.groupBy(*_TIMETABLE).agg(
-            *named(
-                uses="count(*)", first_feed_id=f"{first}.feed_id", first_trip_id=f"{first}.trip_id"
-            )
-        )
-        return lookup(trips, shared, _TIMETABLE).drop("fetched_at", "timetable_id")
+        trips = _short_ids(self._table("trips"))
+        shards = Shards.of(trips, _TIMETABLE)
+        sharing = {
+            "uses": "count(*)",
+            "first": "min(struct(fetched_at, feed_id, isnull(trip_id), trip_id))",
+        }
+        if shards.hot:
+            shared = lookup(trips, trips.groupBy(*_TIMETABLE).agg(*named(**sharing)), _TIMETABLE)
+        else:
+            over = f"OVER (PARTITION BY shard, {', '.join(_TIMETABLE)})"
+            columns = (f"{measure} {over} AS {name}" for name, measure in sharing.items())
+            shared = shards.deal(trips).selectExpr("*", *columns)
+        firsts = named(first_feed_id="first.feed_id", first_trip_id="first.trip_id")
+        return shared.select(*TRIP, "publisher_id", "stop_rows", "uses", *firsts)
 
     def _table(self, name: str) -> DataFrame:
         return self._loads.read(name, _SCHEMAS[name])
+
+
+def _short_ids(rows: DataFrame) -> DataFrame:
+    """Fingerprints do not compress, so they are shuffled as bytes rather than as hex digits."""
+    return rows.withColumn("timetable_id", F.unhex("timetable_id"))

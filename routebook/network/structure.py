@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.expressions import fingerprint, named
-from routebook.operators.calls import trip_calls
+from routebook.operators.calls import route_calls, trip_calls
 from routebook.operators.graphs import attach_components, lowest_reachable, per_network
 from routebook.operators.proximity import AXES, StopGrid, crowded_feeds, stop_points, within_reach
-from routebook.operators.routes import attach_routes, route_stops
+from routebook.operators.routes import route_stops
 from routebook.operators.sets import distinct_sets
 from routebook.operators.skew import has_hot_group, lookup, tiled_join
 from routebook.operators.walks import Walk
@@ -66,8 +66,8 @@ def route_overlap(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     corridor are made in tiles by many tasks.
     """
     segment = ["from_stop_id", "to_stop_id"]
-    legs = trip_calls(stop_times).legs().rows.where("from_stop_id != to_stop_id")
-    used = attach_routes(legs, trips).select(*ROUTE, *segment).distinct()
+    legs = route_calls(stop_times, trips).legs().where("from_stop_id != to_stop_id")
+    used = legs.by_route().select(*ROUTE, *segment).distinct()
 
     corridors = distinct_sets(used, FEED, segment, "route_id")
     corridor = ["feed_id", "set_id"]

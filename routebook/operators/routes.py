@@ -9,7 +9,7 @@ from routebook.functions.expressions import named, quoted
 from routebook.operators.columns import by_position, finite_only
 from routebook.operators.skew import lookup
 from routebook.operators.visits import stop_visits
-from routebook.schemas import FEED, PUBLISHER_ROUTE, ROUTE, TRIP
+from routebook.schemas import FEED, PUBLISHER_ROUTE, ROUTE
 
 # Minibus routes are numbered with a leading Cyrillic capital Ka (U+041A).
 MINIBUS_PREFIX = "К"
@@ -58,11 +58,6 @@ def routes_with_trips(routes: DataFrame, trips: DataFrame) -> DataFrame:
     return lookup(routes, distinct_trip_routes(trips), ROUTE, "left_semi")
 
 
-def attach_routes(rows: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each row of a trip once per distinct ``route_id`` under which ``trips`` lists that trip."""
-    return lookup(rows, trips.select(*TRIP, "route_id").dropna().distinct(), TRIP)
-
-
 def route_stops(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The distinct ``(feed_id, route_id, stop_id)`` served by the given trips."""
     visits = stop_visits(trips, stop_times, route_ids="route_id")

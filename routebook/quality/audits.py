@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from routebook.functions.expressions import named
 from routebook.operators.columns import by_position, finite_only
 from routebook.operators.routes import dedupe_routes, exclude_route_prefix, routes_with_trips
+from routebook.operators.shards import Shards
 from routebook.schemas import FEED
 
 # Per table: the column within which ids are unique, then the id, then a sequence number if any.
@@ -63,11 +64,13 @@ def duplicate_keys(**tables: DataFrame) -> DataFrame:
 def _duplicates(name: str, table: DataFrame) -> DataFrame:
     rows, alias = by_position(finite_only(table))
     scope, key, *sequence = (alias[column] for column in KEYS[name])
+    rows = rows.dropna(subset=[key, *sequence])
     return (
-        rows.dropna(subset=[key, *sequence])
-        .groupBy(*(numbered for column, numbered in alias.items() if column != "row_no"))
+        Shards.of(rows, [scope, key])
+        .deal(rows)
+        .groupBy("shard", *(numbered for column, numbered in alias.items() if column != "row_no"))
         .count()
-        .groupBy(scope, key, *sequence)
+        .groupBy("shard", scope, key, *sequence)
         .agg(*named(row_count="sum(count)", variants="count(*)"))
         .where("row_count > 1")
         .select(

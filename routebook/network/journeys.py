@@ -91,7 +91,8 @@ def earliest_arrivals(
         origins = folder.save(_commonest(stored, "from_stop_id"))
         small, large = split_by_size(lookup(stored, origins, FEED), FEED, folder)
         search = partial(_arrivals_in_task, leave_at=leave_at)
-        arrivals = per_network(small.drop("trip_id", "stop_sequence"), FEED, search, _COSTS)
+        small = small.drop("shard", "trip_id", "stop_sequence")
+        arrivals = per_network(small, FEED, search, _COSTS)
         if large is not None:
             by_joins = _arrivals_by_joins(replace(legs, rows=large), leave_at, folder)
             arrivals = arrivals.unionByName(by_joins)
@@ -118,6 +119,7 @@ def _arrivals_by_joins(legs: Calls, leave_at: int, folder: Scratch) -> DataFrame
     """Each pass rides whole trips, so passes count changes of vehicle rather than stops.
 
     A trip is cut into stretches wherever its times run backwards and a rider could not stay on.
+    The legs are stored by stop and by stretch, so a pass shuffles only what it has reached.
     """
     stays_on = "before.to_stop_id = from_stop_id AND before.arrives <= leaves"
     stretch = [*TRIP, "stretch"]
@@ -127,19 +129,22 @@ def _arrivals_by_joins(legs: Calls, leave_at: int, folder: Scratch) -> DataFrame
         .along(before={"before": "leg"})
         .adding(cut=f"int(({stays_on}) IS NOT TRUE)")
         .along(running={"stretch": "cut"})
-        .rows.drop("leg", "before", "cut", "origin")
+        .rows.drop("shard", "leg", "before", "cut", "origin")
     )
+    start = ["feed_id", "from_stop_id"]
+    by_stop = folder.bucket(usable.drop("to_stop_id", "arrives"), start)
+    by_stretch = folder.bucket(usable.drop("from_stop_id", "leaves"), stretch)
 
     def one_more_ride(reached: DataFrame) -> DataFrame:
         waiting = reached.withColumnRenamed("stop_id", "from_stop_id")
         boarded = (
-            lookup(usable, waiting, ["feed_id", "from_stop_id"])
+            by_stop.join(waiting.hint("shuffle_hash"), start)
             .where("leaves >= cost")
             .groupBy(*stretch)
             .agg(*named(boards="min(stop_sequence)"))
         )
         return (
-            lookup(usable, boarded, stretch)
+            by_stretch.join(boarded.hint("shuffle_hash"), stretch)
             .where("stop_sequence >= boards")
             .selectExpr("feed_id", "to_stop_id AS stop_id", "arrives AS cost")
         )

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from routebook.functions.expressions import fingerprint, named
+from routebook.functions.expressions import fingerprint, named, quoted
 from routebook.operators.calls import CALL, HAS_KEYS, sequence_numbers, trip_calls
 from routebook.operators.columns import finite_only
 from routebook.operators.skew import lookup
@@ -31,7 +31,11 @@ def clean_stop_times(stop_times: DataFrame, folder: str) -> Cleaned:
     * ``quarantine`` has each distinct rejected row, with its ``reason`` and ``row_count``.
     * ``counts`` has, per feed, ``input_rows = repeated_rows + rejected_rows + kept_rows``.
     """
-    numbers = sequence_numbers(stop_times).along(running={"position": "int(NOT is_disputed)"})
+    content = ", ".join(quoted(name) for name in stop_times.columns if name not in CALL)
+    numbers = sequence_numbers(stop_times, listed=f"collect_list(struct({content}))")
+    # While every trip fits a task, disputed rows are kept on the way and need no second shuffle.
+    numbers = numbers.adding(rivals=f"if(is_disputed AND NOT {numbers.hot}, listed, NULL)")
+    numbers = numbers.along(running={"position": "int(NOT is_disputed)"})
     calls = write_table(
         numbers.rows.selectExpr(
             *CALL,
@@ -41,6 +45,7 @@ def clean_stop_times(stop_times: DataFrame, folder: str) -> Cleaned:
             "dep_time",
             "km AS shape_dist_traveled",
             "row_count",
+            "rivals",
             "if(is_disputed, 'disputed', 'kept') AS status",
         ),
         f"{folder}/calls",
@@ -49,7 +54,10 @@ def clean_stop_times(stop_times: DataFrame, folder: str) -> Cleaned:
     kept, disputed = calls.where("status = 'kept'"), calls.where("status = 'disputed'")
 
     rows = finite_only(stop_times)
-    conflicts = lookup(rows.where(HAS_KEYS), disputed, CALL, "left_semi")
+    if numbers.hot:
+        conflicts = lookup(rows.where(HAS_KEYS), disputed, CALL, "left_semi")
+    else:
+        conflicts = disputed.selectExpr(*CALL, "inline(rivals)")
     rejects = (
         rows.where(f"NOT ({HAS_KEYS})")
         .select("*", *named(reason="'missing key'"))
@@ -72,9 +80,8 @@ def clean_stop_times(stop_times: DataFrame, folder: str) -> Cleaned:
             )
         )
     )
-    return Cleaned(
-        kept.drop("row_count", "status"), quarantine, write_table(counts, f"{folder}/counts")
-    )
+    kept = kept.drop("row_count", "rivals", "status")
+    return Cleaned(kept, quarantine, write_table(counts, f"{folder}/counts"))
 
 
 def interpolate_times(stop_times: DataFrame) -> DataFrame:

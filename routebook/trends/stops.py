@@ -6,9 +6,9 @@ from routebook.functions.expressions import named
 from routebook.functions.geography import great_circle_metres
 from routebook.operators.proximity import latest_stops
 from routebook.operators.services import trips_on
-from routebook.operators.skew import lookup
 from routebook.operators.snapshots import earlier, in_comparisons, later
-from routebook.schemas import PUBLISHER_DAY, STOP, TRIP
+from routebook.operators.visits import stop_visits
+from routebook.schemas import PUBLISHER_DAY, STOP
 
 _COMPARED_STOP = [*PUBLISHER_DAY, "stop_id", "previous_date"]
 
@@ -17,12 +17,8 @@ def stop_service_changes(
     feeds: DataFrame, trips: DataFrame, calendar: DataFrame, stop_times: DataFrame
 ) -> DataFrame:
     """The stops whose number of distinct Monday trips differs from the previous snapshot's."""
-    running = trips_on(trips, calendar).select(*TRIP).distinct()
-    service = (
-        lookup(stop_times.where("stop_id IS NOT NULL"), running, TRIP, "left_semi")
-        .groupBy(*STOP)
-        .agg(*named(trips="count(DISTINCT trip_id)"))
-    )
+    visits = stop_visits(trips_on(trips, calendar), stop_times)
+    service = visits.groupBy(*STOP).agg(*named(trips="sum(alike)"))
     change = """CASE WHEN trips_before = 0 THEN 'new'
                      WHEN trips_after = 0 THEN 'lost'
                      WHEN trips_after > trips_before THEN 'more'

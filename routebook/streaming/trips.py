@@ -85,13 +85,13 @@ class TripMeasures(StreamJob):
             word="coalesce(shiftright(stop_sequence, 6), 0)",
             bits="coalesce(shiftleft(1L, stop_sequence & 63), 0)",
         )
-        stops = timed_stops(batch.where("trip_id IS NOT NULL"))
-        changes = _combine(stops.selectExpr("*", FEED_BUCKET).select("*", *sequence_bit))
-        self._stored.accumulate(materialize(changes), _combine)
+        stops = timed_stops(batch.where("trip_id IS NOT NULL")).selectExpr("*", FEED_BUCKET)
+        self._stored.accumulate(_combine(stops.select("*", *sequence_bit)), _combine, stops)
 
     def read(self) -> DataFrame:
+        # A trip has few rows left, so one shuffle serves both groupings.
         measures = (
-            _combine(self._stored.read())
+            _combine(self._stored.read().repartition(*TRIP))
             .groupBy(*TRIP)
             .agg(
                 *trip_run_time(),

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from routebook.functions.expressions import fingerprint, named
 from routebook.operators.calls import route_calls, trip_calls
-from routebook.operators.graphs import attach_components, lowest_reachable, per_network
+from routebook.operators.graphs import (
+    attach_components,
+    lowest_reachable,
+    number_nodes,
+    per_network,
+)
 from routebook.operators.proximity import AXES, StopGrid, crowded_feeds, stop_points, within_reach
 from routebook.operators.routes import route_stops
 from routebook.operators.sets import distinct_sets
-from routebook.operators.skew import has_hot_group, lookup, tiled_join
+from routebook.operators.skew import has_hot_group, lookup, split_by_size, tiled_join
 from routebook.operators.walks import Walk
 from routebook.schemas import FEED, ROUTE, ROUTE_DIRECTION, STOP, TRIP
-from routebook.workspace import materialize
+from routebook.workspace import materialize, scratch
 
 _COMPONENT = ["feed_id", "component"]
 
@@ -91,10 +96,41 @@ def route_overlap(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 def network_components(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Group each feed's served stops into the pieces within which riders can get anywhere.
 
-    The search runs on the much smaller graph of routes, in which the routes of a stop are
-    linked to just one of their number.
+    A feed whose routes and stops fit a task is grouped there, and any other by joins.
     """
-    served = materialize(route_stops(trips, stop_times))
+    with scratch(trips.sparkSession) as folder:
+        small, large = split_by_size(folder.save(route_stops(trips, stop_times)), FEED, folder)
+        pieces = per_network(
+            small,
+            FEED,
+            _components_in_task,
+            "stop_id string, component_id string, component_stops bigint, "
+            "component_routes bigint, is_main boolean",
+        )
+        if large is not None:
+            pieces = pieces.unionByName(_components_by_joins(large))
+        return materialize(pieces)
+
+
+def _components_in_task(served: pa.Table) -> dict:
+    # Stops are numbered in order and before all routes, so a piece's lowest node is its id.
+    served = served.sort_by("stop_id")
+    stops, (stop,) = number_nodes(served["stop_id"])
+    routes, (route,) = number_nodes(served["route_id"])
+    lowest = lowest_reachable(stop, len(stops) + route, len(stops) + len(routes))
+    of_stop, of_route = np.split(lowest, [len(stops)])
+    sizes = np.bincount(of_stop)
+    return {
+        "stop_id": stops,
+        "component_id": stops.take(of_stop),
+        "component_stops": sizes[of_stop],
+        "component_routes": np.bincount(of_route)[of_stop],
+        "is_main": of_stop == sizes.argmax(),
+    }
+
+
+def _components_by_joins(served: DataFrame) -> DataFrame:
+    """Search the much smaller graph of routes, in which a stop's routes link to one of them."""
     anchors = served.groupBy(*STOP).agg(*named(anchor="min(route_id)"))
     anchored = materialize(lookup(served, anchors, STOP))
     links = anchored.selectExpr("feed_id", "route_id AS a", "anchor AS b").where("a != b")

@@ -1,5 +1,8 @@
 """Which trips serve which stops, with trips that serve the same stops taken together."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from routebook.functions.expressions import named
@@ -23,9 +26,10 @@ def stop_visits(trips: DataFrame, stop_times: DataFrame, **sets: str) -> DataFra
     if shards.hot:
         singles = listed.groupBy(*TRIP).agg(*values, *named(alike="1L"))
         return lookup(calls.distinct(), singles, TRIP)
-    own = named(stops="sort_array(collect_set(stop_id))", is_listed="any(stop_id IS NULL)")
+    stops = "sort_array(array_distinct(flatten(collect_list(stop_ids))))"
+    own = named(stops=stops, is_listed="any(stop_ids IS NULL)")
     return (
-        shards.deal(calls.unionByName(listed, allowMissingColumns=True))
+        shards.deal(_stop_lists(calls).unionByName(listed, allowMissingColumns=True))
         .groupBy("shard", *TRIP)
         .agg(*own, *values)
         .where("is_listed")
@@ -33,3 +37,19 @@ def stop_visits(trips: DataFrame, stop_times: DataFrame, **sets: str) -> DataFra
         .agg(*named(trip_id="min(trip_id)", alike="count(*)"))
         .selectExpr(*TRIP, "explode(stops) AS stop_id", *sets, "alike")
     )
+
+
+def _stop_lists(calls: DataFrame) -> DataFrame:
+    """The ``stop_ids`` that each batch of rows has for a trip, so that they travel as one row.
+
+    This takes no shuffle or sort. A trip whose rows lie far apart gets several lists.
+    """
+    schema = calls.selectExpr(*TRIP, "array(stop_id) AS stop_ids").schema.toNullable()
+    return calls.mapInArrow(_list_stops, schema)
+
+
+def _list_stops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        by_trip = pa.Table.from_batches([batch]).group_by(list(TRIP), use_threads=False)
+        lists = by_trip.aggregate([("stop_id", "list")]).select([*TRIP, "stop_id_list"])
+        yield from lists.rename_columns([*TRIP, "stop_ids"]).to_batches()

@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from routebook.workspace import shared_folder
@@ -47,6 +48,14 @@ def traffic_of(
     return {name: (outcomes[name], totals[name]) for name in jobs}
 
 
+def disk_use(spark: SparkSession, job: Callable, folder: Path) -> tuple[pa.Table, int]:
+    """The rows of ``job`` and the bytes it puts on disk, in a session that broadcasts nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    outcome, used = traffic_of(session, {"job": lambda: job(session).toArrow()}, folder)["job"]
+    return outcome.result(), used["shuffled"] + used["spilled"] + used["written"]
+
+
 def read_totals(log: Path, checkpoints: Path) -> dict[str, Counter]:
     """Per job: ``tasks``, their ``seconds``, and bytes by where they went."""
     totals, owners, datasets = defaultdict(Counter), {}, {}

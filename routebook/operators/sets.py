@@ -30,11 +30,17 @@ def distinct_sets(
 ) -> DistinctSets:
     """Merge owners that have the same items. ``memberships`` must not repeat a row."""
     memberships = materialize(memberships.select(*scope, *owner, item))
-    owners = materialize(
-        memberships.groupBy(*scope, *owner).agg(*named(set_id=fingerprint(item), size="count(*)"))
+    # The id travels with every member and does not compress, so it is kept as bytes.
+    summary = named(set_id=f"unhex({fingerprint(item)})", size="count(*)")
+    owners = materialize(memberships.groupBy(*scope, *owner).agg(*summary))
+    examples = (
+        owners.dropna(subset=list(owner))
+        .groupBy(*scope, "set_id", "size")
+        .agg(*named(example=f"min(struct({', '.join(owner)}))"))
+        .select(*scope, "set_id", "size", "example.*")
     )
-    members = lookup(memberships, owners, [*scope, *owner]).select(*scope, "set_id", "size", item)
-    return DistinctSets(scope, item, owners, members.distinct())
+    members = lookup(memberships, examples, [*scope, *owner]).select(*scope, "set_id", "size", item)
+    return DistinctSets(scope, item, owners, members)
 
 
 def similar_sets(sets: DistinctSets, threshold: Fraction, across: str | None = None) -> DataFrame:
@@ -48,7 +54,8 @@ def similar_sets(sets: DistinctSets, threshold: Fraction, across: str | None = N
     frequencies = sets.members.groupBy(*key).agg(*named(frequency="count(*)"))
     common = lookup(sets.members, frequencies.where("frequency > 1"), key)
     if across:
-        only = named(camp=f"if(min({across}) = max({across}), string(min({across})), set_id)")
+        side = f"binary(string(min({across})))"
+        only = named(camp=f"if(min({across}) = max({across}), {side}, set_id)")
         camps = sets.owners.groupBy(*scope, "set_id").agg(*only)
         common = lookup(common, camps, [*scope, "set_id"])
     common = materialize(common if across else common.selectExpr("*", "set_id AS camp"))

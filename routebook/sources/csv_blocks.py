@@ -119,7 +119,7 @@ def has_bare_return(stream: BinaryIO) -> bool:
 
 
 def is_regular(stream: BinaryIO) -> bool:
-    """Whether this is UTF-8 whose lines end in LF or CRLF, and that is not cut off in a quote.
+    """Whether this is UTF-8 that has no record after a bare CR and is not cut off in a quote.
 
     Such text reads the same with ``keep_stray_quotes`` as with Spark's reader.
     """
@@ -128,7 +128,7 @@ def is_regular(stream: BinaryIO) -> bool:
             data.decode()
         except UnicodeDecodeError:
             return False
-        if outline.count(b"\r") != outline.count(b"\r\n"):
+        if _BARE_RETURN.search(outline):
             return False
         if not outline.endswith(b"\n") and _breaks_off(data):
             return False
